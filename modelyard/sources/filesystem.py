@@ -1,0 +1,74 @@
+"""The few file operations that jobs need, on any storage that Spark itself can reach."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path object for ``path``; PySpark has no public wrapper."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob ``pattern``."""
+    filesystem, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in filesystem.globStatus(location) or ()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It has no content to be cut short, so it can mark finished work."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name."""
+    filesystem, location = _locate(spark, source)
+    if not filesystem.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a single small file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = 512 << 20) -> bytes:
+    """The content of a single file, which is refused when it is larger than ``max_bytes``."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(path)
+    size = filesystem.getFileStatus(location).getLen()
+    if size > max_bytes:
+        raise ValueError(f"{path} holds {size} bytes, more than the {max_bytes} allowed")
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, document: object) -> None:
+    """Write a small JSON document."""
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))

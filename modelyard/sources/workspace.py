@@ -1,0 +1,62 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A temporary folder of this process, which Python removes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="modelyard-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return Path(_local_folder().name).as_uri()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, unused path in the shared folder, grouped with the application's other ones."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/modelyard-{application}/{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the folder that it was given, or else a scratch folder."""
+    return output_dir or scratch_folder(spark)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and continue from there.
+
+    Unlike a cache, the table survives the loss of executors, and it tells the planner its size.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. The lineage stays, so lost blocks are rebuilt."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
