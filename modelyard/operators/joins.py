@@ -63,13 +63,13 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
 
     Hot keys are found in a sample of ``rows``, and only their rows of ``table`` are replicated.
     The salt is a hash of the row, so a task that is run again sends each row to the same place.
-    The key columns must have the same types on both sides.
     """
     hot_hashes = _hot_key_hashes(rows, on)
     if not hot_hashes:
         return left_join(rows, table, on)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(hot_hashes), 2 * partitions).otherwise(1)
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    salts = F.when(key_hash.isin(hot_hashes), 2 * partitions).otherwise(1)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     spread = rows.withColumn("_salt", F.pmod(F.hash(*plain), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

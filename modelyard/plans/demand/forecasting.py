@@ -24,7 +24,7 @@ from modelyard.plans.demand.series import (
     day_before,
     latest_reports,
 )
-from modelyard.sources.tables import read_table, replace_table
+from modelyard.sources.tables import has_table, read_table, replace_table
 from modelyard.sources.workspace import materialize, output_folder
 from modelyard.tracking.store import TrackingStore
 from modelyard.tracking.trials import Experiment
@@ -66,7 +66,7 @@ def quality_gated_regression(
     """Check the reports for gaps, clean them only if there are any, and fit a linear regression.
 
     The output folder gets the check's ``quality_report``, the ``cleaned_reports`` after a failed
-    check, and the ``model``.
+    check, and the ``model``. A rerun replaces them, so no cleaned rows outlive a passed check.
     """
     folder = output_folder(spark, output_dir)
     checked = [*REPORTED_FEATURES, "demand"]
@@ -75,6 +75,8 @@ def quality_gated_regression(
     quality = report.first().suite_result
     if quality == QUALITY_FAILED:
         rows = replace_table(drop_missing(rows), folder, "cleaned_reports")
+    elif has_table(spark, folder, "cleaned_reports"):
+        replace_table(rows.limit(0), folder, "cleaned_reports")
 
     split = split_rows(rows, ["report_id"])
     recipe = Recipe(REPORTED_FEATURES, "demand", linear_regression())

@@ -1,4 +1,5 @@
--- The active runs whose latest drift scores are above their limits.
+-- The active runs whose latest drift scores are above their limits. NaN is recognised by its text,
+-- because DuckDB's optimiser drops isnan here on the strength of the Parquet statistics.
 WITH latest AS (
     SELECT *
     FROM run_metrics
@@ -14,4 +15,4 @@ SELECT run_id, alert, experiment_id, metric_value AS drift_score, logged_at
 FROM latest
 JOIN limits USING (metric_key)
 JOIN training_runs USING (run_id)
-WHERE lifecycle_stage = 'active' AND if(isnan(metric_value), NULL, metric_value) > threshold
+WHERE lifecycle_stage = 'active' AND metric_value > threshold AND metric_value::VARCHAR <> 'nan'

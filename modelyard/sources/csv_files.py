@@ -18,10 +18,11 @@ from modelyard.operators.missing import nans_to_null
 # The spellings of a missing value in a CSV field.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
-# Inner quotes are doubled, backslashes are ordinary and outer white space is kept.
+# Inner quotes are doubled, no other character escapes anything, and outer white space is kept.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.functions.expressions import ColumnOrName
 from modelyard.operators.duplicates import keep_last

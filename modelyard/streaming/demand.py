@@ -42,8 +42,9 @@ def _changed_days(reports: DataFrame, stored: DataFrame | None) -> DataFrame:
         return latest_reports(reports).withColumns(lags)
     candidates = _affected_days(stored, reports).unionByName(reports, allowMissingColumns=True)
     is_new = F.col("batch_id").isNull()
-    is_changed = is_new | (F.struct(*lags) != F.struct(*lags.values()))
-    days = latest_reports(candidates).withColumns({"is_changed": is_changed, **lags})
+    # A stored row that comes first here was read without its own predecessor, so it stays as it is.
+    has_new_lag = lags["previous_date"].isNotNull() & (F.struct(*lags) != F.struct(*lags.values()))
+    days = latest_reports(candidates).withColumns({"is_changed": is_new | has_new_lag, **lags})
     return days.where("is_changed")
 
 

@@ -35,6 +35,8 @@ from modelyard.tracking.registry import NO_STAGE
 
 MODEL_PATH = "model"
 
+_ARTIFACTS = "artifacts"
+
 _HISTORY = {
     "experiments": schemas.EXPERIMENTS,
     "training_runs": schemas.TRAINING_RUNS,
@@ -55,14 +57,18 @@ def _registry_table(spark: SparkSession, folder: str) -> SnapshotTable:
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The model versions of a folder: a store's registry, or else the plain table."""
+    """The model versions of a store, which may have none yet, or of a plain data folder."""
     stored = _registry_table(spark, folder)
-    return stored.read() if stored.exists() else read_table(spark, folder, "model_versions")
+    if stored.exists():
+        return stored.read()
+    if filesystem.exists(spark, f"{folder}/{_ARTIFACTS}"):
+        return read_or_empty(spark, folder, "model_versions", schemas.MODEL_VERSIONS)
+    return read_table(spark, folder, "model_versions")
 
 
 def artifact_folder(folder: str, run_id: str) -> str:
     """Where a store keeps the model and the other files of a run."""
-    return f"{folder}/artifacts/{run_id}"
+    return f"{folder}/{_ARTIFACTS}/{run_id}"
 
 
 @dataclass(frozen=True)
@@ -119,7 +125,7 @@ class TrackingStore:
         experiment = {
             "experiment_id": experiment_id,
             "experiment_name": run.experiment,
-            "artifact_location": artifact_folder(self.folder, "").rstrip("/"),
+            "artifact_location": f"{self.folder}/{_ARTIFACTS}",
             "lifecycle_stage": ACTIVE,
             "creation_time": created,
             "last_update_time": created,

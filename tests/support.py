@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from modelyard.sources.tables import local_table
 
 NAN = float("nan")
 
 
+def table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A DataFrame of the given tuples."""
+    names = StructType.fromDDL(schema).names
+    return local_table(spark, (dict(zip(names, row)) for row in rows), schema)
+
+
+def apply_to(
+    spark: SparkSession, function: Callable[[str], Column], values: Iterable, kind: str = "string"
+) -> dict:
+    """What a column function gives for each of the values."""
+    rows = table(spark, ((value,) for value in values), f"value {kind}").repartition(2)
+    return dict(rows.select("value", function("value")).collect())
+
+
 def _is_same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
@@ -96,3 +116,23 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(key, earlier)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped just before the given call of ``owner.method``."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments: object, **options: object) -> object:
+        if next(calls) == call:
+            raise Stopped("stopped by the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, interrupted)
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"):
+            yield
