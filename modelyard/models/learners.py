@@ -16,14 +16,20 @@ from pyspark.sql import DataFrame
 
 from modelyard.models.kernel import RadialFeatures
 
+_FOREST_ROWS_PER_TASK = 3_000
+
 
 @dataclass(frozen=True)
 class Learner:
-    """A kind of model: its name, the settings to record on a run, and its pipeline stages."""
+    """A kind of model: its name, the settings to record on a run, and its pipeline stages.
+
+    With fewer than ``rows_worth_a_task``, scheduling a task costs more than one iteration's work.
+    """
 
     name: str
     params: Mapping[str, object]
     stages: Sequence[Estimator]
+    rows_worth_a_task: int = 25_000
 
 
 class _Penalised(Estimator):
@@ -48,7 +54,7 @@ def forest_classifier(trees: int = 100, depth: int = 10, seed: int = 42) -> Lear
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True
     )
     params = {"n_estimators": trees, "max_depth": depth, "random_state": seed}
-    return Learner("RandomForest", params, [forest])
+    return Learner("RandomForest", params, [forest], _FOREST_ROWS_PER_TASK)
 
 
 def forest_regressor(
@@ -73,7 +79,7 @@ def forest_regressor(
         "min_samples_leaf": min_leaf,
         "random_state": seed,
     }
-    return Learner("RandomForestRegressor", params, [forest])
+    return Learner("RandomForestRegressor", params, [forest], _FOREST_ROWS_PER_TASK)
 
 
 def logistic_regression(cost: float = 1.0, *, multinomial: bool = False) -> Learner:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.numeric import linear_score, sigmoid
+from modelyard.functions.numeric import linear_score, nan_to_null, sigmoid
 
 
 @dataclass(frozen=True)
@@ -23,9 +23,14 @@ class LinearModel:
     weights: Mapping[str, float | None]
     inputs: Collection[str]
 
+    @property
+    def is_usable(self) -> bool:
+        """Whether the model can score any row at all."""
+        return all(name in self.inputs and w is not None for name, w in self.weights.items())
+
     def log_odds(self) -> Column:
         """The linear score of a row, as an expression with the weights as constants."""
-        if any(name not in self.inputs or weight is None for name, weight in self.weights.items()):
+        if not self.is_usable:
             return F.lit(None).cast("double")
         return linear_score(self.intercept, dict(sorted(self.weights.items())))
 
@@ -38,3 +43,22 @@ class LinearModel:
         return rows.withColumns(
             {"probability": sigmoid(self.log_odds()), "prediction": self.prediction()}
         )
+
+
+def predict_with_each(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Every row once per model, with the model's ``model_index`` and its ``prediction``.
+
+    The weights are data to a single expression. One expression per model would soon outgrow
+    what the JVM compiles.
+    """
+    names = sorted({name for model in models if model.is_usable for name in model.weights})
+    coefficients = [
+        [model.intercept if model.is_usable else None, *map(model.weights.get, names)]
+        for model in models
+    ]
+    each = F.posexplode(F.lit(coefficients).cast("array<array<double>>"))
+    intercept, *weights = (F.col("_model")[position] for position in range(len(names) + 1))
+    terms = (F.when(w.isNull(), 0.0).otherwise(w * F.col(name)) for name, w in zip(names, weights))
+    prediction = (nan_to_null(sum(terms, intercept)) > 0).cast("int")
+    paired = rows.select("*", each.alias("model_index", "_model"))
+    return paired.withColumn("prediction", prediction).drop("_model")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,14 +13,10 @@ from pyspark.sql import functions as F
 from modelyard.models.learners import Learner
 from modelyard.models.trained import TrainedModel
 from modelyard.operators.columns import columns_except
+from modelyard.operators.partitioning import lay_out
 from modelyard.operators.selection import best_features
 from modelyard.sources.workspace import cached
 
-# Every iteration of a learner runs one task per partition. Few rows are therefore kept together,
-# more are spread over the cluster's cores, and very many get as many partitions as they need.
-_MIN_PARTITION_ROWS = 3_000
-_MAX_PARTITION_ROWS = 1_000_000
-
 
 class _FeatureVector(Estimator):
     """Assembles every column but the label, or only the ``keep_best`` with the highest F scores."""
@@ -37,14 +32,6 @@ class _FeatureVector(Estimator):
         return VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
 
 
-def _lay_out(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Partition and order rows by key, so that seeded sampling ignores how they were stored."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    spread = min(cores, math.ceil(row_count / _MIN_PARTITION_ROWS))
-    partitions = max(spread, math.ceil(row_count / _MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
-
-
 @dataclass(frozen=True)
 class Recipe:
     """Learn ``label`` from ``features``: prepare them, keep the best, and run the learner.
@@ -72,6 +59,7 @@ class Recipe:
             raise ValueError(f"there are no rows to learn {self.label} from")
         label = F.col(self.label).cast("double").alias("label")
         stages = [*self.preparation, _FeatureVector(self.keep_best), *self.learner.stages]
-        with cached(_lay_out(rows, key, row_count).select(*self.features, label)) as training:
+        laid_out = lay_out(rows, key, row_count, self.learner.rows_worth_a_task)
+        with cached(laid_out.select(*self.features, label)) as training:
             pipeline = Pipeline(stages=stages).fit(training)
         return TrainedModel(pipeline, rows.select(*self.features).schema, self.vocabulary)

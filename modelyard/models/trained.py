@@ -6,9 +6,14 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.ml.classification import ClassificationModel, ProbabilisticClassificationModel
+from pyspark.ml.classification import (
+    ClassificationModel,
+    ProbabilisticClassificationModel,
+    RandomForestClassificationModel,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +23,7 @@ from modelyard.models.signature import conforming_inputs
 from modelyard.operators.columns import text_columns
 from modelyard.operators.encoding import encode
 from modelyard.operators.missing import is_present
+from modelyard.operators.partitioning import use_all_cores
 from modelyard.sources import filesystem
 from modelyard.sources.tables import has_table, read_table, replace_table
 
@@ -25,6 +31,8 @@ EXAMPLE_ROWS = 5
 
 _MARKER = "_SAVED"
 
+_FORESTS = (RandomForestClassificationModel, RandomForestRegressionModel)
+
 
 @dataclass(frozen=True)
 class TrainedModel:
@@ -72,6 +80,8 @@ class TrainedModel:
         Other columns come back as they were. A row with a gap that the preparation does not
         fill gets nulls. A table that does not fit the signature is refused.
         """
+        if isinstance(self.predictor, _FORESTS):
+            rows = use_all_cores(rows)
         coded = self._with_text_coded(rows.withColumn("_row", F.struct("*")))
         inputs = coded.select("_row", *conforming_inputs(coded, self.signature))
         scored = self.pipeline.transform(inputs)

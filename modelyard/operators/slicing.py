@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from modelyard.functions.expressions import evaluated_once
 from modelyard.operators.joins import left_join
 
 SLICE = "_slice"
@@ -30,14 +31,19 @@ _JSON_OPTIONS = {
 }
 
 
-def _count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than ``value``, by binary search."""
+def _search(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Where ``SLICE`` is 0, set it to the number of sorted JSON ``cuts`` below ``_position``.
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
-
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per level, which Spark compiles. A higher-order
+    function would be interpreted, at many times the cost.
+    """
+    level_type = ArrayType(rows.schema["_position"].dataType)
+    for height in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cuts[2**height - 1 :: 2 ** (height + 1)])
+        level = F.from_json(F.lit(f"[{pivots}]"), level_type, _JSON_OPTIONS)
+        turn = F.when(F.get(level, SLICE) < F.col("_position"), 1).otherwise(0)
+        rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + turn)
+    return rows.withColumn(SLICE, evaluated_once(F.col(SLICE)))
 
 
 def cut_into_slices(rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -49,24 +55,19 @@ def cut_into_slices(rows: DataFrame, by: Sequence[str], order_by: Sequence[str])
     group = F.xxhash64(F.lit(0), *by)
     position = F.struct(group.alias("_group"), *order_by)
     draw = F.xxhash64(*by, *order_by)
-    sample = (
+    cuts = (
         rows.where(F.pmod(draw, F.lit(ROWS_PER_SLICE)) == 0)
         .groupBy(F.pmod(F.xxhash64(draw), F.lit(MAX_CUTS)))
         .agg(F.min_by(position, draw).alias("cut"))
+        .orderBy("cut")
+        .select("cut._group", F.to_json("cut", _JSON_OPTIONS))
+        .take(MAX_CUTS)
     )
-    cuts = sample.select("cut._group", F.to_json("cut", _JSON_OPTIONS)).collect()
     if not cuts:
         return rows.withColumn(SLICE, F.lit(None).cast("int"))
-
     cut_groups, texts = zip(*cuts)
-    cut_type = ArrayType(sample.schema["cut"].dataType)
-    points = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), cut_type, _JSON_OPTIONS))
-    number = _count_below(points, len(cuts), F.col("_position"))
-    return (
-        rows.withColumn("_position", position)
-        .withColumn(SLICE, F.when(F.col("_position._group").isin(*set(cut_groups)), number))
-        .drop("_position")
-    )
+    start = {"_position": position, SLICE: F.when(group.isin(*set(cut_groups)), 0)}
+    return _search(rows.withColumns(start), texts).drop("_position")
 
 
 def within_slice(by: Sequence[str]) -> WindowSpec:

@@ -93,10 +93,10 @@ def bank_train_register_serve(
     trial = experiment.run("daily", Recipe(features, "exited", logistic_regression()))
     version = store.register(trial.run, model_name, tags={"trigger": "daily", "label": "exited"})
 
-    served = load_model(spark, store.folder, f"models:/{model_name}/{version}").model
+    served = load_model(spark, store.folder, version.model_uri).model
     unlabelled = usable.where(F.col("exited").isNull() | ~F.col("exited").isin(0, 1))
     everyone = split.rows.unionByName(unlabelled.withColumn("split", F.lit("serve")))
-    scored = served.score(everyone).withColumn("model_version", F.lit(version).cast("long"))
+    scored = served.score(everyone).withColumn("model_version", F.lit(version.number).cast("long"))
     return scored.select("row_no", "split", "exited", "probability", "prediction", "model_version")
 
 

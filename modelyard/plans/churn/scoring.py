@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.draws import Draws
 from modelyard.functions.numeric import sigmoid
 from modelyard.functions.rules import churn_log_odds
+from modelyard.models.linear import predict_with_each
 from modelyard.operators.columns import require_columns
 from modelyard.operators.metrics import BINARY_METRICS, binary_metrics
 from modelyard.schemas import CHURN_MODEL
@@ -79,17 +80,16 @@ def revalidate_top_runs(spark: SparkSession, data_dir: str, count: int = 20) ->
     """
     runs = _best_linear_runs(spark, data_dir, count)
     logged = (
-        {"place": place, "run_id": run.run_id, "logged_accuracy": run.test_accuracy}
-        for place, run in enumerate(runs)
-    )
-    ranking = local_table(spark, logged, "place int, run_id string, logged_accuracy double")
-    predictions = F.array(*(linear_model_of(run).prediction() for run in runs)).cast("array<int>")
-    scored = read_table(spark, data_dir, "subscribers").select(
-        "churn", F.posexplode(predictions).alias("place", "prediction")
+        {"model_index": index, "run_id": run.run_id, "logged_accuracy": run.test_accuracy}
+        for index, run in enumerate(runs)
     )
+    ranking = local_table(spark, logged, "model_index int, run_id string, logged_accuracy double")
+    subscribers = read_table(spark, data_dir, "subscribers")
+    scored = predict_with_each(subscribers, [linear_model_of(run) for run in runs])
+    measured = binary_metrics(scored, "churn", by=["model_index"])
     measures = ["scored_rows", *BINARY_METRICS]
-    measured = ranking.join(binary_metrics(scored, "churn", by=["place"]), "place", "left")
-    return measured.fillna(0, measures).select("run_id", "logged_accuracy", *measures)
+    complete = ranking.join(measured, "model_index", "left").fillna(0, measures)
+    return complete.select("run_id", "logged_accuracy", *measures)
 
 
 def _validate(found: AddressedModel, holdout: DataFrame, label: str, folder: str) -> DataFrame:

@@ -124,8 +124,8 @@ def churn_lifecycle(
 
     stage = PRODUCTION if trial.metrics[GATE_METRIC] >= gate else NO_STAGE
     version = store.register(trial.run, model_name, stage)
-    if stage == PRODUCTION:
+    if version.stage == PRODUCTION:
         _start_serving(store, model_name, read_table(spark, data_dir, "subscribers"))
     return trial.report(GATE_METRIC).withColumns(
-        {"model_version": F.lit(version).cast("long"), "stage": F.lit(stage)}
+        {"model_version": F.lit(version.number).cast("long"), "stage": F.lit(version.stage)}
     )

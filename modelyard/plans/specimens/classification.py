@@ -71,7 +71,7 @@ def specimen_multiclass_report(
     trial = Experiment(store, EXPERIMENT, split, _accuracy_score).run("softmax", recipe, tags)
     version = store.register(trial.run, model_name)
 
-    reloaded = load_model(spark, store.folder, f"models:/{model_name}/{version}").model
+    reloaded = load_model(spark, store.folder, version.model_uri).model
     report = reloaded.score(split.rows).select(
         "specimen_id",
         *MEASUREMENTS,

@@ -97,6 +97,20 @@ class Run:
         return f"runs:/{self.run_id}/{MODEL_PATH}"
 
 
+@dataclass(frozen=True)
+class Version:
+    """An entry of the registry."""
+
+    name: str
+    number: int
+    stage: str
+
+    @property
+    def model_uri(self) -> str:
+        """The address of this very version."""
+        return f"models:/{self.name}/{self.number}"
+
+
 class TrackingStore:
     """Every write can be repeated without effect. One application may write at a time.
 
@@ -200,17 +214,18 @@ class TrackingStore:
 
     def register(
         self, run: Run, name: str, stage: str = NO_STAGE, tags: Mapping[str, str] | None = None
-    ) -> int:
-        """The version of the run's model under ``name``; the next free one if it has none yet."""
+    ) -> Version:
+        """Give the run's model the next version of ``name``, or return the one that it has."""
         versions = self.registry()
-        own = F.when(F.col("run_id") == run.run_id, F.col("model_version"))
+        own = F.when(F.col("run_id") == run.run_id, F.struct("model_version", "stage"))
         named = versions.where(F.col("model_name") == name)
         existing, highest = named.agg(F.max(own), F.max("model_version")).first()
         if existing is not None:
-            return existing
+            return Version(name, *existing)
+        version = Version(name, (highest or 0) + 1, stage)
         record = {
             "model_name": name,
-            "model_version": (highest or 0) + 1,
+            "model_version": version.number,
             "run_id": run.run_id,
             "source_uri": run.model_uri,
             "stage": stage,
@@ -219,4 +234,4 @@ class TrackingStore:
         }
         added = local_table(self.spark, [record], schemas.MODEL_VERSIONS)
         self.replace_registry(versions.unionByName(added))
-        return record["model_version"]
+        return version

@@ -28,8 +28,8 @@ def test_a_changed_metric_is_logged_at_the_next_step(spark, output_dir):
 def test_new_data_gives_a_new_version_and_the_same_data_does_not(spark, output_dir):
     store = TrackingStore(spark, output_dir)
     runs = [Run("trial", "daily", {}, data) for data in ("monday", "tuesday", "monday")]
-    assert [store.register(run, "model") for run in runs] == [1, 2, 1]
-    assert store.register(runs[1], "Model") == 1
+    assert [store.register(run, "model").number for run in runs] == [1, 2, 1]
+    assert store.register(runs[1], "Model").number == 1
 
 
 def test_an_address_that_leads_nowhere_is_an_error(spark, small_dir):
