@@ -85,7 +85,7 @@ def forest_regressor(
 def logistic_regression(cost: float = 1.0, *, multinomial: bool = False) -> Learner:
     """A logistic or softmax regression with a squared penalty and free intercepts."""
     family, iterations = "multinomial" if multinomial else "binomial", 1_000
-    logistic = LogisticRegression(family=family, maxIter=iterations, tol=1e-8)
+    logistic = LogisticRegression(family=family, maxIter=iterations)
     params = {"C": cost, "family": family, "max_iter": iterations}
     return Learner("LogisticRegression", params, [_Penalised(logistic, cost)])
 

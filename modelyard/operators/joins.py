@@ -100,12 +100,11 @@ def with_keys_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def without_keys_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``known``, which may be far the larger table.
+    """The distinct ``rows`` whose key does not occur in ``known``, which may be far larger.
 
-    ``rows`` should hold each key once. When they are few, ``known`` is narrowed down to their
-    keys as it is scanned.
+    When the rows are few, ``known`` is narrowed down to their keys as it is scanned.
     """
     keys, known_keys = rows.select(*on), known.select(*on)
     if fits_broadcast(keys):
         known_keys = known_keys.join(F.broadcast(keys), list(on), "left_semi")
-    return rows.join(known_keys.distinct(), list(on), "left_anti").select(rows.columns)
+    return rows.distinct().join(known_keys.distinct(), list(on), "left_anti").select(rows.columns)

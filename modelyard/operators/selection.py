@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.operators.statistics import is_constant, summarise_features
@@ -33,14 +33,15 @@ def anova_f(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
 
     size, mean = F.col("size"), F.col("mean")
     per_class = summarise_features(rows, features, moments, by=[label])
-    centres = per_class.groupBy("feature").agg((F.sum(size * mean) / F.sum(size)).alias("centre"))
+    all_classes = Window.partitionBy("feature")
+    centre = F.sum(size * mean).over(all_classes) / F.sum(size).over(all_classes)
 
     used, classes = F.sum(size), F.count("*")
     between = F.sum(size * (mean - F.col("centre")) ** 2)
     within = F.sum(size * F.col("variance"))
     score = F.when(within > 0, F.try_divide(between, classes - 1) / (within / (used - classes)))
     return (
-        per_class.join(centres, "feature")
+        per_class.withColumn("centre", centre)
         .groupBy("feature")
         .agg(
             score.when(~is_constant(mean), math.inf).alias("f_score"),

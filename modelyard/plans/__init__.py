@@ -1,6 +1,6 @@
 """Batch jobs over the named tables, one package per subject.
 
 A job takes a session and the folder of its input tables and returns a DataFrame. Jobs that write
-also take ``output_dir``, and use a scratch folder without one. A ``.sql`` file beside a job
+also take ``output_dir``, and use a new shared folder without one. A ``.sql`` file beside a job
 states the same result in DuckDB's SQL, and the tests compare the two.
 """

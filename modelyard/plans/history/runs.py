@@ -25,7 +25,7 @@ def run_details(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = read_table(spark, data_dir, "experiments").select("experiment_id", "experiment_name")
     named = lookup(runs, names, ["experiment_id"])
-    return with_metrics(named, read_table(spark, data_dir, "run_metrics"))
+    return with_metrics(named, read_table(spark, data_dir, "run_metrics"), _HEADLINE_METRICS)
 
 
 def runs_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def runs_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         "start_time",
         F.col("params")["model_name"].alias("model_type"),
         F.col("tags")["team"].alias("team"),
-        F.size("metrics").cast("long").alias("metric_keys"),
-        *(F.col("metrics")[key].alias(key) for key in _HEADLINE_METRICS),
+        "metric_keys",
+        *_HEADLINE_METRICS,
     )
 
 

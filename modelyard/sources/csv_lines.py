@@ -90,7 +90,7 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str] =
     return (
         lines.withColumn("_fields", evaluated_once(split))
         .withColumn("record", evaluated_once(F.struct(*values)))
-        .withColumn("status", status)
+        .withColumn("status", evaluated_once(status))
         .drop("_fields")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,15 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new random name, to be removed again when the application ends."""
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return path
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name."""
     filesystem, location = _locate(spark, source)

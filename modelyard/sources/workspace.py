@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from modelyard.sources import filesystem
+
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,25 +36,30 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(_local_folder().name).as_uri()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path in the shared folder, grouped with the application's other ones."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/modelyard-{application}/{uuid.uuid4().hex}"
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the folder that it was given, or else a new one in the shared folder."""
+    if output_dir:
+        return output_dir
+    folder = f"{shared_folder(spark)}/modelyard-output-{uuid.uuid4().hex}"
+    logger.info("no output folder was given, so results go to %s", folder)
+    return folder
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: the folder that it was given, or else a scratch folder."""
-    return output_dir or scratch_folder(spark)
+@cache
+def _scratch_folder(spark: SparkSession) -> str:
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), "modelyard-scratch-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and continue from there.
 
     Unlike a cache, the table survives the loss of executors, and it tells the planner its size.
+    It lasts until the application ends.
     """
-    path = scratch_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,15 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows. A replay replaces the partitions of the earlier attempt."""
-        partitions = {"batch_id": F.lit(batch_id)}
-        if self.time_column:
-            partitions = {"day": day_of(self.time_column), **partitions}
-        writer = rows.withColumns(partitions).hint("rebalance", *partitions).write
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partitions).parquet(table_path(self.folder, self.name))
+        day = {"day": day_of(self.time_column)} if self.time_column else {}
+        (
+            rows.withColumns({**day, "batch_id": F.lit(batch_id)})
+            .hint("rebalance", *day)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*day, "batch_id")
+            .parquet(table_path(self.folder, self.name))
+        )
 
     def read(self, before: int, days: Collection[date] | None = None) -> DataFrame | None:
         """The rows of earlier batches, listing only the folders of ``days``; None without any."""
@@ -83,12 +87,12 @@ def first_deliveries(
     Rows that share a key are copies and so fall on the same day. Only the days that the batch
     touches are read, however late a row is and however long the stream has run.
     """
-    fresh = batch.distinct()
-    for table in stored_in if batch_id else ():
-        earlier = table.read(batch_id, days_in(batch, table.time_column))
-        if earlier is not None:
-            fresh = without_keys_in(fresh, earlier, [key])
-    return fresh
+    days = days_in(batch, stored_in[0].time_column) if batch_id else set()
+    stored = (table.read(batch_id, days) for table in stored_in)
+    known = [rows.select(key) for rows in stored if rows is not None]
+    if not known:
+        return batch.distinct()
+    return without_keys_in(batch, reduce(DataFrame.union, known), [key])
 
 
 def _span(batch_id: int) -> int:

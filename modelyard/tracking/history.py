@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,25 @@ def latest_value(metrics: DataFrame, key: str) -> DataFrame:
     return latest.where(~F.isnan("metric_value")).select("run_id", F.col("metric_value").alias(key))
 
 
-def with_metrics(runs: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Add to every run a map ``metrics`` from each key that it logged to the latest value."""
-    entries = F.map_from_entries(F.collect_list(F.struct("metric_key", "metric_value")))
-    per_run = latest_metrics(metrics).groupBy("run_id").agg(entries.alias("metrics"))
-    joined = runs.join(per_run, "run_id", "left")
-    return joined.withColumn("metrics", F.coalesce("metrics", F.create_map()))
+def with_metrics(runs: DataFrame, metrics: DataFrame, headline: Sequence[str] = ()) -> DataFrame:
+    """Add to every run its latest metric values.
+
+    ``metrics`` maps all keys to their value, ``metric_keys`` counts them, and each ``headline``
+    key also gets a column. The map is not built for a query that does not select it.
+    """
+    key, value = F.col("metric_key"), F.col("metric_value")
+    per_run = (
+        latest_metrics(metrics)
+        .groupBy("run_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(key, value))).alias("metrics"),
+            F.count("*").alias("metric_keys"),
+            *(F.max(F.when(key == name, value)).alias(name) for name in headline),
+        )
+    )
+    return runs.join(per_run, "run_id", "left").withColumns(
+        {"metrics": F.ifnull("metrics", F.create_map()), "metric_keys": F.zeroifnull("metric_keys")}
+    )
 
 
 def standing(metric: str) -> Column:

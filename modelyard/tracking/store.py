@@ -196,7 +196,7 @@ class TrackingStore:
     def append_metrics(self, rows: DataFrame) -> None:
         """Add the distinct metric ``rows`` that the history does not hold yet."""
         columns = schemas.RUN_METRICS.names
-        offered = materialize(rows.to(schemas.RUN_METRICS).distinct())
+        offered = materialize(rows.to(schemas.RUN_METRICS))
         new = without_keys_in(offered, self.table("run_metrics"), columns)
         append_to_table(new, self.folder, "run_metrics")
 
