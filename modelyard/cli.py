@@ -63,4 +63,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result_path:
         result.write.mode("overwrite").parquet(result_path)
     else:
-        result.show(_SHOWN_ROWS, truncate=40)
+        result.show(_SHOWN_ROWS, truncate=60)

@@ -13,6 +13,16 @@ from modelyard.functions.expressions import ColumnOrName, as_column
 _SATURDAY = 5
 
 
+def epoch() -> Column:
+    """The start of 1970 as a zone-less timestamp."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """The time at which the query starts, in UTC and without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), epoch())
+
+
 def day_of(timestamp: ColumnOrName) -> Column:
     """The date of a zone-less timestamp."""
     return as_column(timestamp).cast("date")
@@ -29,7 +39,7 @@ def hour_of(timestamp: ColumnOrName) -> Column:
 
 def from_epoch_millis(milliseconds: ColumnOrName) -> Column:
     """The zone-less timestamp that lies ``milliseconds`` after the start of 1970."""
-    return F.timestamp_add("MILLISECOND", milliseconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", milliseconds, epoch())
 
 
 def weekend_flag(date: ColumnOrName) -> Column:

@@ -12,6 +12,7 @@ from modelyard.plans.bank.feature_store import bank_daily_refresh, bank_feature_
 from modelyard.plans.bank.ingestion import (
     bank_csv_ingest,
     csv_export_roundtrip,
+    csv_line_audit,
     csv_schema_inference,
     golden_table_validation,
     ingest,
@@ -36,6 +37,7 @@ __all__ = [
     "bank_train_register_serve",
     "bank_training_set",
     "csv_export_roundtrip",
+    "csv_line_audit",
     "csv_schema_inference",
     "encode_with_saved_vocabulary",
     "golden_table_validation",

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.operators.quality import EmptyTableError, TableCheck, check_table, expect_present
 from modelyard.schemas import BANK_CUSTOMERS
@@ -43,6 +44,18 @@ def bank_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return ingest(spark, table_path(data_dir, "bank_export"), output_folder(spark, output_dir))
 
 
+def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivered file's lines by what loading does with them.
+
+    The counts add up to the file's length, which tells the sender what to fix and shows that no
+    line went missing.
+    """
+    parsed = parse_lines(read_table(spark, data_dir, "bank_export"), BANK_CUSTOMERS)
+    return parsed.groupBy("file_name", "status").agg(
+        F.count("*").alias("lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every delivered file, so that files which disagree show up."""
     return infer_file_schemas(read_table(spark, data_dir, "bank_export"))

@@ -9,6 +9,7 @@ from modelyard.plans.churn.features import (
 from modelyard.plans.churn.scoring import (
     best_model_batch_score,
     churn_risk_score,
+    holdout_metrics_by_segment,
     holdout_validation_report,
     revalidate_top_runs,
     validate_model,
@@ -28,6 +29,7 @@ __all__ = [
     "churn_risk_score",
     "compare_classifiers",
     "fill_missing_values",
+    "holdout_metrics_by_segment",
     "holdout_validation_report",
     "revalidate_top_runs",
     "train_test_split",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from modelyard.functions.rules import churn_log_odds
 from modelyard.models.linear import predict_with_each
 from modelyard.operators.columns import require_columns
 from modelyard.operators.metrics import BINARY_METRICS, binary_metrics
-from modelyard.schemas import CHURN_MODEL
+from modelyard.schemas import CHURN_CODES, CHURN_MODEL
 from modelyard.sources.csv_files import read_rows, write_csv
 from modelyard.sources.tables import local_table, read_table, table_path
 from modelyard.sources.workspace import output_folder
@@ -26,6 +28,13 @@ from modelyard.tracking.loading import (
 from modelyard.tracking.registry import PRODUCTION
 from modelyard.tracking.store import TrackingStore
 
+_IN_PRODUCTION = f"models:/{CHURN_MODEL}/{PRODUCTION}"
+
+_SEGMENT_SCHEMA = """
+    feature string, segment string, scored_rows bigint, skipped_rows bigint,
+    accuracy double, precision double, recall double, f1 double
+"""
+
 _REPORT_SCHEMA = """
     run_id string, model_version bigint, scored_rows bigint, skipped_rows bigint,
     accuracy double, precision double, recall double, f1_score double
@@ -127,8 +136,26 @@ def holdout_validation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Validate the linear churn model in production on all subscribers; no rows without one."""
-    found = find_linear_model(spark, data_dir, f"models:/{CHURN_MODEL}/{PRODUCTION}")
+    found = find_linear_model(spark, data_dir, _IN_PRODUCTION)
     if found is None:
         return local_table(spark, [], _REPORT_SCHEMA)
     subscribers = read_table(spark, data_dir, "subscribers")
     return _validate(found, subscribers, "churn", output_folder(spark, output_dir))
+
+
+def holdout_metrics_by_segment(
+    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = CHURN_CODES
+) -> DataFrame:
+    """Break the validation of the production model down by each value of ``segment_by``.
+
+    A good overall score can hide a group of subscribers that the model serves badly. There are
+    no rows without a linear model in production.
+    """
+    found = find_linear_model(spark, data_dir, _IN_PRODUCTION)
+    if found is None:
+        return local_table(spark, [], _SEGMENT_SCHEMA)
+    scored = found.model.score(read_table(spark, data_dir, "subscribers"))
+    values = [F.col(name).cast("string").alias(name) for name in segment_by]
+    segments = scored.unpivot(["churn", "prediction"], values, "feature", "segment")
+    measured = binary_metrics(segments, "churn", by=["feature", "segment"])
+    return measured.select("feature", "segment", "scored_rows", "skipped_rows", *BINARY_METRICS)

@@ -37,13 +37,13 @@ def null_if_missing(field: ColumnOrName) -> Column:
 def inferred_type(field: ColumnOrName) -> Column:
     """Aggregate: the narrowest of ``bigint``, ``double`` and ``string`` that holds every field.
 
-    A missing (null) field rules out ``bigint``, blanks around a number are ignored, and a column
-    without any field is ``string``. Dates are not inferred.
+    A missing (null) field fits any type, blanks around a number are ignored, and a column without
+    any field is ``string``. Dates are not inferred.
     """
     text = F.trim(field)
     width = (
-        F.when(parse_long(text).isNotNull(), 1)
-        .when(text.isNull() | parse_double(text).isNotNull(), 2)
+        F.when(text.isNull() | parse_long(text).isNotNull(), 1)
+        .when(parse_double(text).isNotNull(), 2)
         .otherwise(3)
     )
     return F.element_at(F.lit(["bigint", "double", "string"]), F.coalesce(F.max(width), F.lit(3)))

@@ -109,8 +109,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """One row per file and column, with the type that all of the file's records fit.
 
-    Records are the lines that have as many fields as the header. Fields are summarised for every
-    line width first and matched with the headers afterwards, so no line is shuffled.
+    Records are the lines that have as many fields as the header. Integers with gaps count as
+    ``double``, which is how pandas would read them. Fields are summarised for every line width
+    first and matched with the headers afterwards, so no line is shuffled.
     """
     is_header = F.col("line_no") == 1
     fields = (
@@ -130,6 +131,8 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             F.count_if(F.col("field").isNull()).alias("missing_values"),
         )
     )
+    found = F.col("inferred_type")
+    widened = F.when((found == "bigint") & (F.col("missing_values") > 0), "double").otherwise(found)
     return (
         fields.where(is_header)
         .join(summaries, column, "left")
@@ -138,7 +141,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("position") + 1).alias("column_no"),
             F.col("field").alias("column_name"),
-            "inferred_type",
+            widened.alias("inferred_type"),
             "records",
             "missing_values",
         )

@@ -13,7 +13,7 @@ from modelyard.streaming.accuracy import outcome_accuracy_stream
 from modelyard.streaming.customers import bank_upsert_stream
 from modelyard.streaming.demand import demand_lag_stream
 from modelyard.streaming.metrics import latest_metrics_stream
-from modelyard.streaming.monitor import hourly_monitor_stream
+from modelyard.streaming.monitor import hourly_monitor_stream, log_monitoring_metrics
 from modelyard.streaming.quality import quality_gate_stream
 from modelyard.streaming.serving import serve_requests_stream
 
@@ -22,6 +22,7 @@ __all__ = [
     "demand_lag_stream",
     "hourly_monitor_stream",
     "latest_metrics_stream",
+    "log_monitoring_metrics",
     "outcome_accuracy_stream",
     "quality_gate_stream",
     "serve_requests_stream",

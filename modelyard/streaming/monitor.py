@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.dates import hour_of
+from modelyard.functions.dates import epoch, hour_of
 from modelyard.operators.drift import stability_index
 from modelyard.plans.monitoring.baseline import (
     ALERTS,
@@ -20,6 +20,7 @@ from modelyard.sources.workspace import cached, output_folder
 from modelyard.streaming.accuracy import OutcomeMatcher, read_events
 from modelyard.streaming.runner import run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by, summed_by
+from modelyard.tracking.store import Run, TrackingStore
 
 _BIN_SCHEMA = "hour_start timestamp_ntz, feature string, bin bigint, count bigint"
 
@@ -124,3 +125,23 @@ def hourly_monitor_stream(
         for alert, (score, limit) in ALERTS.items()
     }
     return monitor.metrics.read().drop("batch_id").withColumns(flags)
+
+
+def log_monitoring_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the monitor up to date, and log its metrics on a run of the tracking store.
+
+    The step is the hour, counted from 1970. The monitor thereby shows up beside the training runs
+    in the history, from which ``drift_alerts`` reads its latest hour.
+    """
+    store = TrackingStore(spark, output_folder(spark, output_dir))
+    hours = hourly_monitor_stream(spark, data_dir, store.folder)
+    step = F.timestamp_diff("HOUR", epoch(), "hour_start").alias("step")
+    measures = ["accuracy", *(score for score, _ in ALERTS.values())]
+    series = hours.unpivot(step, measures, "metric_key", "metric_value").dropna()
+    run = Run("model_monitoring", "hourly_monitor", params={}, data_version="live")
+    store.log_series(run.run_id, series)
+    store.record_run(run, metrics={})
+    logged = store.table("run_metrics").where(F.col("run_id") == run.run_id)
+    return logged.select("metric_key", "step", "metric_value")

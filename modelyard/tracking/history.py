@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.dates import epoch
 from modelyard.operators.duplicates import keep_last
 
 ACTIVE = "active"
@@ -57,7 +58,7 @@ def with_metrics(runs: DataFrame, metrics: DataFrame, headline: Sequence[str] =
 
 def standing(metric: str) -> Column:
     """A sort key that is least for the best run: highest ``metric``, latest start, least id."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("start_time")
+    age = epoch() - F.col("start_time")
     return F.struct((-F.col(metric)).alias("shortfall"), age.alias("age"), "run_id")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.dates import utc_now
 from modelyard.operators.joins import lookup, salted_join
 from modelyard.operators.ordering import with_row_number
 from modelyard.tracking.addresses import run_address
@@ -47,7 +48,7 @@ def new_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id",
         "source_uri",
         F.lit(NO_STAGE).alias("stage"),
-        F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("created_at"),
+        utc_now().alias("created_at"),
         "tags",
     )
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard import schemas
+from modelyard.functions.dates import utc_now
+from modelyard.operators.duplicates import keep_last
 from modelyard.operators.joins import without_keys_in
 from modelyard.sources import filesystem
 from modelyard.sources.snapshots import SnapshotTable
@@ -26,7 +28,6 @@ from modelyard.sources.tables import (
     has_table,
     local_table,
     read_or_empty,
-    read_table,
     table_path,
 )
 from modelyard.sources.workspace import materialize
@@ -57,13 +58,11 @@ def _registry_table(spark: SparkSession, folder: str) -> SnapshotTable:
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
-    """The model versions of a store, which may have none yet, or of a plain data folder."""
+    """The model versions of a store or of a plain data folder; none before the first one."""
     stored = _registry_table(spark, folder)
     if stored.exists():
         return stored.read()
-    if filesystem.exists(spark, f"{folder}/{_ARTIFACTS}"):
-        return read_or_empty(spark, folder, "model_versions", schemas.MODEL_VERSIONS)
-    return read_table(spark, folder, "model_versions")
+    return read_or_empty(spark, folder, "model_versions", schemas.MODEL_VERSIONS)
 
 
 def artifact_folder(folder: str, run_id: str) -> str:
@@ -131,9 +130,12 @@ class TrackingStore:
         return read_or_empty(self.spark, self.folder, name, _HISTORY[name])
 
     def record_run(
-        self, run: Run, metrics: Mapping[str, float | None], signature: StructType
+        self, run: Run, metrics: Mapping[str, float | None], signature: StructType | None = None
     ) -> None:
-        """Record a finished run. Its own row is written last, so a listed run is complete."""
+        """Record a finished run, with the ``signature`` of its model if it saved one.
+
+        The run's own row is written last, so a run that is listed is complete.
+        """
         experiment_id = _digest(run.experiment)
         created = int(run.start_time.replace(tzinfo=UTC).timestamp() * 1000)
         experiment = {
@@ -154,9 +156,10 @@ class TrackingStore:
             "end_time": _now(),
             "params": dict(run.params),
             "tags": {**run.tags, "data_version": run.data_version},
-            "model_path": MODEL_PATH,
-            "signature": {column.name: column.dataType.typeName() for column in signature},
         }
+        if signature is not None:
+            types = {column.name: column.dataType.typeName() for column in signature}
+            row |= {"model_path": MODEL_PATH, "signature": types}
         with self._lock:
             self._add_once("experiments", experiment, "experiment_id")
             self.log_metrics(run.run_id, metrics)
@@ -186,6 +189,14 @@ class TrackingStore:
             rows = local_table(self.spark, records, schemas.RUN_METRICS)
             append_to_table(rows.coalesce(1), self.folder, "run_metrics")
 
+    def log_series(self, run_id: str, series: DataFrame) -> None:
+        """Log each ``metric_key``, ``step`` and ``metric_value`` that is new or has changed."""
+        point = ["metric_key", "step"]
+        logged = self.table("run_metrics").where(F.col("run_id") == run_id)
+        changed = without_keys_in(series, keep_last(logged, point, ["logged_at"]), series.columns)
+        rows = changed.withColumns({"run_id": F.lit(run_id), "logged_at": utc_now()})
+        append_to_table(rows.to(schemas.RUN_METRICS), self.folder, "run_metrics")
+
     def import_metrics(self, history: DataFrame) -> None:
         """Start the metric history as a copy of ``history``, unless the store already has one."""
         if not has_table(self.spark, self.folder, "run_metrics"):

@@ -207,9 +207,10 @@ def test_the_churn_cycle_learns_and_keeps_its_evidence(spark, medium_dir, output
     assert list(frame(artifacts, "train").age.agg(["min", "max"])) == [0, 1]
 
 
-def test_serving_starts_only_after_a_promotion(spark, small_dir, output_dir):
-    result = churn.churn_lifecycle(spark, small_dir, output_dir, gate=1.0)
-    assert result.first().stage == "None"
+def test_a_first_version_below_the_gate_is_not_served(spark, tables, output_dir):
+    tables.copy("subscribers")
+    result = churn.churn_lifecycle(spark, tables.dir, output_dir, gate=1.0)
+    assert_rows(result.select("model_version", "stage").distinct(), [(1, "None")])
     assert not has_table(spark, output_dir, "churn_scores")
     assert not Path(output_dir, "baseline").exists()
 

@@ -45,8 +45,8 @@ def test_scanning_infers_types_from_all_rows(spark, tmp_path):
     path = tmp_path / "input.csv"
     path.write_text('n,gap,a.b,day,word\n1,2,1e3,2025-01-01,3\n" 2",NA,.5,2025-01-02,"x,""y"""\n')
     scanned = scan_csv(spark, str(path))
-    assert " ".join(kind for _, kind in scanned.dtypes) == "bigint double double string string"
-    assert_rows(scanned, [(1, 2.0, 1e3, "2025-01-01", "3"), (2, None, 0.5, "2025-01-02", 'x,"y"')])
+    assert " ".join(kind for _, kind in scanned.dtypes) == "bigint bigint double string string"
+    assert_rows(scanned, [(1, 2, 1e3, "2025-01-01", "3"), (2, None, 0.5, "2025-01-02", 'x,"y"')])
 
 
 def test_every_line_gets_a_status(spark):

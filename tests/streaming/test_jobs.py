@@ -98,6 +98,22 @@ def test_the_monitor_survives_mishaps_and_alerts_once(spark, tables, output_dir)
     assert len(raised) == len(set(raised))
 
 
+def test_monitoring_metrics_are_logged_once_and_corrected(spark, tables, output_dir):
+    def logged_accuracies():
+        logged = streaming.log_monitoring_metrics(spark, tables.dir, output_dir)
+        return logged.where("metric_key = 'accuracy'").select("step", "metric_value")
+
+    hour = (NOON - datetime(1970, 1, 1)) // timedelta(hours=1)
+    tables.copy("subscribers")
+    tables.add("prediction_log", [{"prediction_id": 1, "predicted_at": NOON, "prediction": 1}])
+    tables.add("prediction_outcomes", [{"prediction_id": 1, "outcome": 0, "observed_at": NOON}])
+    for _ in range(2):
+        assert_rows(logged_accuracies(), [(hour, 0.0)])
+    tables.add("prediction_outcomes", [{"prediction_id": 1, "outcome": 1, "observed_at": NOON}])
+    assert_rows(logged_accuracies(), [(hour, 0.0), (hour, 1.0)])
+    assert JOBS["drift_alerts"](spark, output_dir).count() == 2
+
+
 def test_outcomes_match_in_any_order_and_corrections_replace_them(spark, tables, output_dir):
     def report(outcome, delay):
         row = {"prediction_id": 1, "outcome": outcome, "observed_at": NOON + delay}
