@@ -37,7 +37,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option_settings(parameter))
     command.add_argument(
         "--result-path",
-        help=f"write the result there as Parquet, instead of showing {_SHOWN_ROWS} rows of it",
+        help=f"write the result to this new Parquet folder, instead of showing {_SHOWN_ROWS} rows",
     )
 
 
@@ -61,6 +61,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = JOBS[name](get_session(f"modelyard {name}"), **options)
     if result_path:
-        result.write.mode("overwrite").parquet(result_path)
+        result.write.parquet(result_path)
     else:
         result.show(_SHOWN_ROWS, truncate=60)

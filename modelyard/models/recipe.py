@@ -50,7 +50,13 @@ class Recipe:
     @property
     def params(self) -> dict[str, str]:
         """The settings to record on a run."""
-        params = {"model_name": self.learner.name, **self.learner.params, "k_best": self.keep_best}
+        params = {
+            "model_name": self.learner.name,
+            **self.learner.params,
+            "features": ",".join(self.features),
+            "preparation": ",".join(type(stage).__name__ for stage in self.preparation) or None,
+            "k_best": self.keep_best,
+        }
         return {name: str(value) for name, value in params.items() if value is not None}
 
     def fit(self, rows: DataFrame, key: Sequence[str], row_count: int) -> TrainedModel:

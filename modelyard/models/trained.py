@@ -14,7 +14,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,8 +74,17 @@ class TrainedModel:
         covered = {name for (name,) in self.vocabulary.select("column_name").distinct().collect()}
         return encode(rows, self.vocabulary, sorted(texts & covered))
 
+    def _outputs(self) -> dict[str, Column]:
+        predictor = self.predictor
+        if not isinstance(predictor, ClassificationModel):
+            return {"prediction": F.col("prediction")}
+        outputs = {"prediction": F.col("prediction").cast("int")}
+        if isinstance(predictor, ProbabilisticClassificationModel) and predictor.numClasses == 2:
+            outputs["probability"] = vector_to_array(F.col("probability"))[1]
+        return outputs
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Set ``prediction`` on raw rows, and the ``probability`` of class 1 if the model has one.
+        """Set ``prediction`` on raw rows, and the ``probability`` of class 1 for a binary model.
 
         Other columns come back as they were. A row with a gap that the preparation does not
         fill gets nulls. A table that does not fit the signature is refused.
@@ -85,11 +94,7 @@ class TrainedModel:
         coded = self._with_text_coded(rows.withColumn("_row", F.struct("*")))
         inputs = coded.select("_row", *conforming_inputs(coded, self.signature))
         scored = self.pipeline.transform(inputs)
-        outputs = {"prediction": F.col("prediction")}
-        if isinstance(self.predictor, ClassificationModel):
-            outputs["prediction"] = F.col("prediction").cast("int")
-        if isinstance(self.predictor, ProbabilisticClassificationModel):
-            outputs["probability"] = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
+        outputs = self._outputs()
         complete = all_of(is_present(scored, name) for name in self.feature_names)
         kept = (F.col("_row")[name].alias(name) for name in rows.columns if name not in outputs)
         return scored.select(

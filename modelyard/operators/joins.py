@@ -62,7 +62,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     """:func:`left_join` with the rows of hot keys, null among them, spread over all partitions.
 
     Hot keys are found in a sample of ``rows``, and only their rows of ``table`` are replicated.
-    The salt is a hash of the row, so a task that is run again sends each row to the same place.
+    The salt is a hash of the row and its partition. That spreads even identical rows, and a task
+    that is run again sends each row to the same place.
     """
     hot_hashes = _hot_key_hashes(rows, on)
     if not hot_hashes:
@@ -71,7 +72,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
     salts = F.when(key_hash.isin(hot_hashes), 2 * partitions).otherwise(1)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*plain), salts))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return left_join(spread, replicated, [*on, "_salt"]).drop("_salt")
 

@@ -59,7 +59,7 @@ def compare_classifiers(
     """Train every kind of classifier on one split, and mark the one with the best test accuracy."""
     store = TrackingStore(spark, output_folder(spark, output_dir))
     split = _complete_split(spark, data_dir)
-    scaling = MinMaxScaling(CHURN_FEATURES, if_constant=0.0).fit(split.train)
+    scaling = MinMaxScaling(CHURN_FEATURES, if_constant=0.0)
     recipes = {
         name: Recipe(CHURN_FEATURES, "churn", classifier(name), [scaling]) for name in CLASSIFIERS
     }

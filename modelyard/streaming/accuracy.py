@@ -53,7 +53,7 @@ class OutcomeMatcher:
     def record(self, new_predictions: DataFrame, events: DataFrame, batch_id: int) -> None:
         """Store both sides of a batch, and correct the hourly counts by what they change."""
         predictions = new_predictions.select(*_PREDICTION)
-        outcomes = events.select(*_OUTCOME).dropna()
+        outcomes = events.select(*_OUTCOME).dropna().distinct()
         self.predictions.append(predictions, batch_id)
         self.outcomes.append(outcomes, batch_id)
 

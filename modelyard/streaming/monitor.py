@@ -20,7 +20,8 @@ from modelyard.sources.workspace import cached, output_folder
 from modelyard.streaming.accuracy import OutcomeMatcher, read_events
 from modelyard.streaming.runner import run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by, summed_by
-from modelyard.tracking.store import Run, TrackingStore
+from modelyard.tracking.records import Run
+from modelyard.tracking.store import TrackingStore
 
 _BIN_SCHEMA = "hour_start timestamp_ntz, feature string, bin bigint, count bigint"
 

@@ -123,9 +123,11 @@ class MergedTable:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes, unless an earlier attempt has done so."""
-        folder = self._folder(batch_id)
-        if filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+        if self._is_committed(batch_id + 1):
+            raise RuntimeError(f"{self.path} is ahead of its stream; has the checkpoint been lost?")
+        if self._is_committed(batch_id):
             return
+        folder = self._folder(batch_id)
         absorbed = self.changes(before=batch_id, since=batch_id + 1 - _span(batch_id))
         merged = self.merge(changes.to(absorbed.schema).union(absorbed))
         merged.write.mode("overwrite").parquet(folder)
@@ -144,7 +146,10 @@ class MergedTable:
             markers = filesystem.matches(self.spark, f"{self.path}/batch-*/{_MARKER}")
             before = 1 + max((_batch_of(marker) for marker in markers), default=-1)
         rows = self.changes(before)
-        return rows if _span(before - 1) == before else self.merge(rows)
+        return self.merge(rows) if len(list(_covering(0, before))) > 1 else rows
+
+    def _is_committed(self, batch_id: int) -> bool:
+        return filesystem.exists(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch-{batch_id:010d}"

@@ -6,12 +6,8 @@ any of them as their data folder.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import threading
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +27,9 @@ from modelyard.sources.tables import (
     table_path,
 )
 from modelyard.sources.workspace import materialize
-from modelyard.tracking.history import ACTIVE, FINISHED
+from modelyard.tracking.records import Run, Version, now
 from modelyard.tracking.registry import NO_STAGE
 
-MODEL_PATH = "model"
-
 _ARTIFACTS = "artifacts"
 
 _HISTORY = {
@@ -45,14 +39,6 @@ _HISTORY = {
 }
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
-def _digest(*parts: object) -> str:
-    return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()[:32]
-
-
 def _registry_table(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{folder}/model_versions")
 
@@ -70,46 +56,6 @@ def artifact_folder(folder: str, run_id: str) -> str:
     return f"{folder}/{_ARTIFACTS}/{run_id}"
 
 
-@dataclass(frozen=True)
-class Run:
-    """One piece of training work.
-
-    Its id follows from what was asked and from the data. A job that is restarted therefore
-    continues its run instead of adding a second one, and new data always gives a new run.
-    """
-
-    experiment: str
-    name: str
-    params: Mapping[str, str]
-    data_version: str
-    tags: Mapping[str, str] = field(default_factory=dict)
-    start_time: datetime = field(default_factory=_now)
-
-    @property
-    def run_id(self) -> str:
-        """Thirty-two hexadecimal digits."""
-        return _digest(self.experiment, self.name, dict(self.params), self.data_version)
-
-    @property
-    def model_uri(self) -> str:
-        """The address of the run's model."""
-        return f"runs:/{self.run_id}/{MODEL_PATH}"
-
-
-@dataclass(frozen=True)
-class Version:
-    """An entry of the registry."""
-
-    name: str
-    number: int
-    stage: str
-
-    @property
-    def model_uri(self) -> str:
-        """The address of this very version."""
-        return f"models:/{self.name}/{self.number}"
-
-
 class TrackingStore:
     """Every write can be repeated without effect. One application may write at a time.
 
@@ -136,34 +82,11 @@ class TrackingStore:
 
         The run's own row is written last, so a run that is listed is complete.
         """
-        experiment_id = _digest(run.experiment)
-        created = int(run.start_time.replace(tzinfo=UTC).timestamp() * 1000)
-        experiment = {
-            "experiment_id": experiment_id,
-            "experiment_name": run.experiment,
-            "artifact_location": f"{self.folder}/{_ARTIFACTS}",
-            "lifecycle_stage": ACTIVE,
-            "creation_time": created,
-            "last_update_time": created,
-        }
-        row = {
-            "run_id": run.run_id,
-            "experiment_id": experiment_id,
-            "run_name": run.name,
-            "status": FINISHED,
-            "lifecycle_stage": ACTIVE,
-            "start_time": run.start_time,
-            "end_time": _now(),
-            "params": dict(run.params),
-            "tags": {**run.tags, "data_version": run.data_version},
-        }
-        if signature is not None:
-            types = {column.name: column.dataType.typeName() for column in signature}
-            row |= {"model_path": MODEL_PATH, "signature": types}
+        experiment = run.experiment_row(f"{self.folder}/{_ARTIFACTS}")
         with self._lock:
             self._add_once("experiments", experiment, "experiment_id")
             self.log_metrics(run.run_id, metrics)
-            self._add_once("training_runs", row, "run_id")
+            self._add_once("training_runs", run.finished_row(signature), "run_id")
 
     def _add_once(self, table: str, record: Mapping[str, object], key: str) -> None:
         if self.table(table).where(F.col(key) == record[key]).isEmpty():
@@ -180,7 +103,7 @@ class TrackingStore:
                 "metric_key": key,
                 "metric_value": value,
                 "step": latest[key].step + 1 if key in latest else 0,
-                "logged_at": _now(),
+                "logged_at": now(),
             }
             for key, value in values.items()
             if value is not None and (key not in latest or latest[key].metric_value != value)
@@ -234,15 +157,6 @@ class TrackingStore:
         if existing is not None:
             return Version(name, *existing)
         version = Version(name, (highest or 0) + 1, stage)
-        record = {
-            "model_name": name,
-            "model_version": version.number,
-            "run_id": run.run_id,
-            "source_uri": run.model_uri,
-            "stage": stage,
-            "created_at": _now(),
-            "tags": dict(tags or {}),
-        }
-        added = local_table(self.spark, [record], schemas.MODEL_VERSIONS)
+        added = local_table(self.spark, [version.row(run, tags or {})], schemas.MODEL_VERSIONS)
         self.replace_registry(versions.unionByName(added))
         return version

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -16,7 +15,8 @@ from modelyard.models.trained import TrainedModel
 from modelyard.operators.columns import columns_except
 from modelyard.operators.splitting import Split, held_out
 from modelyard.sources.tables import replace_table
-from modelyard.tracking.store import MODEL_PATH, Run, TrackingStore, artifact_folder
+from modelyard.tracking.records import MODEL_PATH, Run
+from modelyard.tracking.store import TrackingStore, artifact_folder
 
 MAX_PARALLEL_TRIALS = 4
 
@@ -39,24 +39,33 @@ class Trial:
         return self.predictions.withColumns(values)
 
 
-@dataclass(frozen=True)
+def _checksum(rows: DataFrame) -> str:
+    """Identifies the content of a table, whatever the order of its rows."""
+    count, bits = rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{count}-{(bits or 0) % 2**64:016x}"
+
+
 class Experiment:
     """Runs that learn from the same split and are judged by the same metrics.
 
     Predictions are kept for all rows, or without ``score_training`` for the test rows only.
     """
 
-    store: TrackingStore
-    name: str
-    split: Split
-    evaluate: Evaluator
-    score_training: bool = True
-
-    @cached_property
-    def _data_version(self) -> str:
-        """A checksum of the split rows that does not depend on their order."""
-        count, checksum = self.split.rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
-        return f"{count}-{(checksum or 0) % 2**64:016x}"
+    def __init__(
+        self,
+        store: TrackingStore,
+        name: str,
+        split: Split,
+        evaluate: Evaluator,
+        *,
+        score_training: bool = True,
+    ) -> None:
+        self.store = store
+        self.name = name
+        self.split = split
+        self.evaluate = evaluate
+        self.score_training = score_training
+        self._data_version = _checksum(split.rows)
 
     def run(self, run_name: str, recipe: Recipe, tags: Mapping[str, str] | None = None) -> Trial:
         """Learn from the training rows, keep the predictions, and record the test metrics.

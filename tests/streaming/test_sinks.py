@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from modelyard.streaming import sinks
 from modelyard.streaming.sinks import AppendTable, MergedTable, summed_by
 from tests.support import assert_rows, table
@@ -17,6 +19,8 @@ def test_a_merged_table_folds_old_batches_and_ignores_replays(spark, output_dir,
         assert_rows(counters.read(), [("all", int("1" * (batch_id + 1)))])
     assert_rows(counters.read(before=3), [("all", 111)])
     assert len({Path(file).parent for file in counters.read().inputFiles()}) == 3
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        counters.add(table(spark, [("all", 1)], counters.schema), 0)
 
 
 def test_an_append_table_reads_only_earlier_batches_of_the_given_days(spark, output_dir):

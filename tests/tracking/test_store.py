@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from modelyard.plans.history import run_details
 from modelyard.tracking.loading import UnknownModelError, load_model
-from modelyard.tracking.store import Run, TrackingStore
+from modelyard.tracking.records import Run
+from modelyard.tracking.store import TrackingStore
 from tests.support import assert_rows
 
 
