@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,6 +33,11 @@ def recode(column: ColumnOrName, codes: Mapping[object, object]) -> Column:
     return F.try_element_at(table, as_column(column))
 
 
+def using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with ``value`` computed once however often the function names it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def evaluated_once(column: Column) -> Column:
     """Keep a costly expression from being copied into every later filter that uses it.
 

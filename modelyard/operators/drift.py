@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.expressions import count_true
 from modelyard.functions.numeric import nan_to_null
 from modelyard.operators.columns import stack_features
-from modelyard.operators.joins import left_join
+from modelyard.operators.joins import null_safe_join
 from modelyard.operators.quantiles import DECILES, exact_quantiles
 
 # Shares are raised to this floor, so that an empty bin gives a finite score.
@@ -63,8 +63,9 @@ def stability_index(
     if_empty = F.sum(_divergence(F.lit(0.0), q))
     expected = baseline.select(*on, "bin", _share(on).alias("_expected"))
     totals = expected.groupBy(*on).agg(F.count("*").alias("_bins"), if_empty.alias("_if_empty"))
+    shares = observed.withColumn("_observed", _share([*by, *on]))
     seen = (
-        left_join(observed.withColumn("_observed", _share([*by, *on])), expected, [*on, "bin"])
+        null_safe_join(shares, expected, [*on, "bin"])
         .groupBy(*by, *on)
         .agg(
             F.sum("count").alias("count"),
@@ -77,4 +78,4 @@ def stability_index(
         F.col("_seen_bins") < F.col("_bins"), F.col("_if_empty") - F.col("_seen_if_empty")
     )
     score = F.col("_seen_score") + F.greatest(unseen_score, F.lit(0.0))
-    return left_join(seen, totals, on).select(*by, *on, "count", score.alias("drift_score"))
+    return null_safe_join(seen, totals, on).select(*by, *on, "count", score.alias("drift_score"))

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import fits_broadcast, left_join, lookup
+from modelyard.operators.joins import fits_broadcast, lookup
 from modelyard.operators.ordering import with_row_number
 from modelyard.sources.tables import local_table
 
@@ -45,15 +45,14 @@ def fixed_vocabulary(spark: SparkSession, codes: Mapping[str, Mapping[str, int]]
 def with_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code``, which is ``NO_CODE`` for null and for an unknown value."""
     is_small = fits_broadcast(vocabulary)
-    for name in columns:
-        entries = vocabulary.where(F.col("column_name") == name).select(
-            F.col("value").alias(name), F.col("code").alias(f"{name}_code")
-        )
+    coded, codes = rows, [f"{name}_code" for name in columns]
+    for name, code in zip(columns, codes):
+        entries = vocabulary.where(F.col("column_name") == name).select("value", "code")
         if is_small:
-            rows = left_join(rows, F.broadcast(entries), [name])
+            coded = coded.join(F.broadcast(entries.toDF(name, code)), name, "left")
         else:
-            rows = lookup(rows, entries, [name])
-    return rows.fillna(NO_CODE, [f"{name}_code" for name in columns])
+            coded = lookup(coded, entries.toDF(name, code), [name])
+    return coded.select(*rows.columns, *codes).fillna(NO_CODE, codes)
 
 
 def encode(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:

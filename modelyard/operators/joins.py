@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from modelyard.functions.expressions import all_of
+from modelyard.operators.columns import columns_except
 
 # A key is hot from about this many rows on. Only the commonest hot keys are salted: any other
 # holds less than a thousandth of the rows and is joined like the rest.
@@ -17,6 +18,9 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 
+# Salts reach partitions by hashing, so it takes many of them to fill a few partitions evenly.
+_MIN_SALTS = 64
+
 _WORD_BYTES = 8
 
 
@@ -44,7 +48,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def left_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left join in which null equals null, as it does in ``groupBy``."""
     keys = {name: f"_key_{name}" for name in on}
     condition = all_of(F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items())
@@ -59,7 +63,7 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
-    """:func:`left_join` with the rows of hot keys, null among them, spread over all partitions.
+    """A left join with the rows of hot keys, null among them, spread over all partitions.
 
     Hot keys are found in a sample of ``rows``, and only their rows of ``table`` are replicated.
     The salt is a hash of the row and its partition. That spreads even identical rows, and a task
@@ -67,14 +71,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     """
     hot_hashes = _hot_key_hashes(rows, on)
     if not hot_hashes:
-        return left_join(rows, table, on)
+        return rows.join(table, list(on), "left")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    salts = F.when(key_hash.isin(hot_hashes), 2 * partitions).otherwise(1)
+    salts = F.when(key_hash.isin(hot_hashes), max(2 * partitions, _MIN_SALTS)).otherwise(1)
     plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *plain), salts))
     replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left_join(spread, replicated, [*on, "_salt"]).drop("_salt")
+    return spread.join(replicated, [*on, "_salt"], "left").drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -84,8 +88,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     Measuring reads ``table``, so a costly one should be materialized first.
     """
     if fits_broadcast(table):
-        return left_join(rows, F.broadcast(table), on)
-    return salted_join(rows, table, on)
+        joined = rows.join(F.broadcast(table), list(on), "left")
+    else:
+        joined = salted_join(rows, table, on)
+    return joined.select(*rows.columns, *columns_except(table, *on))
 
 
 def with_keys_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from modelyard.functions.expressions import evaluated_once
-from modelyard.operators.joins import left_join
+from modelyard.operators.joins import null_safe_join
 
 SLICE = "_slice"
 
@@ -88,4 +88,4 @@ def summarise_slices(sliced: DataFrame, by: Sequence[str], *aggregates: Column)
 
 def attach_summary(sliced: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the columns of a slice summary to each row. They are null in uncut groups."""
-    return left_join(sliced, F.broadcast(summary), [*by, SLICE])
+    return null_safe_join(sliced, F.broadcast(summary), [*by, SLICE])

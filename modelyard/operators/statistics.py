@@ -68,7 +68,10 @@ def attach_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str]
     Without ``by`` that is a single row, whose values enter the plan as constants.
     """
     if by:
-        return lookup(rows, materialize(statistics), by)
+        # Structs are equal even where their fields are null, so a null key finds its group.
+        group = F.struct(*by)
+        per_group = materialize(statistics).withColumn("_group", group).drop(*by)
+        return lookup(rows.withColumn("_group", group), per_group, ["_group"]).drop("_group")
     values = statistics.first() or [None] * len(statistics.columns)
     return rows.withColumns(
         {

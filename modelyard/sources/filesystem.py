@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,7 +35,7 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location).close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new random name, to be removed again when the application ends."""
     path = f"{parent}/{prefix}{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, path)
@@ -42,6 +44,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a new random name, and remove it again when the block ends."""
+    path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name."""
     filesystem, location = _locate(spark, source)

@@ -47,7 +47,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 @cache
 def _scratch_folder(spark: SparkSession) -> str:
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), "modelyard-scratch-")
+    return filesystem.application_folder(spark, shared_folder(spark), "modelyard-scratch-")
+
+
+def _through(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -56,10 +61,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, and it tells the planner its size.
     It lasts until the application ends.
     """
+    return _through(rows, f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, but only for the length of a block, as a long-lived stream needs."""
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with filesystem.temporary_folder(spark, shared_folder(spark), "modelyard-staged-") as folder:
+        yield _through(rows, f"{folder}/rows")
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import hour_of
 from modelyard.operators.joins import salted_join, with_keys_in
 from modelyard.schemas import PREDICTION_LOG, PREDICTION_OUTCOMES
-from modelyard.sources.workspace import cached, output_folder
+from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, days_in, first_deliveries, summed_by
 
@@ -121,7 +121,7 @@ def outcome_accuracy_stream(
     matcher = OutcomeMatcher(spark, f"{folder}/timely_matches", timedelta(hours=max_delay_hours))
 
     def process(events: DataFrame, batch_id: int) -> None:
-        with cached(matcher.new_predictions(events, batch_id)) as predictions:
+        with staged(matcher.new_predictions(events, batch_id)) as predictions:
             matcher.record(predictions, events, batch_id)
 
     run_stream(read_events(spark, data_dir), process, folder, "timely_matches", every)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.schemas import BANK_CUSTOMERS, CSV_LINES
 from modelyard.sources.csv_lines import accepted_records, parse_lines, rejected_lines
-from modelyard.sources.workspace import cached, output_folder
+from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by
 
@@ -26,7 +26,7 @@ def bank_upsert_stream(
     golden = MergedTable(spark, f"{folder}/customers", schema, by_customer)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+        with staged(batch) as parsed:
             quarantine.append(rejected_lines(parsed), batch_id)
             golden.add(accepted_records(parsed, "line_id"), batch_id)
 

@@ -16,7 +16,7 @@ from modelyard.plans.monitoring.baseline import (
 )
 from modelyard.schemas import CHURN_MEASURES
 from modelyard.sources.tables import read_table
-from modelyard.sources.workspace import cached, output_folder
+from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.accuracy import OutcomeMatcher, read_events
 from modelyard.streaming.runner import run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by, summed_by
@@ -49,7 +49,7 @@ class HourlyMonitor:
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of predictions and outcomes into all tables."""
-        with cached(self.matcher.new_predictions(events, batch_id)) as predictions:
+        with staged(self.matcher.new_predictions(events, batch_id)) as predictions:
             self.matcher.record(predictions, events, batch_id)
             timed = predictions.withColumn("hour_start", hour_of("predicted_at"))
             bins = feature_bins(self.baseline.edges, codes=())

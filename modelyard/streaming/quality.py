@@ -10,7 +10,7 @@ from modelyard.functions.expressions import count_true
 from modelyard.operators.missing import is_present
 from modelyard.operators.quality import verdict
 from modelyard.schemas import CHURN_FEATURES, PREDICTION_LOG
-from modelyard.sources.workspace import cached, output_folder
+from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, first_deliveries, summed_by
 
@@ -34,8 +34,8 @@ def quality_gate_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         gaps = count_true(~is_present(batch, name) for name in CHURN_FEATURES)
-        fresh = first_deliveries(batch, "prediction_id", [clean, quarantine], batch_id)
-        with cached(fresh):
+        unseen = first_deliveries(batch, "prediction_id", [clean, quarantine], batch_id)
+        with staged(unseen) as fresh:
             clean.append(fresh.where(gaps == 0), batch_id)
             quarantine.append(fresh.where(gaps > 0), batch_id)
             counts = fresh.groupBy(hour_of("predicted_at").alias("hour_start")).agg(

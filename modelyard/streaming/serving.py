@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.plans.serving.requests import addressed_runs, answer
 from modelyard.schemas import SCORING_REQUESTS
 from modelyard.sources.tables import read_or_empty
-from modelyard.sources.workspace import cached, output_folder
+from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, first_deliveries
 
@@ -27,7 +27,7 @@ def serve_requests_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = first_deliveries(batch, "request_id", [responses], batch_id)
-        with cached(addressed_runs(batch, data_dir, "intercept", "weights")) as models:
+        with staged(addressed_runs(batch, data_dir, "intercept", "weights")) as models:
             responses.append(answer(requests, models).drop("body"), batch_id)
 
     arriving = read_stream(spark, data_dir, "scoring_requests", SCORING_REQUESTS)

@@ -33,6 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",

@@ -57,7 +57,7 @@ def test_outliers_become_a_median_that_includes_them(spark):
 
 
 def test_zscore_drops_outliers_missing_values_and_groups_without_spread(spark, any_size):
-    usual = [("varied", float(value % 3)) for value in range(20)]
+    usual = [(group, float(value % 3)) for value in range(20) for group in ("varied", None)]
     odd = [("varied", 500), ("varied", NAN), ("single", 1), *[("constant", 0.1)] * 21]
     rows = table(spark, usual + odd, "g string, v double").repartition(5)
     assert_rows(filter_by_zscore(rows, "v", ["g"]), usual)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.sources import filesystem
 from modelyard.sources.snapshots import SnapshotTable
 from modelyard.sources.tables import read_table, replace_table
-from modelyard.sources.workspace import materialize, shared_folder
+from modelyard.sources.workspace import materialize, shared_folder, staged
 from tests.support import assert_rows, table
 
 
@@ -37,6 +37,13 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_staged_rows_are_removed_after_the_block(spark):
+    with staged(spark.range(3)) as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 3
+    assert files and not any(filesystem.exists(spark, path) for path in files)
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session_on(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
