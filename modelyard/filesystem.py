@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_COMMIT_MARKER = "_COMMITTED"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path object for ``path``; PySpark has no public wrapper."""
@@ -29,10 +31,20 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in filesystem.globStatus(location) or ()]
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It has no content to be cut short, so it can mark finished work."""
-    filesystem, location = _locate(spark, path)
-    filesystem.create(location).close()
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as complete. The marker is an empty file, so it cannot be half written."""
+    write_bytes(spark, f"{folder}/{_COMMIT_MARKER}", b"")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`commit` has marked the folder."""
+    return exists(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
+def committed_numbers(spark: SparkSession, prefix: str) -> list[int]:
+    """The numbers of the committed folders whose path is ``prefix``, a hyphen and a number."""
+    markers = matches(spark, f"{prefix}-*/{_COMMIT_MARKER}")
+    return [int(marker.split("/")[-2].rpartition("-")[2]) for marker in markers]
 
 
 def application_folder(spark: SparkSession, parent: str, prefix: str) -> str:

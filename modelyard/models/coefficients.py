@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from modelyard.functions.expressions import recode
 from modelyard.models.learners import logistic_regression
 from modelyard.models.recipe import Recipe
-from modelyard.sources.tables import local_table
+from modelyard.workspace import local_table
 
 MAX_CLASSES = 1_000
 

@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard import filesystem
 from modelyard.operators.columns import require_columns
-from modelyard.sources import filesystem
 
 
 @dataclass(frozen=True)

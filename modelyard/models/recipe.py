@@ -15,7 +15,7 @@ from modelyard.models.trained import TrainedModel
 from modelyard.operators.columns import columns_except
 from modelyard.operators.partitioning import lay_out
 from modelyard.operators.selection import best_features
-from modelyard.sources.workspace import cached
+from modelyard.workspace import cached
 
 
 class _FeatureVector(Estimator):

@@ -18,19 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard import filesystem
 from modelyard.functions.expressions import all_of
 from modelyard.models.signature import conforming_inputs
 from modelyard.operators.columns import text_columns
 from modelyard.operators.encoding import encode
 from modelyard.operators.missing import is_present
 from modelyard.operators.partitioning import use_all_cores
-from modelyard.sources import filesystem
 from modelyard.sources.tables import has_table, read_table, replace_table
 
 EXAMPLE_ROWS = 5
 
-_MARKER = "_SAVED"
-
 _FORESTS = (RandomForestClassificationModel, RandomForestRegressionModel)
 
 
@@ -79,8 +77,8 @@ class TrainedModel:
         if not isinstance(predictor, ClassificationModel):
             return {"prediction": F.col("prediction")}
         outputs = {"prediction": F.col("prediction").cast("int")}
-        if isinstance(predictor, ProbabilisticClassificationModel) and predictor.numClasses == 2:
-            outputs["probability"] = vector_to_array(F.col("probability"))[1]
+        if isinstance(predictor, ProbabilisticClassificationModel) and predictor.numClasses <= 2:
+            outputs["probability"] = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
         return outputs
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -111,12 +109,7 @@ class TrainedModel:
             replace_table(self.vocabulary, folder, "vocabulary")
         filesystem.write_json(spark, f"{folder}/signature.json", self.signature.jsonValue())
         filesystem.write_json(spark, f"{folder}/input_example.json", sample)
-        filesystem.touch(spark, f"{folder}/{_MARKER}")
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a :meth:`save` into ``folder`` ran to its end."""
-        return filesystem.exists(spark, f"{folder}/{_MARKER}")
+        filesystem.commit(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedModel:

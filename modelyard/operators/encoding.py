@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.joins import fits_broadcast, lookup
 from modelyard.operators.ordering import with_row_number
-from modelyard.sources.tables import local_table
+from modelyard.workspace import local_table
 
 NO_CODE = -1
 

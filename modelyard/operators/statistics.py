@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.numeric import nan_to_null
 from modelyard.operators.joins import lookup
-from modelyard.sources.tables import local_table
-from modelyard.sources.workspace import materialize
+from modelyard.workspace import local_table, materialize
 
 
 def is_constant(value: Column) -> Column:

@@ -11,7 +11,7 @@ from modelyard.operators.duplicates import keep_first
 from modelyard.operators.missing import drop_missing, fill_constant, fill_mean
 from modelyard.operators.outliers import filter_by_fences, filter_by_zscore
 from modelyard.sources.tables import read_table
-from modelyard.sources.workspace import materialize
+from modelyard.workspace import materialize
 
 
 def title_case_surnames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from modelyard.operators.encoding import (
 from modelyard.operators.missing import drop_missing
 from modelyard.operators.selection import best_features
 from modelyard.sources.tables import read_table, replace_table
-from modelyard.sources.workspace import materialize, output_folder
+from modelyard.workspace import materialize, output_folder
 
 
 def surname_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:

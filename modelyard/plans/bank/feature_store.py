@@ -10,7 +10,7 @@ from modelyard.operators.encoding import encode, fit_vocabulary, fixed_vocabular
 from modelyard.operators.missing import drop_missing
 from modelyard.plans.bank.ingestion import GOLDEN_TABLE, ingest, validate_table
 from modelyard.sources.tables import read_table, replace_table, table_path
-from modelyard.sources.workspace import output_folder
+from modelyard.workspace import output_folder
 
 FEATURE_TABLE = "features_table"
 

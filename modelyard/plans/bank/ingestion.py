@@ -18,8 +18,8 @@ from modelyard.sources.csv_lines import (
     read_lines,
     rejected_lines,
 )
-from modelyard.sources.tables import local_table, read_table, replace_table, table_path
-from modelyard.sources.workspace import output_folder
+from modelyard.sources.tables import read_table, replace_table, table_path
+from modelyard.workspace import local_table, output_folder
 
 logger = logging.getLogger(__name__)
 

@@ -20,10 +20,10 @@ from modelyard.plans.bank.feature_store import (
     with_fixed_codes,
 )
 from modelyard.sources.tables import has_table, read_table
-from modelyard.sources.workspace import output_folder
 from modelyard.tracking.loading import load_model
 from modelyard.tracking.store import TrackingStore, read_registry
 from modelyard.tracking.trials import Experiment
+from modelyard.workspace import output_folder
 
 EXPERIMENT = "bank_exits"
 

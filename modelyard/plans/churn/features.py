@@ -16,7 +16,7 @@ from modelyard.operators.splitting import TEST, TRAIN, split_rows
 from modelyard.operators.statistics import summarise_features
 from modelyard.schemas import CHURN_FEATURES, CHURN_MEASURES
 from modelyard.sources.tables import read_table, replace_table
-from modelyard.sources.workspace import output_folder
+from modelyard.workspace import output_folder
 
 # The known levels of the two multi-valued codes. They are fixed so that the feature table keeps
 # its columns on a day when a level does not occur.

@@ -15,8 +15,7 @@ from modelyard.operators.columns import require_columns
 from modelyard.operators.metrics import BINARY_METRICS, binary_metrics
 from modelyard.schemas import CHURN_CODES, CHURN_MODEL
 from modelyard.sources.csv_files import read_rows, write_csv
-from modelyard.sources.tables import local_table, read_table, table_path
-from modelyard.sources.workspace import output_folder
+from modelyard.sources.tables import read_table, table_path
 from modelyard.tracking.history import active, best_runs
 from modelyard.tracking.loading import (
     AddressedModel,
@@ -27,9 +26,12 @@ from modelyard.tracking.loading import (
 )
 from modelyard.tracking.registry import PRODUCTION
 from modelyard.tracking.store import TrackingStore
+from modelyard.workspace import local_table, output_folder
 
 _IN_PRODUCTION = f"models:/{CHURN_MODEL}/{PRODUCTION}"
 
+_SCORE_SCHEMA = "run_id string, probability double, prediction int"
+
 _SEGMENT_SCHEMA = """
     feature string, segment string, scored_rows bigint, skipped_rows bigint,
     accuracy double, precision double, recall double, f1 double
@@ -68,17 +70,17 @@ def best_model_batch_score(
 ) -> DataFrame:
     """Score a table with the linear model of the run that has the best test accuracy.
 
-    ``input_path`` is a Parquet table or CSV files, by default the subscribers. Without a tested
-    model there are no rows.
+    ``input_path`` is a Parquet table or CSV files, by default the subscribers. Scores come with the
+    column ``key``, or with all input columns if there is no such key. Without a tested model there
+    are no rows.
     """
     rows = read_rows(spark, input_path or table_path(data_dir, "subscribers"))
+    shown = [key] if key in rows.columns else rows.columns
     best = _best_linear_runs(spark, data_dir, 1)
     if not best:
-        key_type = rows.schema[key].dataType.simpleString()
-        schema = f"{key} {key_type}, run_id string, probability double, prediction int"
-        return local_table(spark, [], schema)
+        return local_table(spark, [], f"{rows.select(shown).schema.toDDL()}, {_SCORE_SCHEMA}")
     scored = linear_model_of(best[0]).score(rows)
-    return scored.select(key, F.lit(best[0].run_id).alias("run_id"), "probability", "prediction")
+    return scored.select(*shown, F.lit(best[0].run_id).alias("run_id"), "probability", "prediction")
 
 
 def revalidate_top_runs(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:

@@ -21,12 +21,12 @@ from modelyard.plans.churn.features import (
 )
 from modelyard.plans.monitoring.baseline import Baseline
 from modelyard.schemas import CHURN_FEATURES, CHURN_MODEL
-from modelyard.sources.tables import local_table, read_table, replace_table
-from modelyard.sources.workspace import output_folder
+from modelyard.sources.tables import read_table, replace_table
 from modelyard.tracking.loading import load_model
 from modelyard.tracking.registry import GATE_METRIC, GATE_THRESHOLD, NO_STAGE, PRODUCTION
 from modelyard.tracking.store import TrackingStore, artifact_folder, read_registry
 from modelyard.tracking.trials import Experiment, Trial
+from modelyard.workspace import local_table, output_folder
 
 EXPERIMENT = "subscription_churn"
 

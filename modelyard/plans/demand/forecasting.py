@@ -25,9 +25,9 @@ from modelyard.plans.demand.series import (
     latest_reports,
 )
 from modelyard.sources.tables import has_table, read_table, replace_table
-from modelyard.sources.workspace import materialize, output_folder
 from modelyard.tracking.store import TrackingStore
 from modelyard.tracking.trials import Experiment
+from modelyard.workspace import materialize, output_folder
 
 EXPERIMENT = "demand_forecast"
 

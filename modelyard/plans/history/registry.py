@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.joins import lookup, salted_join
 from modelyard.sources.tables import read_table
-from modelyard.sources.workspace import materialize, output_folder
 from modelyard.tracking.registry import (
     ARCHIVED,
     GATE_METRIC,
@@ -22,6 +21,7 @@ from modelyard.tracking.registry import (
     with_run_metric,
 )
 from modelyard.tracking.store import TrackingStore, read_registry
+from modelyard.workspace import materialize, output_folder
 
 
 def _store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrackingStore:

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard import filesystem
 from modelyard.operators.drift import bin_between, count_bins, decile_edges
 from modelyard.schemas import CHURN_CODES, CHURN_MEASURES
-from modelyard.sources import filesystem
 from modelyard.sources.tables import read_table, replace_table
 
 # A drift score strictly above its limit raises the alert.
@@ -24,8 +24,6 @@ ALERTS = {
 # The name under which the mix of the classes 0 and 1 is counted beside the features.
 CLASS_MIX = "class_mix"
 
-_MARKER = "_SAVED"
-
 
 def feature_bins(edges: Mapping[str, Sequence[float]], codes: Sequence[str]) -> dict[str, Column]:
     """The bin of each feature: a decile for those with ``edges``, the value for ``codes``."""
@@ -60,12 +58,7 @@ class Baseline:
         spark = self.counts.sparkSession
         replace_table(self.counts, folder, "counts")
         filesystem.write_json(spark, f"{folder}/edges.json", self.edges)
-        filesystem.touch(spark, f"{folder}/{_MARKER}")
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a :meth:`save` into ``folder`` ran to its end."""
-        return filesystem.exists(spark, f"{folder}/{_MARKER}")
+        filesystem.commit(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Baseline:

@@ -13,7 +13,7 @@ from modelyard.operators.quantiles import DECILES, approximate_quantiles
 from modelyard.operators.statistics import for_every_feature, profile
 from modelyard.schemas import CHURN_FEATURES, CHURN_MEASURES
 from modelyard.sources.prediction_log import read_predictions
-from modelyard.sources.workspace import materialize
+from modelyard.workspace import materialize
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from modelyard.plans.monitoring.baseline import (
 from modelyard.schemas import CHURN_CODES, CHURN_FEATURES
 from modelyard.sources.prediction_log import once_each, read_predictions
 from modelyard.sources.tables import read_table
-from modelyard.sources.workspace import materialize
 from modelyard.tracking.history import active, latest_metrics
+from modelyard.workspace import materialize
 
 _BASELINE_PERIOD = timedelta(hours=24)
 

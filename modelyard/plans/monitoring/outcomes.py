@@ -10,9 +10,9 @@ from modelyard.operators.metrics import BINARY_METRICS, accuracy, binary_metrics
 from modelyard.schemas import CHURN_MODEL
 from modelyard.sources.prediction_log import read_predictions, read_with_outcomes
 from modelyard.sources.tables import read_table
-from modelyard.sources.workspace import output_folder
 from modelyard.tracking.registry import GATE_THRESHOLD
 from modelyard.tracking.store import TrackingStore, read_registry
+from modelyard.workspace import output_folder
 
 
 def distinct_outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:

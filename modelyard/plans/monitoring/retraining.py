@@ -13,10 +13,9 @@ from modelyard.operators.missing import drop_missing
 from modelyard.operators.splitting import hold_out_latest
 from modelyard.schemas import CHURN_FEATURES
 from modelyard.sources.prediction_log import read_with_outcomes
-from modelyard.sources.tables import local_table
-from modelyard.sources.workspace import materialize, output_folder
 from modelyard.tracking.store import TrackingStore
 from modelyard.tracking.trials import Experiment
+from modelyard.workspace import local_table, materialize, output_folder
 
 EXPERIMENT = "churn_retraining"
 

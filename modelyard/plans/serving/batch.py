@@ -24,11 +24,11 @@ from modelyard.plans.churn.features import (
 from modelyard.schemas import CHURN_FEATURES, CHURN_MEASURES, CHURN_MODEL
 from modelyard.sources.csv_files import read_rows
 from modelyard.sources.prediction_log import read_predictions
-from modelyard.sources.tables import local_table, read_table
-from modelyard.sources.workspace import output_folder
+from modelyard.sources.tables import read_table
 from modelyard.tracking.history import active
 from modelyard.tracking.loading import find_linear_model, load_model
 from modelyard.tracking.registry import PRODUCTION, STAGING
+from modelyard.workspace import local_table, output_folder
 
 _FOREST_SCORE_SCHEMA = "prediction_id bigint, run_id string, probability double, prediction int"
 

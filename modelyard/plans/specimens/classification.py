@@ -16,10 +16,10 @@ from modelyard.operators.selection import anova_f
 from modelyard.operators.splitting import held_out, split_rows
 from modelyard.operators.statistics import for_every_feature
 from modelyard.sources.tables import read_table
-from modelyard.sources.workspace import output_folder
 from modelyard.tracking.loading import load_model
 from modelyard.tracking.store import TrackingStore
 from modelyard.tracking.trials import Experiment
+from modelyard.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV files, JSON request bodies and shared scratch space."""
+"""Reading and writing: Parquet tables, CSV files, JSON request bodies and invented data."""

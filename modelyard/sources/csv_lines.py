@@ -17,7 +17,7 @@ from modelyard.functions.expressions import all_of, evaluated_once
 from modelyard.functions.parsing import is_unreadable, matches, parse_as
 from modelyard.operators.joins import lookup
 from modelyard.sources.csv_files import inferred_type, is_parquet, null_if_missing
-from modelyard.sources.workspace import materialize
+from modelyard.workspace import materialize
 
 ACCEPTED = "accepted"
 HEADER = "header"

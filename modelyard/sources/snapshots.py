@@ -6,9 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.sources import filesystem
-
-_MARKER = "_COMMITTED"
+from modelyard import filesystem
 
 
 @dataclass(frozen=True)
@@ -34,12 +32,10 @@ class SnapshotTable:
         """Make ``rows`` the current snapshot."""
         folder = self._folder(self._current() + 1)
         rows.write.mode("overwrite").parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+        filesystem.commit(self.spark, folder)
 
     def _current(self) -> int:
-        markers = filesystem.matches(self.spark, f"{self.path}/snapshot-*/{_MARKER}")
-        folders = (marker.split("/")[-2] for marker in markers)
-        return max((int(folder.removeprefix("snapshot-")) for folder in folders), default=0)
+        return max(filesystem.committed_numbers(self.spark, f"{self.path}/snapshot"), default=0)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/snapshot-{number:08d}"

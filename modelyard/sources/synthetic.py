@@ -29,6 +29,7 @@ __all__ = ["invent_store_demand", "invent_subscribers"]
 def invent_subscribers(spark: SparkSession, count: int = 1_000, seed: int = 42) -> DataFrame:
     """Invent labelled subscribers, whose churn follows the fixed risk rule."""
     draws = Draws(["subscriber_id"], seed)
+    # The distributions of the features: means and deviations, or the number of levels.
     independent = {
         "age": draws.normal("age", 45, 15),
         "tenure": draws.poisson("tenure", 15),
@@ -64,6 +65,7 @@ def invent_store_demand(
         F.date_add(F.lit(first_day), (F.col("id") % days).cast("int")).alias("sale_date"),
     )
     harvest = seasonal_wave("sale_date", HARVEST_MONTHS)
+    # The ranges, means and chances of a day's conditions. A harvest lowers the price.
     conditions = {
         "average_temperature": draws.uniform("average_temperature", 10, 35),
         "rainfall": draws.exponential("rainfall", 5),

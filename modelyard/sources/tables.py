@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelyard.sources import filesystem
+from modelyard import filesystem
+from modelyard.workspace import local_table
 
 
 def table_path(folder: str, name: str) -> str:
@@ -46,17 +43,3 @@ def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
     """Add ``rows`` to a table, creating it if need be."""
     rows.write.mode("append").parquet(table_path(folder, name))
-
-
-def local_table(
-    spark: SparkSession, records: Iterable[Mapping[str, object]], schema: StructType | str
-) -> DataFrame:
-    """A handful of Python records as a DataFrame; columns that a record lacks are null.
-
-    Going through Arrow puts the rows into the plan itself, so no Python task is needed to
-    read them and the planner knows how few they are.
-    """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)

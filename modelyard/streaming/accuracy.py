@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from modelyard.functions.dates import hour_of
 from modelyard.operators.joins import salted_join, with_keys_in
 from modelyard.schemas import PREDICTION_LOG, PREDICTION_OUTCOMES
-from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, days_in, first_deliveries, summed_by
+from modelyard.workspace import output_folder, staged
 
 _PREDICTION = ("prediction_id", "predicted_at", "prediction")
 _OUTCOME = ("prediction_id", "observed_at", "outcome")
@@ -32,8 +33,9 @@ class OutcomeMatcher:
     """Keeps, per hour of prediction, how many predictions have an outcome and how many were right.
 
     The latest outcome of a prediction counts, and of two at the same time the larger. With a
-    ``max_delay``, only outcomes from the time of the prediction until that much later do. Both
-    sides are stored by day, so a batch reads only the days within reach of its own.
+    ``max_delay``, only outcomes from the time of the prediction until that much later do, and a
+    batch reads only the stored days within reach of its own. Without one it looks through all
+    days, in the files that cover its range of ids.
     """
 
     def __init__(
@@ -53,35 +55,37 @@ class OutcomeMatcher:
     def record(self, new_predictions: DataFrame, events: DataFrame, batch_id: int) -> None:
         """Store both sides of a batch, and correct the hourly counts by what they change."""
         predictions = new_predictions.select(*_PREDICTION)
-        outcomes = events.select(*_OUTCOME).dropna().distinct()
-        self.predictions.append(predictions, batch_id)
-        self.outcomes.append(outcomes, batch_id)
-
-        touched = predictions.union(outcomes).toDF("prediction_id", "time", "value")
-        pairs = salted_join(
-            self._with_earlier(outcomes, self.outcomes, touched, batch_id, "old_outcome"),
-            self._with_earlier(predictions, self.predictions, touched, batch_id, "old_prediction"),
-            ["prediction_id"],
-        )
-        self.hourly.add(self._corrections(pairs), batch_id)
+        with staged(events.select(*_OUTCOME).dropna().distinct()) as outcomes:
+            pairs = self._pairs(predictions, outcomes, batch_id)
+            self.predictions.append(predictions, batch_id)
+            self.outcomes.append(outcomes, batch_id)
+            self.hourly.add(self._corrections(pairs), batch_id)
 
     def _days_in_reach(self, touched: DataFrame) -> set[date] | None:
         if self.max_delay is None:
             return None
-        reach = -(-self.max_delay // timedelta(days=1))
+        reach = math.ceil(self.max_delay / timedelta(days=1))
         shifts = [timedelta(days=shift) for shift in range(-reach, reach + 1)]
         return {day + shift for day in days_in(touched, "time") for shift in shifts}
 
-    def _with_earlier(
-        self, new: DataFrame, table: AppendTable, touched: DataFrame, batch_id: int, flag: str
-    ) -> DataFrame:
-        """``new`` and, marked in ``flag``, the stored rows of the predictions that are touched."""
-        rows = new.withColumn(flag, F.lit(False))
-        stored = table.read(batch_id, self._days_in_reach(touched)) if batch_id else None
-        if stored is None:
-            return rows
-        earlier = with_keys_in(stored, touched, "prediction_id")
-        return rows.unionByName(earlier.withColumn(flag, F.lit(True)))
+    def _pairs(self, predictions: DataFrame, outcomes: DataFrame, batch_id: int) -> DataFrame:
+        """Each new or stored outcome of the ids that a batch touches, beside its prediction."""
+        touched = predictions.union(outcomes).toDF("prediction_id", "time", "value")
+        days = self._days_in_reach(touched) if batch_id else None
+
+        def with_earlier(new: DataFrame, table: AppendTable, is_old: str) -> DataFrame:
+            rows = new.withColumn(is_old, F.lit(False))
+            stored = table.read(batch_id, days)
+            if stored is None:
+                return rows
+            earlier = with_keys_in(stored, touched, "prediction_id")
+            return rows.unionByName(earlier.withColumn(is_old, F.lit(True)))
+
+        return salted_join(
+            with_earlier(outcomes, self.outcomes, "old_outcome"),
+            with_earlier(predictions, self.predictions, "old_prediction"),
+            ["prediction_id"],
+        )
 
     def _corrections(self, pairs: DataFrame) -> DataFrame:
         """Per hour, the counts over all ``pairs`` less those over the pairs known before."""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.schemas import BANK_CUSTOMERS, CSV_LINES
 from modelyard.sources.csv_lines import accepted_records, parse_lines, rejected_lines
-from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by
+from modelyard.workspace import output_folder, staged
 
 
 def bank_upsert_stream(

@@ -10,9 +10,9 @@ from modelyard.operators.joins import lookup
 from modelyard.operators.missing import nans_to_null
 from modelyard.plans.demand.series import STORE_DAY, day_before, latest_reports
 from modelyard.schemas import STORE_DEMAND
-from modelyard.sources.workspace import output_folder
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import MergedTable, latest_by
+from modelyard.workspace import output_folder
 
 _REPORT = (*STORE_DAY, "report_id", "demand")
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.schemas import RUN_METRICS
-from modelyard.sources.workspace import output_folder
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import MergedTable
 from modelyard.tracking.history import latest_metrics
+from modelyard.workspace import output_folder
 
 
 def latest_metrics_stream(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard import filesystem
 from modelyard.functions.dates import epoch, hour_of
 from modelyard.operators.drift import stability_index
 from modelyard.plans.monitoring.baseline import (
@@ -16,12 +17,12 @@ from modelyard.plans.monitoring.baseline import (
 )
 from modelyard.schemas import CHURN_MEASURES
 from modelyard.sources.tables import read_table
-from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.accuracy import OutcomeMatcher, read_events
 from modelyard.streaming.runner import run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by, summed_by
 from modelyard.tracking.records import Run
 from modelyard.tracking.store import TrackingStore
+from modelyard.workspace import output_folder, staged
 
 _BIN_SCHEMA = "hour_start timestamp_ntz, feature string, bin bigint, count bigint"
 
@@ -97,7 +98,7 @@ def _pinned_baseline(
 ) -> Baseline:
     """The baseline that the monitor started with. Its counters would not fit any other."""
     pinned = f"{folder}/monitored_baseline"
-    if not Baseline.is_saved(spark, pinned):
+    if not filesystem.is_committed(spark, pinned):
         if baseline_dir:
             Baseline.load(spark, baseline_dir).save(pinned)
         else:

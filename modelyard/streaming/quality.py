@@ -10,9 +10,9 @@ from modelyard.functions.expressions import count_true
 from modelyard.operators.missing import is_present
 from modelyard.operators.quality import verdict
 from modelyard.schemas import CHURN_FEATURES, PREDICTION_LOG
-from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, first_deliveries, summed_by
+from modelyard.workspace import output_folder, staged
 
 _COUNT_SCHEMA = """
     hour_start timestamp_ntz, row_count bigint, incomplete_rows bigint, missing_values bigint

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from modelyard.plans.serving.requests import addressed_runs, answer
 from modelyard.schemas import SCORING_REQUESTS
 from modelyard.sources.tables import read_or_empty
-from modelyard.sources.workspace import output_folder, staged
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, first_deliveries
+from modelyard.workspace import output_folder, staged
 
 _RESPONSE_SCHEMA = "request_id bigint, status string, response string"
 

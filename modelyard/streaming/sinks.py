@@ -14,18 +14,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard import filesystem
 from modelyard.functions.dates import day_of
 from modelyard.operators.columns import columns_except
 from modelyard.operators.duplicates import keep_last
 from modelyard.operators.joins import without_keys_in
-from modelyard.sources import filesystem
-from modelyard.sources.tables import local_table, table_path
+from modelyard.sources.tables import table_path
+from modelyard.workspace import local_table
 
 # Reduces rows to one per key. Merging in parts and then merging the parts must give the same.
 Merge = Callable[[DataFrame], DataFrame]
 
-_MARKER = "_COMMITTED"
-
 # Every 16th batch of a merged table absorbs the 15 before it, and every 256th the 255 before it.
 _FOLD_SPANS = (256, 16, 1)
 
@@ -123,15 +122,15 @@ class MergedTable:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes, unless an earlier attempt has done so."""
-        if self._is_committed(batch_id + 1):
+        folder = self._folder(batch_id)
+        if filesystem.is_committed(self.spark, self._folder(batch_id + 1)):
             raise RuntimeError(f"{self.path} is ahead of its stream; has the checkpoint been lost?")
-        if self._is_committed(batch_id):
+        if filesystem.is_committed(self.spark, folder):
             return
-        folder = self._folder(batch_id)
         absorbed = self.changes(before=batch_id, since=batch_id + 1 - _span(batch_id))
         merged = self.merge(changes.to(absorbed.schema).union(absorbed))
         merged.write.mode("overwrite").parquet(folder)
-        filesystem.touch(self.spark, f"{folder}/{_MARKER}")
+        filesystem.commit(self.spark, folder)
 
     def changes(self, before: int, since: int = 0) -> DataFrame:
         """The stored rows of earlier batches, not yet merged with one another."""
@@ -143,17 +142,10 @@ class MergedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """What the table holds, or what it held before the given batch."""
         if before is None:
-            markers = filesystem.matches(self.spark, f"{self.path}/batch-*/{_MARKER}")
-            before = 1 + max((_batch_of(marker) for marker in markers), default=-1)
+            committed = filesystem.committed_numbers(self.spark, f"{self.path}/batch")
+            before = max(committed, default=-1) + 1
         rows = self.changes(before)
         return self.merge(rows) if len(list(_covering(0, before))) > 1 else rows
 
-    def _is_committed(self, batch_id: int) -> bool:
-        return filesystem.exists(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
-
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch-{batch_id:010d}"
-
-
-def _batch_of(marker: str) -> int:
-    return int(marker.split("/")[-2].removeprefix("batch-"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard import filesystem
 from modelyard.models.forest import StoredForest
 from modelyard.models.linear import LinearModel
 from modelyard.models.trained import TrainedModel
@@ -47,7 +48,7 @@ def _model_of(spark: SparkSession, folder: str, run: Row) -> Scorer | None:
     if run.trees:
         return StoredForest(run.trees, CHURN_FEATURES)
     saved = f"{artifact_folder(folder, run.run_id)}/{run.model_path}"
-    return TrainedModel.load(spark, saved) if TrainedModel.is_saved(spark, saved) else None
+    return TrainedModel.load(spark, saved) if filesystem.is_committed(spark, saved) else None
 
 
 def find_model(spark: SparkSession, folder: str, model_uri: str) -> AddressedModel | None:

@@ -13,22 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard import schemas
+from modelyard import filesystem, schemas
 from modelyard.functions.dates import utc_now
 from modelyard.operators.duplicates import keep_last
 from modelyard.operators.joins import without_keys_in
-from modelyard.sources import filesystem
 from modelyard.sources.snapshots import SnapshotTable
-from modelyard.sources.tables import (
-    append_to_table,
-    has_table,
-    local_table,
-    read_or_empty,
-    table_path,
-)
-from modelyard.sources.workspace import materialize
+from modelyard.sources.tables import append_to_table, has_table, read_or_empty, table_path
 from modelyard.tracking.records import Run, Version, now
 from modelyard.tracking.registry import NO_STAGE
+from modelyard.workspace import local_table, materialize
 
 _ARTIFACTS = "artifacts"
 

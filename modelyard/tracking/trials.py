@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard import filesystem
 from modelyard.models.recipe import Recipe
 from modelyard.models.trained import TrainedModel
 from modelyard.operators.columns import columns_except
@@ -76,7 +77,7 @@ class Experiment:
         run = Run(self.name, run_name, recipe.params, self._data_version, tags or {})
         artifacts = artifact_folder(self.store.folder, run.run_id)
         model_folder = f"{artifacts}/{MODEL_PATH}"
-        if TrainedModel.is_saved(spark, model_folder):
+        if filesystem.is_committed(spark, model_folder):
             model = TrainedModel.load(spark, model_folder)
         else:
             model = recipe.fit(split.train, split.key, split.train_count)

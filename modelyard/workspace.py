@@ -1,18 +1,21 @@
-"""Scratch space that every executor can reach and that outlives any one of them."""
+"""Where jobs keep intermediate results: mostly a folder that outlives any one executor."""
 
 from __future__ import annotations
 
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from modelyard.sources import filesystem
+from modelyard import filesystem
 
 logger = logging.getLogger(__name__)
 
@@ -80,3 +83,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def local_table(
+    spark: SparkSession, records: Iterable[Mapping[str, object]], schema: StructType | str
+) -> DataFrame:
+    """A handful of Python records as a DataFrame; columns that a record lacks are null.
+
+    Going through Arrow puts the rows into the plan itself, so no Python task is needed to
+    read them and the planner knows how few they are.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -5,8 +5,8 @@ from datetime import datetime
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from modelyard import filesystem
 from modelyard.plans import history, monitoring
-from modelyard.sources import filesystem
 from modelyard.tracking.store import read_registry
 from tests.support import assert_rows, stopping_at
 
@@ -27,7 +27,7 @@ def test_pending_runs_are_registered_once_with_their_tags(spark, tables, output_
     history.register_pending_models(spark, tables.dir, output_dir)
 
     tables.add("training_runs", [{"run_id": "a"}], **FINISHED_RUN)
-    with stopping_at(filesystem, "touch"):
+    with stopping_at(filesystem, "commit"):
         history.register_pending_models(spark, tables.dir, output_dir)
     assert read_registry(spark, output_dir).count() == 2
 

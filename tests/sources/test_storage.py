@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from modelyard.sources import filesystem
+from modelyard import filesystem
 from modelyard.sources.snapshots import SnapshotTable
 from modelyard.sources.tables import read_table, replace_table
-from modelyard.sources.workspace import materialize, shared_folder, staged
+from modelyard.workspace import materialize, shared_folder, staged
 from tests.support import assert_rows, table
 
 

@@ -1,6 +1,8 @@
 """Streams end in the same tables for any arrival order, cut into batches, stop or replay."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -132,6 +134,22 @@ def test_outcomes_match_in_any_order_and_corrections_replace_them(spark, tables,
     assert_rows(run(), [(NOON, 1, 1, 1.0)])
 
 
+def test_a_running_stream_picks_up_new_files(spark, tables, output_dir):
+    deliver_third(tables, ["run_metrics"], 0)
+    job = streaming.latest_metrics_stream
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, tables.dir, output_dir, every="100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            for third in (1, 2):
+                deliver_third(tables, ["run_metrics"], third)
+                query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert_matches_sql(running.result(), statement_of(job), tables.sample_dir)
+
+
 def test_an_absent_input_is_an_error(spark, tables):
     with pytest.raises(FileNotFoundError):
         streaming.latest_metrics_stream(spark, tables.dir)

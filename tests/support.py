@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelyard.sources.tables import local_table
+from modelyard.workspace import local_table
 
 NAN = float("nan")
 
@@ -99,7 +99,9 @@ class Tables:
             rows = pa.Table.from_pylist([{**defaults, **row} for row in rows], schema=schema)
         folder = Path(self.dir) / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+        unfinished = folder / "_arriving"
+        pq.write_table(rows, unfinished)
+        unfinished.rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
     def copy(self, *names: str) -> None:
         """Take over sample tables as they are."""
