@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
 from modelyard import streaming
 from modelyard.plans import bank, churn, demand, history, monitoring, serving, specimens
+from modelyard.plans.results import Job
 from modelyard.sources import synthetic
 
-Job = Callable[..., DataFrame]
-
 _SUBJECTS = (bank, churn, demand, specimens, history, serving, monitoring, streaming, synthetic)
 
 JOBS: dict[str, Job] = {

@@ -18,6 +18,10 @@ from modelyard.operators.selection import best_features
 from modelyard.workspace import cached
 
 
+class NoTrainingRowsError(ValueError):
+    """A model was to be fitted to no rows."""
+
+
 class _FeatureVector(Estimator):
     """Assembles every column but the label, or only the ``keep_best`` with the highest F scores."""
 
@@ -62,7 +66,7 @@ class Recipe:
     def fit(self, rows: DataFrame, key: Sequence[str], row_count: int) -> TrainedModel:
         """Fit every step on the ``row_count`` given rows, which ``key`` tells apart."""
         if not row_count:
-            raise ValueError(f"there are no rows to learn {self.label} from")
+            raise NoTrainingRowsError(f"there are no rows to learn {self.label} from")
         label = F.col(self.label).cast("double").alias("label")
         stages = [*self.preparation, _FeatureVector(self.keep_best), *self.learner.stages]
         laid_out = lay_out(rows, key, row_count, self.learner.rows_worth_a_task)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.functions.numeric import ratio_or_zero
 from modelyard.operators.statistics import is_constant, summarise_features
 
 # Takes rows, feature names and the label's name; gives one row per feature, starting with the
@@ -19,7 +20,7 @@ def anova_f(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """The one-way ANOVA ``f_score`` of each feature, with ``rows_used`` and ``classes``.
 
     The rows must be complete. The score is infinite for a feature that varies only between
-    classes, and null for a constant feature or a single class. Without rows there is no result.
+    classes, null for a constant one, and otherwise 0 if there is a single class.
     """
 
     def moments(name: str) -> list[Column]:
@@ -39,7 +40,7 @@ def anova_f(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     used, classes = F.sum(size), F.count("*")
     between = F.sum(size * (mean - F.col("centre")) ** 2)
     within = F.sum(size * F.col("variance"))
-    score = F.when(within > 0, F.try_divide(between, classes - 1) / (within / (used - classes)))
+    score = F.when(within > 0, ratio_or_zero(between, classes - 1) / (within / (used - classes)))
     return (
         per_class.withColumn("centre", centre)
         .groupBy("feature")

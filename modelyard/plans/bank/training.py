@@ -19,6 +19,7 @@ from modelyard.plans.bank.feature_store import (
     codes_table,
     with_fixed_codes,
 )
+from modelyard.plans.results import empty_without_training_rows
 from modelyard.sources.tables import has_table, read_table
 from modelyard.tracking.loading import load_model
 from modelyard.tracking.store import TrackingStore, read_registry
@@ -43,6 +44,10 @@ def _labelled(customers: DataFrame) -> DataFrame:
     return drop_missing(customers).where(F.col("exited").isin(0, 1))
 
 
+@empty_without_training_rows(
+    "row_no bigint, split string, exited bigint, prediction int, accuracy double, "
+    "precision double, recall double, f1 double"
+)
 def train_exit_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +80,10 @@ def bank_train_and_log(
     return train_exit_classifier(spark, folder, folder)
 
 
+@empty_without_training_rows(
+    "row_no bigint, split string, exited bigint, probability double, prediction int, "
+    "model_version bigint"
+)
 def bank_train_register_serve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "my_model"
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from modelyard.plans.churn.features import (
     scaling_stages,
 )
 from modelyard.plans.monitoring.baseline import Baseline
+from modelyard.plans.results import empty_without_training_rows
 from modelyard.schemas import CHURN_FEATURES, CHURN_MODEL
 from modelyard.sources.tables import read_table, replace_table
 from modelyard.tracking.loading import load_model
@@ -44,6 +45,9 @@ def _ranked(spark: SparkSession, importances: dict[str, float]) -> DataFrame:
     return local_table(spark, records, "feature string, importance double, importance_rank int")
 
 
+@empty_without_training_rows(
+    "feature string, importance double, importance_rank int, rows_used bigint"
+)
 def churn_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the raw features by their share of a random forest's decrease in impurity."""
     rows = drop_missing(labelled_subscribers(spark, data_dir))
@@ -53,6 +57,10 @@ def churn_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(spark, importances).withColumn("rows_used", F.lit(row_count).cast("long"))
 
 
+@empty_without_training_rows(
+    "model_type string, subscriber_id bigint, split string, churn bigint, prediction int, "
+    "test_accuracy double, is_best boolean"
+)
 def compare_classifiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,6 +110,10 @@ def _start_serving(store: TrackingStore, model_name: str, subscribers: DataFrame
     Baseline.fit(subscribers).save(f"{store.folder}/baseline")
 
 
+@empty_without_training_rows(
+    "subscriber_id bigint, split string, churn bigint, prediction int, f1_score double, "
+    "model_version bigint, stage string"
+)
 def churn_lifecycle(
     spark: SparkSession,
     data_dir: str,

@@ -24,6 +24,7 @@ from modelyard.plans.demand.series import (
     day_before,
     latest_reports,
 )
+from modelyard.plans.results import empty_without_training_rows
 from modelyard.sources.tables import has_table, read_table, replace_table
 from modelyard.tracking.store import TrackingStore
 from modelyard.tracking.trials import Experiment
@@ -60,6 +61,9 @@ def store_linear_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_training_rows(
+    "report_id bigint, quality string, split string, demand double, prediction double"
+)
 def quality_gated_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +104,10 @@ def _experiment(
     return Experiment(store, EXPERIMENT, split_rows(complete, key), regression_scores)
 
 
+@empty_without_training_rows(
+    "store_id bigint, sale_date date, split string, demand double, prediction double, mae double, "
+    "mse double, rmse double, r2 double"
+)
 def demand_forecast_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 6
 ) -> DataFrame:
@@ -108,6 +116,10 @@ def demand_forecast_training(
     return experiment.run("daily_forest", _forest(depth)).report(*REGRESSION_METRICS)
 
 
+@empty_without_training_rows(
+    "max_depth int, report_id bigint, split string, demand double, prediction double, mae double, "
+    "is_best boolean"
+)
 def demand_depth_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -11,20 +11,20 @@ from modelyard.models.recipe import Recipe
 from modelyard.operators.metrics import classification_scores
 from modelyard.operators.missing import drop_missing
 from modelyard.operators.splitting import hold_out_latest
+from modelyard.plans.results import empty_without_training_rows
 from modelyard.schemas import CHURN_FEATURES
 from modelyard.sources.prediction_log import read_with_outcomes
 from modelyard.tracking.store import TrackingStore
 from modelyard.tracking.trials import Experiment
-from modelyard.workspace import local_table, materialize, output_folder
+from modelyard.workspace import materialize, output_folder
 
 EXPERIMENT = "churn_retraining"
 
-_COMPARISON_SCHEMA = """
-    prediction_id bigint, outcome bigint, served_prediction bigint, new_prediction int,
-    train_rows bigint
-"""
-
 
+@empty_without_training_rows(
+    "prediction_id bigint, outcome bigint, served_prediction bigint, new_prediction int, "
+    "train_rows bigint"
+)
 def retrain_on_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -38,8 +38,6 @@ def retrain_on_outcomes(
     labelled = read_with_outcomes(spark, data_dir, day, served, *CHURN_FEATURES).drop("observed_at")
     usable = drop_missing(labelled, CHURN_FEATURES).where(F.col("outcome").isin(0, 1))
     split = hold_out_latest(materialize(usable), ["prediction_id"], "day")
-    if not split.train_count:
-        return local_table(spark, [], _COMPARISON_SCHEMA)
 
     store = TrackingStore(spark, output_folder(spark, output_dir))
     experiment = Experiment(store, EXPERIMENT, split, classification_scores, score_training=False)

@@ -17,13 +17,14 @@ centred AS (
 ),
 sums AS (
     SELECT feature, count(x) AS rows_used, count(DISTINCT species) AS classes,
-           sum((class_mean - mean) ^ 2) AS ssb, sum((x - class_mean) ^ 2) AS ssw
+           sum((class_mean - mean) ^ 2) AS ssb, sum((x - class_mean) ^ 2) AS ssw,
+           count(DISTINCT (species, x)) > classes AS varies_within
     FROM names
     LEFT JOIN centred USING (feature)
     GROUP BY feature
 )
 SELECT feature,
-       if(classes > 1 AND ssw > 0, ssb / (classes - 1) / (ssw / (rows_used - classes)), NULL)
+       if(classes > 1 AND varies_within, ssb / (classes - 1) / (ssw / (rows_used - classes)), NULL)
            AS f_score,
        rows_used, classes
 FROM sums

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from modelyard.operators.missing import drop_missing
 from modelyard.operators.selection import anova_f
 from modelyard.operators.splitting import held_out, split_rows
 from modelyard.operators.statistics import for_every_feature
+from modelyard.plans.results import empty_without_training_rows
 from modelyard.sources.tables import read_table
 from modelyard.tracking.loading import load_model
 from modelyard.tracking.store import TrackingStore
@@ -41,10 +43,11 @@ def _of_known_species(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anova_f_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each measurement separates the species; null where F is not finite."""
+    """Score how well each measurement separates the species; null where F is undefined."""
     scores = anova_f(_measured(spark, data_dir), MEASUREMENTS, "species")
-    finite = scores.withColumn("f_score", F.nullif("f_score", F.lit(float("inf"))))
-    return for_every_feature(finite, MEASUREMENTS).fillna(0, ["rows_used", "classes"])
+    is_defined = (F.col("classes") > 1) & (F.col("f_score") < math.inf)
+    defined = scores.withColumn("f_score", F.when(is_defined, F.col("f_score")))
+    return for_every_feature(defined, MEASUREMENTS).fillna(0, ["rows_used", "classes"])
 
 
 def specimen_softmax_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,10 @@ def _accuracy_score(scored: DataFrame, label: str) -> dict[str, float]:
     return scored.agg(accuracy(label).alias("accuracy")).first().asDict()
 
 
+@empty_without_training_rows(
+    "specimen_id bigint, leaf_length double, leaf_width double, bloom_length double, "
+    "bloom_width double, split string, actual_class int, predicted_class int, accuracy double"
+)
 def specimen_multiclass_report(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +92,7 @@ def specimen_multiclass_report(
     return report
 
 
+@empty_without_training_rows("specimen_id bigint, split string, label int, prediction int")
 def kernel_svm_classifier(spark: SparkSession, data_dir: str, species: int = 1) -> DataFrame:
     """Tell one species from the rest with a radial kernel.
 

@@ -100,6 +100,28 @@ def test_softmax_coefficients_reach_the_minimum(spark, tables, species):
     assert wide.intercept.sum() == pytest.approx(0, abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        bank.bank_train_and_log,
+        bank.bank_train_register_serve,
+        churn.churn_forest_importance,
+        churn.churn_lifecycle,
+        churn.compare_classifiers,
+        demand.demand_depth_sweep,
+        demand.demand_forecast_training,
+        demand.quality_gated_regression,
+        specimens.kernel_svm_classifier,
+        specimens.specimen_multiclass_report,
+    ],
+)
+def test_a_job_without_training_rows_warns_and_gives_none(spark, tables, caplog, job):
+    for name in ("bank_customers", "subscribers", "store_demand", "specimens"):
+        tables.add(name, [])
+    assert job(spark, tables.dir).isEmpty()
+    assert "trained no model" in caplog.text
+
+
 def test_a_single_class_gives_no_coefficients(spark, tables):
     tables.add("bank_customers", tables.sample("bank_customers").filter(pc.field("exited") == 1))
     assert bank.bank_logistic_coefficients(spark, tables.dir).isEmpty()
