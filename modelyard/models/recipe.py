@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.models.learners import Learner
 from modelyard.models.trained import TrainedModel
 from modelyard.operators.columns import columns_except
-from modelyard.operators.partitioning import lay_out
+from modelyard.operators.partitioning import partition_for_fit, similar_rows_together
 from modelyard.operators.selection import best_features
 from modelyard.workspace import cached
 
@@ -64,12 +64,17 @@ class Recipe:
         return {name: str(value) for name, value in params.items() if value is not None}
 
     def fit(self, rows: DataFrame, key: Sequence[str], row_count: int) -> TrainedModel:
-        """Fit every step on the ``row_count`` given rows, which ``key`` tells apart."""
+        """Fit every step on the ``row_count`` given rows, which ``key`` tells apart.
+
+        The rows are put into a fixed order first. Seeded sampling is then independent of how they
+        were stored, and the same again when a lost partition is rebuilt.
+        """
         if not row_count:
             raise NoTrainingRowsError(f"there are no rows to learn {self.label} from")
         label = F.col(self.label).cast("double").alias("label")
         stages = [*self.preparation, _FeatureVector(self.keep_best), *self.learner.stages]
-        laid_out = lay_out(rows, key, row_count, self.learner.rows_worth_a_task)
-        with cached(laid_out.select(*self.features, label)) as training:
+        divided = partition_for_fit(rows, key, row_count, self.learner.rows_worth_a_task)
+        examples = divided.select(*self.features, label)
+        with cached(similar_rows_together(examples, examples.columns)) as training:
             pipeline = Pipeline(stages=stages).fit(training)
         return TrainedModel(pipeline, rows.select(*self.features).schema, self.vocabulary)

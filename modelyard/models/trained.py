@@ -24,7 +24,7 @@ from modelyard.models.signature import conforming_inputs
 from modelyard.operators.columns import text_columns
 from modelyard.operators.encoding import encode
 from modelyard.operators.missing import is_present
-from modelyard.operators.partitioning import use_all_cores
+from modelyard.operators.partitioning import similar_rows_together, use_all_cores
 from modelyard.sources.tables import has_table, read_table, replace_table
 
 EXAMPLE_ROWS = 5
@@ -87,10 +87,10 @@ class TrainedModel:
         Other columns come back as they were. A row with a gap that the preparation does not
         fill gets nulls. A table that does not fit the signature is refused.
         """
-        if isinstance(self.predictor, _FORESTS):
-            rows = use_all_cores(rows)
         coded = self._with_text_coded(rows.withColumn("_row", F.struct("*")))
         inputs = coded.select("_row", *conforming_inputs(coded, self.signature))
+        if isinstance(self.predictor, _FORESTS):
+            inputs = similar_rows_together(use_all_cores(inputs), self.signature.names)
         scored = self.pipeline.transform(inputs)
         outputs = self._outputs()
         complete = all_of(is_present(scored, name) for name in self.feature_names)

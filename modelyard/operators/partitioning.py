@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import FractionalType
 
 _MAX_PARTITION_ROWS = 500_000
 
@@ -24,13 +25,21 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(_cores(rows)) if is_narrow else rows
 
 
-def lay_out(rows: DataFrame, key: Sequence[str], row_count: int, least_rows: int) -> DataFrame:
-    """Partition and order rows by ``key`` for an iterative fit.
+def partition_for_fit(
+    rows: DataFrame, key: Sequence[str], row_count: int, least_rows: int
+) -> DataFrame:
+    """Partition rows by ``key``, however they were stored, for an iterative fit.
 
     Every iteration runs one task per partition, so a partition gets at least ``least_rows``.
-    The fixed order makes seeded sampling independent of how the rows were stored, and the same
-    again when a lost partition is rebuilt.
     """
     worthwhile = min(_cores(rows), math.ceil(row_count / least_rows))
-    partitions = max(worthwhile, math.ceil(row_count / _MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+    return rows.repartition(max(worthwhile, math.ceil(row_count / _MAX_PARTITION_ROWS)), *key)
+
+
+def similar_rows_together(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Sort each partition by the ``features``, the discrete ones first.
+
+    Neighbours then take the same paths through a forest, whose nodes stay in the processor's cache.
+    """
+    continuous = {field.name for field in rows.schema if isinstance(field.dataType, FractionalType)}
+    return rows.sortWithinPartitions(*sorted(features, key=lambda name: name in continuous))
