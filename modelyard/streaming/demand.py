@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.duplicates import keep_last
 from modelyard.operators.joins import lookup
 from modelyard.operators.missing import nans_to_null
 from modelyard.plans.demand.series import STORE_DAY, day_before, latest_reports
@@ -14,38 +13,54 @@ from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import MergedTable, latest_by
 from modelyard.workspace import output_folder
 
-_REPORT = (*STORE_DAY, "report_id", "demand")
+_REPORT_SCHEMA = "store_id bigint, sale_date date, report_id bigint, demand double"
+_LAG_SCHEMA = f"{_REPORT_SCHEMA}, previous_date date, previous_days_demand double, batch_id bigint"
 
-_FEATURE_SCHEMA = """
-    store_id bigint, sale_date date, report_id bigint, demand double,
-    previous_date date, previous_days_demand double, batch_id bigint
-"""
 
+class DemandLags:
+    """The feature table, and each store's last day so that a batch need not read old history."""
 
-def _affected_days(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The current rows of the reporting stores, from the day before their earliest report on.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        by_day = latest_by(STORE_DAY, ["batch_id"])
+        self.features = MergedTable(spark, f"{folder}/demand_lags", _LAG_SCHEMA, by_day)
+        by_store = latest_by(["store_id"], ["sale_date", "report_id"])
+        self.last_days = MergedTable(spark, f"{folder}/last_days", _REPORT_SCHEMA, by_store)
 
-    All older rows of a store are given one key, so they shrink to the last of them before the
-    shuffle.
-    """
-    earliest = reports.groupBy("store_id").agg(F.min("sale_date").alias("earliest"))
-    reporting = lookup(stored, earliest, ["store_id"]).dropna(subset=["earliest"])
-    slot = F.when(F.col("sale_date") >= F.col("earliest"), F.col("sale_date"))
-    slots = reporting.withColumn("slot", slot)
-    return keep_last(slots, ["store_id", "slot"], ["sale_date", "batch_id"]).select(stored.columns)
+    def process(self, reports: DataFrame, batch_id: int) -> None:
+        """Write the rows that a batch's reports add or alter, and the ones that follow those."""
+        days = reports.withColumn("is_new", F.lit(True))
+        lags = {
+            "previous_date": day_before("sale_date"),
+            "previous_days_demand": day_before("demand"),
+        }
+        is_changed = F.col("is_new")
+        if batch_id:
+            days = days.unionByName(self._neighbours(reports, batch_id), allowMissingColumns=True)
+            is_changed |= F.struct(*lags) != F.struct(*lags.values())
+        updated = latest_reports(days).withColumns({"is_changed": is_changed, **lags})
+        changed = updated.where("is_changed").withColumn("batch_id", F.lit(batch_id))
+        self.features.add(changed, batch_id)
+        self.last_days.add(reports, batch_id)
 
+    def _neighbours(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """The stored days from each store's earliest report on, and the one day before them.
 
-def _changed_days(reports: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The feature rows that ``reports`` add or alter, among them the days that follow theirs."""
-    lags = {"previous_date": day_before("sale_date"), "previous_days_demand": day_before("demand")}
-    if stored is None:
-        return latest_reports(reports).withColumns(lags)
-    candidates = _affected_days(stored, reports).unionByName(reports, allowMissingColumns=True)
-    is_new = F.col("batch_id").isNull()
-    # A stored row that comes first here was read without its own predecessor, so it stays as it is.
-    has_new_lag = lags["previous_date"].isNotNull() & (F.struct(*lags) != F.struct(*lags.values()))
-    days = latest_reports(candidates).withColumns({"is_changed": is_new | has_new_lag, **lags})
-    return days.where("is_changed")
+        That day is named by the first of the others, or else it is the store's last day.
+        """
+        date, earliest = F.col("sale_date"), F.col("earliest")
+        starts = reports.groupBy("store_id").agg(F.min(date).alias("earliest"))
+        (since,) = reports.agg(F.min(F.unix_date(date))).first()
+        recent = self.features.changes(batch_id).where(date >= F.date_from_unix_date(F.lit(since)))
+        affected = self.features.merge(lookup(recent, starts, ["store_id"]).where(date >= earliest))
+        named = affected.select(
+            "store_id",
+            "earliest",
+            F.col("previous_date").alias("sale_date"),
+            F.col("previous_days_demand").alias("demand"),
+        )
+        last = lookup(self.last_days.read(batch_id), starts, ["store_id"]).select(named.columns)
+        preceding = named.union(last).where(date < earliest)
+        return affected.unionByName(preceding, allowMissingColumns=True)
 
 
 def demand_lag_stream(
@@ -56,13 +71,8 @@ def demand_lag_stream(
     A late or corrected report changes its own row and the one after it.
     """
     folder = output_folder(spark, output_dir)
-    merge = latest_by(STORE_DAY, ["batch_id"])
-    features = MergedTable(spark, f"{folder}/demand_lags", _FEATURE_SCHEMA, merge)
-
-    def process(reports: DataFrame, batch_id: int) -> None:
-        changed = _changed_days(reports, features.changes(batch_id) if batch_id else None)
-        features.add(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-    arriving = read_stream(spark, data_dir, "store_demand", STORE_DEMAND).select(*_REPORT)
-    run_stream(nans_to_null(arriving), process, folder, "demand_lags", every)
-    return features.read().drop("batch_id")
+    lags = DemandLags(spark, folder)
+    arriving = read_stream(spark, data_dir, "store_demand", STORE_DEMAND)
+    reports = nans_to_null(arriving.select(*STORE_DAY, "report_id", "demand"))
+    run_stream(reports, lags.process, folder, "demand_lags", every)
+    return lags.features.read().drop("batch_id")

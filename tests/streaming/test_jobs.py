@@ -3,7 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,6 +13,7 @@ from modelyard.catalog import JOBS, statement_of
 from modelyard.operators.missing import drop_missing
 from modelyard.schemas import CHURN_FEATURES
 from modelyard.sources.tables import read_table
+from modelyard.streaming.demand import DemandLags
 from modelyard.streaming.sinks import AppendTable, MergedTable
 from tests.support import assert_matches_sql, assert_rows, stopping_at
 
@@ -116,6 +117,23 @@ def test_monitoring_metrics_are_logged_once_and_corrected(spark, tables, output_
     assert JOBS["drift_alerts"](spark, output_dir).count() == 2
 
 
+def test_a_report_rewrites_only_its_own_day_and_the_next(spark, tables, output_dir):
+    def days_written(batch_id, report_id, day, demand):
+        row = {"report_id": report_id, "sale_date": date(2025, 1, day), "demand": demand}
+        tables.add("store_demand", [row], store_id=1)
+        job = streaming.demand_lag_stream
+        assert_matches_sql(job(spark, tables.dir, output_dir), statement_of(job), tables.dir)
+        changes = DemandLags(spark, output_dir).features.changes(batch_id + 1, since=batch_id)
+        return sorted(change.sale_date.day for change in changes.collect())
+
+    assert days_written(0, report_id=10, day=5, demand=5.0) == [5]
+    assert days_written(1, report_id=11, day=20, demand=20.0) == [20]
+    assert days_written(2, report_id=12, day=9, demand=None) == [9, 20]
+    assert days_written(3, report_id=13, day=1, demand=1.0) == [1, 5]
+    assert days_written(4, report_id=14, day=5, demand=5.5) == [5, 9]
+    assert days_written(5, report_id=2, day=5, demand=0.0) == []
+
+
 def test_outcomes_match_in_any_order_and_corrections_replace_them(spark, tables, output_dir):
     def report(outcome, delay):
         row = {"prediction_id": 1, "outcome": outcome, "observed_at": NOON + delay}
