@@ -5,15 +5,16 @@ from __future__ import annotations
 import inspect
 from pathlib import Path
 
-from modelyard import streaming
+from modelyard import streaming, upkeep
 from modelyard.plans import bank, churn, demand, history, monitoring, serving, specimens
 from modelyard.plans.results import Job
 from modelyard.sources import synthetic
 
-_SUBJECTS = (bank, churn, demand, specimens, history, serving, monitoring, streaming, synthetic)
+_SUBJECTS = (bank, churn, demand, specimens, history, serving, monitoring, streaming)
+_TOOLS = (synthetic, upkeep)
 
 JOBS: dict[str, Job] = {
-    name: getattr(subject, name) for subject in _SUBJECTS for name in subject.__all__
+    name: getattr(module, name) for module in _SUBJECTS + _TOOLS for name in module.__all__
 }
 
 

@@ -34,8 +34,15 @@ class SnapshotTable:
         rows.write.mode("overwrite").parquet(folder)
         filesystem.commit(self.spark, folder)
 
+    def superseded(self) -> list[str]:
+        """The folders of all snapshots but the current one."""
+        return [self._folder(number) for number in sorted(self._committed())[:-1]]
+
+    def _committed(self) -> list[int]:
+        return filesystem.committed_numbers(self.spark, f"{self.path}/snapshot")
+
     def _current(self) -> int:
-        return max(filesystem.committed_numbers(self.spark, f"{self.path}/snapshot"), default=0)
+        return max(self._committed(), default=0)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/snapshot-{number:08d}"

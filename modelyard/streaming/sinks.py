@@ -51,14 +51,20 @@ class AppendTable:
     time_column: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows. A replay replaces the partitions of the earlier attempt."""
-        day = {"day": day_of(self.time_column)} if self.time_column else {}
+        """Add a batch's rows. A replay replaces the partitions of the earlier attempt.
+
+        Dated rows are written where they are, as most of a batch falls on one day. Tables without
+        a date take the few rows that were set aside, which are gathered into fewer files first.
+        """
+        if self.time_column:
+            rows, partitions = rows.withColumn("day", day_of(self.time_column)), ["day", "batch_id"]
+        else:
+            rows, partitions = rows.hint("rebalance"), ["batch_id"]
         (
-            rows.withColumns({**day, "batch_id": F.lit(batch_id)})
-            .hint("rebalance", *day)
+            rows.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*day, "batch_id")
+            .partitionBy(partitions)
             .parquet(table_path(self.folder, self.name))
         )
 
@@ -94,6 +100,10 @@ def first_deliveries(
     return without_keys_in(batch, reduce(DataFrame.union, known), [key])
 
 
+def _folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch-{batch_id:010d}"
+
+
 def _span(batch_id: int) -> int:
     """How many batches, its own included, the folder of a batch covers."""
     return next(span for span in _FOLD_SPANS if (batch_id + 1) % span == 0)
@@ -122,8 +132,8 @@ class MergedTable:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes, unless an earlier attempt has done so."""
-        folder = self._folder(batch_id)
-        if filesystem.is_committed(self.spark, self._folder(batch_id + 1)):
+        folder = _folder(self.path, batch_id)
+        if filesystem.is_committed(self.spark, _folder(self.path, batch_id + 1)):
             raise RuntimeError(f"{self.path} is ahead of its stream; has the checkpoint been lost?")
         if filesystem.is_committed(self.spark, folder):
             return
@@ -134,7 +144,7 @@ class MergedTable:
 
     def changes(self, before: int, since: int = 0) -> DataFrame:
         """The stored rows of earlier batches, not yet merged with one another."""
-        folders = [self._folder(batch_id) for batch_id in _covering(since, before)]
+        folders = [_folder(self.path, batch_id) for batch_id in _covering(since, before)]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -147,5 +157,10 @@ class MergedTable:
         rows = self.changes(before)
         return self.merge(rows) if len(list(_covering(0, before))) > 1 else rows
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch-{batch_id:010d}"
+
+def absorbed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a merged table that neither a reader nor a replay of its last batch needs."""
+    committed = filesystem.committed_numbers(spark, f"{path}/batch")
+    last = max(committed, default=0)
+    needed = {last, *_covering(0, last)}
+    return [_folder(path, batch_id) for batch_id in sorted(set(committed) - needed)]

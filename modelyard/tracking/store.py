@@ -32,13 +32,14 @@ _HISTORY = {
 }
 
 
-def _registry_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def registry_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """Where a store keeps its registry."""
     return SnapshotTable(spark, f"{folder}/model_versions")
 
 
 def read_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The model versions of a store or of a plain data folder; none before the first one."""
-    stored = _registry_table(spark, folder)
+    stored = registry_table(spark, folder)
     if stored.exists():
         return stored.read()
     return read_or_empty(spark, folder, "model_versions", schemas.MODEL_VERSIONS)
@@ -61,7 +62,7 @@ class TrackingStore:
         self.spark = spark
         self.folder = folder
         self._initial_registry = initial_registry
-        self._registry = _registry_table(spark, folder)
+        self._registry = registry_table(spark, folder)
         self._lock = threading.Lock()
 
     def table(self, name: str) -> DataFrame:
