@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from modelyard.models.coefficients import logistic_coefficients
 from modelyard.models.learners import classifier, logistic_regression
 from modelyard.models.recipe import Recipe
-from modelyard.operators.columns import columns_except
+from modelyard.operators.columns import columns_except, text_columns
+from modelyard.operators.encoding import encode, fit_vocabulary
 from modelyard.operators.metrics import BINARY_METRICS, classification_scores
 from modelyard.operators.missing import drop_missing
 from modelyard.operators.splitting import split_rows
@@ -24,7 +25,7 @@ from modelyard.sources.tables import has_table, read_table
 from modelyard.tracking.loading import load_model
 from modelyard.tracking.store import TrackingStore, read_registry
 from modelyard.tracking.trials import Experiment
-from modelyard.workspace import output_folder
+from modelyard.workspace import materialize, output_folder
 
 EXPERIMENT = "bank_exits"
 
@@ -44,6 +45,19 @@ def _labelled(customers: DataFrame) -> DataFrame:
     return drop_missing(customers).where(F.col("exited").isin(0, 1))
 
 
+def _coded_examples(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """A table's labelled rows with any text left in them coded, and the vocabulary of all codes."""
+    rows = _labelled(read_table(spark, folder, table))
+    texts = text_columns(rows)
+    vocabulary = fit_vocabulary(rows, texts)
+    if texts:
+        vocabulary = materialize(vocabulary)
+        rows = encode(rows, vocabulary, texts)
+    if has_table(spark, folder, codes_table(table)):
+        vocabulary = vocabulary.unionByName(read_table(spark, folder, codes_table(table)))
+    return rows, vocabulary
+
+
 @empty_without_training_rows(
     "row_no bigint, split string, exited bigint, prediction int, accuracy double, "
     "precision double, recall double, f1 double"
@@ -62,9 +76,8 @@ def train_exit_classifier(
     rows alone. The model is saved with the table's codes, so it scores raw customers.
     """
     learner = classifier(model_type)
-    rows = _labelled(read_table(spark, data_dir, table_name))
-    features, codes = columns_except(rows, "row_no", "exited"), codes_table(table_name)
-    vocabulary = read_table(spark, data_dir, codes) if has_table(spark, data_dir, codes) else None
+    rows, vocabulary = _coded_examples(spark, data_dir, table_name)
+    features = columns_except(rows, "row_no", "exited")
     recipe = Recipe(features, "exited", learner, keep_best=feature_count, vocabulary=vocabulary)
     store = TrackingStore(spark, output_dir)
     experiment = Experiment(store, EXPERIMENT, split_rows(rows, ["row_no"]), classification_scores)

@@ -31,6 +31,7 @@ from modelyard.tracking.trials import Experiment
 from modelyard.workspace import materialize, output_folder
 
 EXPERIMENT = "demand_forecast"
+EXPERIMENT_TAGS = {"project_name": "shelf-planning", "note": "Daily fruit demand per store"}
 
 _NEGLIGIBLE_EFFECT = 1e-6
 
@@ -101,7 +102,8 @@ def _experiment(
     days = daily_features(read_table(spark, data_dir, "store_demand"))
     complete = materialize(drop_missing(days.select(*key, *FORECAST_FEATURES, "demand")))
     store = TrackingStore(spark, output_folder(spark, output_dir))
-    return Experiment(store, EXPERIMENT, split_rows(complete, key), regression_scores)
+    split = split_rows(complete, key)
+    return Experiment(store, EXPERIMENT, split, regression_scores, tags=EXPERIMENT_TAGS)
 
 
 @empty_without_training_rows(

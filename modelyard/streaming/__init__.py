@@ -15,7 +15,7 @@ from modelyard.streaming.demand import demand_lag_stream
 from modelyard.streaming.metrics import latest_metrics_stream
 from modelyard.streaming.monitor import hourly_monitor_stream, log_monitoring_metrics
 from modelyard.streaming.quality import quality_gate_stream
-from modelyard.streaming.serving import serve_requests_stream
+from modelyard.streaming.serving import serve_model_stream, serve_requests_stream
 
 __all__ = [
     "bank_upsert_stream",
@@ -25,5 +25,6 @@ __all__ = [
     "log_monitoring_metrics",
     "outcome_accuracy_stream",
     "quality_gate_stream",
+    "serve_model_stream",
     "serve_requests_stream",
 ]

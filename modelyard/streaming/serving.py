@@ -4,16 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.plans.serving.requests import addressed_runs, answer
-from modelyard.schemas import SCORING_REQUESTS
+from modelyard.plans.serving.requests import (
+    addressed_runs,
+    answer_with_linear_models,
+    answer_with_model,
+)
+from modelyard.schemas import CHURN_MODEL, SCORING_REQUESTS
 from modelyard.sources.tables import read_or_empty
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, first_deliveries
+from modelyard.tracking.loading import find_model
+from modelyard.tracking.registry import PRODUCTION
 from modelyard.workspace import output_folder, staged
 
 _RESPONSE_SCHEMA = "request_id bigint, status string, response string"
 
 
+def _read_responses(responses: AppendTable) -> DataFrame:
+    stored = read_or_empty(responses.spark, responses.folder, responses.name, _RESPONSE_SCHEMA)
+    return stored.select("request_id", "status", "response")
+
+
 def serve_requests_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -28,9 +39,35 @@ def serve_requests_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = first_deliveries(batch, "request_id", [responses], batch_id)
         with staged(addressed_runs(batch, data_dir, "intercept", "weights")) as models:
-            responses.append(answer(requests, models).drop("body"), batch_id)
+            responses.append(answer_with_linear_models(requests, models), batch_id)
 
     arriving = read_stream(spark, data_dir, "scoring_requests", SCORING_REQUESTS)
-    run_stream(arriving, process, folder, "responses", every)
-    stored = read_or_empty(spark, folder, responses.name, _RESPONSE_SCHEMA)
-    return stored.select("request_id", "status", "response")
+    run_stream(arriving, process, folder, responses.name, every)
+    return _read_responses(responses)
+
+
+def serve_model_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_uri: str = f"models:/{CHURN_MODEL}/{PRODUCTION}",
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Answer every JSON request once with the model at ``model_uri``, whatever it asks for.
+
+    This is an endpoint for one model, which may be a saved pipeline or a forest. It is looked up
+    anew for every batch, in the store ``model_dir`` or else in the data folder. Answers are
+    appended to ``model_responses``.
+    """
+    folder = output_folder(spark, output_dir)
+    responses = AppendTable(spark, folder, "model_responses", "received_at")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        requests = first_deliveries(batch, "request_id", [responses], batch_id)
+        found = find_model(spark, model_dir or data_dir, model_uri)
+        responses.append(answer_with_model(requests, found.model if found else None), batch_id)
+
+    arriving = read_stream(spark, data_dir, "scoring_requests", SCORING_REQUESTS)
+    run_stream(arriving, process, folder, responses.name, every)
+    return _read_responses(responses)

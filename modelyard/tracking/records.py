@@ -37,6 +37,7 @@ class Run:
     params: Mapping[str, str]
     data_version: str
     tags: Mapping[str, str] = field(default_factory=dict)
+    experiment_tags: Mapping[str, str] = field(default_factory=dict)
     start_time: datetime = field(default_factory=now)
 
     @property
@@ -59,6 +60,7 @@ class Run:
             "lifecycle_stage": ACTIVE,
             "creation_time": created,
             "last_update_time": created,
+            "tags": dict(self.experiment_tags),
         }
 
     def finished_row(self, signature: StructType | None) -> dict[str, object]:

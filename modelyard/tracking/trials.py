@@ -49,7 +49,8 @@ def _checksum(rows: DataFrame) -> str:
 class Experiment:
     """Runs that learn from the same split and are judged by the same metrics.
 
-    Predictions are kept for all rows, or without ``score_training`` for the test rows only.
+    The experiment can later be searched by its ``tags``. Predictions are kept for all rows, or
+    without ``score_training`` for the test rows only.
     """
 
     def __init__(
@@ -59,12 +60,14 @@ class Experiment:
         split: Split,
         evaluate: Evaluator,
         *,
+        tags: Mapping[str, str] | None = None,
         score_training: bool = True,
     ) -> None:
         self.store = store
         self.name = name
         self.split = split
         self.evaluate = evaluate
+        self.tags = tags or {}
         self.score_training = score_training
         self._data_version = _checksum(split.rows)
 
@@ -74,7 +77,7 @@ class Experiment:
         A model that an earlier attempt at the same run has saved is used as it is.
         """
         spark, split = self.store.spark, self.split
-        run = Run(self.name, run_name, recipe.params, self._data_version, tags or {})
+        run = Run(self.name, run_name, recipe.params, self._data_version, tags or {}, self.tags)
         artifacts = artifact_folder(self.store.folder, run.run_id)
         model_folder = f"{artifacts}/{MODEL_PATH}"
         if filesystem.is_committed(spark, model_folder):

@@ -151,6 +151,17 @@ def test_other_model_types_train_on_the_feature_table(spark, small_dir, output_d
     assert (run.params["model_name"], len(model.feature_names)) == (model_type, 10)
 
 
+def test_text_left_in_a_table_is_coded_and_saved_with_the_model(spark, small_dir, output_dir):
+    result = bank.train_exit_classifier(
+        spark, small_dir, output_dir, "bank_customers", "LogisticRegression"
+    )
+    (run,) = recorded_runs(spark, output_dir)
+    raw = f"{small_dir}/bank_customers.parquet"
+    scored = serving.score_table(spark, output_dir, f"runs:/{run.run_id}/model", raw)
+    columns = ["row_no", "prediction"]
+    assert result.select(columns).exceptAll(scored.select(columns)).isEmpty()
+
+
 def test_the_served_bank_model_is_optimal_and_registered_once(spark, medium_dir, output_dir):
     with stopping_at(TrackingStore, "register"):
         bank.bank_train_register_serve(spark, medium_dir, output_dir)
@@ -304,6 +315,8 @@ def test_the_demand_forest_beats_the_mean(spark, medium_dir, output_dir):
     assert result[list(expected)].iloc[0].to_dict() == pytest.approx(expected)
     assert [run.metrics for run in recorded_runs(spark, output_dir)] == [pytest.approx(expected)]
     assert mae <= 0.7 * (test.demand - result.demand[result.split == "train"].mean()).abs().mean()
+    found = history.search_experiments_by_tag(spark, output_dir)
+    assert_rows(found.select("experiment_name", "active_runs"), [("demand_forecast", 1)])
 
 
 def test_deeper_demand_forests_err_less(spark, medium_dir, output_dir):
