@@ -6,7 +6,7 @@ Files from outside, in which single lines may be broken, are handled by
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,19 +55,25 @@ def write_csv(rows: DataFrame, path: str) -> None:
     nans_to_null(rows).withColumns(blanks).write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files of a declared ``schema``. Only an empty field is missing.
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that fails on a differing header or an unfit record.
 
-    A header that differs from the schema and a record that does not fit it are errors. Fields may
-    hold line breaks, so files are read in parallel but are not split.
+    Spark cannot split a file whose fields may hold line breaks, so that mode is chosen only when
+    some line leaves a quote open.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    strict = {"mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.options(**_DIALECT, **strict, multiLine=not open_quotes.isEmpty())
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files of a declared ``schema``. Only an empty field is missing."""
+    return _reader(spark, path).schema(schema).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown layout: names come from the header and types from all the rows."""
-    raw = spark.read.options(**_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+    raw = _reader(spark, path).csv(path)
     positions = [f"_{position}" for position in range(len(raw.columns))]
     fields = raw.toDF(*positions).select([null_if_missing(name).alias(name) for name in positions])
     types = fields.agg(*(inferred_type(name) for name in positions)).first()

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.sources.csv_files import read_csv, scan_csv, write_csv
@@ -25,6 +26,7 @@ def lines_of(spark, **files):
 
 @given(st.lists(st.tuples(AWKWARD_TEXT, st.floats(allow_nan=False), AWKWARD_TEXT), min_size=60))
 @example([("NA", 1e-320, "null"), ("a\r\nb", 0.1, "007"), ('""', -0.0, "\\"), ("\r", 1e22, "a\r")])
+@example([("#a", 0.5, " b "), ("\ufeffc", 1.0, '"\0'), ("\t", 2.0, "\\")])
 def test_written_files_read_back_without_loss(spark, output_dir, rows):
     original = table(spark, rows, "a string, v double, b string")
     write_csv(original, output_dir)
@@ -49,6 +51,14 @@ def test_scanning_infers_types_from_all_rows(spark, tmp_path):
     assert_rows(scanned, [(1, 2, 1e3, "2025-01-01", "3"), (2, None, 0.5, "2025-01-02", 'x,"y"')])
 
 
+def test_a_large_file_without_inner_line_breaks_is_read_in_parallel(spark, tmp_path):
+    path = tmp_path / "input.csv"
+    path.write_text("n,word\n" + '1,"a,b"\n' * 2_000)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
+        sizes = scan_csv(spark, str(path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 2 and sum(size for _, size in sizes) == 2_000
+
+
 def test_every_line_gets_a_status(spark):
     statuses = {
         "id,name,score": "header",
