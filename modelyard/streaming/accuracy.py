@@ -65,8 +65,9 @@ class OutcomeMatcher:
         if self.max_delay is None:
             return None
         reach = math.ceil(self.max_delay / timedelta(days=1))
-        shifts = [timedelta(days=shift) for shift in range(-reach, reach + 1)]
-        return {day + shift for day in days_in(touched, "time") for shift in shifts}
+        days = (day.toordinal() for day in days_in(touched, "time"))
+        nearby = {day + shift for day in days for shift in range(-reach, reach + 1)}
+        return {date.fromordinal(day) for day in nearby if 1 <= day <= date.max.toordinal()}
 
     def _pairs(self, predictions: DataFrame, outcomes: DataFrame, batch_id: int) -> DataFrame:
         """Each new or stored outcome of the ids that a batch touches, beside its prediction."""

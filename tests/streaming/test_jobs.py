@@ -149,6 +149,7 @@ def test_outcomes_match_in_any_order_and_corrections_replace_them(spark, tables,
     assert_rows(run(), [(NOON, 1, 0, 0.0)])
     report(1, timedelta(hours=24))
     report(0, timedelta(hours=24, microseconds=1))
+    report(0, datetime.max - NOON)
     assert_rows(run(), [(NOON, 1, 1, 1.0)])
 
 
