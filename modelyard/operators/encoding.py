@@ -51,7 +51,7 @@ def with_codes(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -
         if is_small:
             coded = coded.join(F.broadcast(entries.toDF(name, code)), name, "left")
         else:
-            coded = lookup(coded, entries.toDF(name, code), [name])
+            coded = lookup(coded, entries.toDF(name, code), [name], sampled=rows)
     return coded.select(*rows.columns, *codes).fillna(NO_CODE, codes)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructField, StructType
 
 from modelyard.functions.expressions import all_of
 from modelyard.operators.columns import columns_except
@@ -30,6 +30,13 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def is_fixed_width(kind: DataType) -> bool:
+    """Whether all values of the type take the same, small number of bytes."""
+    if isinstance(kind, StructType):
+        return all(is_fixed_width(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType))
+
+
 def _variable_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(field.name))
@@ -62,14 +69,18 @@ def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [row[0] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], sampled: DataFrame | None = None
+) -> DataFrame:
     """A left join with the rows of hot keys, null among them, spread over all partitions.
 
     Hot keys are found in a sample of ``rows``, and only their rows of ``table`` are replicated.
     The salt is a hash of the row and its partition. That spreads even identical rows, and a task
     that is run again sends each row to the same place.
+
+    Where ``rows`` is costly, pass as ``sampled`` a cheaper table with the same keys.
     """
-    hot_hashes = _hot_key_hashes(rows, on)
+    hot_hashes = _hot_key_hashes(rows if sampled is None else sampled, on)
     if not hot_hashes:
         return rows.join(table, list(on), "left")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -81,7 +92,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFra
     return spread.join(replicated, [*on, "_salt"], "left").drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], sampled: DataFrame | None = None
+) -> DataFrame:
     """Add to ``rows`` the other columns of ``table``, which has at most one row per key.
 
     A table that is measured to be small is broadcast, and a larger one takes :func:`salted_join`.
@@ -90,7 +103,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     if fits_broadcast(table):
         joined = rows.join(F.broadcast(table), list(on), "left")
     else:
-        joined = salted_join(rows, table, on)
+        joined = salted_join(rows, table, on, sampled)
     return joined.select(*rows.columns, *columns_except(table, *on))
 
 

@@ -51,6 +51,36 @@ def with_previous(
     )
 
 
+def with_neighbours(
+    rows: DataFrame,
+    columns: Sequence[str],
+    *,
+    by: Sequence[str] = (),
+    order_by: Sequence[str],
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Add the structs ``previous`` and ``next``: the ``columns`` of the group's adjacent rows."""
+    values, position = F.struct(*columns), F.struct(*order_by)
+    sliced = cut_into_slices(rows, by, order_by, slice_rows)
+    first, last = F.min_by(values, position), F.max_by(values, position)
+    ends = summarise_slices(sliced, by, last.alias("_before"), first.alias("_after"))
+    carried = ends.withColumns(
+        {
+            "_before": F.last("_before").over(earlier_slices(by)),
+            "_after": F.last("_after").over(earlier_slices(by, reverse=True)),
+        }
+    )
+    ordered = within_slice(by).orderBy(*order_by)
+    shifted = sliced.withColumns(
+        {"_lagged": F.lag(values).over(ordered), "_led": F.lead(values).over(ordered)}
+    )
+    return attach_summary(shifted, carried, by).select(
+        *rows.columns,
+        F.coalesce("_lagged", "_before").alias("previous"),
+        F.coalesce("_led", "_after").alias("next"),
+    )
+
+
 def backfill(
     rows: DataFrame, columns: Sequence[str], *, by: Sequence[str] = (), order_by: Sequence[str]
 ) -> DataFrame:

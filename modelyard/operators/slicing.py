@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from modelyard.functions.expressions import evaluated_once
-from modelyard.operators.joins import null_safe_join
+from modelyard.operators.joins import fits_broadcast, is_fixed_width, null_safe_join
+from modelyard.workspace import materialize
 
 SLICE = "_slice"
 
@@ -46,17 +47,20 @@ def _search(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
     return rows.withColumn(SLICE, evaluated_once(F.col(SLICE)))
 
 
-def cut_into_slices(rows: DataFrame, by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def cut_into_slices(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[str], slice_rows: int | None = None
+) -> DataFrame:
     """Add the column ``SLICE``, which rises with ``order_by`` and is null in uncut groups.
 
     Rows that are equal in ``by`` and ``order_by`` share a slice. This makes one pass over
-    ``rows`` and fetches at most ``MAX_CUTS`` positions.
+    ``rows`` and fetches at most ``MAX_CUTS`` positions. Wide or costly rows call for fewer
+    ``slice_rows`` than the default.
     """
     group = F.xxhash64(F.lit(0), *by)
     position = F.struct(group.alias("_group"), *order_by)
     draw = F.xxhash64(*by, *order_by)
     cuts = (
-        rows.where(F.pmod(draw, F.lit(ROWS_PER_SLICE)) == 0)
+        rows.where(F.pmod(draw, F.lit(slice_rows or ROWS_PER_SLICE)) == 0)
         .groupBy(F.pmod(F.xxhash64(draw), F.lit(MAX_CUTS)))
         .agg(F.min_by(position, draw).alias("cut"))
         .orderBy("cut")
@@ -87,5 +91,13 @@ def summarise_slices(sliced: DataFrame, by: Sequence[str], *aggregates: Column)
 
 
 def attach_summary(sliced: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the columns of a slice summary to each row. They are null in uncut groups."""
-    return null_safe_join(sliced, F.broadcast(summary), [*by, SLICE])
+    """Add the columns of a slice summary to each row. They are null in uncut groups.
+
+    A summary has a bounded number of rows, so one of fixed-width columns is known to be small.
+    Any other is measured, and joined by a shuffle if it is too large to broadcast.
+    """
+    is_small = all(is_fixed_width(field.dataType) for field in summary.schema)
+    if not is_small:
+        summary = materialize(summary)
+        is_small = fits_broadcast(summary)
+    return null_safe_join(sliced, F.broadcast(summary) if is_small else summary, [*by, SLICE])

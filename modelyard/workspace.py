@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -20,6 +20,9 @@ from modelyard import filesystem
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 @cache
@@ -54,8 +57,15 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 
 def _through(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write a table and read it back. Spark may then drop the shuffle files that led to it."""
+    spark = rows.sparkSession
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,12 +77,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _through(rows, f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Save]:
+    """A function like :func:`materialize`, whose tables are removed when the block ends."""
+    with filesystem.temporary_folder(spark, shared_folder(spark), "modelyard-staged-") as folder:
+        yield lambda rows: _through(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """As :func:`materialize`, but only for the length of a block, as a long-lived stream needs."""
-    spark = rows.sparkSession
-    with filesystem.temporary_folder(spark, shared_folder(spark), "modelyard-staged-") as folder:
-        yield _through(rows, f"{folder}/rows")
+    with scratch_tables(rows.sparkSession) as save:
+        yield save(rows)
 
 
 @contextmanager
