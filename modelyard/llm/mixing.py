@@ -95,22 +95,22 @@ def _solve_tilts(
 def round_rates(rates: np.ndarray, words: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Round each rate up or down, so that the words taken stay close to those expected.
 
-    Long documents go first and pass their rounding error on, for shorter ones to make up. The
-    uniform ``draws`` decide, unless one choice would leave an error that the rest cannot mend.
+    Systematic sampling in order of length gives every document its rate on average. The few
+    words by which it misses are then made up by turning the best one or two roundings around.
     """
-    copies = np.floor(rates).astype(np.int64)
-    fractions = rates - copies
-    order = [i for i in np.lexsort((draws, -words)).tolist() if fractions[i] > 0]
-    owed, available, carried = math.fsum(fractions * words), words[order].sum(), 0.0
-    for i in order:
-        size = words[i]
-        available -= size
-        carried += fractions[i] * size
-        if_up, if_down = max(0, size - owed, owed - size - available), max(0, -owed, owed - available)
-        if if_up < if_down or (if_up == if_down and carried > draws[i] * size):
-            copies[i] += 1
-            owed, carried = owed - size, carried - size
-    return copies
+    order = np.lexsort((draws, words))
+    whole, sizes = np.floor(rates[order]), words[order]
+    fractions = rates[order] - whole
+    is_up = np.diff(np.floor(fractions.cumsum() + draws[order].sum() % 1), prepend=0) > 0
+    excess = math.fsum((is_up - fractions) * sizes)
+    while True:
+        may_rise, may_fall = np.flatnonzero(~is_up & (fractions > 0)), np.flatnonzero(is_up)
+        outcomes = excess + (np.r_[0, sizes[may_rise]][:, None] - np.r_[0, sizes[may_fall]])
+        rise, fall = np.unravel_index(np.abs(outcomes).argmin(), outcomes.shape)
+        if not rise and not fall:
+            return (whole + is_up).astype(np.int64)[order.argsort()]
+        is_up[may_rise[rise - 1 : rise]], is_up[may_fall[fall - 1 : fall]] = True, False
+        excess = outcomes[rise, fall]
 
 
 def _round_lot(lot: pa.Table) -> pa.Table:
