@@ -1,4 +1,4 @@
-"""The text lines of one web page, and which of them make up its article.
+"""The text lines of one web page.
 
 Markup rules out what declares itself to be something else: scripts, menus, forms, and elements
 named like adverts or comments. What the markup does not betray is found by comparing pages; see
@@ -22,14 +22,15 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()
 )
 _TABULAR = frozenset("table tbody td tfoot th thead tr".split())
-_BLOCKS = _PROSE | _TABULAR | frozenset(
+_BLOCKS = PROSE | _TABULAR | frozenset(
     """address article aside body center details dialog div fieldset footer form header html main
     menu nav section summary""".split()
 )
@@ -62,14 +63,14 @@ _MAX_DEPTH = 256
 
 @dataclass(eq=False)
 class Element:
-    """An element. It is ``foreign`` for certain, or merely ``suspect`` because of its name."""
+    """An element that is ``foreign`` for certain, ``suspect`` by its name, or called content."""
 
     tag: str
     parent: Element | None = None
     style: str = ""
     foreign: bool = False
     suspect: bool = False
-    named_as_content: bool = False
+    is_content: bool = False
 
     def lineage(self) -> Iterator[Element]:
         """The element and those around it, from the inside out."""
@@ -90,19 +91,20 @@ class Line:
     @property
     def container(self) -> Element:
         """The innermost element that groups paragraphs, rather than being one."""
-        return next(block for block in self.blocks if block.tag not in _PROSE)
+        return next(block for block in self.blocks if block.tag not in PROSE)
 
 
 def _element(tag: str, attribute_text: str, parent: Element) -> Element:
     foreign = parent.foreign or tag in _FOREIGN_TAGS
-    element = Element(tag, parent, foreign=foreign, suspect=tag in ("form", "header"))
+    element = Element(tag, parent, foreign=foreign)
+    element.suspect, element.is_content = tag in ("form", "header"), tag in ("article", "main")
     if foreign or not attribute_text or tag in ("html", "body"):
         return element
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     element.style = given.get("class", "")
     names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = set(map(str.lower, _NAME_WORD.findall(names)))
-    element.named_as_content = not words.isdisjoint(_CONTENT_WORDS)
+    words = set(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names))))
+    element.is_content |= not words.isdisjoint(_CONTENT_WORDS)
     element.suspect |= "header" in words or not words.isdisjoint(_FOREIGN_WORDS)
     element.foreign = (
         "hidden" in given
@@ -150,41 +152,45 @@ class _Reader:
             self.end_line()
         for depth in range(len(self._open) - 1, 0, -1):
             open_tag = self._open[depth].tag
-            if open_tag == tag or (open_tag in _HEADINGS and tag in _HEADINGS):
+            if open_tag == tag or (open_tag in HEADINGS and tag in HEADINGS):
                 del self._open[depth:]
                 return
             if open_tag in _BLOCKS and tag not in _BLOCKS and tag not in _FOREIGN_TAGS:
                 return
 
 
-def _without_suspects(lines: Sequence[Line]) -> list[Line]:
-    """Drop what lies in suspect elements, but for wrappers of the page and an article's heading."""
+def _wrappers(lines: Sequence[Line]) -> set[Element]:
+    """The elements that, whatever they are called, enclose the page's content."""
     sizes, wrappers = Counter(), set()
     for line in lines:
         for block in line.blocks:
             sizes[block] += len(line.text)
-    total = max(sizes.values(), default=0)
+    half = max(sizes.values(), default=0) / 2
     for element in sizes:
+        around = (block for block in element.lineage() if block.tag != "header")
         if element.tag == "main":
-            wrappers.update(element.lineage())
+            wrappers.update(around)
         elif element.tag == "h1":
-            around = (block for block in element.lineage() if block.tag != "header")
-            wrappers.update(block for block in around if 2 * (sizes[block] - sizes[element]) > total)
+            wrappers.update(block for block in around if sizes[block] - sizes[element] > half)
+        elif element.is_content and sizes[element] > half:
+            wrappers.update(block for block in around if block.tag == "form")
+    return wrappers
+
+
+def _without_suspects(lines: Sequence[Line]) -> list[Line]:
+    """Drop what lies in suspect elements, but for wrappers of the page and an article's heading."""
+    wrappers = _wrappers(lines)
 
     def stays(line: Line) -> bool:
         suspects = [block for block in line.blocks if block.suspect and block not in wrappers]
-        if not suspects or line.blocks[0].tag not in _HEADINGS:
+        if not suspects or line.blocks[0].tag not in HEADINGS:
             return not suspects
         is_header = all("header" in (block.tag + block.style).lower() for block in suspects)
-        return is_header and any(map(_is_content, suspects[-1].parent.lineage()))
+        return is_header and any(block.is_content for block in suspects[-1].lineage())
 
     return list(filter(stays, lines))
 
 
-def _is_content(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.named_as_content
-
-
 def page_lines(page: str) -> list[Line]:
     """The lines of a page that may belong to its article, in page order."""
     reader, done = _Reader(), 0
@@ -200,74 +206,3 @@ def page_lines(page: str) -> list[Line]:
     reader.text(page[done:])
     reader.end_line()
     return _without_suspects(reader.lines)
-
-
-def _weight(line: Line) -> float:
-    return len(line.text) * (1 - line.link_share)
-
-
-def _shape(element: Element) -> list[tuple[str, str]]:
-    return [(block.tag, block.style) for block in element.lineage() if block.tag in _BLOCKS]
-
-
-def _article_bodies(own: Sequence[Line], title: Line | None) -> set[Element]:
-    """The elements that hold the article, judged by the lines that are the page's ``own``.
-
-    That is the ``article`` around the title, or else the first container after the title with a
-    fair share of text, since comments and teasers follow an article. Its sister sections count too.
-    """
-    if title and (marked := [block for block in title.blocks if block.tag == "article"]):
-        return {marked[0]}
-    weights = Counter()
-    for line in own[own.index(title) + 1 :] if title in own else own:
-        articles = [block for block in line.blocks if block.tag == "article"]
-        weights[articles[-1] if articles else line.container] += _weight(line)
-    if not any(weights.values()):
-        return set()
-    beside_title = title and title.container.tag not in ("html", "body") and title.container
-    least = max(weights.values()) / 4
-    body = next(b for b, weight in weights.items() if weight >= least or b.tag == "article")
-    if weights[beside_title]:
-        return {beside_title}
-    is_paragraph = all(line.blocks[0] is body for line in own if line.container is body)
-    if body.tag != "article" and (body.tag == "section" or body.style or is_paragraph):
-        return {other for other in weights if _shape(other) == _shape(body)}
-    return {body}
-
-
-def article_lines(lines: Sequence[Line], shared: Sequence[Set[int]]) -> list[str]:
-    """The article among ``lines``, given the positions that each similar page has too.
-
-    A shared line is deleted, unless it is an ordinary paragraph of the article: articles do quote
-    each other. It counts as one if it is set like the page's own paragraphs beside it, and either
-    the markup calls their container content, or one of the similar pages lacks the line.
-    """
-    in_some = {lines[position] for positions in shared for position in positions}
-    in_all = {lines[position] for position in set.intersection(*map(set, shared or [()]))}
-    own = [line for line in lines if line not in in_all]
-    titles = [line for line in lines if line.blocks[0].tag == "h1" and line.link_share < 1]
-    placed = (t for t in titles if t not in in_all or any(b.tag == "article" for b in t.blocks))
-    title = max(placed, key=lambda line: any(map(_is_content, line.blocks)), default=None)
-    bodies = _article_bodies(own, title)
-
-    def setting(line: Line) -> tuple[Element, str, str]:
-        return line.container, line.blocks[0].tag, line.blocks[0].style
-
-    own_settings = {setting(line) for line in own}
-
-    def belongs(line: Line) -> bool:
-        depth = next((i for i, block in enumerate(line.blocks) if block in bodies), None)
-        if depth is None or any(block.tag == "article" for block in line.blocks[:depth]):
-            return False
-        block = line.blocks[0]
-        if line.link_share > 0.8 and block.tag != "p" and block.tag not in _HEADINGS:
-            return False
-        if line not in in_some:
-            return True
-        if line.container not in bodies and not line.container.named_as_content:
-            return line not in in_all and line.container.tag == "section"
-        if line in in_all and not (block.tag in _PROSE and _is_content(line.container)):
-            return False
-        return setting(line) in own_settings or not block.style
-
-    return [line.text for line in lines if line is title or belongs(line)]

@@ -16,9 +16,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.llm.markup import article_lines, page_lines
+from modelyard.llm.articles import article_lines
+from modelyard.llm.markup import page_lines
 from modelyard.llm.texts import map_texts, utf8_texts
 from modelyard.llm.urls import host_of, path_of
+from modelyard.operators.joins import null_safe_join, salted_join
 from modelyard.operators.ordering import with_neighbours
 from modelyard.workspace import materialize, scratch_tables
 
@@ -108,27 +110,32 @@ def _version() -> Column:
 def _shared_lines(pages: DataFrame) -> DataFrame:
     """For each page with lines that a neighbour has too: their positions, per neighbour.
 
-    Versions of one path are not neighbours of each other, as they hold the same article. One of
-    them stands for the path, and all are compared with the paths before and after it.
+    Pages that hold the same article must not be neighbours. Copies within a host are therefore
+    compared once, at the first of their paths, and one version of a path stands for all.
     """
-    outlines = pages.select(
+    described = pages.select(
         "page_id",
         _version(),
         host_of("url").alias("host"),
         path_of("url").alias("path"),
         map_texts(_line_hashes, "html", "binary").alias("lines"),
-    )
+    ).withColumn("outline", F.xxhash64("host", "lines"))
     with scratch_tables(pages.sparkSession) as save:
-        outlines = save(outlines.where("host IS NOT NULL")).where("length(lines) > 0")
-        paths = save(outlines.groupBy("host", "path").agg(F.min_by("lines", "version").alias("lines")))
+        described = save(described.where("host IS NOT NULL")).where("length(lines) > 0")
+        first = F.min("path").alias("path"), F.any_value("lines").alias("lines")
+        outlines = save(described.groupBy("host", "outline").agg(*first))
+        paths = outlines.groupBy("host", "path").agg(F.min_by("lines", "outline").alias("lines"))
         adjacent = with_neighbours(
-            paths, ["lines"], by=["host"], order_by=["path"], slice_rows=PAGES_PER_SLICE
+            save(paths), ["lines"], by=["host"], order_by=["path"], slice_rows=PAGES_PER_SLICE
         )
         others = F.array_compact(F.array("previous.lines", "next.lines")).alias("others")
-        paired = outlines.join(save(adjacent.select("host", "path", others)), ["host", "path"])
-        shared = F.arrow_udf(_shared_batch, "array<array<int>>")("lines", "others")
-        aligned = save(paired.select("page_id", "version", shared.alias("shared")))
-        return materialize(aligned.where(F.size(F.flatten("shared")) > 0).distinct())
+        neighbours = save(adjacent.select("host", "path", others))
+        shared = F.arrow_udf(_shared_batch, "array<array<int>>")("lines", "others").alias("shared")
+        aligned = salted_join(outlines, neighbours, ["host", "path"]).select("outline", shared)
+        templated = save(aligned).where(F.size(F.flatten("shared")) > 0)
+        identities = described.select("page_id", "version", "outline")
+        found = salted_join(identities, templated, ["outline"])
+        return materialize(found.where("shared IS NOT NULL").drop("outline").distinct())
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -140,10 +147,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Repeated rows and addresses each get a result, ids may be null, and other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html")
-    shared = _shared_lines(pages).toDF("shared_id", "shared_version", "shared")
-    is_page = F.col("page_id").eqNullSafe(F.col("shared_id"))
-    joined = pages.select("*", _version()).join(
-        shared, is_page & (F.col("version") == F.col("shared_version")), "left"
-    )
+    versions = pages.select("*", _version())
+    joined = null_safe_join(versions, _shared_lines(pages), ["page_id", "version"])
     text = F.arrow_udf(_text_batch, "string")("html", "shared")
     return joined.select("page_id", "url", text.alias("text"))
