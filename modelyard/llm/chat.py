@@ -107,21 +107,22 @@ def _attachments(fragments: Column) -> Column:
         details = (fragment[name].alias(name) for name in ("type", "uri", "tokens"))
         longer = F.array_append(state["found"], F.struct(state["at"].alias("start"), *details))
         found = F.when(fragment["tokens"].isNull(), state["found"]).otherwise(longer)
-        return F.struct((state["at"] + F.length(fragment["text"])).alias("at"), found.alias("found"))
+        end = state["at"] + F.length(fragment["text"])
+        return F.struct(end.alias("at"), found.alias("found"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_ATTACHMENTS).alias("found"))
     return F.aggregate(fragments, start, walk)["found"]
 
 
-def format_turns(turns: DataFrame, parts: Column, visitor: PartVisitor = PartVisitor()) -> DataFrame:
+def format_turns(turns: DataFrame, parts: Column, visitor: PartVisitor) -> DataFrame:
     """Per row, without a shuffle: ``conv_id``, ``turn``, ``role``, ``content``, ``attachments``.
 
     ``parts`` is the turn's array of :func:`content_part`. Null roles and parts count as empty.
     """
     fragments = F.transform(F.coalesce(parts, F.array()), lambda part: visitor.visit(part))
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(_LINE_END_IN_ROLE))
-    visited = turns.select("conv_id", "turn", role.alias("role"), evaluated_once(fragments).alias("visited"))
-    return visited.select(
+    visited = evaluated_once(fragments).alias("visited")
+    return turns.select("conv_id", "turn", role.alias("role"), visited).select(
         "conv_id",
         "turn",
         "role",
@@ -162,11 +163,12 @@ def format_conversations(
     before = F.sum(size).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("at") + F.length(header)
     span = F.struct(start.alias("start"), F.length("content").cast("long").alias("length"))
+    shifted = F.transform("attachments", lambda one: one.withField("start", start + one["start"]))
     placed = F.struct(
         "at",
         F.concat(header, "content", F.lit(TURN_END)).alias("text"),
         F.when(F.col("role") == escape(F.lit(learned_role)), span).alias("span"),
-        F.transform("attachments", lambda a: a.withField("start", start + a["start"])).alias("attached"),
+        shifted.alias("attached"),
     )
     grouped = formatted.withColumn("at", F.zeroifnull(before)).groupBy("conv_id", "example")
     attached = F.flatten("turns.attached")
@@ -182,7 +184,7 @@ def format_conversations(
 
 
 def read_turns(text: ColumnOrName) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted example. Placeholders stay as they are."""
+    """The ``role`` and ``text`` of each turn of a formatted example, placeholders included."""
 
     def read(turn: Column) -> Column:
         header = F.substring_index(turn, "\n", 1)
@@ -198,6 +200,7 @@ def learned_text(text: ColumnOrName, loss_spans: ColumnOrName) -> Column:
     """All that lies under the loss mask of a formatted example, unescaped and joined."""
 
     def under(span: Column) -> Column:
-        return unescape(F.substring(text, span["start"].cast("int") + 1, span["length"].cast("int")))
+        start, length = (span[name].cast("int") for name in ("start", "length"))
+        return unescape(F.substring(text, start + 1, length))
 
     return F.array_join(F.transform(loss_spans, under), "")

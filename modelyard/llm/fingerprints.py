@@ -50,7 +50,8 @@ def piecewise_hash(text: bytes) -> str:
 
     def signature(block: int) -> str:
         bounds = [0, *(np.flatnonzero(triggers(block)) + 1).tolist(), len(text)] if text else []
-        return "".join([_SIGNS[xxhash.xxh32_intdigest(text[a:b]) % 64] for a, b in pairwise(bounds)])
+        digests = (xxhash.xxh32_intdigest(text[start:end]) for start, end in pairwise(bounds))
+        return "".join([_SIGNS[digest % len(_SIGNS)] for digest in digests])
 
     block = _LEAST_BLOCK
     while block * _USUAL_CHUNKS < len(text):

@@ -25,7 +25,7 @@ _TOKENIZER_FILE = "byte_bpe_50k.json"
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that the variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"give a tokenizer, or set TOKENIZER_DIR to a folder with {_TOKENIZER_FILE}")
+        raise ValueError(f"set TOKENIZER_DIR to a folder that holds {_TOKENIZER_FILE}")
     return f"{os.environ['TOKENIZER_DIR']}/{_TOKENIZER_FILE}"
 
 
@@ -70,7 +70,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_embeddings(read_table(spark, data_dir, "embeddings"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and list each piece with its checksum."""
     documents = read_table(spark, data_dir, "documents")
     pieces = pack_documents(documents, tokenizer_path or default_tokenizer())

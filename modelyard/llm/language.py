@@ -7,11 +7,11 @@ rather than what sets their family off from the rest.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +104,7 @@ def _winner(count: int, margins: np.ndarray) -> tuple[int, float]:
     if count == 1:
         return 0, 1.0
     duels = [[] for _ in range(count)]
-    for (one, other), margin in zip(combinations(range(count), 2), margins.tolist()):
+    for (one, other), margin in zip(itertools.combinations(range(count), 2), margins.tolist()):
         duels[one].append(margin)
         duels[other].append(-margin)
     best = max(range(count), key=lambda i: (sum(margin > 0 for margin in duels[i]), min(duels[i])))
@@ -137,7 +137,7 @@ def _has_letter() -> Column:
 
 def _examples(text: bytes) -> list[tuple[bytes, bytes]]:
     words = text.split()
-    starts = (xxhash.xxh32_intdigest(text, seed) % len(words) for seed in range(len(_EXCERPT_WORDS)))
+    starts = (xxhash.xxh32_intdigest(text, seed) % len(words) for seed in itertools.count())
     excerpts = (b" ".join(words[at : at + size]) for at, size in zip(starts, _EXCERPT_WORDS))
     features = map(gram_features, (text, *excerpts))
     return [(found.astype(np.uint16).tobytes(), values.tobytes()) for found, values in features]
@@ -171,9 +171,9 @@ def _fit_duel(rows: pa.Table) -> pa.Table:
 
 
 def _duels(families: Sequence[Sequence[str]]) -> Iterator[tuple[Sequence[str], Sequence[str]]]:
-    yield from combinations(families, 2)
+    yield from itertools.combinations(families, 2)
     for languages in families:
-        yield from combinations(([language] for language in languages), 2)
+        yield from itertools.combinations(([language] for language in languages), 2)
 
 
 def fit_language_model(
@@ -206,7 +206,8 @@ def fit_language_model(
         for side, sign in zip(sides, (1, -1))
         for lang in side
     ]
-    seating = local_table(documents.sparkSession, seats, "lang string, duel int, sign int, quota int")
+    schema = "lang string, duel int, sign int, quota int"
+    seating = local_table(documents.sparkSession, seats, schema)
     with staged(_sample(labelled, counts, texts_per_side)) as sample:
         seated = sample.join(F.broadcast(seating), "lang").where("rank <= quota")
         machines = seated.groupBy("duel").applyInArrow(_fit_duel, "duel int, weights binary")

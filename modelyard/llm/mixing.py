@@ -124,7 +124,12 @@ def _version() -> Column:
 
 
 def _plan(
-    documents: DataFrame, weights: Weights, share: float, max_copies: int, seed: int, max_sources: int
+    documents: DataFrame,
+    weights: Weights,
+    share: float,
+    max_copies: int,
+    seed: int,
+    max_sources: int,
 ) -> DataFrame:
     """One row per distinct document, with the number of ``rows`` that it stands for."""
     if share < 0 or max_copies < 1:
@@ -189,7 +194,9 @@ def plan_mix(
     plan = _plan(documents, weights, share, max_copies, seed, max_sources)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     per_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return per_row.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+    return per_row.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+    )
 
 
 def mix_sources(

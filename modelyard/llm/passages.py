@@ -196,5 +196,5 @@ def drop_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()
 
     A document that consisted only of repeats is dropped.
     """
-    has_words = F.col("row.text").rlike(r"\S")
-    return _shortened(documents, chunking).where((F.size("removed") == 0) | has_words).select("row.*")
+    stays = (F.size("removed") == 0) | F.col("row.text").rlike(r"\S")
+    return _shortened(documents, chunking).where(stays).select("row.*")

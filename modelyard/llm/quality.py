@@ -28,7 +28,7 @@ from modelyard.workspace import Save, materialize, scratch_tables
 # Bytes are counted by these classes, and all others, such as those of accented letters, together.
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation)
 _CLASS_OF_BYTE = np.array(
-    [next((i for i, signs in enumerate(_BYTE_CLASSES, 1) if chr(b) in signs), 0) for b in range(256)]
+    [sum(i for i, signs in enumerate(_BYTE_CLASSES, 1) if chr(b) in signs) for b in range(256)]
 )
 
 _PENALTY = 1e-4
@@ -108,7 +108,8 @@ def _site_posteriors(scored: DataFrame, prior: float, save: Save) -> tuple[DataF
     """Per ``site``, a path of a host: its counts, prior and rates. Also that prior's strength."""
     good, size = F.col("good"), F.col("size")
     chance = _updated(F.lit(prior), F.col("evidence"))
-    paths = save(scored.groupBy("host", "site").agg(F.sum(chance).alias("good"), F.count("*").alias("size")))
+    totals = F.sum(chance).alias("good"), F.count("*").alias("size")
+    paths = save(scored.groupBy("host", "site").agg(*totals))
     hosts = save(paths.groupBy("host").agg(F.sum(good).alias("good"), F.sum(size).alias("size")))
     host_strength, path_strength = _prior_strength(hosts, []), _prior_strength(paths, ["host"])
 

@@ -116,7 +116,8 @@ class TextEncoder:
         starts[text_bounds] = True
         bounds = np.flatnonzero(starts)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        words = pieces.dictionary_encode()
         distinct_ids = pa.array(self._look_up(words.dictionary), pa.large_binary())
         _, offsets, ids = distinct_ids.take(words.indices).buffers()
         id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, text_bounds)]
