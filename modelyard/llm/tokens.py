@@ -24,7 +24,7 @@ TOKEN_ID = np.dtype("<u4")
 
 _BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 200
-_MAX_REMEMBERED_WORDS = 1_000_000
+_MAX_REMEMBERED_WORDS = 500_000
 _MAX_REMEMBERED_BYTES = 48
 
 
@@ -128,7 +128,9 @@ class TextEncoder:
         found = list(map(self._remembered.get, words))
         unknown = [place for place, ids in enumerate(found) if ids is None]
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
+            # Common words are met early, so those that came last are the least likely to return.
+            for _ in range(len(self._remembered) - _MAX_REMEMBERED_WORDS * 3 // 4):
+                self._remembered.popitem()
         for start in range(0, len(unknown), _WORDS_PER_CALL):
             places = unknown[start : start + _WORDS_PER_CALL]
             new_words = [words[place] for place in places]
