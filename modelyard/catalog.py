@@ -6,11 +6,11 @@ import inspect
 from pathlib import Path
 
 from modelyard import streaming, upkeep
-from modelyard.plans import bank, churn, demand, history, monitoring, serving, specimens
+from modelyard.plans import bank, churn, deliveries, demand, history, monitoring, serving, specimens
 from modelyard.plans.results import Job
 from modelyard.sources import synthetic
 
-_SUBJECTS = (bank, churn, demand, specimens, history, serving, monitoring, streaming)
+_SUBJECTS = (deliveries, bank, churn, demand, specimens, history, serving, monitoring, streaming)
 _TOOLS = (synthetic, upkeep)
 
 JOBS: dict[str, Job] = {

@@ -8,12 +8,16 @@ from modelyard.functions.expressions import recode
 from modelyard.operators.columns import drop_columns, text_columns
 from modelyard.operators.encoding import encode, fit_vocabulary, fixed_vocabulary
 from modelyard.operators.missing import drop_missing
-from modelyard.plans.bank.ingestion import GOLDEN_TABLE, ingest, validate_table
+from modelyard.plans.bank.ingestion import ingest, validate_table
+from modelyard.plans.deliveries import GOLDEN_TABLE
 from modelyard.sources.tables import read_table, replace_table, table_path
-from modelyard.workspace import output_folder
+from modelyard.workspace import output_folder, staged
 
 FEATURE_TABLE = "features_table"
 
+# The companion of a feature table that holds its vocabulary.
+CODES = "codes"
+
 # The agreed codes of the two columns whose values are known in advance.
 FIXED_CODES = {
     "gender": {"Female": 0, "Male": 1},
@@ -28,11 +32,6 @@ def with_fixed_codes(customers: DataFrame) -> DataFrame:
     return customers.withColumns({name: recode(name, codes) for name, codes in FIXED_CODES.items()})
 
 
-def codes_table(feature_table: str) -> str:
-    """The name of the vocabulary that is stored beside a feature table."""
-    return f"{feature_table}_codes"
-
-
 def bank_feature_store(
     spark: SparkSession,
     data_dir: str,
@@ -42,16 +41,17 @@ def bank_feature_store(
 ) -> DataFrame:
     """Replace the feature table with the complete golden rows, all text turned into codes.
 
-    Names and customer ids are left behind. The codes are stored beside the table, so that a
-    model trained on it can later be given raw customers.
+    Names and customer ids are left behind. The codes are stored with the table, in the same step,
+    so that a model trained on it can later be given raw customers.
     """
     folder = output_folder(spark, output_dir)
     complete = drop_missing(read_table(spark, data_dir, golden_table))
     mapped = with_fixed_codes(drop_columns(complete, _PERSONAL_COLUMNS))
     texts = text_columns(mapped)
     codes = fit_vocabulary(mapped, texts).unionByName(fixed_vocabulary(spark, FIXED_CODES))
-    vocabulary = replace_table(codes, folder, codes_table(feature_table))
-    return replace_table(encode(mapped, vocabulary, texts), folder, feature_table)
+    with staged(codes) as vocabulary:
+        features = encode(mapped, vocabulary, texts)
+        return replace_table(features, folder, feature_table, {CODES: vocabulary})
 
 
 def refresh(
@@ -61,13 +61,14 @@ def refresh(
     feature_dir: str,
     golden_table: str = GOLDEN_TABLE,
     feature_table: str = FEATURE_TABLE,
+    check_header: bool = True,
 ) -> DataFrame:
     """Ingest the CSV files at ``input_path``, validate the golden table and rebuild the features.
 
     An empty golden table stops the job and leaves the old feature table. Each stage replaces its
     output whole, so a job that stopped anywhere is simply run again.
     """
-    ingest(spark, input_path, golden_dir, golden_table)
+    ingest(spark, input_path, golden_dir, golden_table, check_header)
     validate_table(spark, golden_dir, golden_table)
     return bank_feature_store(spark, golden_dir, feature_dir, golden_table, feature_table)
 
@@ -77,4 +78,4 @@ def bank_daily_refresh(
 ) -> DataFrame:
     """Run the daily chain from the CSV files held in ``bank_export`` to the feature table."""
     folder = output_folder(spark, output_dir)
-    return refresh(spark, table_path(data_dir, "bank_export"), folder, folder)
+    return refresh(spark, table_path(data_dir, "bank_export"), folder, folder, check_header=False)

@@ -9,39 +9,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.quality import EmptyTableError, TableCheck, check_table, expect_present
+from modelyard.plans.deliveries import GOLDEN_TABLE
 from modelyard.schemas import BANK_CUSTOMERS
 from modelyard.sources.csv_files import read_csv, write_csv
 from modelyard.sources.csv_lines import (
+    ACCEPTED,
     accepted_records,
     infer_file_schemas,
     parse_lines,
     read_lines,
     rejected_lines,
+    require_header,
 )
 from modelyard.sources.tables import read_table, replace_table, table_path
-from modelyard.workspace import local_table, output_folder
+from modelyard.workspace import local_table, output_folder, staged
 
 logger = logging.getLogger(__name__)
 
-GOLDEN_TABLE = "data_table"
-
 
 def ingest(
-    spark: SparkSession, input_path: str, output_dir: str, table_name: str = GOLDEN_TABLE
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    table_name: str = GOLDEN_TABLE,
+    check_header: bool = True,
 ) -> DataFrame:
     """Replace the golden table with the customers in the CSV files at ``input_path``.
 
     Lines that do not fit the declared schema go to the table ``<table_name>_rejected`` with their
-    file, line number and reason, so one bad line neither stops the load nor gets lost.
+    file, line number and reason, so one bad line neither stops the load nor gets lost. A file whose
+    header differs does stop it, before any table changes, unless ``check_header`` is off.
     """
     parsed = parse_lines(read_lines(spark, input_path), BANK_CUSTOMERS)
-    replace_table(rejected_lines(parsed), output_dir, f"{table_name}_rejected")
-    return replace_table(accepted_records(parsed), output_dir, table_name)
+    unless_accepted = F.when(F.col("status") != ACCEPTED, F.col("line_text"))
+    with staged(parsed.withColumn("line_text", unless_accepted), ["status"]) as lines:
+        if check_header:
+            require_header(lines, BANK_CUSTOMERS.names)
+        replace_table(rejected_lines(lines), output_dir, f"{table_name}_rejected")
+        return replace_table(accepted_records(lines), output_dir, table_name)
 
 
 def bank_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the CSV files held in ``bank_export`` into the golden table."""
-    return ingest(spark, table_path(data_dir, "bank_export"), output_folder(spark, output_dir))
+    """Load the CSV files held in ``bank_export`` into the golden table, by field position."""
+    export, folder = table_path(data_dir, "bank_export"), output_folder(spark, output_dir)
+    return ingest(spark, export, folder, check_header=False)
 
 
 def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +79,7 @@ def csv_export_roundtrip(
     customers = read_table(spark, data_dir, "bank_customers")
     path = f"{output_folder(spark, output_dir)}/bank_customers.csv"
     write_csv(customers, path)
-    return read_csv(spark, path, customers.schema)
+    return read_csv(spark, path, customers.schema, multiline=True)
 
 
 def _check(spark: SparkSession, folder: str, table_name: str) -> TableCheck:

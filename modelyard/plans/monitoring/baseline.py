@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from modelyard import filesystem
 from modelyard.operators.drift import bin_between, count_bins, decile_edges
 from modelyard.schemas import CHURN_CODES, CHURN_MEASURES
-from modelyard.sources.tables import read_table, replace_table
+from modelyard.sources.tables import read_companion, read_table, replace_table
+from modelyard.workspace import local_table, materialize
 
 # A drift score strictly above its limit raises the alert.
 DATA_DRIFT_LIMIT = 0.1
@@ -51,17 +52,18 @@ class Baseline:
         """Describe all ``subscribers``, labelled or not."""
         edges = decile_edges(subscribers, CHURN_MEASURES)
         bins = feature_bins(edges, CHURN_CODES)
-        return cls(edges, count_with_classes(subscribers, bins, "churn"))
+        return cls(edges, materialize(count_with_classes(subscribers, bins, "churn")))
 
     def save(self, folder: str) -> None:
-        """Store the baseline, so that monitoring does not need the training table."""
+        """Store counts and edges in one step, so that monitoring needs no training table."""
         spark = self.counts.sparkSession
-        replace_table(self.counts, folder, "counts")
-        filesystem.write_json(spark, f"{folder}/edges.json", self.edges)
+        records = ({"feature": name, "edges": edges} for name, edges in self.edges.items())
+        edges = local_table(spark, records, "feature string, edges array<double>").coalesce(1)
+        replace_table(self.counts, folder, "counts", {"edges": edges})
         filesystem.commit(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Baseline:
         """Read a stored baseline."""
-        edges = filesystem.read_json(spark, f"{folder}/edges.json")
-        return cls(edges, read_table(spark, folder, "counts"))
+        counts = read_table(spark, folder, "counts")
+        return cls(dict(read_companion(spark, folder, "counts", "edges").collect()), counts)

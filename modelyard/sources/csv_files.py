@@ -2,22 +2,28 @@
 
 Files from outside, in which single lines may be broken, are handled by
 :mod:`modelyard.sources.csv_lines`.
+
+Fields may hold line breaks only if the reader is told ``multiline``. Spark cannot split such files,
+so each is read by one task; the writer therefore keeps its files small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from modelyard.functions.expressions import ColumnOrName, as_column
 from modelyard.functions.parsing import parse_double, parse_long
 from modelyard.operators.columns import text_columns
 from modelyard.operators.missing import nans_to_null
+from modelyard.session import setting
 
 # The spellings of a missing value in a CSV field.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
+ROWS_PER_FILE = 500_000
+
 # Inner quotes are doubled, no other character escapes anything, and outer white space is kept.
 _DIALECT = {
     "header": True,
@@ -34,56 +40,89 @@ def null_if_missing(field: ColumnOrName) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def inferred_type(field: ColumnOrName) -> Column:
+def inferred_type(text: Column, gaps_make_doubles: bool = False) -> Column:
     """Aggregate: the narrowest of ``bigint``, ``double`` and ``string`` that holds every field.
 
-    A missing (null) field fits any type, blanks around a number are ignored, and a column without
-    any field is ``string``. Dates are not inferred.
+    A missing (null) field fits any type, or with ``gaps_make_doubles`` any but ``bigint``, as in
+    pandas. A column without any field is ``string``. Dates are not inferred.
     """
-    text = F.trim(field)
     width = (
-        F.when(text.isNull() | parse_long(text).isNotNull(), 1)
+        F.when(text.isNull(), 2 if gaps_make_doubles else 1)
+        .when(parse_long(text).isNotNull(), 1)
         .when(parse_double(text).isNotNull(), 2)
         .otherwise(3)
     )
     return F.element_at(F.lit(["bigint", "double", "string"]), F.coalesce(F.max(width), F.lit(3)))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the folder ``path`` with CSV files. Null, NaN and empty text give empty fields."""
     blanks = {name: F.nullif(name, F.lit("")) for name in text_columns(rows)}
-    nans_to_null(rows).withColumns(blanks).write.mode("overwrite").options(**_DIALECT).csv(path)
+    writer = nans_to_null(rows).withColumns(blanks).write.mode("overwrite")
+    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+
+
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    """A reader that fails on a differing header or an unfit record."""
+    return spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multiline)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
+    """Read files of a declared ``schema``. Only an empty field is missing."""
+    return _reader(spark, multiline).schema(schema).csv(path)
+
+
+def _field(name: str) -> Column:
+    """The content of the column of that name, whatever signs the name holds; null if missing."""
+    return null_if_missing("`" + name.replace("`", "``") + "`")
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that fails on a differing header or an unfit record.
+def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read files of unknown layout: names come from the header and types from all the rows.
 
-    Spark cannot split a file whose fields may hold line breaks, so that mode is chosen only when
-    some line leaves a quote open.
+    Blanks around a number are ignored, and integers with gaps stay integers.
     """
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    strict = {"mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.options(**_DIALECT, **strict, multiLine=not open_quotes.isEmpty())
+    raw = _reader(spark, multiline).csv(path)
+    types = raw.agg(*(inferred_type(F.trim(_field(name))) for name in raw.columns)).first()
+    return raw.select([_field(name).cast(to).alias(name) for name, to in zip(raw.columns, types)])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files of a declared ``schema``. Only an empty field is missing."""
-    return _reader(spark, path).schema(schema).csv(path)
+def scan_delivery(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """As :func:`scan_csv`, but strict, for files that are to become a table.
 
+    Padded numbers are text, integers with gaps are doubles, and all headers must agree exactly.
+    """
+    raw = _reader(spark, multiline).csv(path)
+    found = (inferred_type(_field(name), gaps_make_doubles=True) for name in raw.columns)
+    with setting(spark, "spark.sql.caseSensitive", "true"):
+        types = raw.agg(*found).first()
+    return raw.select([_field(name).cast(to).alias(name) for name, to in zip(raw.columns, types)])
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files of unknown layout: names come from the header and types from all the rows."""
-    raw = _reader(spark, path).csv(path)
-    positions = [f"_{position}" for position in range(len(raw.columns))]
-    fields = raw.toDF(*positions).select([null_if_missing(name).alias(name) for name in positions])
-    types = fields.agg(*(inferred_type(name) for name in positions)).first()
-    typed = fields.select([F.col(name).cast(found) for name, found in zip(positions, types)])
-    return typed.toDF(*raw.columns)
 
+def read_rows(
+    spark: SparkSession, path: str, known: StructType | None = None, multiline: bool = False
+) -> DataFrame:
+    """A Parquet table if ``path`` ends in ``.parquet``, and CSV files otherwise.
 
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table if ``path`` ends in ``.parquet``, and CSV files otherwise."""
-    return spark.read.parquet(path) if is_parquet(path) else scan_csv(spark, path)
+    Given the ``known`` columns, such as a model's inputs, CSV files are read in a single pass:
+    those columns get their types, a value that does not fit is an error, and all others stay text.
+    """
+    if is_parquet(path):
+        return spark.read.parquet(path)
+    if known is None:
+        return scan_csv(spark, path, multiline)
+    raw = _reader(spark, multiline).csv(path)
+
+    def converted(column: StructField) -> Column:
+        text = _field(column.name)
+        if isinstance(column.dataType, IntegralType):
+            # Other tools write the integers of a column that has gaps like 3.0.
+            text = F.regexp_replace(text, r"\.0*$", "")
+        return text.cast(column.dataType)
+
+    return raw.withColumns({c.name: converted(c) for c in known if c.name in raw.columns})
 
 
 def is_parquet(path: str) -> bool:

@@ -24,6 +24,11 @@ HEADER = "header"
 EMPTY = "empty"
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+class HeaderError(ValueError):
+    """A file does not have the columns that it was declared to have."""
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -95,6 +100,16 @@ def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str] =
     )
 
 
+def require_header(parsed: DataFrame, names: Sequence[str]) -> None:
+    """Raise ``HeaderError`` unless every file's header lists exactly these ``names``, in order."""
+    listed = split_fields(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK)))
+    headers = parsed.where(F.col("status") == HEADER)
+    differing = headers.where(~listed.eqNullSafe(F.lit(list(names)))).first()
+    if differing:
+        found, expected = differing.line_text, ",".join(names)
+        raise HeaderError(f"{differing.file_name} has the header {found!r}, not {expected!r}")
+
+
 def accepted_records(parsed: DataFrame, *extra: str) -> DataFrame:
     """The typed fields of the accepted lines, followed by the ``extra`` columns."""
     return parsed.where(F.col("status") == ACCEPTED).select("record.*", *extra)
@@ -126,13 +141,11 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         .withColumn("field", null_if_missing("field"))
         .groupBy(column)
         .agg(
-            inferred_type("field").alias("inferred_type"),
+            inferred_type(F.trim("field"), gaps_make_doubles=True).alias("inferred_type"),
             F.count("*").alias("records"),
             F.count_if(F.col("field").isNull()).alias("missing_values"),
         )
     )
-    found = F.col("inferred_type")
-    widened = F.when((found == "bigint") & (F.col("missing_values") > 0), "double").otherwise(found)
     return (
         fields.where(is_header)
         .join(summaries, column, "left")
@@ -141,7 +154,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("position") + 1).alias("column_no"),
             F.col("field").alias("column_name"),
-            widened.alias("inferred_type"),
+            "inferred_type",
             "records",
             "missing_values",
         )

@@ -1,27 +1,49 @@
-"""Named Parquet tables. The table ``name`` of a folder lies at ``folder/name.parquet``."""
+"""Named Parquet tables. The table ``name`` of a folder lies at ``folder/name.parquet``.
+
+A table is replaced by writing a new folder and then swapping the names, so a job that fails or
+stops leaves the old table. Replaced folders are kept under ``_versions``. One writer at a time is
+assumed, on storage that renames a folder in one step.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from modelyard import filesystem
 from modelyard.workspace import local_table
 
+# Readers skip folders whose names start with an underscore.
+_VERSIONS, _COMPANIONS = "_versions", "_companions"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies. It may be a single file or a folder of files."""
     return f"{folder}/{name}.parquet"
 
 
+def _outgoing(folder: str, name: str) -> str:
+    """Where the old table lies in the moment of a swap, and after a stop in that moment."""
+    return f"{folder}/{_VERSIONS}/{name}/outgoing"
+
+
+def _location(spark: SparkSession, folder: str, name: str) -> str:
+    path, outgoing = table_path(folder, name), _outgoing(folder, name)
+    is_swapped_out = not filesystem.exists(spark, path) and filesystem.exists(spark, outgoing)
+    return outgoing if is_swapped_out else path
+
+
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether anything has been written under that name."""
-    return filesystem.exists(spark, table_path(folder, name))
+    return filesystem.exists(spark, _location(spark, folder, name))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A whole table. An absent table is an error."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(_location(spark, folder, name))
 
 
 def read_or_empty(
@@ -30,14 +52,55 @@ def read_or_empty(
     """A table of known ``schema`` that counts as empty until its first write."""
     if not has_table(spark, folder, name):
         return local_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(_location(spark, folder, name))
+
+
+def read_companion(spark: SparkSession, folder: str, name: str, companion: str) -> DataFrame | None:
+    """A table that was stored together with the table ``name``, if there is one."""
+    inside = f"{_location(spark, folder, name)}/{_COMPANIONS}"
+    return read_table(spark, inside, companion) if has_table(spark, inside, companion) else None
+
+
+def _swap_in(spark: SparkSession, fresh: str, folder: str, name: str) -> None:
+    path, outgoing = table_path(folder, name), _outgoing(folder, name)
+
+    def retire_outgoing() -> None:
+        if filesystem.exists(spark, outgoing):
+            retired = f"{folder}/{_VERSIONS}/{name}/replaced-{uuid.uuid4().hex}"
+            filesystem.rename(spark, outgoing, retired)
+
+    if filesystem.exists(spark, path):
+        retire_outgoing()
+        filesystem.rename(spark, path, outgoing)
+    filesystem.rename(spark, fresh, path)
+    retire_outgoing()
+
+
+def replace_table(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    companions: Mapping[str, DataFrame] | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the rows and the schema of a table, and return what it then holds.
+
+    ``companions`` are tables that only fit these rows, such as their codes. They lie inside the
+    table's folder and so change in the same step.
+    """
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, f"{folder}/{_VERSIONS}/{name}", "new-") as unfinished:
+        fresh = f"{unfinished}/table"
+        rows.write.parquet(fresh, partitionBy=list(partition_by))
+        for companion, content in (companions or {}).items():
+            content.write.parquet(table_path(f"{fresh}/{_COMPANIONS}", companion))
+        _swap_in(spark, fresh, folder, name)
+    return spark.read.schema(rows.schema).parquet(table_path(folder, name))
 
 
-def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the rows and the schema of a table, and return what it then holds."""
-    path = table_path(folder, name)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def replaced_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The earlier contents of the tables in ``folder``, which may be a glob pattern."""
+    return filesystem.matches(spark, f"{folder}/{_VERSIONS}/*/replaced-*")
 
 
 def append_to_table(rows: DataFrame, folder: str, name: str) -> None:

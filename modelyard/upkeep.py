@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard import filesystem
+from modelyard.sources.tables import replaced_folders
 from modelyard.streaming.sinks import absorbed_folders
 from modelyard.tracking.store import registry_table
 from modelyard.workspace import local_table
@@ -13,7 +14,7 @@ __all__ = ["superseded_folders"]
 
 
 def superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
-    """List the old registry snapshots and absorbed stream batches that no job will read again.
+    """List the replaced tables, snapshots and stream batches that no job will read again.
 
     Age is no guide here: an old batch that has absorbed others stays part of its table.
     """
@@ -21,4 +22,6 @@ def superseded_folders(spark: SparkSession, output_dir: str) -> DataFrame:
     tables = sorted({folder.rpartition("/")[0] for folder in batches})
     folders = [folder for table in tables for folder in absorbed_folders(spark, table)]
     folders += registry_table(spark, output_dir).superseded()
+    for inside in ("", "/*", "/*/*", "/*/*/*"):
+        folders += replaced_folders(spark, output_dir + inside)
     return local_table(spark, ({"folder": folder} for folder in folders), "folder string")

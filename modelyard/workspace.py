@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard import filesystem
+from modelyard.session import setting
 
 logger = logging.getLogger(__name__)
 
@@ -56,16 +57,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return filesystem.application_folder(spark, shared_folder(spark), "modelyard-scratch-")
 
 
-def _through(rows: DataFrame, path: str) -> DataFrame:
+def _through(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table and read it back. Spark may then drop the shuffle files that led to it."""
-    spark = rows.sparkSession
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier)
-    return spark.read.schema(rows.schema).parquet(path)
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -85,10 +81,11 @@ def scratch_tables(spark: SparkSession) -> Iterator[Save]:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """As :func:`materialize`, but only for the length of a block, as a long-lived stream needs."""
-    with scratch_tables(rows.sparkSession) as save:
-        yield save(rows)
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, shared_folder(spark), "modelyard-staged-") as folder:
+        yield _through(rows, f"{folder}/rows", partition_by)
 
 
 @contextmanager

@@ -11,8 +11,8 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from modelyard.operators import joins, slicing
-from modelyard.session import get_session
-from tests.support import Tables, setting
+from modelyard.session import get_session, setting
+from tests.support import Tables
 
 settings.register_profile(
     "spark",
@@ -33,6 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
@@ -43,16 +46,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Sample tables of a few hundred rows."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Sample tables with enough rows to judge a model."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture

@@ -8,8 +8,9 @@ from modelyard.operators.quality import EmptyTableError
 from modelyard.plans import bank
 from modelyard.plans.bank import feature_store
 from modelyard.schemas import BANK_CUSTOMERS
+from modelyard.sources.csv_lines import HeaderError
 from modelyard.sources.tables import read_table, replace_table
-from tests.support import assert_rows, stopping_at
+from tests.support import assert_rows, logged_events, scans_of, stopping_at
 
 HEADER = ",".join(BANK_CUSTOMERS.names)
 GOOD_LINE = '1,77,"Ulmer, jr.",600,Spain,Male,40,3,10.5,1,1,0,5e4,plus,0042,2020-01-01,1'
@@ -33,6 +34,21 @@ def test_ingest_quarantines_bad_lines_and_can_be_rerun(spark, delivery, output_d
     assert (rejected.line_no, rejected.reason) == (4, "field_count")
 
 
+@pytest.mark.parametrize("header", [HEADER.replace("age,tenure", "tenure,age"), "a,b", '"a'])
+def test_a_differing_header_is_refused_and_leaves_the_table(spark, delivery, output_dir, header):
+    bank.ingest(spark, str(delivery), output_dir)
+    delivery.write_text(f"{header}\n{GOOD_LINE}\n{GOOD_LINE}\n")
+    with pytest.raises(HeaderError, match="delivery.csv"):
+        bank.ingest(spark, str(delivery), output_dir)
+    assert read_table(spark, output_dir, "data_table").count() == 1
+
+
+def test_an_export_is_parsed_once(spark, small_dir, tmp_path):
+    with logged_events(spark, tmp_path / "events") as events:
+        bank.bank_csv_ingest(spark, small_dir)
+    assert scans_of(events, "bank_export") == 1
+
+
 def test_absent_input_leaves_the_golden_table(spark, delivery, output_dir):
     bank.ingest(spark, str(delivery), output_dir)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

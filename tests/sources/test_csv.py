@@ -3,18 +3,19 @@
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, NumberFormatException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.sources.csv_files import read_csv, scan_csv, write_csv
+from modelyard.session import setting
+from modelyard.sources.csv_files import read_csv, read_rows, scan_csv, write_csv
 from modelyard.sources.csv_lines import (
     accepted_records,
     infer_file_schemas,
     parse_lines,
     read_lines,
 )
-from tests.support import NAN, assert_rows, setting, table
+from tests.support import NAN, assert_rows, table
 
 AWKWARD_TEXT = st.text(st.sampled_from(list('a ,"\\\n\r\t#\0\ufeff\u2028é')), max_size=5)
 
@@ -30,7 +31,7 @@ def lines_of(spark, **files):
 def test_written_files_read_back_without_loss(spark, output_dir, rows):
     original = table(spark, rows, "a string, v double, b string")
     write_csv(original, output_dir)
-    found = read_csv(spark, output_dir, original.schema).collect()
+    found = read_csv(spark, output_dir, original.schema, multiline=True).collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(
         repr((a or None, v, b or None)) for a, v, b in rows
     )
@@ -59,6 +60,22 @@ def test_a_large_file_without_inner_line_breaks_is_read_in_parallel(spark, tmp_p
     assert len(sizes) > 2 and sum(size for _, size in sizes) == 2_000
 
 
+def test_files_with_inner_line_breaks_are_kept_small(spark, tmp_path):
+    rows = spark.range(10, numPartitions=1).withColumn("note", F.lit("a\nb"))
+    write_csv(rows, str(tmp_path), rows_per_file=3)
+    assert len(list(tmp_path.glob("*.csv"))) == 4
+    assert_rows(scan_csv(spark, str(tmp_path), multiline=True), rows)
+
+
+def test_known_columns_are_typed_without_inference(spark, tmp_path):
+    path, known = tmp_path / "input.csv", StructType.fromDDL("n bigint, x double, absent double")
+    path.write_text("key,n,x\n007,3.0,1\n8,NA,\n")
+    assert_rows(read_rows(spark, str(path), known), [("007", 3, 1.0), ("8", None, None)])
+    path.write_text("n\n3.5\n")
+    with pytest.raises(NumberFormatException):
+        read_rows(spark, str(path), known).collect()
+
+
 def test_every_line_gets_a_status(spark):
     statuses = {
         "id,name,score": "header",

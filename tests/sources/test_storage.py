@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from modelyard import filesystem
 from modelyard.sources.snapshots import SnapshotTable
-from modelyard.sources.tables import read_table, replace_table
+from modelyard.sources.tables import read_companion, read_table, replace_table
+from modelyard.upkeep import superseded_folders
 from modelyard.workspace import materialize, shared_folder, staged
-from tests.support import assert_rows, table
+from tests.support import assert_rows, stopping_at, table
 
 
 def test_replacing_a_table_replaces_its_schema(spark, output_dir):
@@ -19,6 +20,35 @@ def test_replacing_a_table_replaces_its_schema(spark, output_dir):
     assert_rows(read_table(spark, output_dir, "things"), [("x",)])
 
 
+def replace_with(spark, folder, rows, code):
+    return replace_table(rows, folder, "things", {"codes": spark.range(code, code + 1)})
+
+
+def assert_holds(spark, folder, rows, code):
+    assert_rows(read_table(spark, folder, "things"), rows)
+    assert_rows(read_companion(spark, folder, "things", "codes"), [(code,)])
+
+
+def test_a_write_that_fails_half_way_leaves_the_old_table_and_its_codes(spark, output_dir):
+    replace_with(spark, output_dir, spark.range(4), 1)
+    failing = F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(9).alias("id")
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        replace_with(spark, output_dir, spark.range(8).select(failing), 2)
+    assert_holds(spark, output_dir, spark.range(4), 1)
+
+
+@pytest.mark.parametrize(("rename", "survivor"), [(1, 1), (2, 1), (3, 2)])
+def test_a_stop_during_the_swap_leaves_one_whole_table(spark, output_dir, rename, survivor):
+    replace_with(spark, output_dir, spark.range(1), 1)
+    with stopping_at(filesystem, "rename", rename):
+        replace_with(spark, output_dir, spark.range(2), 2)
+    assert_holds(spark, output_dir, spark.range(survivor), survivor)
+
+    replace_with(spark, output_dir, read_table(spark, output_dir, "things").where("id = 0"), 3)
+    assert_holds(spark, output_dir, [(0,)], 3)
+    assert superseded_folders(spark, output_dir).count() == survivor
+
+
 def test_a_failed_replacement_leaves_the_old_snapshot(spark, output_dir):
     stored = SnapshotTable(spark, output_dir)
     assert not stored.exists()

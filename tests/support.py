@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import json
 import math
+import os
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -103,6 +106,11 @@ class Tables:
         pq.write_table(rows, unfinished)
         unfinished.rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
+    def backdate_last_file(self, name: str, days: int) -> None:
+        """Give the table's newest file an old modification time."""
+        then = time.time() - days * 24 * 3600
+        os.utime(max(Path(self.dir, f"{name}.parquet").iterdir()), (then, then))
+
     def copy(self, *names: str) -> None:
         """Take over sample tables as they are."""
         for name in names:
@@ -110,14 +118,46 @@ class Tables:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    earlier = spark.conf.get(key)
-    spark.conf.set(key, value)
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write Spark's event log for the length of a block. The list is filled when the block ends."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for key in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(key, "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    events = []
     try:
-        yield
+        yield events
     finally:
-        spark.conf.set(key, earlier)
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events += map(json.loads, (folder / "events").read_bytes().splitlines())
+
+
+def records_read(events: Iterable[dict]) -> int:
+    """How many stored records the tasks of an event log read."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(metrics["Input Metrics"]["Records Read"] for metrics in tasks)
+
+
+def scans_of(events: Iterable[dict], name: str) -> int:
+    """How many queries of an event log read the files of a table, rather than a cache of them."""
+
+    def reads_files(node: dict) -> bool:
+        if node["nodeName"] == "InMemoryTableScan":
+            return False
+        is_scan = f"{name}.parquet" in node["metadata"].get("Location", "")
+        return is_scan or any(map(reads_files, node["children"]))
+
+    started = (event for event in events if event["Event"].endswith("SQLExecutionStart"))
+    return sum(reads_files(event["sparkPlanInfo"]) for event in started)
 
 
 class Stopped(Exception):
