@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
 
@@ -41,25 +41,28 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="modelyard", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job. Its exceptions are not caught, so a scheduler sees the failure."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    """Run a job. Any failure ends the process, so a scheduler sees it.
+
+    That includes finding no rows to train on, for which a call from Python gives an empty result.
+    """
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result_path")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("modelyard").setLevel(logging.INFO)
 
-    result = JOBS[name](get_session(f"modelyard {name}"), **options)
+    result = inspect.unwrap(jobs[name])(get_session(f"modelyard {name}"), **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -11,8 +11,6 @@ from modelyard.models.learners import logistic_regression
 from modelyard.models.recipe import Recipe
 from modelyard.workspace import local_table
 
-MAX_CLASSES = 1_000
-
 
 def logistic_coefficients(
     rows: DataFrame,
@@ -21,17 +19,19 @@ def logistic_coefficients(
     label: str,
     *,
     multinomial: bool = False,
+    max_classes: int = 1_000,
 ) -> DataFrame:
     """One row per class and ``term`` (a feature or ``intercept``), with its ``coefficient``.
 
     ``objective`` is the minimised sum of the log loss and half the squared weights. A binary
     model lists only the greater class; a multinomial one lists every class that occurs, with
-    intercepts that add up to 0. Fewer than two classes give no rows.
+    intercepts that add up to 0. Fewer than two classes give no rows, and more than ``max_classes``
+    are an error.
     """
     schema = f"{label} bigint, term string, coefficient double, objective double, rows_used bigint"
-    sizes = dict(rows.groupBy(label).count().take(MAX_CLASSES + 1))
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} classes")
+    sizes = dict(rows.groupBy(label).count().take(max_classes + 1))
+    if len(sizes) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} classes")
     if len(sizes) < 2:
         return local_table(rows.sparkSession, [], schema)
 

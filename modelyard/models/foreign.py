@@ -11,9 +11,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard import filesystem
-from modelyard.operators.columns import require_columns
+from modelyard.models.signature import conforming_inputs, doubles, read_signature, write_signature
+
+MAX_MODEL_BYTES = 512 << 20
+
+_PICKLE, _DESCRIPTION = "model.pkl", "foreign_model.json"
 
 
 @dataclass(frozen=True)
@@ -21,24 +26,36 @@ class ForeignModel:
     """``load`` runs once per task and returns a callable, or an object with ``predict``.
 
     The model is given batches of complete rows, with the columns ``inputs``, and must return one
-    value of ``result_type`` for each. Rows with a missing input get null.
+    value of ``result_type`` for each. Rows with a missing input get null. Inputs that are given
+    only by name are doubles.
     """
 
     load: Callable[[], Any]
-    inputs: Sequence[str]
+    inputs: Sequence[str] | StructType
     result_type: str = "double"
 
+    @property
+    def signature(self) -> StructType:
+        """The columns that the model reads."""
+        return self.inputs if isinstance(self.inputs, StructType) else doubles(self.inputs)
+
     @classmethod
     def from_pickle(
-        cls, spark: SparkSession, path: str, inputs: Sequence[str], result_type: str = "double"
+        cls,
+        spark: SparkSession,
+        path: str,
+        inputs: Sequence[str] | StructType,
+        result_type: str = "double",
+        max_bytes: int = MAX_MODEL_BYTES,
     ) -> ForeignModel:
         """The model pickled at ``path``. Unpickling runs code, so the file must be trusted."""
-        content = spark.sparkContext.broadcast(filesystem.read_bytes(spark, path))
+        content = spark.sparkContext.broadcast(filesystem.read_bytes(spark, path, max_bytes))
         return cls(lambda: pickle.loads(content.value), inputs, result_type)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Set ``prediction`` on every row."""
-        require_columns(rows, self.inputs)
+        """Set ``prediction`` on every row. A table that does not fit the signature is refused."""
+        inputs = zip(conforming_inputs(rows, self.signature), self.signature.names)
+        record = F.struct(*(column.alias(name) for column, name in inputs))
         load = self.load
 
         @F.pandas_udf(self.result_type)
@@ -50,4 +67,29 @@ class ForeignModel:
                 values = np.ravel(function(complete)) if len(complete) else []
                 yield pd.Series(values, index=complete.index).reindex(batch.index)
 
-        return rows.withColumn("prediction", predict(F.struct(*self.inputs)))
+        return rows.withColumn("prediction", predict(record))
+
+
+def save_foreign_model(
+    spark: SparkSession, folder: str, pickled: bytes, signature: StructType, result_type: str
+) -> None:
+    """Store a pickled model with all that is needed to use it. It is not unpickled here."""
+    filesystem.write_bytes(spark, f"{folder}/{_PICKLE}", pickled)
+    description = {"result_type": result_type, "bytes": len(pickled)}
+    filesystem.write_json(spark, f"{folder}/{_DESCRIPTION}", description)
+    write_signature(spark, folder, signature)
+    filesystem.commit(spark, folder)
+
+
+def load_foreign_model(spark: SparkSession, folder: str) -> ForeignModel | None:
+    """The model that :func:`save_foreign_model` stored; None if the folder holds another kind."""
+    if not filesystem.exists(spark, f"{folder}/{_DESCRIPTION}"):
+        return None
+    description = filesystem.read_json(spark, f"{folder}/{_DESCRIPTION}")
+    return ForeignModel.from_pickle(
+        spark,
+        f"{folder}/{_PICKLE}",
+        read_signature(spark, folder),
+        description["result_type"],
+        description["bytes"],
+    )

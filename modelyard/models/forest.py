@@ -10,6 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from modelyard.models.signature import doubles
 
 # The feature that a node splits on (None for a leaf), its threshold, and a leaf's share of class 1.
 Node = tuple[str | None, float | None, float | None]
@@ -50,6 +53,11 @@ class StoredForest:
     trees: Sequence[Sequence[Node | None] | None]
     inputs: Sequence[str]
 
+    @property
+    def signature(self) -> StructType:
+        """The columns that the model reads."""
+        return doubles(self.inputs)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Set the trees' mean ``probability`` of class 1 and the ``prediction`` on every row.
 

@@ -67,13 +67,14 @@ class RadialFeatures(Estimator, HasFeaturesCol):
 
     def _fit(self, dataset: DataFrame) -> RadialFeaturesModel:
         points = dataset.select(vector_to_array(F.col(self.getFeaturesCol())).alias("point"))
-        values = points.select(F.posexplode("point").alias("position", "value"))
-        variance, width, row_count = values.agg(
-            F.var_pop("value"), F.max("position") + 1, F.count_if(F.col("position") == 0)
+        points = points.withColumn("draw", Draws(["point"], self.seed).uniform("landmark"))
+        values = points.select("draw", F.posexplode("point").alias("position", "value"))
+        variance, width, distinct = values.agg(
+            F.var_pop("value"), F.max("position") + 1, F.approx_count_distinct("draw")
         ).first()
         gamma = 1 / (width * variance) if variance else 1.0
 
-        landmarks = self._draw_landmarks(points, row_count)
+        landmarks = self._draw_landmarks(points, distinct)
         distances = ((landmarks[:, np.newaxis] - landmarks) ** 2).sum(axis=2)
         eigenvalues, eigenvectors = np.linalg.eigh(np.exp(-gamma * distances))
         strong = eigenvalues > _LEAST_EIGENVALUE * eigenvalues.max()
@@ -85,8 +86,8 @@ class RadialFeatures(Estimator, HasFeaturesCol):
             projection=projection.tolist(),
         )
 
-    def _draw_landmarks(self, points: DataFrame, row_count: int) -> np.ndarray:
-        fraction = min(1.0, _OVERSAMPLING * self.landmark_count / row_count)
-        candidates = points.sample(fraction, self.seed).distinct()
-        drawn = candidates.orderBy(Draws(["point"], self.seed).bits("landmark"))
-        return np.array([row.point for row in drawn.take(self.landmark_count)])
+    def _draw_landmarks(self, points: DataFrame, distinct: int) -> np.ndarray:
+        """The distinct points with the least draws, which no layout of the rows changes."""
+        candidates = points.where(F.col("draw") < _OVERSAMPLING * self.landmark_count / distinct)
+        drawn = candidates.distinct().orderBy("draw").take(self.landmark_count)
+        return np.array([row.point for row in drawn])

@@ -19,6 +19,20 @@ from modelyard.models.kernel import RadialFeatures
 _FOREST_ROWS_PER_TASK = 3_000
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Where a distributed learner stops short of an exact one. A run records those that it used.
+
+    Trees grow to ``max_depth`` (30 at most) on features cut into ``max_bins``. The support vector
+    classifier approximates its kernel with ``landmarks`` and takes ``max_iterations`` at most.
+    """
+
+    max_depth: int = 10
+    max_bins: int = 32
+    max_iterations: int = 100
+    landmarks: int = 128
+
+
 @dataclass(frozen=True)
 class Learner:
     """A kind of model: its name, the settings to record on a run, and its pipeline stages.
@@ -45,41 +59,61 @@ class _Penalised(Estimator):
         self.cost = cost
 
     def _fit(self, dataset: DataFrame) -> Model:
+        if isinstance(self.linear, LinearSVC):
+            # Told that there are two classes, it also copes with rows that show only one.
+            dataset = dataset.withMetadata("label", {"ml_attr": {"type": "binary"}})
         return self.linear.fit(dataset, {self.linear.regParam: 1 / (self.cost * dataset.count())})
 
 
-def forest_classifier(trees: int = 100, depth: int = 10, seed: int = 42) -> Learner:
+def _forest_params(forest: RandomForestClassifier | RandomForestRegressor) -> dict[str, object]:
+    return {
+        "n_estimators": forest.getNumTrees(),
+        "max_depth": forest.getMaxDepth(),
+        "max_bins": forest.getMaxBins(),
+        "min_samples_leaf": forest.getMinInstancesPerNode(),
+        "min_samples_split": 2 * forest.getMinInstancesPerNode(),
+        "random_state": forest.getSeed(),
+    }
+
+
+def forest_classifier(
+    trees: int = 100, depth: int = Limits.max_depth, bins: int = Limits.max_bins, seed: int = 42
+) -> Learner:
     """A random forest that tries the square root of the features at each split."""
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True
+        numTrees=trees,
+        maxDepth=depth,
+        maxBins=bins,
+        featureSubsetStrategy="sqrt",
+        seed=seed,
+        cacheNodeIds=True,
     )
-    params = {"n_estimators": trees, "max_depth": depth, "random_state": seed}
-    return Learner("RandomForest", params, [forest], _FOREST_ROWS_PER_TASK)
+    return Learner("RandomForest", _forest_params(forest), [forest], _FOREST_ROWS_PER_TASK)
 
 
 def forest_regressor(
-    depth: int, seed: int, trees: int = 100, min_leaf: int = 1, min_split: int = 2
+    depth: int,
+    seed: int,
+    trees: int = 100,
+    min_leaf: int = 1,
+    min_split: int = 2,
+    bins: int = Limits.max_bins,
 ) -> Learner:
     """A bootstrapped regression forest that tries every feature at each split.
 
-    MLlib has no least size for a split. Leaves of half that size guarantee it all the same.
+    MLlib has no least size for a split. Leaves of half that size guarantee it all the same, and
+    the sizes that result are the ones recorded.
     """
     forest = RandomForestRegressor(
         numTrees=trees,
         maxDepth=depth,
+        maxBins=bins,
         minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
         featureSubsetStrategy="all",
         seed=seed,
         cacheNodeIds=True,
     )
-    params = {
-        "n_estimators": trees,
-        "max_depth": depth,
-        "min_samples_split": min_split,
-        "min_samples_leaf": min_leaf,
-        "random_state": seed,
-    }
-    return Learner("RandomForestRegressor", params, [forest], _FOREST_ROWS_PER_TASK)
+    return Learner("RandomForestRegressor", _forest_params(forest), [forest], _FOREST_ROWS_PER_TASK)
 
 
 def logistic_regression(cost: float = 1.0, *, multinomial: bool = False) -> Learner:
@@ -90,11 +124,19 @@ def logistic_regression(cost: float = 1.0, *, multinomial: bool = False) -> Lear
     return Learner("LogisticRegression", params, [_Penalised(logistic, cost)])
 
 
-def support_vector_classifier(cost: float = 1.0, seed: int = 42) -> Learner:
+def support_vector_classifier(
+    cost: float = 1.0,
+    landmarks: int = Limits.landmarks,
+    iterations: int = Limits.max_iterations,
+    seed: int = 42,
+) -> Learner:
     """A support vector classifier with an approximated radial kernel."""
-    kernel = RadialFeatures(seed=seed)
-    params = {"C": cost, "kernel": "rbf", "landmarks": kernel.landmark_count, "random_state": seed}
-    return Learner("SVC", params, [kernel, _Penalised(LinearSVC(tol=1e-3), cost)])
+    stages = [
+        RadialFeatures(landmarks, seed),
+        _Penalised(LinearSVC(maxIter=iterations, tol=1e-3), cost),
+    ]
+    params = {"C": cost, "kernel": "rbf", "landmarks": landmarks, "max_iter": iterations}
+    return Learner("SVC", {**params, "random_state": seed}, stages)
 
 
 def linear_regression() -> Learner:
@@ -102,15 +144,18 @@ def linear_regression() -> Learner:
     return Learner("LinearRegression", {}, [LinearRegression(solver="normal")])
 
 
-CLASSIFIERS = {
-    "RandomForest": forest_classifier,
-    "LogisticRegression": logistic_regression,
-    "SVC": support_vector_classifier,
-}
+CLASSIFIERS = ("RandomForest", "LogisticRegression", "SVC")
 
 
-def classifier(model_type: str) -> Learner:
-    """The binary classifier of that name, with its default settings."""
-    if model_type not in CLASSIFIERS:
-        raise ValueError(f"unknown model type {model_type!r}; choose one of {list(CLASSIFIERS)}")
-    return CLASSIFIERS[model_type]()
+def classifier(model_type: str, limits: Limits = Limits()) -> Learner:
+    """The binary classifier of that name."""
+    match model_type:
+        case "RandomForest":
+            return forest_classifier(depth=limits.max_depth, bins=limits.max_bins)
+        case "LogisticRegression":
+            return logistic_regression()
+        case "SVC":
+            return support_vector_classifier(
+                landmarks=limits.landmarks, iterations=limits.max_iterations
+            )
+    raise ValueError(f"unknown model type {model_type!r}; choose one of {list(CLASSIFIERS)}")

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard.functions.numeric import linear_score, nan_to_null, sigmoid
+from modelyard.models.signature import doubles
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,11 @@ class LinearModel:
         """Whether the model can score any row at all."""
         return all(name in self.inputs and w is not None for name, w in self.weights.items())
 
+    @property
+    def signature(self) -> StructType:
+        """The columns that the model reads."""
+        return doubles(name for name in self.inputs if name in self.weights)
+
     def log_odds(self) -> Column:
         """The linear score of a row, as an expression with the weights as constants."""
         if not self.is_usable:

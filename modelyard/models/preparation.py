@@ -123,19 +123,20 @@ def one_hot_flags(levels: Mapping[str, Sequence[object]]) -> SQLTransformer:
 class OneHotFlags(Estimator):
     """Fits :func:`one_hot_flags` to the levels that occur in training, in ascending order.
 
-    Every level becomes a column, so too many of them are an error.
+    Every level becomes a column, so more than ``max_levels`` of them are an error.
     :mod:`modelyard.operators.encoding` handles any number.
     """
 
-    def __init__(self, columns: Sequence[str]) -> None:
+    def __init__(self, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> None:
         super().__init__()
         self.columns = list(columns)
+        self.max_levels = max_levels
 
     def _fit(self, dataset: DataFrame) -> SQLTransformer:
         levels = {}
         for name in self.columns:
-            found = dataset.select(name).dropna().distinct().take(MAX_LEVELS + 1)
-            if len(found) > MAX_LEVELS:
-                raise ValueError(f"{name} has more than {MAX_LEVELS} levels")
+            found = dataset.select(name).dropna().distinct().take(self.max_levels + 1)
+            if len(found) > self.max_levels:
+                raise ValueError(f"{name} has more than {self.max_levels} levels")
             levels[name] = sorted(level for (level,) in found)
         return one_hot_flags(levels)

@@ -2,15 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, NumericType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StructField,
+    StructType,
+)
+
+from modelyard import filesystem
 
 
 class SignatureError(ValueError):
     """A table cannot be scored because its columns do not match the model's inputs."""
 
 
+def doubles(names: Iterable[str]) -> StructType:
+    """The signature of a model that reads the named numbers."""
+    return StructType([StructField(name, DoubleType()) for name in names])
+
+
+def declared_signature(inputs: Iterable[str]) -> StructType:
+    """The signature of inputs written as ``name:type``, or as ``name`` for a double."""
+    parts = (text.partition(":") for text in inputs)
+    fields = [StructField(name, DataType.fromDDL(kind or "double")) for name, _, kind in parts]
+    return StructType(fields)
+
+
+def write_signature(spark: SparkSession, folder: str, signature: StructType) -> None:
+    """Store a signature in its model's folder."""
+    filesystem.write_json(spark, f"{folder}/signature.json", signature.jsonValue())
+
+
+def read_signature(spark: SparkSession, folder: str) -> StructType:
+    """The signature in a model's folder."""
+    return StructType.fromJson(filesystem.read_json(spark, f"{folder}/signature.json"))
+
+
 def _fits(given: DataType, expected: DataType) -> bool:
     if isinstance(expected, IntegralType):
         return isinstance(given, IntegralType)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from modelyard import filesystem
 from modelyard.functions.expressions import all_of
-from modelyard.models.signature import conforming_inputs
+from modelyard.models.signature import conforming_inputs, read_signature, write_signature
 from modelyard.operators.columns import text_columns
 from modelyard.operators.encoding import encode
 from modelyard.operators.missing import is_present
@@ -107,14 +107,14 @@ class TrainedModel:
         self.pipeline.write().overwrite().save(folder)
         if self.vocabulary is not None:
             replace_table(self.vocabulary, folder, "vocabulary")
-        filesystem.write_json(spark, f"{folder}/signature.json", self.signature.jsonValue())
+        write_signature(spark, folder, self.signature)
         filesystem.write_json(spark, f"{folder}/input_example.json", sample)
         filesystem.commit(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
         """Read a saved model. Nothing outside ``folder`` is needed."""
-        signature = StructType.fromJson(filesystem.read_json(spark, f"{folder}/signature.json"))
+        signature = read_signature(spark, folder)
         has_vocabulary = has_table(spark, folder, "vocabulary")
         vocabulary = read_table(spark, folder, "vocabulary") if has_vocabulary else None
         return cls(PipelineModel.load(folder), signature, vocabulary)

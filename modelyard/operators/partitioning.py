@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
 _MAX_PARTITION_ROWS = 500_000
+_PARTITIONS_OF_A_SMALL_FIT = 8
 
 
 def _cores(rows: DataFrame) -> int:
@@ -31,8 +32,9 @@ def partition_for_fit(
     """Partition rows by ``key``, however they were stored, for an iterative fit.
 
     Every iteration runs one task per partition, so a partition gets at least ``least_rows``.
+    MLlib seeds its sampling per partition, so their number must not depend on the cluster.
     """
-    worthwhile = min(_cores(rows), math.ceil(row_count / least_rows))
+    worthwhile = min(_PARTITIONS_OF_A_SMALL_FIT, math.ceil(row_count / least_rows))
     return rows.repartition(max(worthwhile, math.ceil(row_count / _MAX_PARTITION_ROWS)), *key)
 
 

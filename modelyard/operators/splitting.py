@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import Draws
@@ -20,12 +22,16 @@ _BITS_PER_PASS = 12
 
 @dataclass(frozen=True)
 class Split:
-    """``rows`` with a ``split`` column that says ``train`` or ``test``, drawn from ``key``."""
+    """``rows`` with a ``split`` column that says ``train`` or ``test``, drawn from ``key``.
+
+    ``data_version`` identifies the content of the rows, whatever their order.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     train_count: int
     test_count: int
+    data_version: str
 
     @property
     def train(self) -> DataFrame:
@@ -43,10 +49,14 @@ def held_out(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == TEST)
 
 
-def _histogram(draws: DataFrame, shift: int) -> list[Row]:
+def _version(row_count: int, checksum: int | None) -> str:
+    return f"{row_count}-{(checksum or 0) % 2**64:016x}"
+
+
+def _histogram(draws: DataFrame, shift: int, *extra: Column) -> list[Row]:
     """Least draw, greatest draw and count for each value of the leading bits, ascending."""
     cells = draws.groupBy(F.shiftright("draw", shift).alias("cell")).agg(
-        F.min("draw").alias("low"), F.max("draw").alias("high"), F.count("*").alias("size")
+        F.min("draw").alias("low"), F.max("draw").alias("high"), F.count("*").alias("size"), *extra
     )
     return sorted(cells.collect())
 
@@ -79,22 +89,28 @@ def split_rows(
     if not 0 < test_share < 1:
         raise ValueError(f"the test share lies strictly between 0 and 1, not at {test_share}")
     draw = Draws(key, seed).bits("split")
-    draws = rows.select(draw.alias("draw"))
+    draws = rows.select(draw.alias("draw"), F.xxhash64("*").alias("content"))
     shift = 64 - _BITS_PER_PASS
-    cells = _histogram(draws, shift)
+    cells = _histogram(draws, shift, F.bit_xor("content").alias("checksum"))
     total = sum(cell.size for cell in cells)
     wanted = math.ceil(Fraction(str(test_share)) * total)
     cutoff, test_count = _cutoff(draws, cells, shift, wanted) if total else (0, 0)
     labelled = rows.withColumn("split", F.when(draw <= cutoff, TEST).otherwise(TRAIN))
-    return Split(labelled, key, total - test_count, test_count)
+    version = _version(total, reduce(operator.xor, (cell.checksum for cell in cells), cutoff))
+    return Split(labelled, key, total - test_count, test_count, version)
+
+
+def hold_out_where(rows: DataFrame, key: Sequence[str], is_held_out: Column) -> Split:
+    """Hold out the rows that meet a condition, and train on all others."""
+    labelled = rows.withColumn("split", F.when(is_held_out, TEST).otherwise(TRAIN))
+    total, test_count, checksum = labelled.agg(
+        F.count("*"), F.count_if(F.col("split") == TEST), F.bit_xor(F.xxhash64("*"))
+    ).first()
+    return Split(labelled, key, total - test_count, test_count, _version(total, checksum))
 
 
 def hold_out_latest(rows: DataFrame, key: Sequence[str], period: str) -> Split:
     """Hold out the rows of the latest ``period``, and train on all earlier ones."""
-    sizes = rows.groupBy(period).count()
-    latest, test_count, total = sizes.agg(
-        F.max(period).cast("string"), F.max_by("count", period), F.sum("count")
-    ).first()
+    (latest,) = rows.agg(F.max(period).cast("string")).first()
     is_latest = F.col(period) == F.lit(latest).cast(rows.schema[period].dataType)
-    labelled = rows.withColumn("split", F.when(is_latest, TEST).otherwise(TRAIN))
-    return Split(labelled, key, (total or 0) - (test_count or 0), test_count or 0)
+    return hold_out_where(rows, key, is_latest)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.models.coefficients import logistic_coefficients
-from modelyard.models.learners import classifier, logistic_regression
+from modelyard.models.learners import Limits, classifier, logistic_regression
 from modelyard.models.recipe import Recipe
 from modelyard.operators.columns import columns_except, text_columns
 from modelyard.operators.encoding import encode, fit_vocabulary
@@ -14,14 +14,14 @@ from modelyard.operators.metrics import BINARY_METRICS, classification_scores
 from modelyard.operators.missing import drop_missing
 from modelyard.operators.splitting import split_rows
 from modelyard.plans.bank.feature_store import (
+    CODES,
     FEATURE_TABLE,
     FIXED_CODES,
     bank_feature_store,
-    codes_table,
     with_fixed_codes,
 )
 from modelyard.plans.results import empty_without_training_rows
-from modelyard.sources.tables import has_table, read_table
+from modelyard.sources.tables import read_companion, read_table
 from modelyard.tracking.loading import load_model
 from modelyard.tracking.store import TrackingStore, read_registry
 from modelyard.tracking.trials import Experiment
@@ -40,6 +40,11 @@ NUMERIC_FEATURES = (
     "salary",
 )
 
+_REPORT_SCHEMA = """
+    row_no bigint, split string, exited bigint, prediction int,
+    accuracy double, precision double, recall double, f1 double
+"""
+
 
 def _labelled(customers: DataFrame) -> DataFrame:
     return drop_missing(customers).where(F.col("exited").isin(0, 1))
@@ -53,15 +58,10 @@ def _coded_examples(spark: SparkSession, folder: str, table: str) -> tuple[DataF
     if texts:
         vocabulary = materialize(vocabulary)
         rows = encode(rows, vocabulary, texts)
-    if has_table(spark, folder, codes_table(table)):
-        vocabulary = vocabulary.unionByName(read_table(spark, folder, codes_table(table)))
-    return rows, vocabulary
+    stored = read_companion(spark, folder, table, CODES)
+    return rows, vocabulary if stored is None else vocabulary.unionByName(stored)
 
 
-@empty_without_training_rows(
-    "row_no bigint, split string, exited bigint, prediction int, accuracy double, "
-    "precision double, recall double, f1 double"
-)
 def train_exit_classifier(
     spark: SparkSession,
     data_dir: str,
@@ -69,13 +69,18 @@ def train_exit_classifier(
     table_name: str = FEATURE_TABLE,
     model_type: str = "RandomForest",
     feature_count: int = 10,
+    max_depth: int = Limits.max_depth,
+    max_bins: int = Limits.max_bins,
+    max_iterations: int = Limits.max_iterations,
+    landmarks: int = Limits.landmarks,
 ) -> DataFrame:
     """Train a classifier on the best features of a stored feature table, and record the run.
 
     ``model_type`` is RandomForest, LogisticRegression or SVC. Features are chosen on the training
-    rows alone. The model is saved with the table's codes, so it scores raw customers.
+    rows alone. The model is saved with the table's codes, so it scores raw customers. A table
+    without labelled rows is an error.
     """
-    learner = classifier(model_type)
+    learner = classifier(model_type, Limits(max_depth, max_bins, max_iterations, landmarks))
     rows, vocabulary = _coded_examples(spark, data_dir, table_name)
     features = columns_except(rows, "row_no", "exited")
     recipe = Recipe(features, "exited", learner, keep_best=feature_count, vocabulary=vocabulary)
@@ -84,13 +89,18 @@ def train_exit_classifier(
     return experiment.run("best_features", recipe).report(*BINARY_METRICS)
 
 
+@empty_without_training_rows(_REPORT_SCHEMA)
 def bank_train_and_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = Limits.max_depth,
+    max_bins: int = Limits.max_bins,
 ) -> DataFrame:
     """Build the feature table, train a forest on its ten best features and record the run."""
     folder = output_folder(spark, output_dir)
     bank_feature_store(spark, data_dir, folder)
-    return train_exit_classifier(spark, folder, folder)
+    return train_exit_classifier(spark, folder, folder, max_depth=max_depth, max_bins=max_bins)
 
 
 @empty_without_training_rows(
@@ -111,7 +121,7 @@ def bank_train_register_serve(
     split = split_rows(_labelled(usable), ["row_no"])
 
     store = TrackingStore(spark, output_folder(spark, output_dir), read_registry(spark, data_dir))
-    experiment = Experiment(store, EXPERIMENT, split, classification_scores)
+    experiment = Experiment(store, EXPERIMENT, split, classification_scores, score_training=False)
     trial = experiment.run("daily", Recipe(features, "exited", logistic_regression()))
     version = store.register(trial.run, model_name, tags={"trigger": "daily", "label": "exited"})
 

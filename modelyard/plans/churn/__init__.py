@@ -1,5 +1,6 @@
 """Subscription churn: features, training, validation and scoring of subscribers."""
 
+from modelyard.plans.churn.contest import best_model_of_any_kind
 from modelyard.plans.churn.features import (
     approx_outlier_fences,
     churn_feature_table,
@@ -9,20 +10,25 @@ from modelyard.plans.churn.features import (
 from modelyard.plans.churn.scoring import (
     best_model_batch_score,
     churn_risk_score,
-    holdout_metrics_by_segment,
-    holdout_validation_report,
     revalidate_top_runs,
-    validate_model,
 )
 from modelyard.plans.churn.training import (
     churn_forest_importance,
     churn_lifecycle,
     compare_classifiers,
 )
+from modelyard.plans.churn.validation import (
+    holdout_metrics_by_segment,
+    holdout_validation_report,
+    validate_model,
+    validate_on_subscribers,
+    validate_saved_pipeline,
+)
 
 __all__ = [
     "approx_outlier_fences",
     "best_model_batch_score",
+    "best_model_of_any_kind",
     "churn_feature_table",
     "churn_forest_importance",
     "churn_lifecycle",
@@ -34,4 +40,6 @@ __all__ = [
     "revalidate_top_runs",
     "train_test_split",
     "validate_model",
+    "validate_on_subscribers",
+    "validate_saved_pipeline",
 ]

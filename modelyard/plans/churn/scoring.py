@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,37 +9,15 @@ from modelyard.functions.draws import Draws
 from modelyard.functions.numeric import sigmoid
 from modelyard.functions.rules import churn_log_odds
 from modelyard.models.linear import predict_with_each
-from modelyard.operators.columns import require_columns
 from modelyard.operators.metrics import BINARY_METRICS, binary_metrics
-from modelyard.schemas import CHURN_CODES, CHURN_MODEL
-from modelyard.sources.csv_files import read_rows, write_csv
+from modelyard.sources.csv_files import read_rows
 from modelyard.sources.tables import read_table, table_path
 from modelyard.tracking.history import active, best_runs
-from modelyard.tracking.loading import (
-    AddressedModel,
-    find_linear_model,
-    linear_model_of,
-    load_model,
-    with_linear_model,
-)
-from modelyard.tracking.registry import PRODUCTION
-from modelyard.tracking.store import TrackingStore
-from modelyard.workspace import local_table, output_folder
-
-_IN_PRODUCTION = f"models:/{CHURN_MODEL}/{PRODUCTION}"
+from modelyard.tracking.loading import linear_model_of, with_linear_model
+from modelyard.workspace import local_table
 
 _SCORE_SCHEMA = "run_id string, probability double, prediction int"
 
-_SEGMENT_SCHEMA = """
-    feature string, segment string, scored_rows bigint, skipped_rows bigint,
-    accuracy double, precision double, recall double, f1 double
-"""
-
-_REPORT_SCHEMA = """
-    run_id string, model_version bigint, scored_rows bigint, skipped_rows bigint,
-    accuracy double, precision double, recall double, f1_score double
-"""
-
 
 def churn_risk_score(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Score every subscriber by the fixed risk rule, and draw a repeatable label from the score.
@@ -101,63 +77,3 @@ def revalidate_top_runs(spark: SparkSession, data_dir: str, count: int = 20) ->
     measures = ["scored_rows", *BINARY_METRICS]
     complete = ranking.join(measured, "model_index", "left").fillna(0, measures)
     return complete.select("run_id", "logged_accuracy", *measures)
-
-
-def _validate(found: AddressedModel, holdout: DataFrame, label: str, folder: str) -> DataFrame:
-    spark = holdout.sparkSession
-    require_columns(holdout, [label])
-    measured = binary_metrics(found.model.score(holdout), label).first().asDict()
-    test_metrics = {f"test_{name}": measured[name] for name in BINARY_METRICS}
-    TrackingStore(spark, folder).log_metrics(found.run_id, test_metrics)
-
-    identity = {"run_id": found.run_id, "model_version": found.model_version}
-    record = {**identity, **measured, "f1_score": measured["f1"]}
-    report = local_table(spark, [record], _REPORT_SCHEMA)
-    write_csv(report, f"{folder}/validation_report.csv")
-    return report
-
-
-def validate_model(
-    spark: SparkSession,
-    data_dir: str,
-    model_uri: str,
-    holdout_path: str,
-    output_dir: str,
-    label: str = "target",
-) -> DataFrame:
-    """Test the binary classifier at ``model_uri`` on a labelled holdout in CSV or Parquet.
-
-    The four ``test_*`` metrics are logged on the model's run in ``output_dir``, and the report is
-    written there as ``validation_report.csv``.
-    """
-    found = load_model(spark, data_dir, model_uri)
-    return _validate(found, read_rows(spark, holdout_path), label, output_dir)
-
-
-def holdout_validation_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Validate the linear churn model in production on all subscribers; no rows without one."""
-    found = find_linear_model(spark, data_dir, _IN_PRODUCTION)
-    if found is None:
-        return local_table(spark, [], _REPORT_SCHEMA)
-    subscribers = read_table(spark, data_dir, "subscribers")
-    return _validate(found, subscribers, "churn", output_folder(spark, output_dir))
-
-
-def holdout_metrics_by_segment(
-    spark: SparkSession, data_dir: str, segment_by: Sequence[str] = CHURN_CODES
-) -> DataFrame:
-    """Break the validation of the production model down by each value of ``segment_by``.
-
-    A good overall score can hide a group of subscribers that the model serves badly. There are
-    no rows without a linear model in production.
-    """
-    found = find_linear_model(spark, data_dir, _IN_PRODUCTION)
-    if found is None:
-        return local_table(spark, [], _SEGMENT_SCHEMA)
-    scored = found.model.score(read_table(spark, data_dir, "subscribers"))
-    values = [F.col(name).cast("string").alias(name) for name in segment_by]
-    segments = scored.unpivot(["churn", "prediction"], values, "feature", "segment")
-    measured = binary_metrics(segments, "churn", by=["feature", "segment"])
-    return measured.select("feature", "segment", "scored_rows", "skipped_rows", *BINARY_METRICS)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.models.learners import CLASSIFIERS, classifier, forest_classifier
+from modelyard.models.learners import CLASSIFIERS, Limits, classifier, forest_classifier
 from modelyard.models.preparation import MinMaxScaling, OneHotFlags
 from modelyard.models.recipe import Recipe
 from modelyard.operators.metrics import classification_scores, confusion_matrix
@@ -24,18 +24,32 @@ from modelyard.plans.results import empty_without_training_rows
 from modelyard.schemas import CHURN_FEATURES, CHURN_MODEL
 from modelyard.sources.tables import read_table, replace_table
 from modelyard.tracking.loading import load_model
-from modelyard.tracking.registry import GATE_METRIC, GATE_THRESHOLD, NO_STAGE, PRODUCTION
+from modelyard.tracking.registry import (
+    GATE_METRIC,
+    GATE_THRESHOLD,
+    NO_STAGE,
+    PRODUCTION,
+    gate_scores,
+)
 from modelyard.tracking.store import TrackingStore, artifact_folder, read_registry
 from modelyard.tracking.trials import Experiment, Trial
-from modelyard.workspace import local_table, output_folder
+from modelyard.workspace import cached, local_table, output_folder
 
 EXPERIMENT = "subscription_churn"
 
 
-def _complete_split(spark: SparkSession, data_dir: str) -> Split:
+def complete_split(spark: SparkSession, data_dir: str) -> Split:
+    """The labelled subscribers who have all features, a fifth of them held out."""
     return split_rows(drop_missing(labelled_subscribers(spark, data_dir)), ["subscriber_id"])
 
 
+def prepared_forest(max_depth: int, max_bins: int) -> Recipe:
+    """The churn forest, with the repair, scaling, derived features and flags that precede it."""
+    preparation = [*scaling_stages(if_constant=0.0), interaction_stage(), OneHotFlags(CODE_LEVELS)]
+    forest = forest_classifier(depth=max_depth, bins=max_bins)
+    return Recipe(CHURN_FEATURES, "churn", forest, preparation)
+
+
 def _ranked(spark: SparkSession, importances: dict[str, float]) -> DataFrame:
     ordered = sorted(importances, key=lambda name: (-importances[name], name))
     records = (
@@ -48,11 +62,16 @@ def _ranked(spark: SparkSession, importances: dict[str, float]) -> DataFrame:
 @empty_without_training_rows(
     "feature string, importance double, importance_rank int, rows_used bigint"
 )
-def churn_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_forest_importance(
+    spark: SparkSession,
+    data_dir: str,
+    max_depth: int = Limits.max_depth,
+    max_bins: int = Limits.max_bins,
+) -> DataFrame:
     """Rank the raw features by their share of a random forest's decrease in impurity."""
     rows = drop_missing(labelled_subscribers(spark, data_dir))
     row_count = rows.count()
-    recipe = Recipe(CHURN_FEATURES, "churn", forest_classifier())
+    recipe = Recipe(CHURN_FEATURES, "churn", forest_classifier(depth=max_depth, bins=max_bins))
     importances = recipe.fit(rows, ["subscriber_id"], row_count).feature_importances()
     return _ranked(spark, importances).withColumn("rows_used", F.lit(row_count).cast("long"))
 
@@ -62,14 +81,22 @@ def churn_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     "test_accuracy double, is_best boolean"
 )
 def compare_classifiers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = Limits.max_depth,
+    max_bins: int = Limits.max_bins,
+    max_iterations: int = Limits.max_iterations,
+    landmarks: int = Limits.landmarks,
 ) -> DataFrame:
     """Train every kind of classifier on one split, and mark the one with the best test accuracy."""
     store = TrackingStore(spark, output_folder(spark, output_dir))
-    split = _complete_split(spark, data_dir)
+    split = complete_split(spark, data_dir)
     scaling = MinMaxScaling(CHURN_FEATURES, if_constant=0.0)
+    limits = Limits(max_depth, max_bins, max_iterations, landmarks)
     recipes = {
-        name: Recipe(CHURN_FEATURES, "churn", classifier(name), [scaling]) for name in CLASSIFIERS
+        name: Recipe(CHURN_FEATURES, "churn", classifier(name, limits), [scaling])
+        for name in CLASSIFIERS
     }
     trials = Experiment(store, EXPERIMENT, split, classification_scores).run_all(recipes)
     best = max(trials, key=lambda trial: trial.metrics["accuracy"])
@@ -82,23 +109,14 @@ def compare_classifiers(
     return reduce(DataFrame.union, reports).withColumnRenamed("accuracy", "test_accuracy")
 
 
-def _gate_scores(scored: DataFrame, label: str) -> dict[str, float]:
-    """The usual metrics, with F1 under the name that the promotion gate looks for."""
-    scores = classification_scores(scored, label)
-    scores[GATE_METRIC] = scores.pop("f1")
-    return scores
-
-
 def _store_evidence(store: TrackingStore, trial: Trial, split: Split) -> None:
     """Keep with a run what is needed to explain it: its data, importances and errors."""
-    tables = {
-        "train": trial.model.prepare(split.train),
-        "test": trial.model.prepare(split.test),
-        "feature_importances": _ranked(store.spark, trial.model.feature_importances()),
-        "confusion_matrix": confusion_matrix(held_out(trial.predictions), "churn"),
-    }
-    for name, rows in tables.items():
-        replace_table(rows, artifact_folder(store.folder, trial.run.run_id), name)
+    folder = artifact_folder(store.folder, trial.run.run_id)
+    replace_table(trial.model.prepare(split.rows), folder, "prepared", partition_by=["split"])
+    importances = _ranked(store.spark, trial.model.feature_importances())
+    replace_table(importances.coalesce(1), folder, "feature_importances")
+    errors = confusion_matrix(held_out(trial.predictions), "churn")
+    replace_table(errors, folder, "confusion_matrix")
 
 
 def _start_serving(store: TrackingStore, model_name: str, subscribers: DataFrame) -> None:
@@ -120,24 +138,27 @@ def churn_lifecycle(
     output_dir: str | None = None,
     model_name: str = CHURN_MODEL,
     gate: float = GATE_THRESHOLD,
+    max_depth: int = Limits.max_depth,
+    max_bins: int = Limits.max_bins,
 ) -> DataFrame:
     """Run the daily churn cycle: prepare, train, evaluate, register and promote.
 
     The preparation is fitted on the training rows alone and saved with the forest. The new
     version goes into production if its test F1 is at least ``gate``. Only then are all
-    subscribers scored into ``churn_scores``, and a ``baseline`` stored for monitoring.
+    subscribers scored into ``churn_scores``, and a ``baseline`` stored for monitoring. The
+    subscribers are read from storage once and cached for all of these steps.
     """
     store = TrackingStore(spark, output_folder(spark, output_dir), read_registry(spark, data_dir))
-    split = _complete_split(spark, data_dir)
-    preparation = [*scaling_stages(if_constant=0.0), interaction_stage(), OneHotFlags(CODE_LEVELS)]
-    recipe = Recipe(CHURN_FEATURES, "churn", forest_classifier(), preparation)
-    trial = Experiment(store, EXPERIMENT, split, _gate_scores).run("daily_forest", recipe)
-    _store_evidence(store, trial, split)
-
-    stage = PRODUCTION if trial.metrics[GATE_METRIC] >= gate else NO_STAGE
-    version = store.register(trial.run, model_name, stage)
-    if version.stage == PRODUCTION:
-        _start_serving(store, model_name, read_table(spark, data_dir, "subscribers"))
+    with cached(read_table(spark, data_dir, "subscribers")) as subscribers:
+        split = complete_split(spark, data_dir)
+        experiment = Experiment(store, EXPERIMENT, split, gate_scores)
+        trial = experiment.run("daily_forest", prepared_forest(max_depth, max_bins))
+        _store_evidence(store, trial, split)
+
+        stage = PRODUCTION if trial.metrics[GATE_METRIC] >= gate else NO_STAGE
+        version = store.register(trial.run, model_name, stage)
+        if version.stage == PRODUCTION:
+            _start_serving(store, model_name, subscribers)
     return trial.report(GATE_METRIC).withColumns(
         {"model_version": F.lit(version.number).cast("long"), "stage": F.lit(version.stage)}
     )

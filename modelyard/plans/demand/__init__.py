@@ -13,6 +13,7 @@ from modelyard.plans.demand.forecasting import (
     quality_gated_regression,
     store_linear_models,
 )
+from modelyard.plans.demand.horizon import demand_week_ahead_forecast, forecast_demand
 
 __all__ = [
     "demand_backfill",
@@ -20,6 +21,8 @@ __all__ = [
     "demand_feature_table",
     "demand_forecast_training",
     "demand_rule_estimate",
+    "demand_week_ahead_forecast",
+    "forecast_demand",
     "latest_days_per_store",
     "naive_forecast_errors",
     "quality_gated_regression",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import weekend_flag
-from modelyard.models.learners import forest_regressor, linear_regression
+from modelyard.models.learners import Limits, forest_regressor, linear_regression
 from modelyard.models.recipe import Recipe
 from modelyard.operators.least_squares import least_squares
 from modelyard.operators.metrics import REGRESSION_METRICS, regression_metrics, regression_scores
@@ -91,8 +91,9 @@ def quality_gated_regression(
     return scored.select("report_id", "quality", "split", "demand", "prediction")
 
 
-def _forest(depth: int) -> Recipe:
-    learner = forest_regressor(depth, seed=888, min_leaf=4, min_split=10)
+def demand_forest(depth: int, bins: int, min_split: int = 10) -> Recipe:
+    """A forest on the forecast features, with at least four days in every leaf."""
+    learner = forest_regressor(depth, seed=888, min_leaf=4, min_split=min_split, bins=bins)
     return Recipe(FORECAST_FEATURES, "demand", learner)
 
 
@@ -111,11 +112,16 @@ def _experiment(
     "mse double, rmse double, r2 double"
 )
 def demand_forecast_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depth: int = 6,
+    max_bins: int = Limits.max_bins,
 ) -> DataFrame:
     """Train a forest that predicts daily demand, record the run and report its test errors."""
     experiment = _experiment(spark, data_dir, output_dir, STORE_DAY)
-    return experiment.run("daily_forest", _forest(depth)).report(*REGRESSION_METRICS)
+    trial = experiment.run("daily_forest", demand_forest(depth, max_bins))
+    return trial.report(*REGRESSION_METRICS)
 
 
 @empty_without_training_rows(
@@ -127,6 +133,7 @@ def demand_depth_sweep(
     data_dir: str,
     output_dir: str | None = None,
     depths: Sequence[int] = (2, 4, 6),
+    max_bins: int = Limits.max_bins,
 ) -> DataFrame:
     """Train a demand forest per depth as separate runs, and mark the one that errs least.
 
@@ -134,7 +141,8 @@ def demand_depth_sweep(
     """
     depths = sorted(set(depths))
     experiment = _experiment(spark, data_dir, output_dir, ["report_id"])
-    trials = experiment.run_all({f"depth_{depth}": _forest(depth) for depth in depths})
+    recipes = {f"depth_{depth}": demand_forest(depth, max_bins, min_split=2) for depth in depths}
+    trials = experiment.run_all(recipes)
     best = min(trials, key=lambda trial: trial.metrics["mae"])
     reports = (
         trial.report("mae").select(

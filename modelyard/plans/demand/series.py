@@ -36,8 +36,15 @@ def next_known(column: str) -> Column:
 
 
 def daily_features(reports: DataFrame) -> DataFrame:
-    """The ``FORECAST_FEATURES`` and the demand of every store and day, with NaN as null."""
-    days = latest_reports(reports.select("report_id", *STORE_DAY, *REPORTED_FEATURES, "demand"))
-    return nans_to_null(days).withColumns(
-        {"weekend": weekend_flag("sale_date"), "previous_days_demand": day_before("demand")}
+    """The ``FORECAST_FEATURES`` and the demand of every store and day, with NaN as null.
+
+    ``reported_demand`` is the demand as it came.
+    """
+    columns = ["report_id", *STORE_DAY, *REPORTED_FEATURES, "demand"]
+    days = latest_reports(reports.select(columns)).withColumn("reported", F.struct("demand"))
+    return nans_to_null(days).select(
+        *columns,
+        weekend_flag("sale_date").alias("weekend"),
+        day_before("demand").alias("previous_days_demand"),
+        F.col("reported.demand").alias("reported_demand"),
     )

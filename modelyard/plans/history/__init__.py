@@ -1,9 +1,12 @@
 """Reports on past runs, and upkeep of the model registry."""
 
 from modelyard.plans.history.registry import (
+    import_model,
     latest_versions_by_stage,
     production_lineage,
     promote_versions,
+    register_model,
+    register_models_by_address,
     register_pending_models,
 )
 from modelyard.plans.history.runs import (
@@ -18,10 +21,13 @@ from modelyard.plans.history.runs import (
 
 __all__ = [
     "best_run_per_experiment",
+    "import_model",
     "latest_versions_by_stage",
     "parameter_comparison",
     "production_lineage",
     "promote_versions",
+    "register_model",
+    "register_models_by_address",
     "register_pending_models",
     "run_details",
     "runs_overview",

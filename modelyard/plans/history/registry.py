@@ -6,22 +6,41 @@ given. Pass the same folder again to continue from there.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard import filesystem
+from modelyard.models.foreign import MAX_MODEL_BYTES, save_foreign_model
+from modelyard.models.signature import declared_signature
 from modelyard.operators.joins import lookup, salted_join
 from modelyard.sources.tables import read_table
+from modelyard.tracking.addresses import with_sources
+from modelyard.tracking.loading import UnknownModelError
+from modelyard.tracking.records import MODEL_PATH, Run
 from modelyard.tracking.registry import (
+    ADDRESS_TAG,
     ARCHIVED,
     GATE_METRIC,
     GATE_THRESHOLD,
     PRODUCTION,
+    highest_version,
     new_versions,
     promote,
+    versions_from_addresses,
     with_run_metric,
 )
-from modelyard.tracking.store import TrackingStore, read_registry
-from modelyard.workspace import materialize, output_folder
+from modelyard.tracking.store import TrackingStore, artifact_folder, read_registry
+from modelyard.workspace import local_table, materialize, output_folder, staged
+
+
+def _tags(entries: Sequence[str]) -> dict[str, str]:
+    """Tags from entries that read ``key=value``."""
+    if not all("=" in entry for entry in entries):
+        raise ValueError(f"tags are written as key=value: {list(entries)}")
+    return dict(entry.split("=", 1) for entry in entries)
 
 
 def _store(spark: SparkSession, data_dir: str, output_dir: str | None) -> TrackingStore:
@@ -46,17 +65,126 @@ def register_pending_models(
     return merged.select("model_name", "model_version", "run_id", "source_uri", "stage", "is_new")
 
 
+def register_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_uri: str,
+    model_name: str,
+    tags: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Make the model at ``model_uri`` the next version of ``model_name``, and return that version.
+
+    ``tags`` read ``key=value``. The registry of ``data_dir`` itself is changed, unless a copy in
+    ``output_dir`` is asked for. An address that leads nowhere is an error. Asking again for the
+    same address and model gives the version that it already has.
+    """
+    store = _store(spark, data_dir, output_dir or data_dir)
+    versions, runs = store.registry(), read_table(spark, data_dir, "training_runs")
+    address = local_table(spark, [{"model_uri": model_uri}], "model_uri string")
+    found = with_sources(address, versions, runs)
+    source = found.first()
+    if source is None:
+        raise UnknownModelError(f"{model_uri} leads to no model in {data_dir}")
+    is_own = (
+        (F.col("model_name") == model_name)
+        & (F.col("tags")[ADDRESS_TAG] == model_uri)
+        & F.col("run_id").eqNullSafe(source.run_id)
+        & F.col("source_uri").eqNullSafe(source.source_uri)
+    )
+    if versions.where(is_own).isEmpty():
+        after = highest_version(versions, model_name)
+        entry = local_table(spark, [source.asDict()], found.schema)
+        added = versions_from_addresses(entry, ["model_uri"], model_name, after, _tags(tags))
+        store.replace_registry(versions.unionByName(added))
+    return store.registry().where(is_own)
+
+
+def register_models_by_address(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "my_model",
+    tags: Sequence[str] = ("team=platform",),
+) -> DataFrame:
+    """Give every model address that callers use a tagged version, and return the registry.
+
+    Addresses are numbered in the order of their first use; those that lead nowhere are passed
+    over. A version remembers its address, so a restart registers only what is still missing.
+    """
+    given = read_registry(spark, data_dir)
+    store = TrackingStore(spark, output_folder(spark, output_dir), given)
+    versions, address = store.registry(), F.col("tags")[ADDRESS_TAG]
+    is_named = F.col("model_name") == model_name
+    is_new = is_named & (F.col("model_version") > highest_version(given, model_name))
+
+    requests = read_table(spark, data_dir, "scoring_requests").dropna(subset=["model_uri"])
+    used = requests.groupBy("model_uri").agg(F.min("received_at").alias("first_used"))
+    done = versions.where(is_named if store.folder == data_dir else is_new)
+    waiting = used.join(done.select(address.alias("model_uri")), "model_uri", "anti")
+    runs = read_table(spark, data_dir, "training_runs")
+    with staged(with_sources(waiting, given, runs)) as found:
+        order, after = ["first_used", "model_uri"], highest_version(versions, model_name)
+        added = versions_from_addresses(found, order, model_name, after, _tags(tags))
+        store.replace_registry(versions.unionByName(added))
+    return store.registry().select(
+        "model_name",
+        "model_version",
+        "run_id",
+        "source_uri",
+        "stage",
+        address.alias("tag_address"),
+        F.col("tags")["team"].alias("tag_team"),
+        is_new.alias("is_new"),
+    )
+
+
+def import_model(
+    spark: SparkSession,
+    model_path: str,
+    inputs: Sequence[str],
+    model_name: str,
+    output_dir: str,
+    data_dir: str | None = None,
+    result_type: str = "int",
+    max_bytes: int = MAX_MODEL_BYTES,
+) -> DataFrame:
+    """Store a pickled model from any Python library on a run, register it, and give its address.
+
+    ``inputs`` read ``name:type``, or ``name`` for a double. The file is copied into the store
+    ``output_dir``, whose registry starts as that of ``data_dir``. From then on the model can be
+    validated, scored and served like any other; the file must therefore be trusted. Importing the
+    same file again adds no second run or version.
+    """
+    store = _store(spark, data_dir or output_dir, output_dir)
+    pickled = filesystem.read_bytes(spark, model_path, max_bytes)
+    signature = declared_signature(inputs)
+    params = {"model_name": "Foreign", "inputs": ",".join(inputs), "result_type": result_type}
+    run = Run("imported_models", model_name, params, hashlib.sha256(pickled).hexdigest())
+    folder = f"{artifact_folder(store.folder, run.run_id)}/{MODEL_PATH}"
+    if not filesystem.is_committed(spark, folder):
+        save_foreign_model(spark, folder, pickled, signature, result_type)
+    store.record_run(run, {}, signature)
+    version = store.register(run, model_name)
+    record = {"model_uri": version.model_uri, "model_version": version.number, "run_id": run.run_id}
+    return local_table(spark, [record], "model_uri string, model_version bigint, run_id string")
+
+
 def promote_versions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, gate: float = GATE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    gate: float = GATE_THRESHOLD,
+    metric: str = GATE_METRIC,
 ) -> DataFrame:
-    """Move each model's newest version to production if its run's F1 is at least ``gate``."""
+    """Move each model's newest version to production if its run's ``metric`` reaches ``gate``."""
     store = _store(spark, data_dir, output_dir)
     metrics = read_table(spark, data_dir, "run_metrics")
-    decided = materialize(promote(store.registry(), metrics, gate))
+    decided = materialize(promote(store.registry(), metrics, gate, metric))
     store.replace_registry(decided)
     promoted = (F.col("stage") != F.col("previous_stage")).alias("promoted")
     return decided.select(
-        "model_name", "model_version", GATE_METRIC, "previous_stage", "stage", promoted
+        "model_name", "model_version", metric, "previous_stage", "stage", promoted
     )
 
 

@@ -119,8 +119,11 @@ def search_experiments_by_tag(
     data_dir: str,
     tag_key: str = "project_name",
     tag_value: str = "shelf-planning",
+    name: str | None = None,
 ) -> DataFrame:
-    """Find the active experiments of one project."""
+    """Find the active experiments of one project, or instead those with an exact ``name``."""
+    if name is not None:
+        return search_experiments(spark, data_dir, name=name)
     return search_experiments(spark, data_dir, tag_key, tag_value)
 
 

@@ -93,6 +93,6 @@ def append_run_metrics(
         ["run_id", step, day_end], ["served_rows", "positive_rate"], "metric_key", "metric_value"
     )
     store = TrackingStore(spark, output_folder(spark, output_dir))
-    store.import_metrics(read_table(spark, data_dir, "run_metrics"))
+    store.import_history(data_dir, ["run_metrics"])
     store.append_metrics(metrics)
     return store.table("run_metrics")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import day_of
-from modelyard.models.learners import forest_classifier
+from modelyard.models.learners import Limits, forest_classifier
 from modelyard.models.recipe import Recipe
-from modelyard.operators.metrics import classification_scores
 from modelyard.operators.missing import drop_missing
 from modelyard.operators.splitting import hold_out_latest
 from modelyard.plans.results import empty_without_training_rows
 from modelyard.schemas import CHURN_FEATURES
 from modelyard.sources.prediction_log import read_with_outcomes
+from modelyard.tracking.registry import gate_scores
 from modelyard.tracking.store import TrackingStore
 from modelyard.tracking.trials import Experiment
 from modelyard.workspace import materialize, output_folder
@@ -26,7 +26,11 @@ EXPERIMENT = "churn_retraining"
     "train_rows bigint"
 )
 def retrain_on_outcomes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_depth: int = Limits.max_depth,
+    max_bins: int = Limits.max_bins,
 ) -> DataFrame:
     """Retrain the churn forest on served inputs and their outcomes, and compare it on the last day.
 
@@ -40,8 +44,9 @@ def retrain_on_outcomes(
     split = hold_out_latest(materialize(usable), ["prediction_id"], "day")
 
     store = TrackingStore(spark, output_folder(spark, output_dir))
-    experiment = Experiment(store, EXPERIMENT, split, classification_scores, score_training=False)
-    trial = experiment.run("forest", Recipe(CHURN_FEATURES, "outcome", forest_classifier()))
+    experiment = Experiment(store, EXPERIMENT, split, gate_scores, score_training=False)
+    forest = forest_classifier(depth=max_depth, bins=max_bins)
+    trial = experiment.run("forest", Recipe(CHURN_FEATURES, "outcome", forest))
     return trial.predictions.select(
         "prediction_id",
         "outcome",

@@ -3,6 +3,7 @@
 from modelyard.plans.serving.batch import (
     saved_model_rescore,
     score_table,
+    score_with_best_model,
     score_with_pickled_model,
     serving_features_from_training_stats,
     shadow_score_staging,
@@ -20,6 +21,7 @@ __all__ = [
     "resolve_model_uris",
     "saved_model_rescore",
     "score_table",
+    "score_with_best_model",
     "score_with_pickled_model",
     "serving_features_from_training_stats",
     "shadow_score_staging",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import day_of
-from modelyard.models.foreign import ForeignModel
+from modelyard.models.foreign import MAX_MODEL_BYTES, ForeignModel
 from modelyard.models.forest import StoredForest
 from modelyard.models.learners import logistic_regression
 from modelyard.models.preparation import MeanImputation, MinMaxScaling, one_hot_flags
@@ -22,11 +22,18 @@ from modelyard.plans.churn.features import (
     scaling_stages,
 )
 from modelyard.schemas import CHURN_FEATURES, CHURN_MEASURES, CHURN_MODEL
-from modelyard.sources.csv_files import read_rows
 from modelyard.sources.prediction_log import read_predictions
 from modelyard.sources.tables import read_table
-from modelyard.tracking.history import active
-from modelyard.tracking.loading import find_linear_model, load_model
+from modelyard.tracking.history import active, best_runs
+from modelyard.tracking.loading import (
+    UnknownModelError,
+    find_linear_model,
+    load_model,
+    model_of_run,
+    read_inputs,
+    with_any_model,
+    with_forest,
+)
 from modelyard.tracking.registry import PRODUCTION, STAGING
 from modelyard.workspace import local_table, output_folder
 
@@ -38,9 +45,34 @@ _SHADOW_SCHEMA = """
 """
 
 
-def score_table(spark: SparkSession, data_dir: str, model_uri: str, input_path: str) -> DataFrame:
+def score_table(
+    spark: SparkSession, data_dir: str, model_uri: str, input_path: str, multiline: bool = False
+) -> DataFrame:
     """Score a Parquet table or CSV files with the model at ``model_uri``, of whatever kind."""
-    return load_model(spark, data_dir, model_uri).model.score(read_rows(spark, input_path))
+    model = load_model(spark, data_dir, model_uri).model
+    return model.score(read_inputs(spark, input_path, model, multiline=multiline))
+
+
+def score_with_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    input_path: str,
+    metric: str = "test_accuracy",
+    multiline: bool = False,
+) -> DataFrame:
+    """Score a Parquet table or CSV files with the history's best model, of whatever kind.
+
+    That is the model of the active run with the highest latest ``metric``, whose ``run_id`` is
+    added to the rows. A history without such a run is an error.
+    """
+    runs = with_any_model(active(read_table(spark, data_dir, "training_runs")))
+    metrics = read_table(spark, data_dir, "run_metrics")
+    best = best_runs(runs.select("run_id", "start_time"), metrics, metric, 1).first()
+    model = best and model_of_run(spark, data_dir, best.run_id)
+    if model is None:
+        raise UnknownModelError(f"{data_dir} holds no model with a logged {metric}")
+    scored = model.score(read_inputs(spark, input_path, model, multiline=multiline))
+    return scored.withColumn("run_id", F.lit(best.run_id))
 
 
 def serving_features_from_training_stats(
@@ -82,7 +114,7 @@ def saved_model_rescore(
 
 def stored_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the log with the newest forest that is stored on an active run; no rows without one."""
-    runs = active(read_table(spark, data_dir, "training_runs")).where(F.size("trees") > 0)
+    runs = with_forest(active(read_table(spark, data_dir, "training_runs")))
     newest = runs.orderBy(F.desc("start_time"), "run_id").select("run_id").first()
     if newest is None:
         return local_table(spark, [], _FOREST_SCORE_SCHEMA)
@@ -94,12 +126,22 @@ def stored_forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_pickled_model(
-    spark: SparkSession, data_dir: str, model_path: str, features: Sequence[str] = CHURN_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    features: Sequence[str] = CHURN_FEATURES,
+    result_type: str = "double",
+    max_bytes: int = MAX_MODEL_BYTES,
 ) -> DataFrame:
-    """Score the log with a pickled model from any Python library. The file must be trusted."""
-    model = ForeignModel.from_pickle(spark, model_path, features)
-    scored = model.score(read_predictions(spark, data_dir, *features))
-    return scored.select("prediction_id", "prediction")
+    """Score the log with a pickled model from any Python library. The file must be trusted.
+
+    Name as ``features`` only what the model reads, since a row that lacks one of them gets null.
+    ``result_type`` is the Spark type of its answers, such as ``int`` or ``string``.
+    """
+    inputs = read_predictions(spark, data_dir, *features)
+    signature = inputs.select(*features).schema
+    model = ForeignModel.from_pickle(spark, model_path, signature, result_type, max_bytes)
+    return model.score(inputs).select("prediction_id", "prediction")
 
 
 def shadow_score_staging(spark: SparkSession, data_dir: str) -> DataFrame:

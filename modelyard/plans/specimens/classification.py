@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.models.coefficients import logistic_coefficients
-from modelyard.models.learners import logistic_regression, support_vector_classifier
+from modelyard.models.learners import Limits, logistic_regression, support_vector_classifier
 from modelyard.models.recipe import Recipe
 from modelyard.operators.metrics import accuracy
 from modelyard.operators.missing import drop_missing
@@ -75,7 +75,8 @@ def specimen_multiclass_report(
     split = split_rows(_of_known_species(spark, data_dir), ["specimen_id"])
     recipe = Recipe(MEASUREMENTS, "species", logistic_regression(multinomial=True))
     tags = {"description": "Softmax regression on the four unscaled measurements"}
-    trial = Experiment(store, EXPERIMENT, split, _accuracy_score).run("softmax", recipe, tags)
+    experiment = Experiment(store, EXPERIMENT, split, _accuracy_score, score_training=False)
+    trial = experiment.run("softmax", recipe, tags)
     version = store.register(trial.run, model_name)
 
     reloaded = load_model(spark, store.folder, version.model_uri).model
@@ -93,13 +94,21 @@ def specimen_multiclass_report(
 
 
 @empty_without_training_rows("specimen_id bigint, split string, label int, prediction int")
-def kernel_svm_classifier(spark: SparkSession, data_dir: str, species: int = 1) -> DataFrame:
+def kernel_svm_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    species: int = 1,
+    max_iterations: int = Limits.max_iterations,
+    landmarks: int = Limits.landmarks,
+) -> DataFrame:
     """Tell one species from the rest with a radial kernel.
 
-    Species 1 lies between the other two, so no straight boundary can single it out.
+    Species 1 lies between the other two, so no straight boundary can single it out. If the
+    training rows show only one class, that class is predicted.
     """
     is_wanted = (F.col("species") == species).cast("int")
     split = split_rows(_measured(spark, data_dir).withColumn("label", is_wanted), ["specimen_id"])
-    recipe = Recipe(MEASUREMENTS, "label", support_vector_classifier())
+    learner = support_vector_classifier(landmarks=landmarks, iterations=max_iterations)
+    recipe = Recipe(MEASUREMENTS, "label", learner)
     model = recipe.fit(split.train, split.key, split.train_count)
     return model.score(split.rows).select("specimen_id", "split", "label", "prediction")

@@ -41,13 +41,16 @@ def _targets(versions: DataFrame, runs: DataFrame) -> DataFrame:
             F.col(owner).alias("owner"),
             F.col(selector).cast("string").alias("selector"),
             F.lit(True).alias("resolved"),
+            "model_name",
             "model_version",
             "run_id",
         )
 
     versions = versions.select("model_name", "stage", "model_version", "run_id")
     stage_heads = keep_last(versions, ["model_name", "stage"], ["model_version"])
-    unversioned = runs.withColumn("model_version", F.lit(None).cast("long"))
+    unversioned = runs.withColumns(
+        {"model_name": F.lit(None).cast("string"), "model_version": F.lit(None).cast("long")}
+    )
     return (
         entries(versions, "version", "model_name", "model_version")
         .union(entries(stage_heads, "stage", "model_name", "stage"))
@@ -65,6 +68,20 @@ def resolve_all(addresses: DataFrame, versions: DataFrame, runs: DataFrame) -> D
     return found.select(*addresses.columns, "kind", "resolved", "model_version", "run_id")
 
 
+def with_sources(addresses: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct ``model_uri`` rows that lead somewhere, with ``run_id`` and ``source_uri``.
+
+    The source of a registered model is that of its version, and a run's address is its own source.
+    """
+    parsed = addresses.withColumns(_address_parts(F.col("model_uri")))
+    version = ["model_name", "model_version"]
+    found = parsed.join(_targets(versions, runs), _ADDRESS).join(
+        versions.select(*version, "source_uri"), version, "left"
+    )
+    source = F.when(F.col("kind") == "run", F.col("model_uri")).otherwise(F.col("source_uri"))
+    return found.select(*addresses.columns, "run_id", source.alias("source_uri"))
+
+
 def resolve(model_uri: str, versions: DataFrame, runs: DataFrame) -> DataFrame:
     """The ``model_version`` and ``run_id`` behind one address, or no row."""
     targets = _targets(versions, runs)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from modelyard import filesystem
+from modelyard.models.foreign import ForeignModel, load_foreign_model
 from modelyard.models.forest import StoredForest
 from modelyard.models.linear import LinearModel
+from modelyard.models.signature import doubles
 from modelyard.models.trained import TrainedModel
+from modelyard.operators.columns import require_columns
 from modelyard.schemas import CHURN_FEATURES
+from modelyard.sources.csv_files import read_rows
 from modelyard.sources.tables import read_table
 from modelyard.tracking.addresses import resolve
+from modelyard.tracking.records import DATA_VERSION_TAG
 from modelyard.tracking.store import artifact_folder, read_registry
 
-Scorer = LinearModel | StoredForest | TrainedModel
+Scorer = ForeignModel | LinearModel | StoredForest | TrainedModel
 
 
 class UnknownModelError(LookupError):
@@ -42,39 +49,76 @@ def linear_model_of(run: Row) -> LinearModel:
     return LinearModel(run.intercept, run.weights, CHURN_FEATURES)
 
 
-def _model_of(spark: SparkSession, folder: str, run: Row) -> Scorer | None:
+def with_forest(runs: DataFrame) -> DataFrame:
+    """The runs that carry a forest."""
+    return runs.where(F.size("trees") > 0)
+
+
+def with_any_model(runs: DataFrame) -> DataFrame:
+    """The runs that carry a model, or that a job of this library recorded with a saved one."""
+    is_linear = F.col("intercept").isNotNull() & F.col("weights").isNotNull()
+    is_saved = F.col("model_path").isNotNull() & F.col("tags")[DATA_VERSION_TAG].isNotNull()
+    return runs.where(is_linear | (F.size("trees") > 0) | is_saved)
+
+
+def _models_of(spark: SparkSession, folder: str, run: Row) -> Iterator[Scorer]:
     if run.intercept is not None and run.weights is not None:
-        return linear_model_of(run)
+        yield linear_model_of(run)
     if run.trees:
-        return StoredForest(run.trees, CHURN_FEATURES)
+        yield StoredForest(run.trees, CHURN_FEATURES)
     saved = f"{artifact_folder(folder, run.run_id)}/{run.model_path}"
-    return TrainedModel.load(spark, saved) if filesystem.is_committed(spark, saved) else None
+    if filesystem.is_committed(spark, saved):
+        yield load_foreign_model(spark, saved) or TrainedModel.load(spark, saved)
 
 
-def find_model(spark: SparkSession, folder: str, model_uri: str) -> AddressedModel | None:
-    """The model at an address in the registry and runs of ``folder``, if there is one.
+def model_of_run(
+    spark: SparkSession, folder: str, run_id: str, kind: type = object
+) -> Scorer | None:
+    """The first model of that ``kind`` that a run has, if any.
 
-    That is the linear model or forest on the run's row, or else the pipeline saved for the run.
+    That is the linear model or forest on its row, or else its saved pipeline or foreign model.
     """
+    runs = read_table(spark, folder, "training_runs").where(F.col("run_id") == run_id)
+    run = runs.select("run_id", "model_path", "intercept", "weights", "trees").first()
+    models = _models_of(spark, folder, run) if run else ()
+    return next((model for model in models if isinstance(model, kind)), None)
+
+
+def find_model(
+    spark: SparkSession, folder: str, model_uri: str, kind: type = object
+) -> AddressedModel | None:
+    """The model at an address in the registry and runs of ``folder``, if there is one."""
     runs = read_table(spark, folder, "training_runs")
     target = resolve(model_uri, read_registry(spark, folder), runs).first()
-    if target is None:
-        return None
-    columns = ("run_id", "model_path", "intercept", "weights", "trees")
-    run = runs.where(F.col("run_id") == target.run_id).select(*columns).first()
-    model = run and _model_of(spark, folder, run)
-    return model and AddressedModel(run.run_id, target.model_version, model)
+    model = target and model_of_run(spark, folder, target.run_id, kind)
+    return model and AddressedModel(target.run_id, target.model_version, model)
 
 
 def find_linear_model(spark: SparkSession, folder: str, model_uri: str) -> AddressedModel | None:
     """As :func:`find_model`, but other kinds of model count as not found."""
-    found = find_model(spark, folder, model_uri)
-    return found if found and isinstance(found.model, LinearModel) else None
+    return find_model(spark, folder, model_uri, LinearModel)
 
 
-def load_model(spark: SparkSession, folder: str, model_uri: str) -> AddressedModel:
+def load_model(
+    spark: SparkSession, folder: str, model_uri: str, kind: type = object
+) -> AddressedModel:
     """As :func:`find_model`, but an address that leads nowhere is an error."""
-    found = find_model(spark, folder, model_uri)
+    found = find_model(spark, folder, model_uri, kind)
     if found is None:
         raise UnknownModelError(f"{model_uri} leads to no model in {folder}")
     return found
+
+
+def read_inputs(
+    spark: SparkSession, path: str, model: Scorer, label: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """A Parquet table or CSV files for ``model`` to score; it must have the inputs and ``label``.
+
+    The signature types the fields of CSV files, so they are read only once. Only a model that
+    takes its features both as text and as codes needs the types to be inferred.
+    """
+    needed = StructType([*model.signature, *doubles([label] if label else [])])
+    is_open = isinstance(model, TrainedModel) and model.vocabulary is not None
+    rows = read_rows(spark, path, None if is_open else needed, multiline)
+    require_columns(rows, needed.names)
+    return rows

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from modelyard.tracking.history import ACTIVE, FINISHED
 
 MODEL_PATH = "model"
+DATA_VERSION_TAG = "data_version"
 
 
 def now() -> datetime:
@@ -74,7 +75,7 @@ class Run:
             "start_time": self.start_time,
             "end_time": now(),
             "params": dict(self.params),
-            "tags": {**self.tags, "data_version": self.data_version},
+            "tags": {**self.tags, DATA_VERSION_TAG: self.data_version},
         }
         if signature is not None:
             types = {column.name: column.dataType.typeName() for column in signature}

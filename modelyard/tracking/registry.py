@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.dates import utc_now
 from modelyard.operators.joins import lookup, salted_join
+from modelyard.operators.metrics import classification_scores
 from modelyard.operators.ordering import with_row_number
 from modelyard.tracking.addresses import run_address
 from modelyard.tracking.history import finished, latest_value
@@ -20,6 +23,15 @@ ARCHIVED = "Archived"
 GATE_METRIC = "f1_score"
 GATE_THRESHOLD = 0.75
 
+ADDRESS_TAG = "address"
+
+
+def gate_scores(scored: DataFrame, label: str) -> dict[str, float]:
+    """The usual binary metrics, with F1 under the name that the promotion gate looks for."""
+    scores = classification_scores(scored, label)
+    scores[GATE_METRIC] = scores.pop("f1")
+    return scores
+
 
 def _with_highest_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
     highest = versions.groupBy("model_name").agg(F.max("model_version").alias("_highest"))
@@ -53,17 +65,44 @@ def new_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def highest_version(versions: DataFrame, name: str) -> int:
+    """The highest version of the model ``name``, or 0 if it has none."""
+    named = versions.where(F.col("model_name") == name)
+    return named.agg(F.zeroifnull(F.max("model_version"))).first()[0]
+
+
+def versions_from_addresses(
+    found: DataFrame, order_by: Sequence[str], name: str, after: int, tags: Mapping[str, str]
+) -> DataFrame:
+    """Registry rows, numbered on from ``after``, for addresses with their run and source.
+
+    Beside the given ``tags``, each version is tagged with the address that it came from.
+    """
+    given = (F.lit(part) for entry in tags.items() if entry[0] != ADDRESS_TAG for part in entry)
+    return with_row_number(found, "_place", order_by=order_by).select(
+        F.lit(name).alias("model_name"),
+        (F.col("_place") + after).alias("model_version"),
+        "run_id",
+        "source_uri",
+        F.lit(NO_STAGE).alias("stage"),
+        utc_now().alias("created_at"),
+        F.create_map(F.lit(ADDRESS_TAG), "model_uri", *given).alias("tags"),
+    )
+
+
 def with_run_metric(versions: DataFrame, metrics: DataFrame, key: str) -> DataFrame:
     """Add the latest value of the metric ``key`` on each version's own run, or null."""
     return salted_join(versions, latest_value(metrics, key), ["run_id"])
 
 
-def promote(versions: DataFrame, metrics: DataFrame, threshold: float) -> DataFrame:
+def promote(
+    versions: DataFrame, metrics: DataFrame, threshold: float, metric: str = GATE_METRIC
+) -> DataFrame:
     """Move each name's highest version to production if its run meets the gate.
 
     No other version changes stage. The gate's metric and the ``previous_stage`` are added.
     """
-    judged = _with_highest_version(with_run_metric(versions, metrics, GATE_METRIC), versions)
-    passes = (F.col("model_version") == F.col("_highest")) & (F.col(GATE_METRIC) >= threshold)
+    judged = _with_highest_version(with_run_metric(versions, metrics, metric), versions)
+    passes = (F.col("model_version") == F.col("_highest")) & (F.col(metric) >= threshold)
     stage = F.when(passes, PRODUCTION).otherwise(F.col("stage"))
     return judged.withColumns({"previous_stage": F.col("stage"), "stage": stage}).drop("_highest")

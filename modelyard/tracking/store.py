@@ -7,18 +7,24 @@ any of them as their data folder.
 from __future__ import annotations
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard import filesystem, schemas
+from modelyard import schemas
 from modelyard.functions.dates import utc_now
 from modelyard.operators.duplicates import keep_last
 from modelyard.operators.joins import without_keys_in
 from modelyard.sources.snapshots import SnapshotTable
-from modelyard.sources.tables import append_to_table, has_table, read_or_empty, table_path
+from modelyard.sources.tables import (
+    append_to_table,
+    has_table,
+    read_or_empty,
+    read_table,
+    replace_table,
+)
 from modelyard.tracking.records import Run, Version, now
 from modelyard.tracking.registry import NO_STAGE
 from modelyard.workspace import local_table, materialize
@@ -114,12 +120,12 @@ class TrackingStore:
         rows = changed.withColumns({"run_id": F.lit(run_id), "logged_at": utc_now()})
         append_to_table(rows.to(schemas.RUN_METRICS), self.folder, "run_metrics")
 
-    def import_metrics(self, history: DataFrame) -> None:
-        """Start the metric history as a copy of ``history``, unless the store already has one."""
-        if not has_table(self.spark, self.folder, "run_metrics"):
-            unfinished = f"{self.folder}/run_metrics.import"
-            history.write.mode("overwrite").parquet(unfinished)
-            filesystem.rename(self.spark, unfinished, table_path(self.folder, "run_metrics"))
+    def import_history(self, data_dir: str, names: Iterable[str] = tuple(_HISTORY)) -> None:
+        """Start history tables as copies of those in ``data_dir``, unless the store has its own."""
+        spark = self.spark
+        for name in names:
+            if has_table(spark, data_dir, name) and not has_table(spark, self.folder, name):
+                replace_table(read_table(spark, data_dir, name), self.folder, name)
 
     def append_metrics(self, rows: DataFrame) -> None:
         """Add the distinct metric ``rows`` that the history does not hold yet."""

@@ -40,12 +40,6 @@ class Trial:
         return self.predictions.withColumns(values)
 
 
-def _checksum(rows: DataFrame) -> str:
-    """Identifies the content of a table, whatever the order of its rows."""
-    count, bits = rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
-    return f"{count}-{(bits or 0) % 2**64:016x}"
-
-
 class Experiment:
     """Runs that learn from the same split and are judged by the same metrics.
 
@@ -69,23 +63,27 @@ class Experiment:
         self.evaluate = evaluate
         self.tags = tags or {}
         self.score_training = score_training
-        self._data_version = _checksum(split.rows)
 
-    def run(self, run_name: str, recipe: Recipe, tags: Mapping[str, str] | None = None) -> Trial:
-        """Learn from the training rows, keep the predictions, and record the test metrics.
+    def fit(
+        self, run_name: str, recipe: Recipe, tags: Mapping[str, str] | None = None
+    ) -> tuple[Run, TrainedModel]:
+        """Learn from the training rows and save the model for a run that is not yet recorded.
 
         A model that an earlier attempt at the same run has saved is used as it is.
         """
         spark, split = self.store.spark, self.split
-        run = Run(self.name, run_name, recipe.params, self._data_version, tags or {}, self.tags)
-        artifacts = artifact_folder(self.store.folder, run.run_id)
-        model_folder = f"{artifacts}/{MODEL_PATH}"
+        run = Run(self.name, run_name, recipe.params, split.data_version, tags or {}, self.tags)
+        model_folder = f"{artifact_folder(self.store.folder, run.run_id)}/{MODEL_PATH}"
         if filesystem.is_committed(spark, model_folder):
-            model = TrainedModel.load(spark, model_folder)
-        else:
-            model = recipe.fit(split.train, split.key, split.train_count)
-            model.save(model_folder, example=split.train)
+            return run, TrainedModel.load(spark, model_folder)
+        model = recipe.fit(split.train, split.key, split.train_count)
+        model.save(model_folder, example=split.train)
+        return run, model
 
+    def run(self, run_name: str, recipe: Recipe, tags: Mapping[str, str] | None = None) -> Trial:
+        """Learn from the training rows, keep the predictions, and record the test metrics."""
+        run, model = self.fit(run_name, recipe, tags)
+        split, artifacts = self.split, artifact_folder(self.store.folder, run.run_id)
         rows = split.rows if self.score_training else held_out(split.rows)
         context = columns_except(rows, *recipe.features, recipe.label)
         scored = model.score(rows).select(*context, recipe.label, "prediction")

@@ -1,6 +1,7 @@
 """Fitting, saving and scoring Spark ML pipelines."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import Draws
-from modelyard.models import preparation
 from modelyard.models.kernel import RadialFeatures
-from modelyard.models.learners import classifier, forest_classifier, forest_regressor
+from modelyard.models.learners import Limits, classifier, forest_classifier, forest_regressor
 from modelyard.models.preparation import MeanImputation, MinMaxScaling, OneHotFlags, OutlierRepair
 from modelyard.models.recipe import Recipe
 from modelyard.models.signature import SignatureError
 from modelyard.models.trained import TrainedModel
+from modelyard.operators import partitioning
 from modelyard.operators.metrics import classification_scores
 from tests.support import NAN, assert_rows, table
 
@@ -59,10 +60,9 @@ def test_one_hot_flags_quote_awkward_levels_and_ignore_new_ones(spark):
     assert_rows(flagged, [(0, 0), (1, 0), (0, 1), (0, 0), (0, 0)])
 
 
-def test_too_many_levels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_LEVELS", 3)
+def test_too_many_levels_are_refused(spark):
     with pytest.raises(ValueError, match="more than 3 levels"):
-        OneHotFlags(["id"]).fit(spark.range(4))
+        OneHotFlags(["id"], max_levels=3).fit(spark.range(4))
 
 
 def test_kernel_features_reproduce_the_radial_kernel(rings):
@@ -96,6 +96,40 @@ def test_a_regression_forest_splits_no_node_below_the_least_size(spark):
     assert forest.getMinInstancesPerNode() == 5
 
 
+@pytest.mark.parametrize(
+    "learner",
+    [
+        forest_regressor(depth=3, seed=1, trees=3),
+        classifier("SVC", Limits(max_iterations=3, landmarks=8)),
+    ],
+    ids=lambda learner: learner.name,
+)
+def test_a_model_does_not_depend_on_the_number_of_cores(rings, monkeypatch, learner):
+    def fitted_on(cores):
+        monkeypatch.setattr(partitioning, "_cores", lambda rows: cores)
+        recipe = Recipe(["x", "y"], "inside", replace(learner, rows_worth_a_task=ROWS // 5))
+        return recipe.fit(rings.repartition(cores), ["id"], ROWS).score(rings).collect()
+
+    assert sorted(fitted_on(1)) == sorted(fitted_on(4))
+
+
+def test_recorded_parameters_are_the_fitted_ones(spark):
+    limits = Limits(max_depth=3, max_bins=8, max_iterations=7, landmarks=5)
+    forest, machine = classifier("RandomForest", limits), classifier("SVC", limits)
+    assert (forest.params["max_depth"], forest.params["max_bins"]) == (3, 8)
+    assert (forest.stages[0].getMaxDepth(), forest.stages[0].getMaxBins()) == (3, 8)
+    assert (machine.params["landmarks"], machine.params["max_iter"]) == (5, 7)
+    assert (machine.stages[0].landmark_count, machine.stages[1].linear.getMaxIter()) == (5, 7)
+    assert forest_regressor(3, 1, min_leaf=4, min_split=10).params["min_samples_leaf"] == 5
+
+
+@pytest.mark.parametrize("only", [0, 1])
+def test_a_kernel_machine_that_saw_one_class_predicts_it(rings, only):
+    rows = rings.withColumn("inside", F.lit(only))
+    model = Recipe(["x", "y"], "inside", classifier("SVC")).fit(rows, ["id"], ROWS)
+    assert_rows(model.score(rings).select("prediction").distinct(), [(only,)])
+
+
 def test_scoring_keeps_the_raw_columns_and_leaves_incomplete_rows_unscored(spark, logistic):
     rows = table(spark, [(1, 0.5, "old"), (2, NAN, "old")], "id int, x float, prediction string")
     complete, incomplete = sorted(logistic.score(rows).collect())

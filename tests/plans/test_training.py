@@ -21,7 +21,7 @@ from modelyard.schemas import CHURN_FEATURES
 from modelyard.sources.tables import has_table, read_table, replace_table
 from modelyard.streaming import hourly_monitor_stream
 from modelyard.tracking.store import TrackingStore, artifact_folder, read_registry
-from tests.support import assert_rows, stopping_at
+from tests.support import assert_rows, logged_events, scans_of, stopping_at
 
 
 def frame(data_dir, name):
@@ -105,11 +105,14 @@ def test_softmax_coefficients_reach_the_minimum(spark, tables, species):
     [
         bank.bank_train_and_log,
         bank.bank_train_register_serve,
+        churn.best_model_of_any_kind,
         churn.churn_forest_importance,
         churn.churn_lifecycle,
         churn.compare_classifiers,
+        churn.validate_saved_pipeline,
         demand.demand_depth_sweep,
         demand.demand_forecast_training,
+        demand.demand_week_ahead_forecast,
         demand.quality_gated_regression,
         specimens.kernel_svm_classifier,
         specimens.specimen_multiclass_report,
@@ -236,8 +239,9 @@ def test_the_churn_cycle_learns_and_keeps_its_evidence(spark, medium_dir, output
     assert set(run.metrics) == {"accuracy", "precision", "recall", "f1_score"}
     assert frame(artifacts, "confusion_matrix").cell_count.sum() == len(test)
     assert len(frame(artifacts, "feature_importances")) == 13
-    assert len(frame(artifacts, "test")) == len(test)
-    assert list(frame(artifacts, "train").age.agg(["min", "max"])) == [0, 1]
+    prepared = frame(artifacts, "prepared")
+    assert len(prepared[prepared.split == "test"]) == len(test)
+    assert list(prepared[prepared.split == "train"].age.agg(["min", "max"])) == [0, 1]
 
 
 def test_a_first_version_below_the_gate_is_not_served(spark, tables, output_dir):
@@ -264,6 +268,17 @@ def test_a_restarted_cycle_adds_no_second_run_or_version(spark, small_dir, outpu
     assert_rows(monitored, hourly_monitor_stream(spark, small_dir))
 
 
+def test_the_cycle_reads_its_table_once_and_its_forest_is_segmented(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    with logged_events(spark, tmp_path / "events") as events:
+        churn.churn_lifecycle(spark, small_dir, store, gate=0.0, max_depth=3)
+    assert scans_of(events, "subscribers") <= 1
+    segments = churn.holdout_metrics_by_segment(spark, small_dir, ["contract_type"], store)
+    complete = frame(small_dir, "subscribers").dropna()
+    found = segments.where("scored_rows > 0").select("segment", "scored_rows")
+    assert_rows(found, complete.contract_type.astype(int).astype(str).value_counts().items())
+
+
 def test_retraining_is_tested_on_the_newest_day(spark, medium_dir, output_dir):
     result = monitoring.retrain_on_outcomes(spark, medium_dir, output_dir).toPandas()
     assert (result.new_prediction == result.outcome).mean() >= 0.74
@@ -328,7 +343,9 @@ def test_deeper_demand_forests_err_less(spark, medium_dir, output_dir):
         assert list(rows.mae.unique()) == pytest.approx([errors[depth]])
     assert errors[6] < errors[2]
     assert set(result[result.is_best].max_depth) == {min(errors, key=errors.get)}
-    assert {run.params["max_depth"] for run in recorded_runs(spark, output_dir)} == set("246")
+    recorded = [run.params for run in recorded_runs(spark, output_dir)]
+    assert {params["max_depth"] for params in recorded} == set("246")
+    assert {params["min_samples_leaf"] for params in recorded} == {"4"}
 
 
 def test_the_species_report_comes_from_a_registered_model(spark, medium_dir, output_dir):

@@ -4,6 +4,7 @@ import pytest
 
 from modelyard import cli
 from modelyard.catalog import JOBS
+from modelyard.models.recipe import NoTrainingRowsError
 from modelyard.operators.quality import EmptyTableError
 from tests.support import assert_rows
 
@@ -37,6 +38,12 @@ def test_a_result_is_shown_or_written(spark, small_dir, output_dir, capsys):
     assert_rows(spark.read.parquet(output_dir).select("risk_rank"), [(1,), (2,)])
 
 
+def test_finding_nothing_to_train_on_fails(tables):
+    tables.add("subscribers", [])
+    with pytest.raises(NoTrainingRowsError):
+        cli.main(["churn_lifecycle", "--data-dir", tables.dir])
+
+
 def test_validating_an_empty_table_fails(tables):
     tables.add("subscribers", [])
     with pytest.raises(EmptyTableError):
