@@ -37,6 +37,16 @@ def hour_of(timestamp: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", F.hour(timestamp), midnight)
 
 
+def hour_number(timestamp: ColumnOrName) -> Column:
+    """The clock hour of a zone-less timestamp, counted from the start of 1970."""
+    return F.unix_date(day_of(timestamp)).cast("long") * 24 + F.hour(timestamp)
+
+
+def from_hour_number(hour: ColumnOrName) -> Column:
+    """The start of the hour with that :func:`hour_number`."""
+    return F.timestamp_add("HOUR", hour, epoch())
+
+
 def from_epoch_millis(milliseconds: ColumnOrName) -> Column:
     """The zone-less timestamp that lies ``milliseconds`` after the start of 1970."""
     return F.timestamp_add("MILLISECOND", milliseconds, epoch())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ _MIN_SALTS = 64
 
 _WORD_BYTES = 8
 
+MAX_RANGES = 128
+_HISTOGRAM_BITS = 13
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -107,16 +111,23 @@ def lookup(
     return joined.select(*rows.columns, *columns_except(table, *on))
 
 
-def with_keys_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose numeric ``key`` occurs in ``wanted``.
+def covering_ranges(wanted: DataFrame, key: str) -> Column:
+    """A filter that all ``wanted`` integer keys pass and few others do, which a scan can apply.
 
-    The range of the wanted keys is pushed into the scan, which skips most files of a table whose
-    keys rise with time.
+    It is at most ``MAX_RANGES`` ranges, parted at the widest gaps of a histogram of the keys. In a
+    table that is sorted by the key, a stray old key then costs one more page, not all in between.
     """
+    wanted = wanted.dropna(subset=[key])
     low, high = wanted.agg(F.min(key), F.max(key)).first()
-    marked = wanted.select(key).distinct().withColumn("_wanted", F.lit(True))
-    in_range = rows.where(F.col(key).between(low, high))
-    return lookup(in_range, marked, [key]).where("_wanted").drop("_wanted")
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(key, max((high - low).bit_length() - _HISTOGRAM_BITS, 0))
+    cells = sorted(row[1:] for row in wanted.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(cells) if start > end + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1]
+    bounds = [low, *chain.from_iterable(sorted(widest)), high]
+    ranges = (f"`{key}` >= {a} AND `{key}` <= {b}" for a, b in zip(bounds[::2], bounds[1::2]))
+    return F.expr(" OR ".join(ranges))
 
 
 def without_keys_in(rows: DataFrame, known: DataFrame, on: Sequence[str]) -> DataFrame:

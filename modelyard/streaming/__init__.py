@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-No row may be lost for being late, which rules out watermarks, and without a watermark Spark's
-state store would grow for ever. The jobs therefore keep their state in their output tables and
-fold each micro-batch into them. Every write is keyed by the batch number, so a replay after a stop
-changes nothing.
+No row may be lost for being late, which rules out watermarks. Repeated deliveries are recognised by
+Spark's keyed state, which lies on disk and keeps one small entry per id. All else that a job must
+remember is in its output tables, sorted by key, of which a batch reads only the ranges that it
+touches. Every write is keyed by the batch number, so a replay after a stop changes nothing.
 
 A job works off what has arrived and returns its table. Run it again with the same ``output_dir``
 to resume, or pass ``every`` (such as ``"1 hour"``) to keep it running.

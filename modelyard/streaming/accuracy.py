@@ -2,89 +2,75 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.dates import hour_of
-from modelyard.operators.joins import salted_join, with_keys_in
+from modelyard.functions.dates import from_hour_number, hour_number
+from modelyard.operators.joins import covering_ranges, salted_join
 from modelyard.schemas import PREDICTION_LOG, PREDICTION_OUTCOMES
-from modelyard.streaming.runner import read_stream, run_stream
-from modelyard.streaming.sinks import AppendTable, MergedTable, days_in, first_deliveries, summed_by
-from modelyard.workspace import output_folder, staged
+from modelyard.streaming.runner import first_deliveries, read_stream, run_stream
+from modelyard.streaming.sinks import MergedTable, summed_by
+from modelyard.workspace import output_folder
 
 _PREDICTION = ("prediction_id", "predicted_at", "prediction")
 _OUTCOME = ("prediction_id", "observed_at", "outcome")
 
-_MATCH_SCHEMA = "hour_start timestamp_ntz, matched bigint, correct bigint"
+_EVENT_SCHEMA = """
+    prediction_id bigint, predicted_at timestamp_ntz, prediction bigint,
+    observed_at timestamp_ntz, outcome bigint
+"""
+_MATCH_SCHEMA = "hour bigint, matched bigint, correct bigint"
 
 
 def read_events(spark: SparkSession, data_dir: str, features: Sequence[str] = ()) -> DataFrame:
-    """Predictions and outcomes as one stream, so that one checkpoint covers both."""
+    """New predictions and known outcomes as one stream, so that one checkpoint covers both."""
     log = read_stream(spark, data_dir, "prediction_log", PREDICTION_LOG)
-    outcomes = read_stream(spark, data_dir, "prediction_outcomes", PREDICTION_OUTCOMES)
-    return log.select(*_PREDICTION, *features).unionByName(outcomes, allowMissingColumns=True)
+    outcomes = read_stream(spark, data_dir, "prediction_outcomes", PREDICTION_OUTCOMES).dropna()
+    predictions = first_deliveries(log.select(*_PREDICTION, *features), "prediction_id")
+    return predictions.unionByName(outcomes, allowMissingColumns=True)
+
+
+def predictions_among(events: DataFrame) -> DataFrame:
+    """The events that are predictions."""
+    return events.dropna(subset=["predicted_at"])
 
 
 class OutcomeMatcher:
     """Keeps, per hour of prediction, how many predictions have an outcome and how many were right.
 
     The latest outcome of a prediction counts, and of two at the same time the larger. With a
-    ``max_delay``, only outcomes from the time of the prediction until that much later do, and a
-    batch reads only the stored days within reach of its own. Without one it looks through all
-    days, in the files that cover its range of ids.
+    ``max_delay``, only outcomes from the time of the prediction until that much later do. Earlier
+    events are stored by id, and a batch reads those in the ranges of ids that it touches.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, max_delay: timedelta | None = None
     ) -> None:
         self.max_delay = max_delay
-        self.predictions = AppendTable(spark, folder, "predictions", "predicted_at")
-        self.outcomes = AppendTable(spark, folder, "outcomes", "observed_at")
-        by_hour = summed_by(["hour_start"])
-        self.hourly = MergedTable(spark, f"{folder}/hourly", _MATCH_SCHEMA, by_hour)
-
-    def new_predictions(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The predictions among a batch's events that have not been seen before."""
-        delivered = events.dropna(subset=["predicted_at"]).drop("observed_at", "outcome")
-        return first_deliveries(delivered, "prediction_id", [self.predictions], batch_id)
-
-    def record(self, new_predictions: DataFrame, events: DataFrame, batch_id: int) -> None:
-        """Store both sides of a batch, and correct the hourly counts by what they change."""
-        predictions = new_predictions.select(*_PREDICTION)
-        with staged(events.select(*_OUTCOME).dropna().distinct()) as outcomes:
-            pairs = self._pairs(predictions, outcomes, batch_id)
-            self.predictions.append(predictions, batch_id)
-            self.outcomes.append(outcomes, batch_id)
-            self.hourly.add(self._corrections(pairs), batch_id)
-
-    def _days_in_reach(self, touched: DataFrame) -> set[date] | None:
-        if self.max_delay is None:
-            return None
-        reach = math.ceil(self.max_delay / timedelta(days=1))
-        days = (day.toordinal() for day in days_in(touched, "time"))
-        nearby = {day + shift for day in days for shift in range(-reach, reach + 1)}
-        return {date.fromordinal(day) for day in nearby if 1 <= day <= date.max.toordinal()}
-
-    def _pairs(self, predictions: DataFrame, outcomes: DataFrame, batch_id: int) -> DataFrame:
-        """Each new or stored outcome of the ids that a batch touches, beside its prediction."""
-        touched = predictions.union(outcomes).toDF("prediction_id", "time", "value")
-        days = self._days_in_reach(touched) if batch_id else None
-
-        def with_earlier(new: DataFrame, table: AppendTable, is_old: str) -> DataFrame:
-            rows = new.withColumn(is_old, F.lit(False))
-            stored = table.read(batch_id, days)
-            if stored is None:
-                return rows
-            earlier = with_keys_in(stored, touched, "prediction_id")
-            return rows.unionByName(earlier.withColumn(is_old, F.lit(True)))
-
+        once = methodcaller("distinct")
+        self.events = MergedTable(spark, f"{folder}/events", _EVENT_SCHEMA, once, ["prediction_id"])
+        self.hourly = MergedTable(spark, f"{folder}/hourly", _MATCH_SCHEMA, summed_by(["hour"]))
+
+    def record(self, events: DataFrame, batch_id: int) -> None:
+        """Store the events of a batch, and correct the hourly counts by what they change."""
+        self.events.add(events, batch_id)
+        self.hourly.add(self._corrections(self._pairs(events, batch_id)), batch_id)
+
+    def _pairs(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Each new or stored outcome in the ranges that a batch touches, beside its prediction."""
+        stored = self.events.changes(batch_id)
+        known = events.select(stored.columns).withColumn("is_old", F.lit(False))
+        if batch_id:
+            nearby = stored.where(covering_ranges(events, "prediction_id"))
+            known = known.union(nearby.withColumn("is_old", F.lit(True)))
+        is_old = F.col("is_old")
         return salted_join(
-            with_earlier(outcomes, self.outcomes, "old_outcome"),
-            with_earlier(predictions, self.predictions, "old_prediction"),
+            known.dropna(subset=["outcome"]).select(*_OUTCOME, is_old.alias("old_outcome")),
+            predictions_among(known).select(*_PREDICTION, is_old.alias("old_prediction")),
             ["prediction_id"],
         )
 
@@ -104,10 +90,11 @@ class OutcomeMatcher:
         def hits(outcome: str) -> Column:
             return F.count_if(F.col(outcome) == F.col("prediction"))
 
-        return winners.groupBy(hour_of(made).alias("hour_start")).agg(
+        changes = winners.groupBy(hour_number(made).alias("hour")).agg(
             (F.count("now") - F.count("before")).alias("matched"),
             (hits("now") - hits("before")).alias("correct"),
         )
+        return changes.where("matched != 0 OR correct != 0")
 
 
 def outcome_accuracy_stream(
@@ -124,10 +111,10 @@ def outcome_accuracy_stream(
     """
     folder = output_folder(spark, output_dir)
     matcher = OutcomeMatcher(spark, f"{folder}/timely_matches", timedelta(hours=max_delay_hours))
-
-    def process(events: DataFrame, batch_id: int) -> None:
-        with staged(matcher.new_predictions(events, batch_id)) as predictions:
-            matcher.record(predictions, events, batch_id)
-
-    run_stream(read_events(spark, data_dir), process, folder, "timely_matches", every)
-    return matcher.hourly.read().withColumn("accuracy", F.try_divide("correct", "matched"))
+    run_stream(read_events(spark, data_dir), matcher.record, folder, "timely_matches", every)
+    return matcher.hourly.read().select(
+        from_hour_number("hour").alias("hour_start"),
+        "matched",
+        "correct",
+        F.try_divide("correct", "matched").alias("accuracy"),
+    )

@@ -8,7 +8,7 @@ from modelyard.schemas import BANK_CUSTOMERS, CSV_LINES
 from modelyard.sources.csv_lines import accepted_records, parse_lines, rejected_lines
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by
-from modelyard.workspace import output_folder, staged
+from modelyard.workspace import output_folder
 
 
 def bank_upsert_stream(
@@ -25,10 +25,9 @@ def bank_upsert_stream(
     by_customer = latest_by(["customer_id"], ["line_id"])
     golden = MergedTable(spark, f"{folder}/customers", schema, by_customer)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as parsed:
-            quarantine.append(rejected_lines(parsed), batch_id)
-            golden.add(accepted_records(parsed, "line_id"), batch_id)
+    def process(parsed: DataFrame, batch_id: int) -> None:
+        quarantine.append(rejected_lines(parsed), batch_id)
+        golden.add(accepted_records(parsed, "line_id"), batch_id)
 
     lines = read_stream(spark, data_dir, "bank_export", CSV_LINES)
     records = parse_lines(lines, BANK_CUSTOMERS, required=["customer_id"])

@@ -5,61 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.operators.joins import lookup
+from modelyard.operators.joins import covering_ranges, lookup
 from modelyard.operators.missing import nans_to_null
 from modelyard.plans.demand.series import STORE_DAY, day_before, latest_reports
 from modelyard.schemas import STORE_DEMAND
 from modelyard.streaming.runner import read_stream, run_stream
 from modelyard.streaming.sinks import MergedTable, latest_by
-from modelyard.workspace import output_folder
+from modelyard.workspace import output_folder, staged
 
 _REPORT_SCHEMA = "store_id bigint, sale_date date, report_id bigint, demand double"
 _LAG_SCHEMA = f"{_REPORT_SCHEMA}, previous_date date, previous_days_demand double, batch_id bigint"
 
 
 class DemandLags:
-    """The feature table, and each store's last day so that a batch need not read old history."""
+    """The feature table, sorted by store, and each store's last day.
+
+    A report that is on time needs only that last day. History is read just for the stores that
+    report late, from the day of their report on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         by_day = latest_by(STORE_DAY, ["batch_id"])
-        self.features = MergedTable(spark, f"{folder}/demand_lags", _LAG_SCHEMA, by_day)
+        self.features = MergedTable(spark, f"{folder}/demand_lags", _LAG_SCHEMA, by_day, STORE_DAY)
         by_store = latest_by(["store_id"], ["sale_date", "report_id"])
-        self.last_days = MergedTable(spark, f"{folder}/last_days", _REPORT_SCHEMA, by_store)
+        self.last_days = MergedTable(
+            spark, f"{folder}/last_days", _REPORT_SCHEMA, by_store, ["store_id"]
+        )
 
     def process(self, reports: DataFrame, batch_id: int) -> None:
         """Write the rows that a batch's reports add or alter, and the ones that follow those."""
         days = reports.withColumn("is_new", F.lit(True))
+        if batch_id:
+            with staged(self._stores_of(reports, batch_id)) as stores:
+                self._update(days, self._neighbours(stores, batch_id), batch_id)
+        else:
+            self._update(days, self.features.changes(batch_id), batch_id)
+        self.last_days.add(reports, batch_id)
+
+    def _update(self, new_days: DataFrame, stored_days: DataFrame, batch_id: int) -> None:
         lags = {
             "previous_date": day_before("sale_date"),
             "previous_days_demand": day_before("demand"),
         }
-        is_changed = F.col("is_new")
-        if batch_id:
-            days = days.unionByName(self._neighbours(reports, batch_id), allowMissingColumns=True)
-            is_changed |= F.struct(*lags) != F.struct(*lags.values())
-        updated = latest_reports(days).withColumns({"is_changed": is_changed, **lags})
-        changed = updated.where("is_changed").withColumn("batch_id", F.lit(batch_id))
-        self.features.add(changed, batch_id)
-        self.last_days.add(reports, batch_id)
+        is_changed = F.col("is_new") | (F.struct(*lags) != F.struct(*lags.values()))
+        days = latest_reports(new_days.unionByName(stored_days, allowMissingColumns=True))
+        changed = days.withColumns({"is_changed": is_changed, **lags}).where("is_changed")
+        self.features.add(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    def _stores_of(self, reports: DataFrame, batch_id: int) -> DataFrame:
+        """The last stored day of each known store in a batch, and its ``earliest`` new date."""
+        starts = reports.groupBy("store_id").agg(F.min("sale_date").alias("earliest"))
+        last_days = self.last_days.read(batch_id, covering_ranges(reports, "store_id"))
+        return last_days.join(starts, "store_id")
 
-    def _neighbours(self, reports: DataFrame, batch_id: int) -> DataFrame:
+    def _neighbours(self, stores: DataFrame, batch_id: int) -> DataFrame:
         """The stored days from each store's earliest report on, and the one day before them.
 
         That day is named by the first of the others, or else it is the store's last day.
         """
         date, earliest = F.col("sale_date"), F.col("earliest")
-        starts = reports.groupBy("store_id").agg(F.min(date).alias("earliest"))
-        (since,) = reports.agg(F.min(F.unix_date(date))).first()
-        recent = self.features.changes(batch_id).where(date >= F.date_from_unix_date(F.lit(since)))
-        affected = self.features.merge(lookup(recent, starts, ["store_id"]).where(date >= earliest))
+        late = stores.where(date >= earliest).select("store_id", "earliest")
+        (since,) = late.agg(F.min(F.unix_date(earliest))).first()
+        is_near = covering_ranges(late, "store_id") & (date >= F.date_from_unix_date(F.lit(since)))
+        nearby = self.features.changes(batch_id).where(is_near)
+        affected = self.features.merge(lookup(nearby, late, ["store_id"]).where(date >= earliest))
         named = affected.select(
             "store_id",
             "earliest",
             F.col("previous_date").alias("sale_date"),
             F.col("previous_days_demand").alias("demand"),
         )
-        last = lookup(self.last_days.read(batch_id), starts, ["store_id"]).select(named.columns)
-        preceding = named.union(last).where(date < earliest)
+        preceding = named.union(stores.select(named.columns)).where(date < earliest)
         return affected.unionByName(preceding, allowMissingColumns=True)
 
 

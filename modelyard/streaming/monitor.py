@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard import filesystem
-from modelyard.functions.dates import epoch, hour_of
+from modelyard.functions.dates import from_hour_number, hour_number
 from modelyard.operators.drift import stability_index
+from modelyard.operators.duplicates import keep_last
+from modelyard.operators.joins import covering_ranges
 from modelyard.plans.monitoring.baseline import (
     ALERTS,
     CLASS_MIX,
@@ -17,23 +19,23 @@ from modelyard.plans.monitoring.baseline import (
 )
 from modelyard.schemas import CHURN_MEASURES
 from modelyard.sources.tables import read_table
-from modelyard.streaming.accuracy import OutcomeMatcher, read_events
+from modelyard.streaming.accuracy import OutcomeMatcher, predictions_among, read_events
 from modelyard.streaming.runner import run_stream
 from modelyard.streaming.sinks import AppendTable, MergedTable, latest_by, summed_by
 from modelyard.tracking.records import Run
 from modelyard.tracking.store import TrackingStore
 from modelyard.workspace import output_folder, staged
 
-_BIN_SCHEMA = "hour_start timestamp_ntz, feature string, bin bigint, count bigint"
+_BIN_SCHEMA = "hour bigint, feature string, bin bigint, count bigint"
 
 _METRIC_SCHEMA = """
-    hour_start timestamp_ntz, predictions bigint, accuracy double, data_drift_score double,
-    prediction_drift_score double, batch_id bigint
+    hour bigint, hour_start timestamp_ntz, predictions bigint, accuracy double,
+    data_drift_score double, prediction_drift_score double, alerted array<string>, batch_id bigint
 """
 
 
 class HourlyMonitor:
-    """Keeps counters per hour, and derives metrics and alerts from them after every batch.
+    """Keeps counters per hour, and derives metrics and alerts for the hours that a batch changes.
 
     The counters grow with the calendar, not with the traffic, and a late row corrects its hour
     like any other. An alert is written the first time that its hour is over the limit.
@@ -42,55 +44,65 @@ class HourlyMonitor:
     def __init__(self, spark: SparkSession, folder: str, baseline: Baseline) -> None:
         self.baseline = baseline
         self.matcher = OutcomeMatcher(spark, f"{folder}/matches")
-        by_bin = summed_by(["hour_start", "feature", "bin"])
-        self.bins = MergedTable(spark, f"{folder}/hourly_bins", _BIN_SCHEMA, by_bin)
-        by_hour = latest_by(["hour_start"], ["batch_id"])
+        by_bin = summed_by(["hour", "feature", "bin"])
+        self.bins = MergedTable(spark, f"{folder}/hourly_bins", _BIN_SCHEMA, by_bin, ["hour"])
+        by_hour = latest_by(["hour"], ["batch_id"])
         self.metrics = MergedTable(spark, f"{folder}/hourly_metrics", _METRIC_SCHEMA, by_hour)
         self.alerts = AppendTable(spark, folder, "alerts")
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of predictions and outcomes into all tables."""
-        with staged(self.matcher.new_predictions(events, batch_id)) as predictions:
-            self.matcher.record(predictions, events, batch_id)
-            timed = predictions.withColumn("hour_start", hour_of("predicted_at"))
-            bins = feature_bins(self.baseline.edges, codes=())
-            self.bins.add(count_with_classes(timed, bins, "prediction", ["hour_start"]), batch_id)
-
-        before = self.metrics.read(batch_id).drop("batch_id")
-        changed = self._measure(batch_id).exceptAll(before)
-        self.metrics.add(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        self.alerts.append(self._new_alerts(batch_id), batch_id)
-
-    def _measure(self, batch_id: int) -> DataFrame:
-        counts = self.bins.read(batch_id + 1)
-        scores = stability_index(counts, self.baseline.counts, on=["feature"], by=["hour_start"])
+        self.matcher.record(events, batch_id)
+        timed = predictions_among(events).withColumn("hour", hour_number("predicted_at"))
+        bins = feature_bins(self.baseline.edges, codes=())
+        self.bins.add(count_with_classes(timed, bins, "prediction", ["hour"]), batch_id)
+
+        with staged(self._measure(self._changed_hours(batch_id), batch_id)) as hours:
+            new_alerts = self._new_alerts()
+            alerted = F.concat("alerted", new_alerts["alert"])
+            self.metrics.add(
+                hours.withColumns({"alerted": alerted, "batch_id": F.lit(batch_id)}), batch_id
+            )
+            self.alerts.append(hours.select("hour_start", F.inline(new_alerts)), batch_id)
+
+    def _changed_hours(self, batch_id: int) -> Column:
+        if not batch_id:
+            return F.lit(True)
+        counted, matched = (
+            table.changes(batch_id + 1, since=batch_id).select("hour")
+            for table in (self.bins, self.matcher.hourly)
+        )
+        return covering_ranges(counted.union(matched), "hour")
+
+    def _measure(self, hours: Column, batch_id: int) -> DataFrame:
+        counts = self.bins.read(batch_id + 1, hours)
+        scores = stability_index(counts, self.baseline.counts, on=["feature"], by=["hour"])
         is_class_mix = F.col("feature") == CLASS_MIX
-        drift = scores.groupBy("hour_start").agg(
+        drift = scores.groupBy("hour").agg(
             F.max("count").alias("predictions"),
             F.max(F.when(~is_class_mix, F.col("drift_score"))).alias("data_drift_score"),
             F.max(F.when(is_class_mix, F.col("drift_score"))).alias("prediction_drift_score"),
         )
-        return drift.join(self.matcher.hourly.read(batch_id + 1), "hour_start", "left").select(
-            "hour_start",
-            "predictions",
-            F.try_divide("correct", "matched").alias("accuracy"),
-            "data_drift_score",
-            "prediction_drift_score",
+        matches = self.matcher.hourly.read(batch_id + 1, hours)
+        earlier = self.metrics.read(batch_id, hours).select("hour", "alerted")
+        joined = drift.join(matches, "hour", "left").join(earlier, "hour", "left")
+        return joined.withColumns(
+            {
+                "hour_start": from_hour_number("hour"),
+                "accuracy": F.try_divide("correct", "matched"),
+                "alerted": F.coalesce("alerted", F.array()),
+            }
         )
 
-    def _new_alerts(self, batch_id: int) -> DataFrame:
-        checks = (
-            F.struct(
-                F.lit(alert).alias("alert"),
-                F.col(score).alias("drift_score"),
-                F.lit(limit).alias("limit"),
-            )
-            for alert, (score, limit) in ALERTS.items()
-        )
-        checked = self.metrics.read(batch_id + 1).select("hour_start", F.inline(F.array(*checks)))
-        firing = checked.where(F.col("drift_score") > F.col("limit"))
-        raised = self.alerts.read(batch_id)
-        return firing if raised is None else firing.join(raised, ["hour_start", "alert"], "anti")
+    @staticmethod
+    def _new_alerts() -> Column:
+        """The alerts whose limit an hour exceeds, but for those that it has raised before."""
+        alerts = []
+        for alert, (score, limit) in ALERTS.items():
+            is_new = (F.col(score) > limit) & ~F.array_contains("alerted", alert)
+            details = F.col(score).alias("drift_score"), F.lit(limit).alias("limit")
+            alerts.append(F.when(is_new, F.struct(F.lit(alert).alias("alert"), *details)))
+        return F.array_compact(F.array(*alerts))
 
 
 def _pinned_baseline(
@@ -126,7 +138,7 @@ def hourly_monitor_stream(
         alert.lower(): F.coalesce(F.col(score) > limit, F.lit(False))
         for alert, (score, limit) in ALERTS.items()
     }
-    return monitor.metrics.read().drop("batch_id").withColumns(flags)
+    return monitor.metrics.read().drop("hour", "alerted", "batch_id").withColumns(flags)
 
 
 def log_monitoring_metrics(
@@ -135,15 +147,17 @@ def log_monitoring_metrics(
     """Bring the monitor up to date, and log its metrics on a run of the tracking store.
 
     The step is the hour, counted from 1970. The monitor thereby shows up beside the training runs
-    in the history, from which ``drift_alerts`` reads its latest hour.
+    in the history, from which ``drift_alerts`` reads its latest hour. A corrected hour is logged
+    again; the result holds the latest value of each metric and step.
     """
     store = TrackingStore(spark, output_folder(spark, output_dir))
     hours = hourly_monitor_stream(spark, data_dir, store.folder)
-    step = F.timestamp_diff("HOUR", epoch(), "hour_start").alias("step")
+    step = hour_number("hour_start").alias("step")
     measures = ["accuracy", *(score for score, _ in ALERTS.values())]
     series = hours.unpivot(step, measures, "metric_key", "metric_value").dropna()
     run = Run("model_monitoring", "hourly_monitor", params={}, data_version="live")
     store.log_series(run.run_id, series)
     store.record_run(run, metrics={})
     logged = store.table("run_metrics").where(F.col("run_id") == run.run_id)
-    return logged.select("metric_key", "step", "metric_value")
+    latest = keep_last(logged, ["metric_key", "step"], ["logged_at"])
+    return latest.select("metric_key", "step", "metric_value")

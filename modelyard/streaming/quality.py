@@ -10,9 +10,9 @@ from modelyard.functions.expressions import count_true
 from modelyard.operators.missing import is_present
 from modelyard.operators.quality import verdict
 from modelyard.schemas import CHURN_FEATURES, PREDICTION_LOG
-from modelyard.streaming.runner import read_stream, run_stream
-from modelyard.streaming.sinks import AppendTable, MergedTable, first_deliveries, summed_by
-from modelyard.workspace import output_folder, staged
+from modelyard.streaming.runner import first_deliveries, read_stream, run_stream
+from modelyard.streaming.sinks import AppendTable, MergedTable, summed_by
+from modelyard.workspace import output_folder
 
 _COUNT_SCHEMA = """
     hour_start timestamp_ntz, row_count bigint, incomplete_rows bigint, missing_values bigint
@@ -34,17 +34,15 @@ def quality_gate_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         gaps = count_true(~is_present(batch, name) for name in CHURN_FEATURES)
-        unseen = first_deliveries(batch, "prediction_id", [clean, quarantine], batch_id)
-        with staged(unseen) as fresh:
-            clean.append(fresh.where(gaps == 0), batch_id)
-            quarantine.append(fresh.where(gaps > 0), batch_id)
-            counts = fresh.groupBy(hour_of("predicted_at").alias("hour_start")).agg(
-                F.count("*").alias("row_count"),
-                F.count_if(gaps > 0).alias("incomplete_rows"),
-                F.sum(gaps).alias("missing_values"),
-            )
-            hourly.add(counts, batch_id)
+        clean.append(batch.where(gaps == 0), batch_id)
+        quarantine.append(batch.where(gaps > 0), batch_id)
+        counts = batch.groupBy(hour_of("predicted_at").alias("hour_start")).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(gaps > 0).alias("incomplete_rows"),
+            F.sum(gaps).alias("missing_values"),
+        )
+        hourly.add(counts, batch_id)
 
     log = read_stream(spark, data_dir, "prediction_log", PREDICTION_LOG)
-    run_stream(log, process, folder, "quality_gate", every)
+    run_stream(first_deliveries(log, "prediction_id"), process, folder, "quality_gate", every)
     return hourly.read().withColumn("quality", verdict(F.col("incomplete_rows") == 0))

@@ -7,19 +7,36 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from modelyard.session import setting
 from modelyard.sources.tables import has_table, table_path
+from modelyard.workspace import staged
 
 # A backlog is worked off in pieces of this size, so that a stop loses little work.
 MAX_BATCH_BYTES = 256 << 30
 
+# Spark ignores files that are this much older than the newest one. A file that was moved or
+# restored keeps its old time, so none may ever be too old.
+_MAX_FILE_AGE = "36500d"
+
+# The default store would keep the state of the whole history on the heap.
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """The files of a table as they arrive. An absent table is an error."""
     if not has_table(spark, folder, name):
         raise FileNotFoundError(table_path(folder, name))
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=_MAX_FILE_AGE)
     # The file source takes a table that is a single file only when a glob names it.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return reader.schema(schema).parquet(table_path(folder, f"{{{name}}}"))
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` once, however often and late it is delivered. Rows that share it are copies."""
+    return stream.dropDuplicates([key])
 
 
 def run_stream(
@@ -31,11 +48,22 @@ def run_stream(
 ) -> None:
     """Give each micro-batch and its number to ``process``, until the stream ends or fails.
 
-    The checkpoint lies in ``folder`` with the job's tables, since batch numbers tie them together.
+    A batch is computed once and staged, so ``process`` may read it as often as it likes. The
+    checkpoint lies in ``folder`` with the job's tables, since batch numbers tie them together.
     """
+
+    def process_staged(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream with state. What follows the staging has
+        # no state, and relies on it to size its tasks and to split skewed joins.
+        with staged(batch) as rows, setting(rows.sparkSession, _ADAPTIVE_SETTING, adaptive):
+            process(rows, batch_id)
+
+    spark = stream.sparkSession
+    adaptive = spark.conf.get(_ADAPTIVE_SETTING)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
+    writer = stream.writeStream.foreachBatch(process_staged).trigger(**trigger)
+    with setting(spark, _STATE_STORE_SETTING, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
     finally:

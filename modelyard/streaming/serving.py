@@ -11,8 +11,8 @@ from modelyard.plans.serving.requests import (
 )
 from modelyard.schemas import CHURN_MODEL, SCORING_REQUESTS
 from modelyard.sources.tables import read_or_empty
-from modelyard.streaming.runner import read_stream, run_stream
-from modelyard.streaming.sinks import AppendTable, first_deliveries
+from modelyard.streaming.runner import first_deliveries, read_stream, run_stream
+from modelyard.streaming.sinks import AppendTable
 from modelyard.tracking.loading import find_model
 from modelyard.tracking.registry import PRODUCTION
 from modelyard.workspace import output_folder, staged
@@ -20,6 +20,11 @@ from modelyard.workspace import output_folder, staged
 _RESPONSE_SCHEMA = "request_id bigint, status string, response string"
 
 
+def _new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    arriving = read_stream(spark, data_dir, "scoring_requests", SCORING_REQUESTS)
+    return first_deliveries(arriving, "request_id")
+
+
 def _read_responses(responses: AppendTable) -> DataFrame:
     stored = read_or_empty(responses.spark, responses.folder, responses.name, _RESPONSE_SCHEMA)
     return stored.select("request_id", "status", "response")
@@ -36,13 +41,11 @@ def serve_requests_stream(
     folder = output_folder(spark, output_dir)
     responses = AppendTable(spark, folder, "responses", "received_at")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        requests = first_deliveries(batch, "request_id", [responses], batch_id)
-        with staged(addressed_runs(batch, data_dir, "intercept", "weights")) as models:
+    def process(requests: DataFrame, batch_id: int) -> None:
+        with staged(addressed_runs(requests, data_dir, "intercept", "weights")) as models:
             responses.append(answer_with_linear_models(requests, models), batch_id)
 
-    arriving = read_stream(spark, data_dir, "scoring_requests", SCORING_REQUESTS)
-    run_stream(arriving, process, folder, responses.name, every)
+    run_stream(_new_requests(spark, data_dir), process, folder, responses.name, every)
     return _read_responses(responses)
 
 
@@ -63,11 +66,9 @@ def serve_model_stream(
     folder = output_folder(spark, output_dir)
     responses = AppendTable(spark, folder, "model_responses", "received_at")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        requests = first_deliveries(batch, "request_id", [responses], batch_id)
+    def process(requests: DataFrame, batch_id: int) -> None:
         found = find_model(spark, model_dir or data_dir, model_uri)
         responses.append(answer_with_model(requests, found.model if found else None), batch_id)
 
-    arriving = read_stream(spark, data_dir, "scoring_requests", SCORING_REQUESTS)
-    run_stream(arriving, process, folder, responses.name, every)
+    run_stream(_new_requests(spark, data_dir), process, folder, responses.name, every)
     return _read_responses(responses)

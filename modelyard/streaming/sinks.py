@@ -1,32 +1,28 @@
-"""Parquet tables that take each micro-batch exactly once.
-
-Both kinds can be read as they were ``before`` a batch. A batch that writes several tables and is
-replayed half-way thus sees the same state as on its first attempt.
-"""
+"""Parquet tables that take each micro-batch exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard import filesystem
 from modelyard.functions.dates import day_of
 from modelyard.operators.columns import columns_except
 from modelyard.operators.duplicates import keep_last
-from modelyard.operators.joins import without_keys_in
 from modelyard.sources.tables import table_path
 from modelyard.workspace import local_table
 
+# Parquet skips whole pages by their least and greatest key, so this is what a lookup reads.
+PAGE_ROWS = 2_000
+
 # Reduces rows to one per key. Merging in parts and then merging the parts must give the same.
 Merge = Callable[[DataFrame], DataFrame]
 
-# Every 16th batch of a merged table absorbs the 15 before it, and every 256th the 255 before it.
-_FOLD_SPANS = (256, 16, 1)
+# Every 16th batch of a merged table absorbs the 15 before it, every 256th the 255, and so on.
+_FOLD_SPANS = (4096, 256, 16, 1)
 
 
 def latest_by(key: Sequence[str], order_by: Sequence[str]) -> Merge:
@@ -51,54 +47,21 @@ class AppendTable:
     time_column: str | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows. A replay replaces the partitions of the earlier attempt.
+        """Add a batch's rows, in as few files per day as their size allows.
 
-        Dated rows are written where they are, as most of a batch falls on one day. Tables without
-        a date take the few rows that were set aside, which are gathered into fewer files first.
+        A replay replaces the partitions of the earlier attempt.
         """
-        if self.time_column:
-            rows, partitions = rows.withColumn("day", day_of(self.time_column)), ["day", "batch_id"]
-        else:
-            rows, partitions = rows.hint("rebalance"), ["batch_id"]
+        days = {"day": day_of(self.time_column)} if self.time_column else {}
         (
-            rows.withColumn("batch_id", F.lit(batch_id))
+            rows.withColumns(days)
+            .hint("rebalance", *days)
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partitions)
+            .partitionBy(*days, "batch_id")
             .parquet(table_path(self.folder, self.name))
         )
 
-    def read(self, before: int, days: Collection[date] | None = None) -> DataFrame | None:
-        """The rows of earlier batches, listing only the folders of ``days``; None without any."""
-        path = table_path(self.folder, self.name)
-        pattern = "*=*" if days is None else f"day={{{','.join(map(str, days))}}}"
-        folders = filesystem.matches(self.spark, f"{path}/{pattern}") if before else []
-        if not folders:
-            return None
-        stored = self.spark.read.option("basePath", path).parquet(*folders)
-        return stored.where(F.col("batch_id") < before).drop("day", "batch_id")
-
-
-def days_in(rows: DataFrame, time_column: str) -> set[date]:
-    """The dates on which ``rows`` fall."""
-    return {day for (day,) in rows.select(day_of(time_column)).distinct().collect()}
-
-
-def first_deliveries(
-    batch: DataFrame, key: str, stored_in: Sequence[AppendTable], batch_id: int
-) -> DataFrame:
-    """Once each, the rows of a batch whose ``key`` no earlier batch put into ``stored_in``.
-
-    Rows that share a key are copies and so fall on the same day. Only the days that the batch
-    touches are read, however late a row is and however long the stream has run.
-    """
-    days = days_in(batch, stored_in[0].time_column) if batch_id else set()
-    stored = (table.read(batch_id, days) for table in stored_in)
-    known = [rows.select(key) for rows in stored if rows is not None]
-    if not known:
-        return batch.distinct()
-    return without_keys_in(batch, reduce(DataFrame.union, known), [key])
-
 
 def _folder(path: str, batch_id: int) -> str:
     return f"{path}/batch-{batch_id:010d}"
@@ -122,13 +85,18 @@ class MergedTable:
 
     A batch writes only its own changes, and ``merge`` resolves them on reading, so an upsert
     costs what the batch is worth rather than what the table is. Now and then a batch absorbs its
-    predecessors, which keeps the number of folders to read small.
+    predecessors, which keeps the number of folders to read small. Files are sorted by ``sort_by``,
+    so that a filter on those columns reads only the pages that it needs.
+
+    The table can be read as it was ``before`` a batch. A batch that writes several tables and is
+    replayed half-way thus sees the same state as on its first attempt.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge
+    sort_by: Sequence[str] = ()
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Commit a batch's changes, unless an earlier attempt has done so."""
@@ -139,7 +107,9 @@ class MergedTable:
             return
         absorbed = self.changes(before=batch_id, since=batch_id + 1 - _span(batch_id))
         merged = self.merge(changes.to(absorbed.schema).union(absorbed))
-        merged.write.mode("overwrite").parquet(folder)
+        if self.sort_by:
+            merged = merged.orderBy(*self.sort_by)
+        merged.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder, "overwrite")
         filesystem.commit(self.spark, folder)
 
     def changes(self, before: int, since: int = 0) -> DataFrame:
@@ -149,12 +119,12 @@ class MergedTable:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """What the table holds, or what it held before the given batch."""
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """What the table holds, or held before the given batch. ``where`` filters by key."""
         if before is None:
             committed = filesystem.committed_numbers(self.spark, f"{self.path}/batch")
             before = max(committed, default=-1) + 1
-        rows = self.changes(before)
+        rows = self.changes(before) if where is None else self.changes(before).where(where)
         return self.merge(rows) if len(list(_covering(0, before))) > 1 else rows
 
 

@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.operators import joins
 from modelyard.operators.joins import (
+    covering_ranges,
     fits_broadcast,
     lookup,
     salted_join,
-    with_keys_in,
     without_keys_in,
 )
-from tests.support import assert_rows, setting, table
+from modelyard.session import setting
+from tests.support import assert_rows, table
 
 
 def test_lookup_keeps_rows_with_null_and_unknown_keys(spark, any_size):
@@ -47,6 +49,17 @@ def test_the_size_check_counts_text_and_nested_values(spark, limit, fits):
 def test_selecting_rows_by_the_keys_of_another_table(spark, any_size):
     rows = table(spark, [(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k int, v string")
     other = table(spark, [(1,), (3,), (3,)], "k int")
-    assert_rows(with_keys_in(rows, other, "k"), [(1, "a"), (3, "c")])
-    assert_rows(with_keys_in(rows, other.limit(0), "k"), [])
     assert_rows(without_keys_in(rows, other, ["k"]), [(2, "b"), (4, "d")])
+
+
+def test_ranges_cover_all_wanted_keys_and_part_at_the_widest_gaps(spark, monkeypatch):
+    def covered(keys, among):
+        ranges = covering_ranges(table(spark, zip(keys), "k bigint"), "k")
+        return sorted(row.k for row in table(spark, zip(among), "k bigint").where(ranges).collect())
+
+    assert covered([1, 3, 3, 20, None], range(30)) == [1, 3, 20]
+    assert covered([], range(30)) == []
+    extremes = [-(2**63), 0, 2**63 - 1]
+    assert covered(extremes, [*extremes, 5]) == extremes
+    monkeypatch.setattr(joins, "MAX_RANGES", 2)
+    assert covered([1, 3, 20, 22], range(30)) == [1, 2, 3, 20, 21, 22]

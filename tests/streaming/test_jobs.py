@@ -23,9 +23,9 @@ EVENTS = ["prediction_log", "prediction_outcomes"]
 STREAMS = {
     "bank_upsert_stream": (["bank_export"], (MergedTable, "add")),
     "demand_lag_stream": (["store_demand"], (MergedTable, "add")),
-    "hourly_monitor_stream": (EVENTS, (AppendTable, "append", 3)),
+    "hourly_monitor_stream": (EVENTS, (AppendTable, "append")),
     "latest_metrics_stream": (["run_metrics"], (MergedTable, "add")),
-    "outcome_accuracy_stream": (EVENTS, (MergedTable, "add")),
+    "outcome_accuracy_stream": (EVENTS, (MergedTable, "add", 2)),
     "quality_gate_stream": (["prediction_log"], (AppendTable, "append", 2)),
     "serve_requests_stream": (["scoring_requests"], (AppendTable, "append")),
 }
@@ -34,11 +34,16 @@ NOON = datetime(2025, 1, 1, 12)
 
 
 def deliver_third(tables, names, third):
-    """Deliver a random third of each table, along with a few rows of the other thirds."""
+    """Deliver a random third of each table, along with a few rows of the other thirds.
+
+    The last third keeps a modification time of a month ago, as a restored file would.
+    """
     for name in names:
         sample = tables.sample(name)
         order = random.Random(name).sample(range(len(sample)), len(sample))
         tables.add(name, sample.take(order[third::3] + order[:9]))
+        if third == 2:
+            tables.backdate_last_file(name, days=30)
 
 
 def forget_commit(output_dir, batch_id):
@@ -113,7 +118,9 @@ def test_monitoring_metrics_are_logged_once_and_corrected(spark, tables, output_
     for _ in range(2):
         assert_rows(logged_accuracies(), [(hour, 0.0)])
     tables.add("prediction_outcomes", [{"prediction_id": 1, "outcome": 1, "observed_at": NOON}])
-    assert_rows(logged_accuracies(), [(hour, 0.0), (hour, 1.0)])
+    assert_rows(logged_accuracies(), [(hour, 1.0)])
+    history = read_table(spark, output_dir, "run_metrics").where("metric_key = 'accuracy'")
+    assert [row.metric_value for row in history.orderBy("logged_at").collect()] == [0.0, 1.0]
     assert JOBS["drift_alerts"](spark, output_dir).count() == 2
 
 

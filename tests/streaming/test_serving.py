@@ -30,6 +30,7 @@ def test_a_saved_pipeline_is_served_once_it_is_promoted(spark, tables, output_di
     def send(**bodies):
         rows = [{"request_id": int(name[1:]), "body": body} for name, body in bodies.items()]
         tables.add("scoring_requests", rows, received_at=datetime(2025, 1, 1))
+        tables.backdate_last_file("scoring_requests", days=30 * len(bodies))
         return serve_model_stream(spark, tables.dir, output_dir, model_dir=output_dir)
 
     rows = spark.range(100).toDF("tenure").withColumn("churn", (F.col("tenure") < 50).cast("int"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from modelyard.sources.tables import read_table
 from modelyard.streaming import sinks
 from modelyard.streaming.sinks import AppendTable, MergedTable, summed_by
 from tests.support import assert_rows, table
@@ -23,14 +24,13 @@ def test_a_merged_table_folds_old_batches_and_ignores_replays(spark, output_dir,
         counters.add(table(spark, [("all", 1)], counters.schema), 0)
 
 
-def test_an_append_table_reads_only_earlier_batches_of_the_given_days(spark, output_dir):
+def test_an_append_table_takes_a_batch_once_in_one_file_per_day(spark, output_dir):
     log = AppendTable(spark, output_dir, "log", "time")
-    times = [datetime(2025, 1, day) for day in (1, 2)]
+    times = [datetime(2025, 1, day) for day in (1, 2)] * 4
     for batch_id in (0, 1, 1):
         rows = table(spark, [(batch_id, time) for time in times], "n int, time timestamp_ntz")
-        log.append(rows, batch_id)
-    assert log.read(before=2).count() == 4
-    first_day = log.read(before=1, days=[date(2025, 1, 1), date(2025, 1, 9)])
-    assert_rows(first_day, [(0, times[0])])
-    assert all("day=2025-01-01" in file for file in first_day.inputFiles())
-    assert log.read(before=2, days=[]) is None
+        log.append(rows.repartition(4), batch_id)
+    stored = read_table(spark, output_dir, "log")
+    days = [date(2025, 1, 1), date(2025, 1, 2)]
+    assert_rows(stored.groupBy("n", "day").count(), [(n, day, 4) for n in (0, 1) for day in days])
+    assert len(stored.inputFiles()) == 4
