@@ -23,13 +23,15 @@ LAYOUTS = {
     "semantic.test": """<header><h1>Site</h1><nav><a href=/>Home</a></nav></header><main><article>
         <header><h1>{title}</h1></header>{body}<div class=x1>{fixed}</div><footer>{other}</footer>
         <section><h2>Comments</h2><article><p>{comment}</p></article></section></article></main>
-        <aside><article><p>{other}</article></aside><form><p>{other}</p><button>Go</button></form>""",
+        <aside><article><p>{other}</article></aside>
+        <form><p>{other}</p><button>Go</button></form>""",
     "named.test": """<body class=has-sidebar><div id=cookieBanner>{other}</div><div class=wrap>
         <h1>{title}</h1><div class=post-content>{body}<div class=ad-slot>{other}</div></div>
         <div class=comment-list><p>{comment}</p></div></div><div class=site-footer>{other}</div>""",
     "nameless.test": """<div class=k1><a href=/a>{other}</a></div><div class=k2><p>{fixed}</p></div>
         <div class=k3><div class=k4><h1>{title}</h1>{body}<p class=k5>{fixed}</p></div>
-        <div class=k6><div class=k7><p>{comment}</p></div></div></div><div class=k8>{fixed}</div>""",
+        <div class=k6><div class=k7><p>{comment}</p></div></div></div>
+        <div class=k8>{fixed}</div>""",
     "sections.test": """<div class="page with-sidebar"><div><div><h1>{title}</h1><p>{byline}</div>
         <div id=story>{sections}</div><div><div><p>{comment}</div></div></div></div>""",
     "inline.test": """<div><p>{other}<h1>{title}</h1>{body}<div><p>{fixed}</div>
@@ -114,7 +116,8 @@ def test_the_sample_pages_give_their_articles(spark, medium_dir):
 
 
 def test_copies_and_odd_rows(spark):
-    (url, page, text), (next_url, next_page, next_text) = (site_page("flat.test", n) for n in (1, 2))
+    url, page, text = site_page("flat.test", 1)
+    next_url, next_page, next_text = site_page("flat.test", 2)
     lines = [prose(3, n) for n in range(20_000)]
     cases = [
         *[(1, url, page, text)] * 2,
