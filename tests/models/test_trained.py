@@ -97,17 +97,17 @@ def test_a_regression_forest_splits_no_node_below_the_least_size(spark):
 
 
 @pytest.mark.parametrize(
-    "learner",
+    "make_learner",
     [
-        forest_regressor(depth=3, seed=1, trees=3),
-        classifier("SVC", Limits(max_iterations=3, landmarks=8)),
+        lambda: forest_regressor(depth=3, seed=1, trees=3),
+        lambda: classifier("SVC", Limits(max_iterations=3, landmarks=8)),
     ],
-    ids=lambda learner: learner.name,
+    ids=["forest", "kernel machine"],
 )
-def test_a_model_does_not_depend_on_the_number_of_cores(rings, monkeypatch, learner):
+def test_a_model_does_not_depend_on_the_number_of_cores(rings, monkeypatch, make_learner):
     def fitted_on(cores):
         monkeypatch.setattr(partitioning, "_cores", lambda rows: cores)
-        recipe = Recipe(["x", "y"], "inside", replace(learner, rows_worth_a_task=ROWS // 5))
+        recipe = Recipe(["x", "y"], "inside", replace(make_learner(), rows_worth_a_task=ROWS // 5))
         return recipe.fit(rings.repartition(cores), ["id"], ROWS).score(rings).collect()
 
     assert sorted(fitted_on(1)) == sorted(fitted_on(4))

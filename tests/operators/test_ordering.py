@@ -12,6 +12,7 @@ from modelyard.operators.ordering import (
     backfill,
     last_rows,
     top_rows,
+    with_neighbours,
     with_previous,
     with_row_number,
 )
@@ -41,6 +42,12 @@ def events(spark):
     return table(spark, rows, "id bigint, group string, time timestamp_ntz, value double")
 
 
+def test_adjacent_rows(events, any_size):
+    values = F.struct("id", "value")
+    sides = (shift(values).over(whole_group()) for shift in (F.lag, F.lead))
+    assert_rows(with_neighbours(events, ["id", "value"], **ORDER), events.select("*", *sides))
+
+
 def test_row_numbers(events, any_size):
     expected = events.withColumn("place", F.row_number().over(whole_group()))
     assert_rows(with_row_number(events, "place", **ORDER), expected)
