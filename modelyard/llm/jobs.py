@@ -9,7 +9,9 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.llm.chat import format_conversations
 from modelyard.llm.embeddings import near_duplicate_embeddings
+from modelyard.llm.fingerprints import with_fingerprints
 from modelyard.llm.language import fit_language_model, identify_languages
 from modelyard.llm.minhash import MinHash, near_duplicate_groups
 from modelyard.llm.mixing import Source, plan_mix
@@ -19,6 +21,19 @@ from modelyard.llm.passages import remove_repeated_passages
 from modelyard.llm.quality import score_quality
 from modelyard.sources.tables import read_table
 
+__all__ = [
+    "document_fingerprints",
+    "document_languages",
+    "document_quality",
+    "documents_without_repeats",
+    "formatted_conversations",
+    "near_duplicate_documents",
+    "near_duplicate_vectors",
+    "packed_pieces",
+    "page_texts",
+    "source_mix",
+]
+
 _TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -49,6 +64,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(documents, labels, host="source", path="lang")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation for training, with the loss on what the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fuzzy fingerprint."""
+    documents = read_table(spark, data_dir, "documents")
+    return with_fingerprints(documents).select("doc_id", "fingerprint")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that have 80 percent of their word pairs in common."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2))
