@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.components import connected_components, with_component
 from modelyard.llm.lattice import LatticeHash
-from modelyard.llm.tiles import Tile, compare_in_tiles
+from modelyard.llm.tiles import Tile, compare_in_tiles, least_linked
 from modelyard.operators.joins import salted_join
 from modelyard.workspace import Save, materialize, scratch_tables
 
@@ -75,16 +75,6 @@ def _meet_first_in(
     return left[wins[left] | ~visit(residents[left], visitors[left], table)]
 
 
-def _least_linked(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each id, the least one that the links between the positions lead to."""
-    least = ids.copy()
-    while (least[one] != least[other]).any():
-        lesser = np.minimum(least[one], least[other])
-        np.minimum.at(least, one, lesser)
-        np.minimum.at(least, other, lesser)
-    return least
-
-
 def _verify(
     tables: int, threshold: float, batch: pa.RecordBatch, tiles: Iterator[Tile]
 ) -> Iterator[pa.RecordBatch]:
@@ -102,7 +92,7 @@ def _verify(
             one, other = one[counted], other[counted]
             linked, ends = np.unique(np.r_[one, other], return_inverse=True)
             links = np.bincount(ends, copies[np.r_[other, one]]).astype(np.int64)
-            least = _least_linked(ids[linked], *np.split(ends, 2))
+            least = least_linked(ids[linked], *np.split(ends, 2))
             found = batch.select([*_DIGEST, "id"]).take(linked)
             yield found.append_column("least", pa.array(least)).append_column("links", pa.array(links))
 
@@ -120,7 +110,9 @@ def _links(distinct: DataFrame, hashing: LatticeHash, threshold: float, save: Sa
         .join(distinct, ["id", "checksum"])
     )
     schema = "digest long, checksum int, id long, least long, links long"
-    return save(compare_in_tiles(members, partial(_verify, hashing.tables, threshold), schema))
+    row_bytes = 8 * (F.size("vector") + F.size("cells"))
+    verify = partial(_verify, hashing.tables, threshold)
+    return save(compare_in_tiles(members, verify, schema, row_bytes))
 
 
 def near_duplicate_embeddings(

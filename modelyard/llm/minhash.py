@@ -2,19 +2,21 @@
 
 1. Each document is reduced to the minima of many universal hashes over its word shingles.
    Documents with the same shingle set are copies, and only one of them goes on.
-2. Documents whose signatures agree in a whole band share a bucket.
+2. Documents whose signatures agree in a whole band share a bucket. Buckets that have the same
+   first member are united, so that near copies do not meet again in every band.
 3. Every member of a bucket is checked against its first member. That settles a group of near
    copies with a few checks per document, however large the group is.
 4. Where a bucket still holds several components, the members outside its largest component are
-   compared with all others, so no link between components is left untried.
+   checked against all others, so no link between components is left untried.
 
-A check compares the signatures first and then the full sets.
+A check compares the signatures first and then the full sets. Both happen in tiles of bounded size
+that return at most one row per member, never the pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.components import connected_components, with_component
 from modelyard.llm.texts import hashes_of, map_texts, utf8_texts
-from modelyard.llm.tiles import Tile, compare_in_tiles
+from modelyard.llm.tiles import Tile, compare_in_tiles, least_linked
 from modelyard.operators.joins import salted_join
 from modelyard.workspace import Save, materialize, scratch_tables
 
@@ -107,84 +109,89 @@ def _sketch(settings: MinHash) -> Column:
     return map_texts(kernel, "text", "struct<n_shingles:long,digest:binary,signature:binary>")
 
 
-def _as_matrix(signatures: pa.Array, settings: MinHash) -> np.ndarray:
-    return np.frombuffer(b"".join(utf8_texts(signatures)), _MINIMUM).reshape(-1, settings.hashes)
-
-
-def _band_buckets(signatures: DataFrame, settings: MinHash) -> DataFrame:
-    """One row per document and band: ``id``, ``band`` and ``bucket``."""
+def _buckets(signatures: DataFrame, settings: MinHash, save: Save) -> DataFrame:
+    """``bucket`` and ``id`` of all who share a band with another. Its least id names a bucket."""
     width = settings.band_rows * _MINIMUM.itemsize
-    buckets = (
+    keys = (
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(settings.bands)
     )
-    return signatures.select("id", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-
-
-def _shared_buckets(signatures: DataFrame, settings: MinHash, save: Save) -> DataFrame:
-    """All members of buckets but the first: ``bucket``, ``id``, ``band`` and ``first``."""
-    banded = _band_buckets(signatures, settings)
-    ends = banded.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    shared = save(ends.where("first < last").drop("last"))
-    return save(salted_join(banded, shared, ["bucket"]).where("first < id"))
-
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_one`` and ``of_other`` from a table of an id and a value."""
-    half = salted_join(pairs, values.toDF("one", "of_one"), ["one"])
-    return salted_join(half, values.toDF("other", "of_other"), ["other"], sampled=pairs)
-
+    banded = signatures.select("id", F.explode(F.array(*keys)).alias("band"))
+    ends = banded.groupBy("band").agg(F.min("id").alias("bucket"), F.max("id").alias("last"))
+    shared = save(ends.where("bucket < last").drop("last"))
+    return save(salted_join(banded, shared, ["band"]).select("bucket", "id").dropna().distinct())
 
-def _plausible(pairs: DataFrame, signatures: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs whose signatures agree well enough."""
-
-    def agreement(one: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array((_as_matrix(one, settings) == _as_matrix(other, settings)).sum(axis=1))
-
-    places = F.arrow_udf(agreement, "long")("of_one", "of_other")
-    compared = _with_both(pairs, signatures.select("id", "signature"))
-    return compared.where(places >= settings.least_agreement).select("one", "other")
 
+def _with_close_signatures(
+    settings: MinHash, batch: pa.RecordBatch, tiles: Iterator[Tile]
+) -> Iterator[pa.RecordBatch]:
+    """The members whose signature agrees well with that of one from another component."""
+    packed = b"".join(utf8_texts(batch["signature"]))
+    signatures = np.frombuffer(packed, _MINIMUM).reshape(-1, settings.hashes)
+    components, is_close = batch["component"].to_numpy(), np.zeros(len(batch), bool)
+    for leads, members in tiles:
+        agreement = (signatures[leads, None] == signatures[members]).sum(axis=2, dtype=np.int32)
+        close = agreement >= settings.least_agreement
+        close &= components[leads, None] != components[members]
+        is_close[leads[close.any(axis=1)]] = is_close[members[close.any(axis=0)]] = True
+    yield batch.select(["bucket", "id", "component", "is_lead", "n_shingles"]).filter(is_close)
+
+
+def _are_similar(
+    leads: Sequence[np.ndarray], members: Sequence[np.ndarray], percent: int
+) -> np.ndarray:
+    """For every lead and member, whether their full sets have at least that share in common."""
+    sizes = np.array([len(shingles) for shingles in (*leads, *members)])
+    distinct, codes = np.unique(np.concatenate([*leads, *members]), return_inverse=True)
+    *lead_codes, member_codes = np.split(codes, sizes[: len(leads)].cumsum())
+    member_sizes = sizes[len(leads) :]
+    common = np.empty((len(leads), len(members)), np.int64)
+    for row, own in zip(common, lead_codes):
+        is_own = np.zeros(len(distinct), bool)
+        is_own[own] = True
+        row[:] = np.add.reduceat(is_own.take(member_codes), member_sizes.cumsum() - member_sizes)
+    return 100 * common >= percent * (sizes[: len(leads), None] + member_sizes - common)
+
+
+def _confirmed_links(
+    settings: MinHash, batch: pa.RecordBatch, tiles: Iterator[Tile]
+) -> Iterator[pa.RecordBatch]:
+    """Enough links to connect the components whose members have similar sets."""
+    sets = [np.frombuffer(packed, np.uint64) for packed in utf8_texts(batch["shingles"])]
+    components = batch["component"].to_numpy()
+    for leads, members in tiles:
+        sides = ([sets[row] for row in side] for side in (leads, members))
+        rows, columns = np.nonzero(_are_similar(*sides, settings.percent))
+        linked = components[np.r_[leads[rows], members[columns]]]
+        nodes, ends = np.unique(linked, return_inverse=True)
+        yield pa.record_batch({"one": nodes, "other": least_linked(nodes, *np.split(ends, 2))})
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
 
-    def is_link(one: bytes, other: bytes) -> bool:
-        both = np.sort(np.frombuffer(one + other, np.uint64), kind="stable")
-        common = np.count_nonzero(both[1:] == both[:-1])
-        return bool(100 * common >= settings.percent * (len(both) - common))
+def _counted(members: DataFrame, save: Save, *extra: Column) -> DataFrame:
+    """The members of the buckets that have a lead, with the counts that tiles are planned by."""
+    sizes = F.count_if("is_lead").alias("n_leads"), F.count("*").alias("n_members"), *extra
+    led = save(members.groupBy("bucket").agg(*sizes).where("n_leads > 0"))
+    return salted_join(members, led, ["bucket"]).where("n_leads > 0")
 
-    def are_links(one: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array(map(is_link, utf8_texts(one), utf8_texts(other)), pa.bool_())
 
-    linked = F.arrow_udf(are_links, "boolean")("of_one", "of_other")
-    return _with_both(pairs, sets).where(linked).select("one", "other")
+def _links(
+    members: DataFrame, signatures: DataFrame, sets: DataFrame, settings: MinHash, save: Save
+) -> DataFrame:
+    """Check each lead against the members of its bucket, and link their components."""
+    candidates = compare_in_tiles(
+        members.join(signatures, "id"),
+        partial(_with_close_signatures, settings),
+        "bucket long, id long, component long, is_lead boolean, n_shingles long",
+        F.length("signature"),
+    )
+    largest = F.max("n_shingles").alias("most_shingles")
+    with_sets = _counted(save(candidates.distinct()), save, largest).join(sets, "id")
+    confirm = partial(_confirmed_links, settings)
+    return compare_in_tiles(with_sets, confirm, "one long, other long", 8 * F.col("most_shingles"))
 
 
-def _plausible_across_components(
-    settings: MinHash, batch: pa.RecordBatch, tiles: Iterator[Tile]
-) -> Iterator[pa.RecordBatch]:
-    """The pairs of different components that are worth a check, each in its first shared band."""
-    signatures = _as_matrix(batch["signature"], settings)
-    ids, components, largest, bands = (
-        batch[name].to_numpy() for name in ("id", "component", "largest", "band")
-    )
-    for leads, members in tiles:
-        is_largest = components[members] == largest[members]
-        rows, columns = np.nonzero(is_largest | (components[leads, None] < components[members]))
-        one, other = leads[rows], members[columns]
-        equal = signatures[one] == signatures[other]
-        close = np.flatnonzero(np.count_nonzero(equal, axis=1) >= settings.least_agreement)
-        shared_bands = equal[close].reshape(-1, settings.bands, settings.band_rows).all(axis=2)
-        found = close[shared_bands.argmax(axis=1) == bands[leads[0]]]
-        if len(found):
-            yield pa.record_batch({"one": ids[one[found]], "other": ids[other[found]]})
-
-
-def _unsettled_pairs(
-    members: DataFrame, signatures: DataFrame, settings: MinHash, save: Save
-) -> DataFrame:
-    """The plausible pairs of ``members`` that share a bucket but not yet a component."""
+def _led_by_outsiders(members: DataFrame, save: Save) -> DataFrame:
+    """The members of buckets with several components. All outside the largest one are leads."""
     parts = members.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"),
@@ -192,35 +199,32 @@ def _unsettled_pairs(
         (F.sum("count") - F.max("count")).alias("n_leads"),
     )
     mixed = salted_join(members, save(buckets.where("n_leads > 0")), ["bucket"])
-    seated = (
-        mixed.where("n_leads > 0")
-        .withColumn("is_lead", F.col("component") != F.col("largest"))
-        .join(signatures.select("id", "signature"), "id")
-    )
-    compare = partial(_plausible_across_components, settings)
-    return save(compare_in_tiles(seated, compare, "one long, other long"))
+    return mixed.where("n_leads > 0").withColumn("is_lead", F.col("component") != F.col("largest"))
 
 
 def _components(texts: DataFrame, sketches: DataFrame, settings: MinHash, save: Save) -> DataFrame:
     """The component of every document that is not the first of its component."""
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
-    one_of_each = F.min("id").alias("id"), F.any_value("signature").alias("signature")
-    signatures = save(linkable.groupBy("digest").agg(*one_of_each))
-    originals = signatures.select("digest", F.col("id").alias("original"))
-    copies = salted_join(linkable.select("digest", "id"), originals, ["digest"]).drop("digest")
-
-    members = _shared_buckets(signatures, settings, save)
-    spokes = save(members.select("first", "id").distinct().toDF("one", "other"))
-    involved = spokes.select(F.explode(F.array("one", "other")).alias("id")).distinct()
-    full_set = map_texts(lambda t: shingle_set(t, settings.shingle_words).tobytes(), "text", "binary")
-    sets = save(texts.join(involved, "id", "left_semi").select("id", full_set.alias("shingles")))
-
-    links = _confirmed(save(_plausible(spokes, signatures, settings)), sets, settings)
+    sketch = (F.any_value(name).alias(name) for name in ("n_shingles", "signature"))
+    originals = save(linkable.groupBy("digest").agg(F.min("id").alias("id"), *sketch))
+    by_digest = originals.select("digest", F.col("id").alias("original"))
+    copies = salted_join(linkable.select("digest", "id"), by_digest, ["digest"]).drop("digest")
+
+    def full_set(text: bytes) -> bytes:
+        return shingle_set(text, settings.shingle_words).tobytes()
+
+    members = _buckets(originals, settings, save)
+    involved = texts.join(members.select("id").distinct(), "id", "left_semi")
+    sets = save(involved.select("id", map_texts(full_set, "text", "binary").alias("shingles")))
+    signatures = originals.drop("digest")
+
+    apart = members.withColumns({"component": F.col("id"), "is_lead": F.expr("id = bucket")})
+    links = _links(_counted(apart, save), signatures, sets, settings, save)
     components = connected_components(links.union(copies), save)
 
-    labelled = save(with_component(members.drop("first"), components))
-    unsettled = _unsettled_pairs(labelled, signatures, settings, save)
-    bridges = save(_confirmed(unsettled, sets, settings))
+    labelled = save(with_component(members.where("id != bucket"), components))
+    bridges = _links(_led_by_outsiders(labelled, save), signatures, sets, settings, save)
+    bridges = save(bridges.where("one != other"))
     if bridges.isEmpty():
         return components
     return connected_components(components.union(bridges), save)

@@ -16,15 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 256
+BLOCK_BYTES = 4 << 20
 
 # The positions, in a batch, of a tile's leads and of the members that they are to meet.
 Tile = tuple[np.ndarray, np.ndarray]
 Comparison = Callable[[pa.RecordBatch, Iterator[Tile]], Iterator[pa.RecordBatch]]
 
 
-def _seats() -> Column:
+def _seats(block_rows: Column) -> Column:
     """The tiles of a member, and on which of their sides it stands."""
-    lead_blocks, blocks = (F.ceil(F.col(name) / BLOCK_ROWS) for name in ("n_leads", "n_members"))
+    lead_blocks, blocks = (F.ceil(F.col(name) / block_rows) for name in ("n_leads", "n_members"))
     lead_block = F.when(F.col("is_lead"), F.pmod(F.xxhash64("id", F.lit("lead")), lead_blocks))
     block = F.pmod(F.xxhash64("id"), blocks)
 
@@ -68,16 +69,34 @@ def _tiles(batch: pa.RecordBatch) -> Iterator[Tile]:
             yield tile
 
 
-def compare_in_tiles(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+def least_linked(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each id, the least one that the links between the positions ``one`` and ``other`` reach.
+
+    A tile that returns these connects the same ids as its pairs would, with one row per member.
+    """
+    least = ids.copy()
+    while (least[one] != least[other]).any():
+        lesser = np.minimum(least[one], least[other])
+        np.minimum.at(least, one, lesser)
+        np.minimum.at(least, other, lesser)
+    return least
+
+
+def compare_in_tiles(
+    members: DataFrame, compare: Comparison, schema: str, row_bytes: Column
+) -> DataFrame:
     """Run ``compare`` so that each lead meets each member of its bucket, itself too, just once.
 
     ``members`` has the columns ``bucket``, ``id`` and ``is_lead``, the bucket's ``n_leads`` (at
-    least 1) and ``n_members``, and whatever ``compare`` reads.
+    least 1) and ``n_members``, and whatever ``compare`` reads. ``row_bytes`` is the size of the
+    bucket's largest member; large members make for blocks of fewer rows.
     """
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, _whole_tiles(batches)):
-            yield from compare(batch, _tiles(batch))
+            if found := list(compare(batch, _tiles(batch))):
+                yield pa.concat_batches(found)
 
-    seated = members.select("*", F.inline(_seats())).drop("is_lead", "n_leads", "n_members")
+    block_rows = F.least(F.ceil(BLOCK_BYTES / row_bytes), F.lit(BLOCK_ROWS))
+    seated = members.select("*", F.inline(_seats(block_rows))).drop("n_leads", "n_members")
     return seated.repartition("tile").sortWithinPartitions("tile").mapInArrow(on_partition, schema)
