@@ -24,6 +24,8 @@ _MIN_SALTS = 64
 
 _WORD_BYTES = 8
 
+BLOOM_WORDS = 1 << 20
+
 MAX_RANGES = 128
 _HISTOGRAM_BITS = 13
 
@@ -111,6 +113,20 @@ def lookup(
     return joined.select(*rows.columns, *columns_except(table, *on))
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is wanted, and some others: a way to thin wide rows before a join.
+
+    This is a Bloom filter of at most ``BLOOM_WORDS`` numbers, which is therefore safe to broadcast.
+    Beyond some ten million keys it lets ever more rows through, and the join does the rest.
+    The keys of both sides must have the same type.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(BLOOM_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(`{key}`, {seed}))" for seed in range(3)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), is_marked, "left_semi")
+
+
 def covering_ranges(wanted: DataFrame, key: str) -> Column:
     """A filter that all ``wanted`` integer keys pass and few others do, which a scan can apply.
 

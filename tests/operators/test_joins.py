@@ -8,6 +8,7 @@ from modelyard.operators.joins import (
     covering_ranges,
     fits_broadcast,
     lookup,
+    probably_among,
     salted_join,
     without_keys_in,
 )
@@ -63,3 +64,11 @@ def test_ranges_cover_all_wanted_keys_and_part_at_the_widest_gaps(spark, monkeyp
     assert covered(extremes, [*extremes, 5]) == extremes
     monkeypatch.setattr(joins, "MAX_RANGES", 2)
     assert covered([1, 3, 20, 22], range(30)) == [1, 2, 3, 20, 21, 22]
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1 << 20, 501), (2, 5_000)])
+def test_a_bloom_filter_keeps_all_wanted_rows_even_when_full(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "BLOOM_WORDS", words)
+    rows, wanted = spark.range(5_000), spark.range(0, 5_000, 10)
+    passed = probably_among(rows, wanted, "id")
+    assert wanted.subtract(passed).isEmpty() and passed.count() <= most_rows
