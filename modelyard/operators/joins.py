@@ -68,7 +68,8 @@ def null_safe_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Data
     return rows.join(table.withColumnsRenamed(keys), condition, "left").drop(*keys.values())
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of the commonest keys that a sample shows to be hot."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(*on).sample(fraction, seed=0).groupBy(F.xxhash64(*on)).count()
     hot = counts.where(F.col("count") >= fraction * HOT_KEY_ROWS)
@@ -86,7 +87,7 @@ def salted_join(
 
     Where ``rows`` is costly, pass as ``sampled`` a cheaper table with the same keys.
     """
-    hot_hashes = _hot_key_hashes(rows if sampled is None else sampled, on)
+    hot_hashes = hot_key_hashes(rows if sampled is None else sampled, on)
     if not hot_hashes:
         return rows.join(table, list(on), "left")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
