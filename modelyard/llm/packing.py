@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm.shipping import broadcast_model
 from modelyard.llm.tokens import TOKEN_ID, TextEncoder, read_tokenizer
+from modelyard.operators.joins import hot_key_hashes
 
 LOT_BYTES = 4 << 20
 
@@ -103,7 +104,8 @@ def pack_documents(
 
     The result has one row per piece: ``doc_id``, ``start`` (the document's tokens before it),
     ``length``, ``ids`` (little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and
-    ``offset`` in that sequence. It is the same for any order or layout of the rows.
+    ``offset`` in that sequence. It is the same for any order or layout of the rows, unless an id
+    stands on tens of thousands of them: those are spread over the lots by where they were read.
 
     A null or empty text is just the end id, and a long one becomes full sequences and a rest.
     Repeated rows are each packed, ids may be null, and other columns are ignored.
@@ -116,11 +118,13 @@ def pack_documents(
     lots = math.ceil((texts.agg(F.sum(row_bytes)).first()[0] or 1) / LOT_BYTES)
     encoder = broadcast_model(spark, TextEncoder(read_tokenizer(spark, tokenizer_path)))
 
+    is_hot = F.xxhash64("doc_id").isin(hot_key_hashes(texts, ["doc_id"]))
+    salt = F.when(is_hot, F.spark_partition_id())
     cut = partial(_cut_into_pieces, encoder, sequence_tokens, end_id)
     pieces = (
         texts.mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
         .withColumn("length", (F.length("ids") / TOKEN_ID.itemsize).cast("long"))
-        .withColumn("draw", F.xxhash64("doc_id", "start", "ids"))
+        .withColumn("draw", F.xxhash64("doc_id", "start", "ids", salt))
         .withColumn("lot", F.pmod("draw", F.lit(lots)))
     )
 

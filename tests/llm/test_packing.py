@@ -99,5 +99,12 @@ def test_odd_rows_come_back_from_their_sequences(spark, ids_of, monkeypatch):
         assert as_ids(sequence.ids)[sequence.n_tokens :] == [7] * missing
 
 
+def test_a_flood_of_one_row_is_spread_over_the_lots(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(packing, "LOT_BYTES", 100)
+    flood = spark.range(40, numPartitions=4).selectExpr("1 AS doc_id", "'same' AS text")
+    pieces = pack_documents(flood, jobs.default_tokenizer()).collect()
+    assert len(pieces) == 40 and len({piece.sequence_id for piece in pieces}) == 4
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), jobs.default_tokenizer()).isEmpty()
