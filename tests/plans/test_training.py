@@ -274,7 +274,8 @@ def test_the_cycle_reads_its_table_once_and_its_forest_is_segmented(spark, small
         churn.churn_lifecycle(spark, small_dir, store, gate=0.0, max_depth=3)
     assert scans_of(events, "subscribers") <= 1
     segments = churn.holdout_metrics_by_segment(spark, small_dir, ["contract_type"], store)
-    complete = frame(small_dir, "subscribers").dropna()
+    # An unknown payment method is no gap: its flags are all zero.
+    complete = frame(small_dir, "subscribers").drop(columns="payment_method").dropna()
     found = segments.where("scored_rows > 0").select("segment", "scored_rows")
     assert_rows(found, complete.contract_type.astype(int).astype(str).value_counts().items())
 
