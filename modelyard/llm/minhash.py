@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.components import connected_components, with_component
 from modelyard.llm.texts import hashes_of, map_texts, utf8_texts
 from modelyard.llm.tiles import Tile, compare_in_tiles, least_linked
-from modelyard.operators.joins import salted_join
+from modelyard.operators.joins import probably_among, salted_join
 from modelyard.workspace import Save, materialize, scratch_tables
 
 _SHINGLE_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -208,15 +208,17 @@ def _components(texts: DataFrame, sketches: DataFrame, settings: MinHash, save:
     sketch = (F.any_value(name).alias(name) for name in ("n_shingles", "signature"))
     originals = save(linkable.groupBy("digest").agg(F.min("id").alias("id"), *sketch))
     by_digest = originals.select("digest", F.col("id").alias("original"))
-    copies = salted_join(linkable.select("digest", "id"), by_digest, ["digest"]).drop("digest")
+    copies = salted_join(linkable.select("digest", "id"), by_digest, ["digest"])
+    copies = save(copies.where("id != original").drop("digest"))
 
     def full_set(text: bytes) -> bytes:
         return shingle_set(text, settings.shingle_words).tobytes()
 
     members = _buckets(originals, settings, save)
-    involved = texts.join(members.select("id").distinct(), "id", "left_semi")
+    ids = members.select("id")
+    involved = probably_among(texts, ids, "id").join(ids.distinct(), "id", "left_semi")
     sets = save(involved.select("id", map_texts(full_set, "text", "binary").alias("shingles")))
-    signatures = originals.drop("digest")
+    signatures = save(probably_among(originals.drop("digest"), ids, "id"))
 
     apart = members.withColumns({"component": F.col("id"), "is_lead": F.expr("id = bucket")})
     links = _links(_counted(apart, save), signatures, sets, settings, save)
