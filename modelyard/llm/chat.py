@@ -20,6 +20,8 @@ from modelyard.functions.expressions import ColumnOrName, as_column, evaluated_o
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _LINE_END_IN_ROLE = "<|newline|>"
 
+TURNS_PER_EXAMPLE = 1024
+
 # The fields of a content part. Those that its type has no use for are null.
 PART_FIELDS = {
     "type": "string",
@@ -131,30 +133,35 @@ def format_turns(turns: DataFrame, parts: Column, visitor: PartVisitor) -> DataF
     )
 
 
+def example_of(turn: ColumnOrName, turns_per_example: int = TURNS_PER_EXAMPLE) -> Column:
+    """The number of the example, within its conversation, that a turn belongs to."""
+    return F.zeroifnull((as_column(turn) / turns_per_example).try_cast("long"))
+
+
 def format_conversations(
     turns: DataFrame,
     parts: Column | None = None,
     visitor: PartVisitor = PartVisitor(),
     learned_role: str = "assistant",
-    turns_per_example: int | None = None,
+    turns_per_example: int = TURNS_PER_EXAMPLE,
 ) -> DataFrame:
-    """One training example per conversation, from rows of ``conv_id``, ``turn`` and ``role``.
+    """Conversations as training examples, from rows of ``conv_id``, ``turn`` and ``role``.
 
     ``parts`` defaults to the column ``text`` as a single part. The result has ``conv_id``,
     ``example``, the formatted ``text``, the ``loss_spans`` that cover what ``learned_role`` says,
     ``attachments`` in the order of their placeholders, and their sum of ``attachment_tokens``.
     Positions count code points from 0.
 
-    An example is one value and must fit in memory. Where conversations may be endless, set
-    ``turns_per_example``: each range of that many turn numbers is then an example of its own.
+    An example is one value, so it covers at most ``turns_per_example`` turn numbers. A conversation
+    that goes on continues in the examples 1, 2 and so on, which are built in different tasks.
 
-    Null texts and roles count as empty. Turns without a number come last, ties are ordered by role
-    and content, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
+    Null texts and roles count as empty. Turns without a number close example 0, ties are ordered by
+    role and content, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
     conversation. Texts of any length are kept whole, and other columns are ignored.
     """
     parts = F.array(content_part("text", text="text")) if parts is None else parts
-    example = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0)
-    formatted = format_turns(turns, parts, visitor).withColumn("example", example.cast("long"))
+    example = example_of("turn", turns_per_example)
+    formatted = format_turns(turns, parts, visitor).withColumn("example", example)
 
     header = F.concat(F.lit(TURN_START), "role", F.lit("\n"))
     size = F.length(header) + F.length("content") + len(TURN_END)

@@ -1,6 +1,6 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Each step is a round of one-versus-one linear support vector machines on hashed byte n-grams.
+Each step is a vote of one-versus-one linear support vector machines on hashed byte n-grams.
 A machine for two related languages sees only those two, so it learns what tells them apart
 rather than what sets their family off from the rest.
 """
@@ -195,11 +195,11 @@ def fit_language_model(
     for language in sorted(counts):
         grouped[family_of.get(language, language)].append(language)
     groups = list(grouped.values())
-    rounds = [math.comb(len(rivals), 2) for rivals in (groups, *groups)]
-    if sum(rounds) > max_machines:
+    duel_counts = [math.comb(len(rivals), 2) for rivals in (groups, *groups)]
+    if sum(duel_counts) > max_machines:
         raise ValueError(f"over {max_machines} machines are needed; group the labels into families")
 
-    weights = np.zeros((1 << _FEATURE_BITS, sum(rounds)), np.float32)
+    weights = np.zeros((1 << _FEATURE_BITS, sum(duel_counts)), np.float32)
     seats = [
         {"lang": lang, "duel": duel, "sign": sign, "quota": math.ceil(texts_per_side / len(side))}
         for duel, sides in enumerate(_duels(groups))
@@ -213,7 +213,7 @@ def fit_language_model(
         machines = seated.groupBy("duel").applyInArrow(_fit_duel, "duel int, weights binary")
         for duel, fitted in machines.collect():
             weights[:, duel] = np.frombuffer(fitted, np.float32)
-    between, *within = map(np.ascontiguousarray, np.hsplit(weights, np.cumsum(rounds)[:-1]))
+    between, *within = map(np.ascontiguousarray, np.hsplit(weights, np.cumsum(duel_counts)[:-1]))
     return LanguageModel(groups, between, within)
 
 
