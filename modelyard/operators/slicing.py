@@ -21,6 +21,7 @@ from modelyard.operators.joins import fits_broadcast, is_fixed_width, null_safe_
 from modelyard.workspace import materialize
 
 SLICE = "_slice"
+_UNCUT = {"uncut": True}
 
 # Slices hold this many distinct positions on average, and more once the cuts are used up.
 ROWS_PER_SLICE = 25_000
@@ -68,7 +69,7 @@ def cut_into_slices(
         .take(MAX_CUTS)
     )
     if not cuts:
-        return rows.withColumn(SLICE, F.lit(None).cast("int"))
+        return rows.withColumn(SLICE, F.lit(None).cast("int")).withMetadata(SLICE, _UNCUT)
     cut_groups, texts = zip(*cuts)
     start = {"_position": position, SLICE: F.when(group.isin(*set(cut_groups)), 0)}
     return _search(rows.withColumns(start), texts).drop("_position")
@@ -93,10 +94,10 @@ def summarise_slices(sliced: DataFrame, by: Sequence[str], *aggregates: Column)
 def attach_summary(sliced: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the columns of a slice summary to each row. They are null in uncut groups.
 
-    A summary has a bounded number of rows, so one of fixed-width columns is known to be small.
-    Any other is measured, and joined by a shuffle if it is too large to broadcast.
+    A summary has a bounded number of rows, and none if nothing was cut. Where its columns vary in
+    width it is measured, and joined by a shuffle if it is too large to broadcast.
     """
-    is_small = all(is_fixed_width(field.dataType) for field in summary.schema)
+    is_small = sliced.schema[SLICE].metadata == _UNCUT or is_fixed_width(summary.schema)
     if not is_small:
         summary = materialize(summary)
         is_small = fits_broadcast(summary)
