@@ -14,6 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,7 +25,7 @@ TOKEN_ID = np.dtype("<u4")
 
 _BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 200
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 1_500_000
 _MAX_REMEMBERED_BYTES = 48
 
 
@@ -70,6 +71,12 @@ def _word_starts(text: bytes) -> np.ndarray:
     return starts
 
 
+def _cut_at(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two of the 64-bit ``bounds``, without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 class TextEncoder:
     """Token ids as little-endian 32-bit numbers. Special tokens in a text are ordinary text.
 
@@ -86,7 +93,7 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.table(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
 
     def __reduce__(self) -> tuple[type, tuple[str]]:
         return type(self), (self._definition,)
@@ -115,38 +122,40 @@ class TextEncoder:
         starts = _word_starts(joined)
         starts[text_bounds] = True
         bounds = np.flatnonzero(starts)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-        words = pieces.dictionary_encode()
-        distinct_ids = pa.array(self._look_up(words.dictionary), pa.large_binary())
-        _, offsets, ids = distinct_ids.take(words.indices).buffers()
+        words = _cut_at(joined, bounds).dictionary_encode()
+        _, offsets, ids = self._look_up(words.dictionary).take(words.indices).buffers()
         id_bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(bounds, text_bounds)]
         return (ids[start:end].to_pybytes() for start, end in pairwise(id_bounds.tolist()))
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(found) if ids is None]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those not remembered are tokenized."""
+        places = pc.index_in(self._remembered["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([*self._remembered["ids"].filter(places.is_valid()).chunks, new_ids])
+        self._remember(pa.table({"word": new_words, "ids": new_ids}))
+        return ids.take(np.r_[known, unknown].argsort())
+
+    def _remember(self, entries: pa.Table) -> None:
+        """Common words are met early, so when memory is full those that came last make room."""
         if len(self._remembered) > _MAX_REMEMBERED_WORDS:
-            # Common words are met early, so those that came last are the least likely to return.
-            for _ in range(len(self._remembered) - _MAX_REMEMBERED_WORDS * 3 // 4):
-                self._remembered.popitem()
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, self._encode_words(new_words)):
-                found[place] = ids
-                if len(word) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[word] = ids
-        return found
-
-    def _encode_words(self, words: Sequence[bytes]) -> Iterator[bytes]:
-        """Encode words in one call, and tell their ids apart by the bytes that each stands for."""
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [list(map(bytes.decode, words))], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, TOKEN_ID)
-        word_ends = np.cumsum(list(map(len, words)))
+            self._remembered = self._remembered.slice(0, _MAX_REMEMBERED_WORDS * 3 // 4)
+        is_short = pc.less_equal(pc.binary_length(entries["word"]), _MAX_REMEMBERED_BYTES)
+        if len(short := entries.filter(is_short)):
+            self._remembered = pa.concat_tables([self._remembered, short])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
+        texts, found = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[start : start + _WORDS_PER_CALL]
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
+            found += encoding.ids
+        ids = np.array(found, TOKEN_ID)
+        word_ends = pc.binary_length(words).to_numpy().cumsum()
         ends = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
-        packed = ids.tobytes()
-        return (packed[a:b] for a, b in pairwise([0, *(ends * TOKEN_ID.itemsize).tolist()]))
+        return _cut_at(ids, np.r_[0, ends] * TOKEN_ID.itemsize)
