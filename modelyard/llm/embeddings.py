@@ -93,8 +93,8 @@ def _verify(
             linked, ends = np.unique(np.r_[one, other], return_inverse=True)
             links = np.bincount(ends, copies[np.r_[other, one]]).astype(np.int64)
             least = least_linked(ids[linked], *np.split(ends, 2))
-            found = batch.select([*_DIGEST, "id"]).take(linked)
-            yield found.append_column("least", pa.array(least)).append_column("links", pa.array(links))
+            names = {name: batch[name].take(linked) for name in (*_DIGEST, "id")}
+            yield pa.record_batch({**names, "least": least, "links": links})
 
 
 def _links(distinct: DataFrame, hashing: LatticeHash, threshold: float, save: Save) -> DataFrame:
@@ -118,7 +118,7 @@ def _links(distinct: DataFrame, hashing: LatticeHash, threshold: float, save: Sa
 def near_duplicate_embeddings(
     embeddings: DataFrame, threshold: float = 0.93, hashing: LatticeHash = LatticeHash()
 ) -> DataFrame:
-    """Link rows of ``vec_id``, ``embedding`` and equal ``label`` whose cosine reaches ``threshold``.
+    """Link rows of ``vec_id``, ``embedding`` and equal ``label`` from a cosine ``threshold`` on.
 
     Each row gets ``vec_id``, ``n_links`` to other rows, ``component_id``, the least id that links
     lead to, and whether it is ``kept`` as that one. Cosines are computed in double precision.
@@ -138,9 +138,9 @@ def near_duplicate_embeddings(
         F.struct("label", vector.alias("vector")).alias("content"),
     )
     with scratch_tables(embeddings.sparkSession) as save:
-        merged = rows.where("digest IS NOT NULL").groupBy(_DIGEST).agg(
-            F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("content").alias("content")
-        )
+        first = F.min("id").alias("id"), F.any_value("content").alias("content")
+        equal = rows.where("digest IS NOT NULL").groupBy(_DIGEST)
+        merged = equal.agg(*first, F.count("*").alias("copies"))
         distinct = merged.select("*", "content.*").withColumn("cells", _cells(hashing, threshold))
         distinct = save(distinct.drop("content", "label"))
         links = _links(distinct, hashing, threshold, save)
@@ -149,8 +149,7 @@ def near_duplicate_embeddings(
         n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
         counted = distinct.join(totals, _DIGEST, "left")
         originals = save(counted.select(*_DIGEST, F.col("id").alias("original"), n_links))
-        members = salted_join(rows.drop("content"), originals, _DIGEST).drop(*_DIGEST)
-        members = save(members)
+        members = save(salted_join(rows.drop("content"), originals, _DIGEST).drop(*_DIGEST))
         edges = links.select("id", "least").union(members.select("id", "original"))
         return materialize(
             with_component(members, connected_components(edges, save)).select(
