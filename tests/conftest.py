@@ -36,7 +36,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
