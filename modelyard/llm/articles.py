@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from itertools import takewhile
 
 from modelyard.llm.markup import HEADINGS, PROSE, Element, Line
 
-# A container that the markup calls content weighs more. One that is nested away from the title,
-# as comments and teasers are, weighs less for each level beyond the first.
-_CONTENT_FACTOR, _NESTING_FACTOR = 3.0, 0.2
-_FAIR_SHARE = 0.25
+# A container weighs more if the markup calls it content or an article. Where there is real text
+# close to the title, one that is nested away from it, as comments and teasers are, weighs less.
+_CONTENT_FACTOR, _ARTICLE_FACTOR, _DISTANCE_FACTOR = 3.0, 10.0, 0.05
+_REAL_TEXT_CHARS = 100
+_FAIR_SHARE = 0.4
 _MOSTLY_LINKS = 0.8
 
 _COMMENTS_HEADING = re.compile(
@@ -20,51 +21,79 @@ _COMMENTS_HEADING = re.compile(
 )
 
 
-def _shape(element: Element) -> list[tuple[str, str]]:
-    return [(block.tag, block.style) for block in element.lineage()]
+def _shape(element: Element) -> tuple[tuple[str, str], ...]:
+    return tuple((block.tag, block.style) for block in element.lineage())
 
 
 def _articles(line: Line) -> list[Element]:
     return [block for block in line.blocks if block.tag == "article"]
 
 
+def _is_close(container: Element, title: Line) -> bool:
+    """Whether a container holds the title, or stands beside it within a part of the page."""
+    around = {block for block in title.blocks if block.tag not in ("body", "html")}
+    return container is title.container or container.parent in around
+
+
 def _weights(own: Sequence[Line], title: Line | None) -> Counter[Element]:
-    """How much unlinked text each ``article`` holds, or without any, each container."""
-    marked, plain = Counter(), Counter()
+    """How much each container speaks for being the article. An ``article`` counts as a whole."""
+    weights = Counter()
     for line in own:
-        size = len(line.text) * (1 - line.link_share)
-        for article in _articles(line)[-1:]:
-            marked[article] += size
-        plain[line.container] += size
-    for container in plain:
-        levels = len({*container.lineage()} - {*title.blocks[0].lineage()}) if title else 0
-        plain[container] *= _NESTING_FACTOR ** max(levels - 1, 0)
-        plain[container] *= _CONTENT_FACTOR if container.is_content else 1
-    return +marked or +plain
+        weights[(_articles(line) or [line.container])[-1]] += len(line.text) * (1 - line.link_share)
+    close = {container for container in weights if title and _is_close(container, title)}
+    is_anchored = any(weights[container] >= _REAL_TEXT_CHARS for container in close)
+    for container in weights:
+        if is_anchored and container not in close:
+            weights[container] *= _DISTANCE_FACTOR
+        elif container.is_content:
+            weights[container] *= _ARTICLE_FACTOR if container.tag == "article" else _CONTENT_FACTOR
+    return +weights
 
 
 def _bodies(own: Sequence[Line], title: Line | None) -> set[Element]:
     """The elements that hold the article, judged by the lines that are the page's ``own``.
 
-    That is the ``article`` around the title, or else the first container with a fair share of the
-    text, since comments and teasers follow an article. Its sister sections count too.
+    That is the ``article`` around the title, or else the first group of sister containers with a
+    fair share of the text, since comments and teasers follow an article.
     """
     if title and _articles(title):
         return {_articles(title)[0]}
     weights = _weights([line for line in own if line is not title], title)
-    if not weights:
-        return set()
-    least = _FAIR_SHARE * max(weights.values())
-    body = next(container for container, weight in weights.items() if weight >= least)
-    if body.tag in ("article", "body", "html"):
-        return {body}
-    is_below_title = title and body.parent is title.container and body.parent.tag != "body"
-    is_paragraph = all(line.blocks[0] is body for line in own if line.container is body)
-    is_section = body.tag == "section" or body.style or body.parent.is_content or is_below_title
-    if is_section or is_paragraph:
-        alike = (other for other in weights if _shape(other) == _shape(body))
-        return {other for other in alike if body.style or other.parent is body.parent}
-    return {body}
+    with_paragraphs = {line.container for line in own if line.blocks[0] is not line.container}
+
+    def family(container: Element) -> object:
+        parent = container.parent
+        if container.tag in ("article", "body", "html"):
+            return container
+        if container not in with_paragraphs:
+            return parent, container.tag
+        is_below_title = title and parent is title.container and parent.tag not in ("body", "html")
+        if container.style:
+            return _shape(container)
+        is_section = container.tag == "section" or parent.is_content or is_below_title
+        return (parent, _shape(container)) if is_section else container
+
+    groups = defaultdict(Counter)
+    for container, weight in weights.items():
+        groups[family(container)][container] = weight
+    least = _FAIR_SHARE * max((group.total() for group in groups.values()), default=0)
+    return next((set(group) for group in groups.values() if group.total() >= least), set())
+
+
+def _stretch(
+    lines: Sequence[Line], bodies: Collection[Element], title: Line | None
+) -> Sequence[Line]:
+    """The lines from the first body to the last, with the heading or lead that comes before."""
+
+    def introduces(line: Line) -> bool:
+        is_lead = title and line.container is title.container and len(line.text) >= _REAL_TEXT_CHARS
+        return is_lead or line.blocks[0].tag in HEADINGS
+
+    inside = [n for n, line in enumerate(lines) if any(block in bodies for block in line.blocks)]
+    if not inside:
+        return []
+    opening = list(takewhile(introduces, reversed(lines[: inside[0]])))
+    return lines[inside[0] - len(opening) : inside[-1] + 1]
 
 
 def _opens_comments(line: Line) -> bool:
@@ -74,11 +103,11 @@ def _opens_comments(line: Line) -> bool:
 def _without_appendix(
     lines: Sequence[Line], bodies: Collection[Element], template: Collection[Line]
 ) -> list[Line]:
-    """Cut off the boxes and the template's headings that follow the last paragraph."""
+    """Cut off the nested boxes and the template's headings that follow the last paragraph."""
 
     def is_appended(line: Line) -> bool:
         inner = takewhile(lambda block: block not in bodies, line.blocks)
-        is_boxed = any(block.tag == "div" for block in inner) and not _articles(line)
+        is_boxed = sum(block.tag == "div" for block in inner) > 1 and not _articles(line)
         return is_boxed or (line.blocks[0].tag in HEADINGS and line in template)
 
     kept = list(lines)
@@ -111,9 +140,9 @@ def article_lines(lines: Sequence[Line], shared: Sequence[Collection[int]]) -> l
 
     own_settings = {setting(line) for line in own}
 
-    def is_inside(line: Line) -> bool:
-        inner = list(takewhile(lambda block: block not in bodies, line.blocks))
-        return len(inner) < len(line.blocks) and all(block.tag != "article" for block in inner)
+    def is_quoted_article(line: Line) -> bool:
+        inner = takewhile(lambda block: block not in bodies, line.blocks)
+        return any(block.tag == "article" for block in inner)
 
     def is_template(line: Line) -> bool:
         block, container = line.blocks[0], line.container
@@ -124,6 +153,7 @@ def article_lines(lines: Sequence[Line], shared: Sequence[Collection[int]]) -> l
         is_plain = container in bodies and not block.style
         return line in in_some and not is_plain and setting(line) not in own_settings
 
-    candidates = [line for line in lines if is_inside(line) and not is_template(line)]
+    stretch = _stretch(lines, bodies, title)
+    candidates = [line for line in stretch if not (is_quoted_article(line) or is_template(line))]
     kept = {title, *_without_appendix(candidates, bodies, in_all)}
     return [line.text for line in lines if line in kept]

@@ -36,6 +36,11 @@ LAYOUTS = {
         <div id=story>{sections}</div><div><div><p>{comment}</div></div></div></div>""",
     "inline.test": """<div><p>{other}<h1>{title}</h1>{body}<div><p>{fixed}</div>
         <h3>2 Comments</h3><p>{comment}</div>""",
+    "lead.test": """<div><h1>{title}</h1><p>{lead}</p><div>{rest}</div></div>
+        <div><article><p>{comment}</article><article><p>{comment}</article></div>""",
+    "deep.test": """<div><div><h1>Site</h1></div><div>{other}</div>
+        <div><div><h2>{title}</h2><div class=k1><div>{body}</div></div></div></div></div>""",
+    "classes.test": "<div class=k><h1>{title}</h1>{classed}</div><div><p>{other}</div>",
     "table.test": """<form id=page><table><tr><td colspan=2>{fixed}<tr><td><a href=/>{other}</a>
         <td><h1>{title}</h1>{body}<tr><td>{fixed}</table></form>""",
     "flat.test": "<p>{fixed}</p><p>{title}</p>{body}<p>Last line of every page</p>",
@@ -54,6 +59,9 @@ def site_page(host, number):
         body="".join(f"<p>{text}</p>" for text in paragraphs),
         divs="".join(f"<div>{text}</div>" for text in paragraphs),
         sections="".join(f"<div><p>{text}</p></div>" for text in paragraphs),
+        classed="".join(f"<div class=p{n}>{text}</div>" for n, text in enumerate(paragraphs)),
+        lead=paragraphs[0],
+        rest="".join(f"<p>{text}</p>" for text in paragraphs[1:]),
         byline=prose(2, ("author", number)),
         fixed=prose(70, host),
         other=prose(8, -number),
