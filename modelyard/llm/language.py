@@ -47,6 +47,10 @@ _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in ra
 
 # A training text also yields excerpts of these numbers of words, which teach the short cases.
 _EXCERPT_WORDS = (1, 1, 2, 2, 3, 5, 8, 20)
+
+# Texts of both sides are also blended in this ratio, so that the main language of a text wins.
+_MAIN_SHARE = 0.7
+
 _PENALTY = 2.0
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.05
@@ -54,9 +58,12 @@ _TOLERANCE = 0.05
 # The slope that turns a margin into a confidence: 0.5 on the boundary, 0.98 on the margin.
 _SHARPNESS = 4.0
 
+# A sparse vector: its positions and their values.
+Features = tuple[np.ndarray, np.ndarray]
 
-def gram_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and values of a text's features: roots of n-gram shares, of length 1."""
+
+def gram_features(text: bytes) -> Features:
+    """The roots of a text's n-gram shares, which make a vector of length 1."""
     words = text.decode(errors="replace").lower().encode().translate(_LETTERS_ONLY).split()
     data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
     counts = 0
@@ -72,7 +79,7 @@ def gram_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return positions, np.sqrt(found / found.sum(), dtype=np.float32)
 
 
-def fit_svm(examples: Sequence[tuple[np.ndarray, np.ndarray]], signs: np.ndarray) -> np.ndarray:
+def fit_svm(examples: Sequence[Features], signs: np.ndarray) -> np.ndarray:
     """The weights of a linear machine with squared hinge loss, by dual coordinate descent.
 
     See Hsieh et al., "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
@@ -158,14 +165,31 @@ def _sample(labelled: DataFrame, counts: Mapping[str, int], limit: int) -> DataF
     return chosen.select("lang", "rank", examples.alias("examples"))
 
 
+def _unpacked(example: Mapping[str, bytes]) -> Features:
+    positions = np.frombuffer(example["positions"], np.uint16).astype(np.intp)
+    return positions, np.frombuffer(example["values"], np.float32)
+
+
+def _blended(main: Features, other: Features) -> Features:
+    """The features of a text that consists mostly of one text and partly of another."""
+    shares = np.zeros(1 << _FEATURE_BITS, np.float32)
+    for (positions, values), weight in ((main, _MAIN_SHARE), (other, 1 - _MAIN_SHARE)):
+        shares[positions] += weight * values**2
+    return np.flatnonzero(shares), np.sqrt(shares[shares > 0])
+
+
 def _fit_duel(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by([("lang", "ascending"), ("rank", "ascending")])
-    examples, signs = [], []
+    rows = rows.sort_by([("rank", "ascending"), ("lang", "ascending")])
+    signed, wholes = [], {1: [], -1: []}
     for sign, of_text in zip(rows["sign"].to_pylist(), rows["examples"].to_pylist()):
-        for example in of_text:
-            positions = np.frombuffer(example["positions"], np.uint16).astype(np.intp)
-            examples.append((positions, np.frombuffer(example["values"], np.float32)))
-            signs.append(sign)
+        whole, *excerpts = map(_unpacked, of_text)
+        signed += [(example, sign) for example in (whole, *excerpts)]
+        wholes[sign].append(whole)
+    random = np.random.default_rng(0)
+    for sign, own in wholes.items():
+        partners = random.integers(len(wholes[-sign]), size=len(own))
+        signed += [(_blended(text, wholes[-sign][n]), sign) for text, n in zip(own, partners)]
+    examples, signs = zip(*signed)
     weights = fit_svm(examples, np.array(signs))
     return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
 

@@ -1,6 +1,7 @@
 """Language identification, by held-out accuracy. The small languages here are made up."""
 
 import zlib
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -47,6 +48,12 @@ def test_related_languages_are_told_apart_within_their_family(spark, model):
     assert_rows(found.select("lang_pred", "text"), unseen)
 
 
+def test_the_main_language_of_a_mixed_text_wins(model):
+    for main, other in permutations(SYLLABLES, 2):
+        text = f"{prose(100, 1, SYLLABLES[other])} {prose(300, 2, SYLLABLES[main])}"
+        assert model.predict(text.encode())[0] == main
+
+
 def test_the_model_does_not_depend_on_layout_or_copies(labelled, model):
     again = fit_language_model(labelled.distinct().repartition(3), texts_per_side=20)
     np.testing.assert_array_equal(again.between_families, model.between_families)
