@@ -95,3 +95,8 @@ def test_models_of_one_language_and_of_none(spark, labelled):
 def test_too_many_machines_are_refused(labelled):
     with pytest.raises(ValueError, match="machines"):
         fit_language_model(labelled, max_machines=3)
+
+
+def test_each_text_is_judged_once(spark, model, capsys):
+    drop_unidentified(documents(spark, [(1, "ein")]), model).explain()
+    assert capsys.readouterr().out.count("on_batch(") == 1
