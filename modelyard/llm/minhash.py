@@ -48,7 +48,7 @@ class MinHash:
 
     Documents are linked when their sets of ``shingle_words`` consecutive words have a Jaccard
     similarity of at least ``percent``. With the default bands, a pair at exactly 80 percent is
-    missed about once in 200,000 times, and one at 85 percent less than once in 100 million.
+    missed about once in 100,000 times, and one at 85 percent less than once in 100 million.
     """
 
     shingle_words: int = 5
