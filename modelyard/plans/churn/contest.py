@@ -86,7 +86,7 @@ def best_model_of_any_kind(
     """
     store = TrackingStore(spark, output_folder(spark, output_dir))
     store.import_history(data_dir)
-    split = complete_split(spark, data_dir)
+    split = complete_split(read_table(spark, data_dir, "subscribers"))
     recipe = Recipe(CHURN_FEATURES, "churn", forest_classifier(depth=max_depth, bins=max_bins))
     experiment = Experiment(store, EXPERIMENT, split, gate_scores, score_training=False)
     trial = experiment.run("challenger", recipe)

@@ -23,9 +23,8 @@ from modelyard.workspace import output_folder
 CODE_LEVELS = {"contract_type": (0, 1, 2), "payment_method": (0, 1, 2, 3)}
 
 
-def labelled_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_subscribers(subscribers: DataFrame) -> DataFrame:
     """Key, features and label of the subscribers who are known to have stayed or left."""
-    subscribers = read_table(spark, data_dir, "subscribers")
     known = subscribers.where(F.col("churn").isin(0, 1))
     return known.select("subscriber_id", *CHURN_FEATURES, "churn")
 

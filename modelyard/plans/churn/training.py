@@ -12,6 +12,7 @@ from modelyard.models.preparation import MinMaxScaling, OneHotFlags
 from modelyard.models.recipe import Recipe
 from modelyard.operators.metrics import classification_scores, confusion_matrix
 from modelyard.operators.missing import drop_missing
+from modelyard.operators.partitioning import use_all_cores
 from modelyard.operators.splitting import Split, held_out, split_rows
 from modelyard.plans.churn.features import (
     CODE_LEVELS,
@@ -38,9 +39,9 @@ from modelyard.workspace import cached, local_table, output_folder
 EXPERIMENT = "subscription_churn"
 
 
-def complete_split(spark: SparkSession, data_dir: str) -> Split:
+def complete_split(subscribers: DataFrame) -> Split:
     """The labelled subscribers who have all features, a fifth of them held out."""
-    return split_rows(drop_missing(labelled_subscribers(spark, data_dir)), ["subscriber_id"])
+    return split_rows(drop_missing(labelled_subscribers(subscribers)), ["subscriber_id"])
 
 
 def prepared_forest(max_depth: int, max_bins: int) -> Recipe:
@@ -69,7 +70,7 @@ def churn_forest_importance(
     max_bins: int = Limits.max_bins,
 ) -> DataFrame:
     """Rank the raw features by their share of a random forest's decrease in impurity."""
-    rows = drop_missing(labelled_subscribers(spark, data_dir))
+    rows = drop_missing(labelled_subscribers(read_table(spark, data_dir, "subscribers")))
     row_count = rows.count()
     recipe = Recipe(CHURN_FEATURES, "churn", forest_classifier(depth=max_depth, bins=max_bins))
     importances = recipe.fit(rows, ["subscriber_id"], row_count).feature_importances()
@@ -91,7 +92,7 @@ def compare_classifiers(
 ) -> DataFrame:
     """Train every kind of classifier on one split, and mark the one with the best test accuracy."""
     store = TrackingStore(spark, output_folder(spark, output_dir))
-    split = complete_split(spark, data_dir)
+    split = complete_split(read_table(spark, data_dir, "subscribers"))
     scaling = MinMaxScaling(CHURN_FEATURES, if_constant=0.0)
     limits = Limits(max_depth, max_bins, max_iterations, landmarks)
     recipes = {
@@ -149,8 +150,8 @@ def churn_lifecycle(
     subscribers are read from storage once and cached for all of these steps.
     """
     store = TrackingStore(spark, output_folder(spark, output_dir), read_registry(spark, data_dir))
-    with cached(read_table(spark, data_dir, "subscribers")) as subscribers:
-        split = complete_split(spark, data_dir)
+    with cached(use_all_cores(read_table(spark, data_dir, "subscribers"))) as subscribers:
+        split = complete_split(subscribers)
         experiment = Experiment(store, EXPERIMENT, split, gate_scores)
         trial = experiment.run("daily_forest", prepared_forest(max_depth, max_bins))
         _store_evidence(store, trial, split)

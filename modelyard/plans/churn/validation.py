@@ -118,7 +118,7 @@ def validate_saved_pipeline(
     what the reloaded model makes of that file is shown beside what the fitted one predicted.
     """
     store = TrackingStore(spark, output_folder(spark, output_dir))
-    split = complete_split(spark, data_dir)
+    split = complete_split(read_table(spark, data_dir, "subscribers"))
     experiment = Experiment(store, EXPERIMENT, split, gate_scores, score_training=False)
     trial = experiment.run("forest_for_validation", prepared_forest(max_depth, max_bins))
     holdout_path = f"{store.folder}/holdout.csv"

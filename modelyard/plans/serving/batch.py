@@ -100,7 +100,7 @@ def saved_model_rescore(
     prediction gets one.
     """
     folder = f"{output_folder(spark, output_dir)}/model"
-    training = labelled_subscribers(spark, data_dir)
+    training = labelled_subscribers(read_table(spark, data_dir, "subscribers"))
     preparation = [MeanImputation(CHURN_FEATURES), MinMaxScaling(CHURN_FEATURES, if_constant=0.0)]
     recipe = Recipe(CHURN_FEATURES, "churn", logistic_regression(), preparation)
     model = recipe.fit(training, ["subscriber_id"], training.count())
