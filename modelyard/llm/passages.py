@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.functions.expressions import evaluated_once
 from modelyard.llm.texts import hashes_of, utf8_texts, with_decisions
 from modelyard.operators.joins import salted_join
 from modelyard.workspace import materialize, scratch_tables
@@ -197,4 +198,5 @@ def drop_repeated_passages(documents: DataFrame, chunking: Chunking = Chunking()
     A document that consisted only of repeats is dropped.
     """
     stays = (F.size("removed") == 0) | F.col("row.text").rlike(r"\S")
-    return _shortened(documents, chunking).where(stays).select("row.*")
+    judged = _shortened(documents, chunking).select("row", evaluated_once(stays).alias("stays"))
+    return judged.where("stays").select("row.*")

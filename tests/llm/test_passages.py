@@ -73,3 +73,8 @@ def test_odd_rows_are_left_alone_and_whole_copies_go(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_each_text_is_sent_to_python_once_for_cutting(spark, capsys):
+    drop_repeated_passages(documents(spark, [(1, prose(60, 1)), (2, prose(60, 1))])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
