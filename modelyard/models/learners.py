@@ -1,6 +1,10 @@
 """The supported kinds of model, as configured MLlib estimators.
 
 All of them read the columns ``features`` and ``label``.
+
+Forests find a row's node by walking down each tree. MLlib's ``cacheNodeIds`` would save the walk
+and give the same trees, but it keeps a number per row and tree for two iterations at a time, which
+nearly triples what a task reads.
 """
 
 from __future__ import annotations
@@ -86,7 +90,6 @@ def forest_classifier(
         maxBins=bins,
         featureSubsetStrategy="sqrt",
         seed=seed,
-        cacheNodeIds=True,
     )
     return Learner("RandomForest", _forest_params(forest), [forest], _FOREST_ROWS_PER_TASK)
 

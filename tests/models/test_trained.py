@@ -91,6 +91,12 @@ def test_a_forest_does_not_depend_on_how_its_rows_were_stored(rings):
     assert_rows(first.score(rings), second.score(rings))
 
 
+@pytest.mark.parametrize("millions", [4, 24, 100])
+def test_a_larger_fit_gets_more_tasks_and_not_larger_ones(rings, millions):
+    divided = partitioning.partition_for_fit(rings, ["id"], millions * 1_000_000, least_rows=3_000)
+    assert divided.rdd.getNumPartitions() == 2 * millions
+
+
 def test_a_regression_forest_splits_no_node_below_the_least_size(spark):
     (forest,) = forest_regressor(depth=3, seed=1, min_leaf=4, min_split=10).stages
     assert forest.getMinInstancesPerNode() == 5

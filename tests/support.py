@@ -147,6 +147,12 @@ def records_read(events: Iterable[dict]) -> int:
     return sum(metrics["Input Metrics"]["Records Read"] for metrics in tasks)
 
 
+def most_bytes_read(events: Iterable[dict]) -> int:
+    """The most that any one task of an event log read from files and caches."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return max(metrics["Input Metrics"]["Bytes Read"] for metrics in tasks)
+
+
 def scans_of(events: Iterable[dict], name: str) -> int:
     """How many queries of an event log read the files of a table, rather than a cache of them."""
 
