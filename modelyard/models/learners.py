@@ -114,7 +114,6 @@ def forest_regressor(
         minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
         featureSubsetStrategy="all",
         seed=seed,
-        cacheNodeIds=True,
     )
     return Learner("RandomForestRegressor", _forest_params(forest), [forest], _FOREST_ROWS_PER_TASK)
 

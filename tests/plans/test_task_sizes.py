@@ -44,6 +44,7 @@ def made_up_row(number):
     ("name", "inputs", "options"),
     [
         ("churn_forest_importance", ["subscribers"], {"max_depth": 4}),
+        ("demand_depth_sweep", ["store_demand"], {"depths": (2, 4)}),
     ],
 )
 def test_a_training_task_reads_few_bytes_per_row(spark, tables, tmp_path, name, inputs, options):
