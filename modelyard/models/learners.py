@@ -19,8 +19,10 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from modelyard.models.kernel import RadialFeatures
+from modelyard.operators.partitioning import MAX_PARTITION_ROWS
 
 _FOREST_ROWS_PER_TASK = 3_000
+_KERNEL_VALUES_PER_TASK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,14 @@ class Learner:
     """A kind of model: its name, the settings to record on a run, and its pipeline stages.
 
     With fewer than ``rows_worth_a_task``, scheduling a task costs more than one iteration's work.
+    ``most_rows_in_a_task`` bounds what a task reads in each iteration.
     """
 
     name: str
     params: Mapping[str, object]
     stages: Sequence[Estimator]
     rows_worth_a_task: int = 25_000
+    most_rows_in_a_task: int = MAX_PARTITION_ROWS
 
 
 class _Penalised(Estimator):
@@ -132,13 +136,17 @@ def support_vector_classifier(
     iterations: int = Limits.max_iterations,
     seed: int = 42,
 ) -> Learner:
-    """A support vector classifier with an approximated radial kernel."""
+    """A support vector classifier with an approximated radial kernel.
+
+    A row grows to one value per landmark, so the more landmarks, the fewer rows a task takes.
+    """
     stages = [
         RadialFeatures(landmarks, seed),
         _Penalised(LinearSVC(maxIter=iterations, tol=1e-3), cost),
     ]
     params = {"C": cost, "kernel": "rbf", "landmarks": landmarks, "max_iter": iterations}
-    return Learner("SVC", {**params, "random_state": seed}, stages)
+    most_rows = min(MAX_PARTITION_ROWS, math.ceil(_KERNEL_VALUES_PER_TASK / landmarks))
+    return Learner("SVC", {**params, "random_state": seed}, stages, most_rows_in_a_task=most_rows)
 
 
 def linear_regression() -> Learner:

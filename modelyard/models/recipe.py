@@ -73,7 +73,9 @@ class Recipe:
             raise NoTrainingRowsError(f"there are no rows to learn {self.label} from")
         label = F.col(self.label).cast("double").alias("label")
         stages = [*self.preparation, _FeatureVector(self.keep_best), *self.learner.stages]
-        divided = partition_for_fit(rows, key, row_count, self.learner.rows_worth_a_task)
+        divided = partition_for_fit(
+            rows, key, row_count, self.learner.rows_worth_a_task, self.learner.most_rows_in_a_task
+        )
         examples = divided.select(*self.features, label)
         with cached(similar_rows_together(examples, examples.columns)) as training:
             pipeline = Pipeline(stages=stages).fit(training)

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
-_MAX_PARTITION_ROWS = 500_000
+MAX_PARTITION_ROWS = 500_000
+
 _PARTITIONS_OF_A_SMALL_FIT = 8
 
 
@@ -27,15 +28,20 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def partition_for_fit(
-    rows: DataFrame, key: Sequence[str], row_count: int, least_rows: int
+    rows: DataFrame,
+    key: Sequence[str],
+    row_count: int,
+    least_rows: int,
+    most_rows: int = MAX_PARTITION_ROWS,
 ) -> DataFrame:
     """Partition rows by ``key``, however they were stored, for an iterative fit.
 
     Every iteration runs one task per partition, so a partition gets at least ``least_rows``.
+    That task reads all of it, so it gets about ``most_rows`` at most, however large the table is.
     MLlib seeds its sampling per partition, so their number must not depend on the cluster.
     """
     worthwhile = min(_PARTITIONS_OF_A_SMALL_FIT, math.ceil(row_count / least_rows))
-    return rows.repartition(max(worthwhile, math.ceil(row_count / _MAX_PARTITION_ROWS)), *key)
+    return rows.repartition(max(worthwhile, math.ceil(row_count / most_rows)), *key)
 
 
 def similar_rows_together(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from modelyard.functions.draws import Draws
+from modelyard.models import learners
 from modelyard.models.kernel import RadialFeatures
 from modelyard.models.learners import Limits, classifier, forest_classifier, forest_regressor
 from modelyard.models.preparation import MeanImputation, MinMaxScaling, OneHotFlags, OutlierRepair
@@ -19,7 +20,7 @@ from modelyard.models.signature import SignatureError
 from modelyard.models.trained import TrainedModel
 from modelyard.operators import partitioning
 from modelyard.operators.metrics import classification_scores
-from tests.support import NAN, assert_rows, table
+from tests.support import NAN, assert_rows, logged_events, most_bytes_read, table
 
 ROWS = 1_500
 
@@ -119,6 +120,22 @@ def test_a_model_does_not_depend_on_the_number_of_cores(rings, monkeypatch, make
     assert sorted(fitted_on(1)) == sorted(fitted_on(4))
 
 
+def test_a_kernel_machine_learns_the_same_from_tasks_of_bounded_size(
+    spark, rings, tmp_path, monkeypatch
+):
+    def fitted_with(values):
+        monkeypatch.setattr(learners, "_KERNEL_VALUES_PER_TASK", values)
+        recipe = Recipe(["x", "y"], "inside", classifier("SVC", Limits(max_iterations=5)))
+        with logged_events(spark, tmp_path / f"events{values}") as events:
+            model = recipe.fit(rings, ["id"], ROWS)
+        return model, most_bytes_read(events)
+
+    whole, read_whole = fitted_with(ROWS * Limits.landmarks)
+    divided, read_divided = fitted_with(ROWS * Limits.landmarks // 10)
+    assert 0 < read_divided < read_whole / 5
+    assert_rows(divided.score(rings), whole.score(rings))
+
+
 def test_recorded_parameters_are_the_fitted_ones(spark):
     limits = Limits(max_depth=3, max_bins=8, max_iterations=7, landmarks=5)
     forest, machine = classifier("RandomForest", limits), classifier("SVC", limits)

@@ -50,6 +50,7 @@ def made_up_row(number):
         ("churn_lifecycle", ["subscribers"], {"max_depth": 4}),
         ("validate_saved_pipeline", ["subscribers"], {"max_depth": 4}),
         ("best_model_of_any_kind", ["subscribers"], {"max_depth": 4}),
+        ("compare_classifiers", ["subscribers"], {"max_depth": 4, "landmarks": 16}),
     ],
 )
 def test_a_training_task_reads_few_bytes_per_row(spark, tables, tmp_path, name, inputs, options):
