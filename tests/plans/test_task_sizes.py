@@ -51,6 +51,7 @@ def made_up_row(number):
         ("validate_saved_pipeline", ["subscribers"], {"max_depth": 4}),
         ("best_model_of_any_kind", ["subscribers"], {"max_depth": 4}),
         ("compare_classifiers", ["subscribers"], {"max_depth": 4, "landmarks": 16}),
+        ("retrain_on_outcomes", ["prediction_log", "prediction_outcomes"], {"max_depth": 4}),
     ],
 )
 def test_a_training_task_reads_few_bytes_per_row(spark, tables, tmp_path, name, inputs, options):
