@@ -52,6 +52,7 @@ def made_up_row(number):
         ("best_model_of_any_kind", ["subscribers"], {"max_depth": 4}),
         ("compare_classifiers", ["subscribers"], {"max_depth": 4, "landmarks": 16}),
         ("retrain_on_outcomes", ["prediction_log", "prediction_outcomes"], {"max_depth": 4}),
+        ("bank_train_and_log", ["bank_customers"], {"max_depth": 4}),
     ],
 )
 def test_a_training_task_reads_few_bytes_per_row(spark, tables, tmp_path, name, inputs, options):
