@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
+from modelyard import filesystem
+
 MAX_PARTITION_ROWS = 500_000
+MAX_PARTITION_FILE_BYTES = 16_000_000
 
 _PARTITIONS_OF_A_SMALL_FIT = 8
 
@@ -21,10 +25,14 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows that come from only a few files, ahead of costly work on each row.
 
     Spark sizes scan tasks by bytes, so a compact file would keep one core busy and the rest idle.
+    Large files get more tasks than there are cores, so that a task does not grow with the table.
     A table of many files is left alone.
     """
-    is_narrow = not rows.isStreaming and 0 < len(rows.inputFiles()) < _cores(rows) / 2
-    return rows.repartition(_cores(rows)) if is_narrow else rows
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) < _cores(rows) / 2:
+        return rows
+    stored = sum(filesystem.file_size(rows.sparkSession, unquote(uri)) for uri in files)
+    return rows.repartition(max(_cores(rows), math.ceil(stored / MAX_PARTITION_FILE_BYTES)))
 
 
 def partition_for_fit(
