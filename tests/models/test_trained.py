@@ -92,6 +92,17 @@ def test_a_forest_does_not_depend_on_how_its_rows_were_stored(rings):
     assert_rows(first.score(rings), second.score(rings))
 
 
+def test_a_forest_scores_a_large_file_alike_in_more_tasks(spark, rings, output_dir, monkeypatch):
+    recipe = Recipe(["x", "y"], "inside", forest_classifier(trees=5, depth=4))
+    model = recipe.fit(rings, ["id"], ROWS)
+    rings.coalesce(1).write.parquet(output_dir)
+    (file,) = Path(output_dir).glob("*.parquet")
+    monkeypatch.setattr(partitioning, "MAX_PARTITION_FILE_BYTES", file.stat().st_size // 10 + 1)
+    scored = model.score(spark.read.parquet(output_dir))
+    assert scored.rdd.getNumPartitions() == 10
+    assert_rows(scored, model.score(rings))
+
+
 @pytest.mark.parametrize("millions", [4, 24, 100])
 def test_a_larger_fit_gets_more_tasks_and_not_larger_ones(rings, millions):
     divided = partitioning.partition_for_fit(rings, ["id"], millions * 1_000_000, least_rows=3_000)
